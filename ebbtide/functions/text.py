@@ -42,13 +42,13 @@ def null_if_token(text: str) -> str:
 
 
 def parse_strictly(text: str, kind: str) -> str:
-    """The text as a value of the SQL type, or null if it does not fit.
+    """The text as a value of the SQL type, or null if it is a null token or does not fit.
 
     Spark's own casts are too forgiving for delivered data: they trim, take ``1d`` for a number and
     ``2019-9`` for a date. An integer may be written as a whole decimal, such as ``3.0``.
     """
     if kind == "string":
-        return text
+        return null_if_token(text)
     if kind == "date":
         return iso_date(text)
     if kind == "double":

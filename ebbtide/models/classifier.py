@@ -92,8 +92,10 @@ class ChurnModel:
     def score_arrays(self, rows: DataFrame, values: str, name: str) -> DataFrame:
         """Add, as ``name``, the churn probability of a SQL array of values in the order of the features."""
         vectors = rows.withColumn("_vector", array_to_vector(F.expr(values)))
-        scored = self.trees.transform(vectors).withColumn(name, vector_to_array("_probabilities")[1])
-        return scored.drop("_vector", "_probabilities")
+        # The generator keeps a filter on the score above the cleaning. Pushed below it, the filter would
+        # make the optimizer infer a constraint for every subset of the cleaned features.
+        churn = F.explode(F.array(vector_to_array("_probabilities")[1]))
+        return self.trees.transform(vectors).withColumn(name, churn).drop("_vector", "_probabilities")
 
     def importances(self) -> dict[str, float]:
         """Each feature's share of the total split gain; all 0 if no tree splits."""

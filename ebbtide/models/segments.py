@@ -25,9 +25,9 @@ def assign_segments(
     points = checkpoint(scaled.selectExpr(KEY, LABEL, f"{double_array(features)} AS point"))
     if points.isEmpty():
         return points.withColumn("segment", F.lit(0))
-    learner = KMeans(featuresCol="point", predictionCol="segment", k=segments, maxIter=60, tol=1e-3, seed=seed)
-    model = learner.fit(points)
-    members = model.transform(points)
+    vectors = points.withColumn("features", array_to_vector("point"))
+    model = KMeans(predictionCol="segment", k=segments, maxIter=60, tol=1e-3, seed=seed).fit(vectors)
+    members = model.transform(vectors).drop("features")
     in_use = sum(size > 0 for size in model.summary.clusterSizes)
     return members if in_use == segments else fill_empty_segments(members, segments)
 

@@ -24,22 +24,17 @@ FIELDS: Schema = {name: kind for schema in STAGING.values() for name, kind in sc
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Every data line with its origin and all :data:`FIELDS`; rejected ones have ``reason`` and ``line``."""
-    split = (
+    values = [f"{parse_strictly(f'get(fields, {name}_at)', kind)} AS {name}" for name, kind in FIELDS.items()]
+    filled = f"size(filter(known_at, at -> {null_if_token('get(fields, at)')} IS NOT NULL)) AS filled"
+    typed = (
         _with_headers(lines)
         .where("line_no > header_no AND line != ''")
         .selectExpr("*", f"{split_fields('line')} AS fields")
+        .selectExpr("*", *values, filled, "size(fields) = width AS is_complete")
     )
-    texts = split.selectExpr(
-        "*", *[f"{null_if_token(f'get(fields, {name}_at)')} AS {name}_text" for name in FIELDS]
-    )
-    typed = texts.selectExpr(
-        "*", *[f"{parse_strictly(f'{name}_text', kind)} AS {name}" for name, kind in FIELDS.items()]
-    )
-    # Filters are not pushed below a generator. Without one, each would repeat the parsing it refers to.
-    sealed = typed.selectExpr(
-        *ORIGIN, "line", f"inline(array(struct({', '.join(FIELDS)}, {_rejection_reason()} AS reason)))"
-    )
-    return sealed.selectExpr(*ORIGIN, *FIELDS, "reason", "IF(reason IS NULL, NULL, line) AS line")
+    # A filter is not pushed below a generator. Without one, a filter on the reason would repeat the parsing.
+    judged = typed.selectExpr("*", f"explode(array({_rejection_reason()})) AS reason")
+    return judged.selectExpr(*ORIGIN, *FIELDS, "reason", "IF(reason IS NULL, NULL, line) AS line")
 
 
 def accepted_rows(parsed: DataFrame) -> DataFrame:
@@ -86,17 +81,14 @@ def source_coverage(accepted: DataFrame, folders: tuple[str, ...]) -> DataFrame:
 
 
 def _with_headers(lines: DataFrame) -> DataFrame:
-    """Give each line its file's ``header_no``, ``width`` and the index ``<field>_at`` of every field."""
+    """Give each line the layout of its file: ``<field>_at`` is a field's index, or -1 if the file lacks it."""
+    places = {f"{name}_at": f"int(array_position(names, '{name}')) - 1" for name in FIELDS}
     headers = checkpoint(
         lines.groupBy("file_id")
         .agg(F.min("line_no").alias("header_no"), F.min_by("line", "line_no").alias("header"))
         .selectExpr("file_id", "header_no", f"{split_fields('header')} AS names")
-        .selectExpr(
-            "file_id",
-            "header_no",
-            "size(names) AS width",
-            *[f"int(array_position(names, '{name}')) - 1 AS {name}_at" for name in FIELDS],
-        )
+        .selectExpr("*", "size(names) AS width", *[f"{sql} AS {name}" for name, sql in places.items()])
+        .selectExpr("* EXCEPT (names)", f"array_remove(array({', '.join(places)}), -1) AS known_at")
     )
     if headers.count() <= MAX_BROADCAST_ROWS:
         return lines.join(F.broadcast(headers), "file_id")
@@ -104,8 +96,9 @@ def _with_headers(lines: DataFrame) -> DataFrame:
 
 
 def _rejection_reason() -> str:
-    misfits = [f"{name}_text IS NOT NULL AND {name} IS NULL" for name, kind in FIELDS.items() if kind != "string"]
+    """A value is bad if fewer columns came out non-null than known fields were filled."""
+    parsed = " + ".join(f"int({name} IS NOT NULL)" for name in FIELDS)
     undated = [f"{name}_at >= 0 AND {name} IS NULL" for name, kind in FIELDS.items() if kind == "date"]
-    return f"""CASE WHEN size(fields) != width THEN 'field_count'
-                    WHEN {" OR ".join(misfits)} THEN 'bad_value'
+    return f"""CASE WHEN NOT is_complete THEN 'field_count'
+                    WHEN {parsed} < filled THEN 'bad_value'
                     WHEN {KEY} IS NULL OR {" OR ".join(undated)} THEN 'no_key' END"""

@@ -47,7 +47,7 @@ class MatchStatsTable:
         def add_up(stored: DataFrame) -> DataFrame:
             sums = {name: f"sum({name})" for name in MATCH_TOTALS}
             both = stored.select(*_TOTALS).unionByName(changes)
-            return with_match_rates(per_player_day(both, **sums, last_load_dt="max(load_dt)"))
+            return with_match_rates(per_player_day(both, **sums, last_load_dt="max(last_load_dt)"))
 
         self.table.merge(until.toordinal(), changes, add_up)
 
