@@ -20,6 +20,9 @@ class Period:
         if self.start >= self.end:
             raise ValueError(f"a period must end after it starts, got {self.start} to {self.end}")
 
+    def __str__(self) -> str:
+        return f"{self.start}:{self.end}"
+
     @classmethod
     def month(cls, year: int, month: int) -> Period:
         return cls(date(year, month, 1), date(year + month // 12, month % 12 + 1, 1))

@@ -44,8 +44,12 @@ def deciding_complaints(complaints: DataFrame) -> DataFrame:
 def exposed_seats(seats: DataFrame, deciding: DataFrame, period: Period) -> DataFrame:
     """The seats of the period whose match held a player already reported by someone else."""
     hot = find_hot_keys(seats, KEY, "match_id")
-    players = seats.selectExpr("match_id", f"{KEY} AS offender")
-    charges = salted_join(players, deciding, "offender", hot=hot[KEY])
+    offenders = deciding.groupBy("offender").agg(
+        F.expr("min(struct(since, reporter)).reporter AS reporter"),
+        F.min("since").alias("since"),
+        F.expr("IF(count(*) > 1, max(since), NULL) AS second_since"),
+    )
+    charges = salted_join(seats.selectExpr("match_id", f"{KEY} AS offender"), offenders, "offender", hot=hot[KEY])
     matches = _summarise_matches(charges, hot["match_id"])
     exposed_since = (
         f"CASE {KEY} WHEN first_offender THEN since_for_offender "
@@ -81,11 +85,15 @@ def _summarise_matches(charges: DataFrame, hot_matches: HotKeys) -> DataFrame:
             "charge.reporter AS first_reporter",
         )
     )
+
+    def earliest_for(player: str) -> str:
+        return f"min(CASE {player} WHEN offender THEN NULL WHEN reporter THEN second_since ELSE since END)"
+
     return (
         salted_join(charges, earliest, "match_id", hot=hot_matches)
         .groupBy(*earliest.columns)
         .agg(
-            F.expr("min(IF(first_offender IN (offender, reporter), NULL, since)) AS since_for_offender"),
-            F.expr("min(IF(first_reporter IN (offender, reporter), NULL, since)) AS since_for_reporter"),
+            F.expr(f"{earliest_for('first_offender')} AS since_for_offender"),
+            F.expr(f"{earliest_for('first_reporter')} AS since_for_reporter"),
         )
     )

@@ -23,7 +23,7 @@ from ebbtide.plans.preparation import clean_and_write, load_statistics, raw_play
 from ebbtide.schemas import KEY, LABEL
 from ebbtide.session import run_folder
 from ebbtide.sources import files
-from ebbtide.sources.csv_files import write_predictions
+from ebbtide.sources.csv_files import read_raw_dataset, write_predictions
 from ebbtide.sources.tables import store_table
 
 log = logging.getLogger(__name__)
@@ -94,6 +94,23 @@ def score_dataset(
     return scores
 
 
+def train_on_file(
+    spark: SparkSession, dataset: str, out_dir: str, *, settings: TrainingSettings = TrainingSettings()
+) -> DataFrame:
+    """Train and save a model on the raw dataset at a CSV or Parquet path; return its validation counts."""
+    run = TrainingRun(spark, out_dir)
+    run.train(read_raw_dataset(spark, dataset), settings)
+    return confusion(run.validation_scores())
+
+
+def score_file(
+    spark: SparkSession, dataset: str, model_dir: str, out_dir: str, *, use_training_statistics: bool = False
+) -> DataFrame:
+    """Score the raw dataset at a CSV or Parquet path with a saved model. Nothing is fitted."""
+    raw = read_raw_dataset(spark, dataset)
+    return score_dataset(raw, model_dir, out_dir, use_training_statistics=use_training_statistics)
+
+
 def train_churn_model(
     spark: SparkSession,
     data_dir: str,

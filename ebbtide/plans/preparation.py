@@ -60,6 +60,15 @@ def load_model_input(spark: SparkSession, raw: DataFrame | str, folder: str, mod
     return model_input(read_dataset_csv(spark, write_csv(cleaned, folder, name), cleaned=True), mode)
 
 
+def clean_file(
+    spark: SparkSession, dataset: str, out_dir: str, *, mode: str, windows: Windows | None = None
+) -> DataFrame:
+    """Clean the raw dataset at a CSV or Parquet path and write it as ``dataset_<mode>.csv``."""
+    require_one_of(mode, MODES, "mode")
+    raw = read_raw_dataset(spark, dataset)
+    return clean_and_write(raw, out_dir, mode, fit_cleaning(raw, windows))
+
+
 def prepare_dataset(
     spark: SparkSession,
     data_dir: str,

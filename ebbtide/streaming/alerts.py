@@ -13,7 +13,8 @@ from ebbtide.config import DATA_PERIOD, IDLE_DAYS, Period
 from ebbtide.functions.dates import date_literal
 from ebbtide.operators.activity import login_days
 from ebbtide.schemas import DAY, KEY, parse_schema
-from ebbtide.sources.tables import PLAYER_BUCKETS, PlayerTable
+from ebbtide.sources.tables import PlayerTable
+from ebbtide.streaming.base import StreamSettings
 from ebbtide.streaming.player_tables import PlayerTableStream
 
 
@@ -37,12 +38,11 @@ class InactivityAlertStream(PlayerTableStream):
         self,
         spark: SparkSession,
         folder: str,
-        interval: str | None = None,
-        buckets: int = PLAYER_BUCKETS,
+        settings: StreamSettings = StreamSettings(),
         period: Period = DATA_PERIOD,
         idle_days: int = IDLE_DAYS,
     ):
-        super().__init__(spark, folder, interval, buckets)
+        super().__init__(spark, folder, settings)
         self.period = period
         self.idle_days = idle_days
         self._absences = PlayerTable(spark, f"{self.path}.absences", self.schema, self._table.buckets)
@@ -56,7 +56,7 @@ class InactivityAlertStream(PlayerTableStream):
 
         self._raise_due(clock())
         days = F.sort_array(F.collect_set(DAY)).alias("days")
-        return self._for_each_batch(login_days(login_log, self.period).groupBy(KEY).agg(days), store)
+        return self._for_each_update(login_days(login_log, self.period).groupBy(KEY).agg(days), store)
 
     def _long_or_open_absences(self, players: DataFrame) -> DataFrame:
         return (

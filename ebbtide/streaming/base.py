@@ -3,51 +3,54 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from ebbtide.schemas import Schema, ddl
+from ebbtide.sources.tables import PLAYER_BUCKETS
 
 
-def landed_rows(
-    spark: SparkSession, landing_dir: str, schema: Schema, files_per_batch: int | None = None
-) -> DataFrame:
-    """The stream of Parquet files that appear anywhere under a folder."""
-    reader = spark.readStream.schema(ddl(schema)).option("recursiveFileLookup", True)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(landing_dir)
-
-
-class StreamJob:
-    """A job that owns ``<folder>/<name>`` and keeps its progress in ``<folder>/<name>.checkpoint``.
+@dataclass(frozen=True)
+class StreamSettings:
+    """How a stream is paced and stored.
 
     With an ``interval`` such as '10 minutes' it runs until it is stopped. Without one it takes in what has
-    arrived and ends, which suits a scheduled run.
+    arrived and ends, which suits a scheduled run. More ``buckets`` let a small batch rewrite a smaller part
+    of a per-player table.
     """
 
+    interval: str | None = None
+    files_per_batch: int | None = None
+    buckets: int = PLAYER_BUCKETS
+
+
+class StreamJob:
+    """A job that owns ``<folder>/<name>`` and keeps its progress in ``<folder>/<name>.checkpoint``."""
+
     name: str
 
-    def __init__(self, spark: SparkSession, folder: str, interval: str | None = None):
+    def __init__(self, spark: SparkSession, folder: str, settings: StreamSettings = StreamSettings()):
         self.spark = spark
         self.path = f"{folder}/{self.name}"
-        self.interval = interval
+        self.settings = settings
+
+    def landed_rows(self, landing_dir: str, schema: Schema) -> DataFrame:
+        """The stream of Parquet files that appear anywhere under a folder."""
+        return self._reader().schema(ddl(schema)).parquet(landing_dir)
+
+    def _reader(self) -> DataStreamReader:
+        reader = self.spark.readStream.option("recursiveFileLookup", True)
+        limit = self.settings.files_per_batch
+        return reader.option("maxFilesPerTrigger", limit) if limit else reader
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         writer = stream.writeStream.option("checkpointLocation", f"{self.path}.checkpoint")
-        return writer.trigger(processingTime=self.interval) if self.interval else writer.trigger(availableNow=True)
+        interval = self.settings.interval
+        return writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
 
     def _for_each_batch(self, stream: DataFrame, store: Callable[[int, DataFrame], None]) -> StreamingQuery:
         """Start the stream, and hand ``store`` the number and the new or changed rows of every batch."""
-
-        def handle(rows: DataFrame, batch: int) -> None:
-            rows.persist()
-            try:
-                # State is committed only by computing the batch, so do it even if nothing is left to store.
-                rows.count()
-                store(batch, rows)
-            finally:
-                rows.unpersist()
-
-        return self._writer(stream).outputMode("update").foreachBatch(handle).start()
+        writer = self._writer(stream).outputMode("update")
+        return writer.foreachBatch(lambda rows, batch: store(batch, rows)).start()

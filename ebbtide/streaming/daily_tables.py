@@ -19,7 +19,7 @@ from ebbtide.operators.joins import find_hot_keys, salted_join
 from ebbtide.schemas import DAY, KEY, STAGING, Schema, parse_schema
 from ebbtide.session import checkpoint
 from ebbtide.sources.tables import PartitionedTable
-from ebbtide.streaming.base import StreamJob
+from ebbtide.streaming.base import StreamJob, StreamSettings
 
 
 class DailyTableStream(StreamJob, ABC):
@@ -28,9 +28,13 @@ class DailyTableStream(StreamJob, ABC):
     ledger_schema: Schema
 
     def __init__(
-        self, spark: SparkSession, folder: str, period: Period = DATA_PERIOD, interval: str | None = None
+        self,
+        spark: SparkSession,
+        folder: str,
+        settings: StreamSettings = StreamSettings(),
+        period: Period = DATA_PERIOD,
     ):
-        super().__init__(spark, folder, interval)
+        super().__init__(spark, folder, settings)
         self.period = period
         self._table = PartitionedTable(spark, self.path, STAGING[self.name], DAY)
         self._ledger = PartitionedTable(spark, f"{self.path}.ledger", self.ledger_schema, DAY)

@@ -34,16 +34,10 @@ class DeliveryStream(StreamJob):
 
     name = "deliveries"
 
-    def start(self, landing_dir: str, files_per_batch: int | None = None) -> StreamingQuery:
-        reader = self.spark.readStream.option("recursiveFileLookup", True)
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    def start(self, landing_dir: str) -> StreamingQuery:
         folder_depth = files.depth(self.spark, landing_dir) + 1
-
-        def handle(text: DataFrame, batch: int) -> None:
-            self._store(batch, number_lines(text, folder_depth))
-
-        return self._writer(with_origin(reader.text(landing_dir))).foreachBatch(handle).start()
+        text = with_origin(self._reader().text(landing_dir))
+        return self._for_each_batch(text, lambda batch, rows: self._store(batch, number_lines(rows, folder_depth)))
 
     def read(self, table: str) -> DataFrame:
         """One of the nine sources, 'quarantine' or 'files'."""

@@ -16,26 +16,28 @@ from ebbtide.functions.dates import day_number
 from ebbtide.operators.activity import daily_match_stats, lifetime_spend
 from ebbtide.operators.lookback import lookback_period, window_means
 from ebbtide.operators.profiles import parse_records, preferred_record
-from ebbtide.schemas import ANCHOR, DAY, KEY, STAGING, parse_schema
+from ebbtide.schemas import ANCHOR, DAY, KEY, STAGING, Schema, parse_schema
 from ebbtide.session import checkpoint
-from ebbtide.sources.tables import PLAYER_BUCKETS, PlayerTable
-from ebbtide.streaming.base import StreamJob
+from ebbtide.sources.tables import PlayerTable
+from ebbtide.streaming.base import StreamJob, StreamSettings
 
 
 class PlayerTableStream(StreamJob):
-    """Keeps the table ``name``. More ``buckets`` let a small batch rewrite a smaller part of it."""
+    """Keeps the table ``name`` with the columns ``schema``."""
 
-    schema: dict[str, str]
+    schema: Schema
 
-    def __init__(
-        self, spark: SparkSession, folder: str, interval: str | None = None, buckets: int = PLAYER_BUCKETS
-    ):
-        super().__init__(spark, folder, interval)
-        self._table = PlayerTable(spark, self.path, self.schema, buckets)
+    def __init__(self, spark: SparkSession, folder: str, settings: StreamSettings = StreamSettings()):
+        super().__init__(spark, folder, settings)
+        self._table = PlayerTable(spark, self.path, self.schema, settings.buckets)
 
     def read(self) -> DataFrame:
         return self._table.rows()
 
+    def _for_each_update(self, aggregate: DataFrame, store: Callable[[int, DataFrame], None]) -> StreamingQuery:
+        # Computing a batch commits its state, so that happens exactly once, even if nothing is left to store.
+        return self._for_each_batch(aggregate, lambda batch, changed: store(batch, checkpoint(changed)))
+
 
 class SpendStream(PlayerTableStream):
     """Each player's lifetime spend and first and last payment day."""
@@ -46,7 +48,7 @@ class SpendStream(PlayerTableStream):
     )
 
     def start(self, payment_log: DataFrame, before: date = DATA_PERIOD.end) -> StreamingQuery:
-        return self._for_each_batch(lifetime_spend(payment_log, before), self._table.upsert)
+        return self._for_each_update(lifetime_spend(payment_log, before), self._table.upsert)
 
 
 class PersonalRecordStream(PlayerTableStream):
@@ -56,7 +58,7 @@ class PersonalRecordStream(PlayerTableStream):
     schema = parse_schema("user_id string, created timestamp_ntz, birth_date date, gender string, phone string")
 
     def start(self, personal_records: DataFrame) -> StreamingQuery:
-        return self._for_each_batch(preferred_record(parse_records(personal_records), KEY), self._table.upsert)
+        return self._for_each_update(preferred_record(parse_records(personal_records), KEY), self._table.upsert)
 
 
 class LookbackStream(PlayerTableStream):
@@ -75,23 +77,22 @@ class LookbackStream(PlayerTableStream):
         self,
         spark: SparkSession,
         folder: str,
-        interval: str | None = None,
-        buckets: int = PLAYER_BUCKETS,
+        settings: StreamSettings = StreamSettings(),
         windows: Windows = LOOKBACK_WINDOWS,
     ):
         metrics = [name for name in STAGING["sessions"] if name not in (DAY, KEY)]
         features = [f"{metric}_{number}" for metric in metrics for number in range(1, len(windows) + 1)]
         self.schema = {KEY: "string", **dict.fromkeys(features, "double")}
-        super().__init__(spark, folder, interval, buckets)
+        super().__init__(spark, folder, settings)
         self.windows = windows
-        self._days = PlayerTable(spark, f"{self.path}.days", STAGING["sessions"], buckets)
+        self._days = PlayerTable(spark, f"{self.path}.days", STAGING["sessions"], settings.buckets)
 
     def start(self, match_log: DataFrame, sample: DataFrame, anchors: Period) -> StreamingQuery:
         """``anchors`` is the churn window of the sample, which must be the same at every restart."""
         sample = checkpoint(sample.select(KEY, ANCHOR))
         self._table.upsert(self._SEED_BATCH, self._features(sample, self._days.rows([])))
         daily = daily_match_stats(match_log, lookback_period(anchors, self.windows))
-        return self._for_each_batch(daily, lambda batch, days: self._store(batch, days, sample))
+        return self._for_each_update(daily, lambda batch, days: self._store(batch, days, sample))
 
     def _store(self, batch: int, changed_days: DataFrame, sample: DataFrame) -> None:
         in_reach = f"{day_number(DAY, ANCHOR)} BETWEEN 1 AND {max(last for _, last in self.windows)}"
