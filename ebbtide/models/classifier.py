@@ -14,25 +14,24 @@ from pyspark.sql import functions as F
 from ebbtide.config import TrainingSettings, TreeSettings
 from ebbtide.functions.numbers import double_array
 from ebbtide.operators.evaluation import flag
+from ebbtide.operators.ordering import number_rows
 from ebbtide.operators.reshaping import require_features
 from ebbtide.schemas import LABEL
 from ebbtide.session import checkpoint
 from ebbtide.sources import files
 
-# Boosting runs a Spark job per tree level, so tasks much smaller than this are mostly overhead.
-_ROWS_PER_TASK = 50_000
-
 
 def fitting_table(rows: DataFrame) -> DataFrame:
     """Store labelled rows in the way that suits the hundreds of passes of a fit.
 
-    The layout follows from the rows' content alone. MLlib samples split points by partition and position,
-    so this also makes the model independent of how the input was ordered.
+    In every pass each task ships histograms of a fixed size, so the number of tasks grows only with the
+    square root of the rows. The layout follows from the rows' content, because MLlib samples its split
+    points by partition and position; the model is then the same however the input was ordered.
     """
-    stored = checkpoint(rows)
-    tasks = max(1, math.ceil(stored.count() / _ROWS_PER_TASK))
-    keyed = stored.withColumn("_content", F.xxhash64(*stored.columns))
-    return checkpoint(keyed.repartition(tasks, "_content").sortWithinPartitions("_content").drop("_content"))
+    numbered = number_rows(rows.withColumn("_content", F.expr("xxhash64(*)")), "_content")
+    tasks = 1 + math.isqrt(numbered.count()) // 32
+    dealt = numbered.repartition(tasks, "position").sortWithinPartitions("position")
+    return checkpoint(dealt.drop("_content", "position", "total"))
 
 
 @dataclass(frozen=True)

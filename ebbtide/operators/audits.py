@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ebbtide.config import Period
@@ -13,8 +13,8 @@ from ebbtide.functions.dates import within
 from ebbtide.functions.sketches import distinct_estimate, distinct_sketch
 from ebbtide.operators.cohorts import project_accounts
 from ebbtide.operators.quantiles import SKETCH_ACCURACY
+from ebbtide.operators.reshaping import with_every_group
 from ebbtide.schemas import DAY, KEY, PLAYER_COLUMN
-from ebbtide.session import small_table
 
 
 def audit_tables(tables: Mapping[str, DataFrame], accounts: DataFrame) -> DataFrame:
@@ -34,9 +34,9 @@ def audit_tables(tables: Mapping[str, DataFrame], accounts: DataFrame) -> DataFr
         )
 
     players = reduce(DataFrame.unionByName, map(per_player, tables))
+    checked = players.join(project_accounts(accounts, "true AS has_account"), KEY, "left")
     return (
-        players.join(project_accounts(accounts, "true AS has_account"), KEY, "left")
-        .unionByName(_table_names(accounts.sparkSession, tables), allowMissingColumns=True)
+        with_every_group(checked, "table_name string", tables)
         .fillna(0, ["all_rows", "distinct_rows"])
         .groupBy("table_name")
         .agg(
@@ -57,20 +57,15 @@ def sketch_logs(logs: Mapping[str, DataFrame]) -> DataFrame:
             logs[name]
             .groupBy(F.trunc("load_dt", "month").alias("month"))
             .agg(F.count("*").alias("cnt"), F.expr(f"{distinct_sketch(PLAYER_COLUMN[name])} AS players"))
-            .selectExpr(
-                f"'{name}' AS table_name",
-                "explode(array(left(string(month), 7), 'ALL')) AS load_month",
-                "cnt",
-                "players",
-            )
+            .withColumn("table_name", F.lit(name))
         )
 
     months = reduce(DataFrame.unionByName, map(per_month, logs))
-    totals = _table_names(months.sparkSession, logs).selectExpr("*", "'ALL' AS load_month", "0L AS cnt")
     return (
-        months.unionByName(totals, allowMissingColumns=True)
+        with_every_group(months, "table_name string", logs)
+        .selectExpr("*", "explode(array_compact(array(left(string(month), 7), 'ALL'))) AS load_month")
         .groupBy("table_name", "load_month")
-        .agg(F.sum("cnt").alias("cnt"), F.expr(f"{distinct_estimate('players')} AS approx_users"))
+        .agg(F.expr("coalesce(sum(cnt), 0) AS cnt"), F.expr(f"{distinct_estimate('players')} AS approx_users"))
     )
 
 
@@ -87,8 +82,3 @@ def ping_quantiles(ping_log: DataFrame, period: Period) -> DataFrame:
         )
         .selectExpr("* EXCEPT (pings)", "pings[0] AS ping_p50", "pings[1] AS ping_p95", "pings[2] AS ping_p99")
     )
-
-
-def _table_names(spark: SparkSession, names: Iterable[str]) -> DataFrame:
-    """A row per table, which keeps an empty table in a report."""
-    return small_table(spark, [[name] for name in names], "table_name string")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ebbtide.config import Windows
 from ebbtide.functions.numbers import double_literal, finite
 from ebbtide.operators.quantiles import SKETCH_ACCURACY, exact_quantiles
-from ebbtide.operators.reshaping import by_feature, feature_name
+from ebbtide.operators.reshaping import by_feature, feature_name, with_every_group
 from ebbtide.schemas import KEY, LABEL
 
 # Ages outside this range are taken for typing errors.
@@ -64,10 +64,8 @@ def approximate_medians(raw: DataFrame) -> DataFrame:
     """The medians of :func:`fit_cleaning` from a single pass, each within 0.01% of the middle rank."""
     pings = ping_columns(raw)
     features = ["age", *pings]
-    every_slot = raw.sparkSession.range(len(features)).selectExpr("int(id) AS slot", "double(NULL) AS value")
     return (
-        _median_inputs(raw, pings)
-        .unionByName(every_slot)
+        with_every_group(_median_inputs(raw, pings), "slot int", range(len(features)))
         .groupBy("slot")
         .agg(
             F.count("value").alias("value_count"),

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from ebbtide.functions.numbers import double_literal, ratio_or_zero
 from ebbtide.functions.text import string_literal
 from ebbtide.operators.ordering import number_rows
+from ebbtide.operators.reshaping import with_every_group
 from ebbtide.schemas import KEY, LABEL
 
 _OUTCOMES = {
@@ -39,7 +40,8 @@ def compare_rules(dataset: DataFrame, rules: Mapping[str, str], threshold: float
         f"struct({string_literal(name)} AS rule, {flag(score, threshold)} AS prediction)"
         for name, score in rules.items()
     ]
-    return confusion(dataset.selectExpr(LABEL, f"inline(array({', '.join(flags)}))"), "rule").selectExpr(
+    flagged = dataset.selectExpr(LABEL, f"inline(array({', '.join(flags)}))")
+    return confusion(with_every_group(flagged, "rule string", rules), "rule").selectExpr(
         "* EXCEPT (f1)",
         f"{ratio_or_zero('tp', 'tp + fp')} AS churn_precision",
         f"{ratio_or_zero('tp', 'tp + fn')} AS churn_recall",

@@ -14,6 +14,8 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ebbtide.session import checkpoint
+
 # A key with more rows than this is hot, and is spread over shards of about this size.
 HOT_KEY_ROWS = 100_000
 MAX_HOT_KEYS = 1_000
@@ -56,6 +58,9 @@ def salted_join(
     return dealt.join(replicated, [key, "_shard"], how).drop("_shard")
 
 
-def broadcast_if_small(stored: DataFrame) -> DataFrame:
-    """Mark a checkpointed table of narrow rows for broadcast if a count shows that it is small."""
-    return F.broadcast(stored) if stored.count() <= MAX_BROADCAST_ROWS else stored
+def lookup_join(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
+    """An inner join with a table of narrow rows: broadcast if a count shows it is small, else salted."""
+    lookup = checkpoint(lookup)
+    if lookup.count() <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(lookup), key)
+    return salted_join(rows, lookup, key)

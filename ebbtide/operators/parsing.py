@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ebbtide.functions.text import null_if_token, parse_strictly, split_fields, string_list
-from ebbtide.operators.joins import MAX_BROADCAST_ROWS, salted_join
+from ebbtide.operators.joins import lookup_join
+from ebbtide.operators.reshaping import with_every_group
 from ebbtide.schemas import DAILY_TABLES, KEY, STAGING, Schema, conform
-from ebbtide.session import checkpoint, small_table
 
 ORIGIN = ("file_id", "line_no", "folder", "source_name")
 FIELDS: Schema = {name: kind for schema in STAGING.values() for name, kind in schema.items()}
@@ -64,7 +64,6 @@ def source_coverage(accepted: DataFrame, folders: tuple[str, ...]) -> DataFrame:
     """
     seen_in = [F.expr(f"bool_or(source_name = '{source}') AS in_{source}") for source in STAGING]
     players = accepted.where(f"folder IN ({string_list(folders)})").groupBy("folder", KEY).agg(*seen_in)
-    every_folder = small_table(accepted.sparkSession, [[folder] for folder in folders], "folder string")
     per_source = [
         f"struct('{source}' AS source_name, count_if(in_sample) AS sampled_users, "
         f"count_if(in_{source} AND in_sample) AS active_users, "
@@ -72,7 +71,7 @@ def source_coverage(accepted: DataFrame, folders: tuple[str, ...]) -> DataFrame:
         for source in DAILY_TABLES
     ]
     return (
-        players.unionByName(every_folder, allowMissingColumns=True)
+        with_every_group(players, "folder string", folders)
         .groupBy("folder")
         .agg(F.expr(f"array({', '.join(per_source)}) AS sources"))
         .selectExpr("folder", "inline(sources)")
@@ -83,16 +82,14 @@ def source_coverage(accepted: DataFrame, folders: tuple[str, ...]) -> DataFrame:
 def _with_headers(lines: DataFrame) -> DataFrame:
     """Give each line the layout of its file: ``<field>_at`` is a field's index, or -1 if the file lacks it."""
     places = {f"{name}_at": f"int(array_position(names, '{name}')) - 1" for name in FIELDS}
-    headers = checkpoint(
+    headers = (
         lines.groupBy("file_id")
         .agg(F.min("line_no").alias("header_no"), F.min_by("line", "line_no").alias("header"))
         .selectExpr("file_id", "header_no", f"{split_fields('header')} AS names")
         .selectExpr("*", "size(names) AS width", *[f"{sql} AS {name}" for name, sql in places.items()])
         .selectExpr("* EXCEPT (names)", f"array_remove(array({', '.join(places)}), -1) AS known_at")
     )
-    if headers.count() <= MAX_BROADCAST_ROWS:
-        return lines.join(F.broadcast(headers), "file_id")
-    return salted_join(lines, headers, "file_id")
+    return lookup_join(lines, headers, "file_id")
 
 
 def _rejection_reason() -> str:

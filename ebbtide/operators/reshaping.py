@@ -1,8 +1,8 @@
-"""Long views of the wide dataset."""
+"""Changes of shape: long views of the wide dataset, the model's columns, and rows for empty groups."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -10,6 +10,7 @@ from ebbtide.config import MODES, require_one_of
 from ebbtide.functions.numbers import double_array, finite
 from ebbtide.functions.text import string_list
 from ebbtide.schemas import KEY, LABEL, MODEL_FEATURES
+from ebbtide.session import small_table
 
 
 def by_window(dataset: DataFrame) -> DataFrame:
@@ -52,3 +53,12 @@ def model_input(cleaned: DataFrame, mode: str, features: Sequence[str] = MODEL_F
     require_features(cleaned, features)
     label = LABEL if require_one_of(mode, MODES, "mode") == "train" else f"int(NULL) AS {LABEL}"
     return cleaned.selectExpr(KEY, label, *[f"`{name}`" for name in features])
+
+
+def with_every_group(rows: DataFrame, column: str, groups: Iterable) -> DataFrame:
+    """Add an otherwise null row per group, so that an aggregate also reports the groups without rows.
+
+    ``column`` is the name and type of the grouping column.
+    """
+    blanks = small_table(rows.sparkSession, [[group] for group in groups], column)
+    return rows.unionByName(blanks, allowMissingColumns=True)

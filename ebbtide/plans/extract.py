@@ -23,7 +23,7 @@ from ebbtide.schemas import DAILY_TABLES, DAY, KEY, LABEL, STAGING
 from ebbtide.session import run_folder, small_table
 from ebbtide.sources import files
 from ebbtide.sources.csv_files import read_csv, write_csv
-from ebbtide.sources.staging import StagingArea
+from ebbtide.sources.staging import Audit, StagingArea
 from ebbtide.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -68,6 +68,7 @@ class Extract:
         self.staging = StagingArea(spark, f"{folder}/staging")
         self.export_dir = f"{folder}/exports"
         self._loads_dir = f"{folder}/loads"
+        self._audits: dict[str, Audit] = {}
 
     def rows(self, table: str) -> DataFrame:
         """What the table should hold. Profiles are those of the sample as it is stored."""
@@ -93,10 +94,11 @@ class Extract:
         for table in tables:
             log.info("run %d loads %s", run, table)
             self.load(table)
-            record = {"run": run, **self.staging.audit(table)._asdict()}
-            record["exported_rows"] = self._export(table) if export else None
-            if export and record["exported_rows"] != record["cnt"]:
-                raise RuntimeError(f"the export of {table} does not match the table: {record}")
+            audit = self._audits[table] = self.staging.audit(table)
+            exported_rows = self._export(table) if export else None
+            if export and exported_rows != audit.cnt:
+                raise RuntimeError(f"the export of {table} has {exported_rows} rows instead of {audit.cnt}")
+            record = {"run": run, **audit._asdict(), "exported_rows": exported_rows}
             files.write_json(self.spark, f"{self._loads_dir}/{table}.json", record)
 
     def run_from(self, first_table: str, *, export: bool = True) -> None:
@@ -105,11 +107,11 @@ class Extract:
         self.run(LOAD_ORDER[first:], export=export)
 
     def report(self) -> DataFrame:
-        """One row per finished table, as it was measured after its latest load."""
-        rows = [
-            (LOAD_ORDER.index(table) + 1, table, load["cnt"], load["users"], load["exported_rows"], load["run"])
-            for table, load in self._records().items()
-        ]
+        """One row per finished table. Those that an earlier run left are audited afresh."""
+        rows = []
+        for table, record in self._records().items():
+            audit = self._audits.get(table) or self.staging.audit(table)
+            rows.append((LOAD_ORDER.index(table) + 1, table, *audit, record["exported_rows"], record["run"]))
         schema = "step int, table_name string, cnt bigint, users bigint, exported_rows bigint, loaded_in_run int"
         return small_table(self.spark, rows, schema)
 

@@ -41,6 +41,7 @@ class TrainingRun:
     def train(self, raw: DataFrame, settings: TrainingSettings = TrainingSettings()) -> None:
         """Clean, hold out, oversample the rest, fit, save the model, and score every row with it."""
         require_features(raw, settings.features)
+        files.write_json(self.spark, self._validation_path, None)
         statistics = fit_cleaning(raw)
         hold_out = HoldOut.of(clean_and_write(raw, self.folder, "train", statistics), settings)
         model = fit_balanced(hold_out.training, settings)
@@ -53,7 +54,9 @@ class TrainingRun:
         log.info("validation F1 is %.4f", quality.f1)
 
     def is_finished(self) -> bool:
-        return files.exists(self.spark, self._validation_path)
+        """The validation result is blanked when a training starts, and written last."""
+        path = self._validation_path
+        return files.exists(self.spark, path) and files.read_json(self.spark, path) is not None
 
     def model(self) -> ChurnModel:
         return ChurnModel.load(self.spark, self.model_dir)

@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ebbtide.operators.joins import broadcast_if_small
-from ebbtide.session import checkpoint, scratch_table
+from ebbtide.operators.joins import lookup_join
+from ebbtide.session import scratch_table
 from ebbtide.sources import files
 
 
@@ -40,17 +40,14 @@ def number_lines(tagged: DataFrame, folder_depth: int) -> DataFrame:
         .withColumn("shift", lines_so_far - F.col("last_seen"))
         .selectExpr(
             "xxhash64(path) AS file_id",
-            "block",
+            "xxhash64(path, block) AS block_id",
             "shift",
             f"{_segment(folder_depth)} AS folder",
             f"regexp_extract({_segment(folder_depth + 1)}, '^[^.-]*', 0) AS source_name",
         )
     )
-    return (
-        scanned.withColumn("file_id", F.xxhash64("path"))
-        .join(broadcast_if_small(checkpoint(blocks)), ["file_id", "block"])
-        .selectExpr("file_id", "seen + shift AS line_no", "folder", "source_name", "line")
-    )
+    numbered = lookup_join(scanned.selectExpr("xxhash64(path, block) AS block_id", "seen", "line"), blocks, "block_id")
+    return numbered.selectExpr("file_id", "seen + shift AS line_no", "folder", "source_name", "line")
 
 
 def _segment(depth: int) -> str:
