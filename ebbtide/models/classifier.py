@@ -8,11 +8,11 @@ from dataclasses import asdict, dataclass
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbtide.config import TrainingSettings, TreeSettings
-from ebbtide.functions.numbers import double_array
+from ebbtide.operators.cleaning import PING_METRIC
 from ebbtide.operators.evaluation import flag
 from ebbtide.operators.ordering import number_rows
 from ebbtide.operators.reshaping import require_features
@@ -34,6 +34,20 @@ def fitting_table(rows: DataFrame) -> DataFrame:
     return checkpoint(dealt.drop("_content", "position", "total"))
 
 
+def input_vector(features: Sequence[str]) -> Column:
+    """The features as the trees see them: a window without sessions has ping 0.
+
+    Such a ping is only the median that cleaning filled in. Trees would learn that exact value as the mark of
+    an idle player, and misjudge every idle player in a dataset with another median.
+    """
+
+    def value(name: str) -> str:
+        sessions = name.replace(PING_METRIC, "session_amt")
+        return f"IF({sessions} = 0, 0, {name})" if sessions != name and sessions in features else f"`{name}`"
+
+    return array_to_vector(F.expr(f"array({', '.join(map(value, features))})"))
+
+
 @dataclass(frozen=True)
 class ChurnModel:
     """Fitted trees together with everything needed to score cleaned rows."""
@@ -64,7 +78,7 @@ class ChurnModel:
             seed=boosting.seed,
         )
         learner.setProbabilityCol("_probabilities").setRawPredictionCol("")
-        vectors = rows.select(LABEL, array_to_vector(F.expr(double_array(settings.features))).alias("_vector"))
+        vectors = rows.select(LABEL, input_vector(settings.features).alias("_vector"))
         return cls(learner.fit(vectors), tuple(settings.features), settings.threshold, boosting)
 
     @classmethod
@@ -85,16 +99,11 @@ class ChurnModel:
     def score(self, cleaned: DataFrame) -> DataFrame:
         """Add ``score``, the churn probability, and ``prediction``. Also works on a stream."""
         require_features(cleaned, self.features)
-        scored = self.score_arrays(cleaned, double_array(self.features), "score")
-        return scored.selectExpr("*", f"{flag('score', self.threshold)} AS prediction")
-
-    def score_arrays(self, rows: DataFrame, values: str, name: str) -> DataFrame:
-        """Add, as ``name``, the churn probability of a SQL array of values in the order of the features."""
-        vectors = rows.withColumn("_vector", array_to_vector(F.expr(values)))
+        classified = self.trees.transform(cleaned.withColumn("_vector", input_vector(self.features)))
         # The generator keeps a filter on the score above the cleaning. Pushed below it, the filter would
         # make the optimizer infer a constraint for every subset of the cleaned features.
-        churn = F.explode(F.array(vector_to_array("_probabilities")[1]))
-        return self.trees.transform(vectors).withColumn(name, churn).drop("_vector", "_probabilities")
+        scored = classified.withColumn("score", F.explode(F.array(vector_to_array("_probabilities")[1])))
+        return scored.selectExpr("* EXCEPT (_vector, _probabilities)", f"{flag('score', self.threshold)} AS prediction")
 
     def importances(self) -> dict[str, float]:
         """Each feature's share of the total split gain; all 0 if no tree splits."""

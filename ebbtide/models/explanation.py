@@ -45,15 +45,17 @@ def top_reasons(
         .where("place = 1")
     )
     usual = ", ".join(double_literal(typical[name]) for name in model.features)
-    variants = flagged.selectExpr("*", f"posexplode(array({usual})) AS (slot, typical_value)")
-    swapped = "concat(slice(actual, 1, slot), array(typical_value), slice(actual, slot + 2, size(actual)))"
-    effects = model.score_arrays(variants, swapped, "score_if_typical").selectExpr(
+    swapped = [f"IF(slot = {i}, typical_value, actual[{i}]) AS `{name}`" for i, name in enumerate(model.features)]
+    variants = flagged.selectExpr("*", f"posexplode(array({usual})) AS (slot, typical_value)").selectExpr(
+        KEY, "score AS actual_score", "slot", "actual[slot] AS feature_value", "typical_value", *swapped
+    )
+    effects = model.score(variants).selectExpr(
         KEY,
-        "score",
+        "actual_score AS score",
         f"{feature_name(model.features)} AS feature",
-        "actual[slot] AS feature_value",
+        "feature_value",
         "typical_value",
-        "score - score_if_typical AS score_effect",
+        "actual_score - score AS score_effect",
     )
     strongest = F.row_number().over(Window.partitionBy(KEY).orderBy(F.desc("score_effect"), "feature"))
     reason = ("feature", "feature_value", "typical_value", "score_effect")

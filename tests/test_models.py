@@ -12,7 +12,7 @@ from ebbtide.plans import model_reports, modelling
 from ebbtide.plans.preparation import raw_players
 from ebbtide.schemas import MODEL_FEATURES
 from ebbtide.streaming.jobs import follow_players_to_score
-from tests.support import assert_rows, data_files, pairwise_auc
+from tests.support import assert_rows, column, data_files, pairwise_auc
 
 
 @pytest.fixture(scope="module")
@@ -64,6 +64,14 @@ def test_scoring_writes_the_prediction_file_and_fits_nothing(spark, rough_dir, r
     assert data_files(run.model_dir) == model_files
 
 
+def test_idle_players_score_low_whatever_ping_is_filled_in(spark, rough_dir, run):
+    cleaned = clean(raw_players(spark, rough_dir, "test"))
+    model, idle = run.model(), cleaned.where("session_amt_1 = 0")
+    scores = column(model.score(idle), "score")
+    assert column(model.score(idle.withColumn("avg_min_ping_1", idle.avg_min_ping_1 + 200)), "score") == scores
+    assert 3 * np.mean(scores) < np.mean(column(model.score(cleaned.where("session_amt_1 > 0")), "score"))
+
+
 def test_streamed_scores_equal_batch_scores(spark, rough_dir, run, tmp_path):
     players, landing = raw_players(spark, rough_dir, "test"), str(tmp_path / "landing")
     for condition in ("user_id < '8'", "user_id >= '8'"):
