@@ -33,6 +33,7 @@ JOBS = (
     extract.truncate_and_reload,
     samples.build_sample_with_non_payers,
     samples.sample_funnel,
+    samples.stale_label_audit,
     samples.backfill_monthly_samples,
     samples.daily_max_level,
     samples.latest_record_per_user,
@@ -40,6 +41,8 @@ JOBS = (
     warehouse.warehouse_query,
     warehouse.export_table_csv,
     warehouse.audit_source_tables,
+    warehouse.late_arrival_profile,
+    warehouse.daily_volume_check,
     warehouse.approx_table_audit,
     warehouse.approx_ping_quantiles,
     upkeep.upsert_daily_match_stats,
@@ -84,6 +87,8 @@ JOBS = (
     experiments.tune_model_settings,
     experiments.tune_oversampling_ratio,
     experiments.backward_feature_elimination,
+    experiments.source_ablation,
+    experiments.backtest_model,
     end_to_end.warehouse_to_predictions,
     player_reports.churn_rate_by_segment,
     player_reports.activity_before_anchor,

@@ -35,6 +35,9 @@ class Period:
     def last_day(self) -> date:
         return self.end - timedelta(days=1)
 
+    def dates(self) -> list[date]:
+        return [self.start + timedelta(days=offset) for offset in range(self.days)]
+
 
 # Look-back windows are inclusive ranges of day numbers. The anchor is day 1, the day before it 2.
 Windows = Sequence[tuple[int, int]]
@@ -53,6 +56,14 @@ DATA_PERIOD = Period(date(2019, 1, 1), date(2020, 1, 1))
 TRAINING_WINDOW = Period.month(2019, 9)
 SCORING_WINDOW = Period.month(2019, 10)
 
+# The days that the activity logs cover, the whole weeks among them, and the months old enough to label.
+LOGGED_DAYS = Period(date(2019, 8, 1), DATA_PERIOD.end)
+LOGGED_WEEKS = Period(date(2019, 8, 5), date(2019, 12, 30))
+LABELLED_MONTHS = (Period.month(2019, 8), TRAINING_WINDOW, SCORING_WINDOW)
+
+# Whoever was last seen before this day has been idle long enough to count as churned.
+IDLE_SINCE = DATA_PERIOD.end - timedelta(days=IDLE_DAYS)
+
 
 def require_one_of(value: str, choices: Sequence[str], what: str) -> str:
     """Return ``value``, or refuse it with a message that lists the choices."""

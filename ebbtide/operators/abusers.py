@@ -71,7 +71,16 @@ def count_exposures(exposed: DataFrame) -> DataFrame:
 def daily_abuser_sessions(match_log: DataFrame, report_log: DataFrame, period: Period) -> DataFrame:
     """Per player and day, the matches shared with a reported player."""
     deciding = deciding_complaints(usable_complaints(report_log, period))
-    return count_exposures(exposed_seats(match_seats(match_log), deciding, period))
+    return count_exposures(exposed_seats(_near_period(match_seats(match_log), period), deciding, period))
+
+
+def _near_period(seats: DataFrame, period: Period) -> DataFrame:
+    """A fellow player's row may bear any date, but its match id is within the range of the period's own.
+
+    Where ids rise with time, that range lets the scans skip the rest of a long history.
+    """
+    first, last = seats.where(within(DAY, period)).selectExpr("min(match_id)", "max(match_id)").first()
+    return seats.where(F.col("match_id").between(first, last))
 
 
 def _summarise_matches(charges: DataFrame, hot_matches: HotKeys) -> DataFrame:

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ebbtide.config import GAME_PROJECT, Period
+from ebbtide.config import GAME_PROJECT, Period, SampleRules
 from ebbtide.operators.activity import player_events
-from ebbtide.schemas import KEY, WAREHOUSE, conform
+from ebbtide.operators.cohorts import COHORT_NAME, label_cohorts
+from ebbtide.schemas import ANCHOR, KEY, WAREHOUSE, conform
 
 
 def merge_logins(
@@ -33,3 +34,19 @@ def merge_logins(
         {"login_first_ts": F.expr(first), "login_last_ts": F.expr(last), "merge_action": F.expr(action)}
     )
     return conform(merged, {**WAREHOUSE["accounts"], "merge_action": "string"})
+
+
+def label_changes(accounts: DataFrame, login_log: DataFrame, period: Period, rules: SampleRules) -> DataFrame:
+    """Players by their cohort before and after :func:`merge_logins`, and how many get another anchor day."""
+
+    def cohorts(of: DataFrame, state: str) -> DataFrame:
+        return label_cohorts(of, rules).selectExpr(KEY, f"{COHORT_NAME} AS {state}_cohort", f"{ANCHOR} AS {state}_dt")
+
+    merged = merge_logins(accounts.distinct(), login_log, period, rules.project)
+    return (
+        cohorts(merged, "merged")
+        .join(cohorts(accounts, "stored"), KEY, "left")
+        .fillna("no_account", ["stored_cohort"])
+        .groupBy("stored_cohort", "merged_cohort")
+        .agg(F.count("*").alias("players"), F.expr("count_if(stored_dt != merged_dt) AS moved_anchors"))
+    )

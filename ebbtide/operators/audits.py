@@ -5,16 +5,19 @@ from __future__ import annotations
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ebbtide.config import Period
-from ebbtide.functions.dates import within
+from ebbtide.functions.dates import days_between, within
 from ebbtide.functions.sketches import distinct_estimate, distinct_sketch
 from ebbtide.operators.cohorts import project_accounts
 from ebbtide.operators.quantiles import SKETCH_ACCURACY
 from ebbtide.operators.reshaping import with_every_group
-from ebbtide.schemas import DAY, KEY, PLAYER_COLUMN
+from ebbtide.schemas import DAY, EVENT_TIME, KEY, PLAYER_COLUMN
+
+# A day with less than this share of its usual rows has probably lost data.
+SHORT_DAY_SHARE = 0.5
 
 
 def audit_tables(tables: Mapping[str, DataFrame], accounts: DataFrame) -> DataFrame:
@@ -82,3 +85,35 @@ def ping_quantiles(ping_log: DataFrame, period: Period) -> DataFrame:
         )
         .selectExpr("* EXCEPT (pings)", "pings[0] AS ping_p50", "pings[1] AS ping_p95", "pings[2] AS ping_p99")
     )
+
+
+def arrival_delays(logs: Mapping[str, DataFrame], period: Period) -> DataFrame:
+    """Per log and delay in days: the period's rows that came that late, and the share that had come by then."""
+
+    def per_delay(name: str) -> DataFrame:
+        delay = days_between(EVENT_TIME[name], "load_dt")
+        events = logs[name].where(within(EVENT_TIME[name], period))
+        return events.groupBy(F.lit(name).alias("table_name"), F.expr(f"{delay} AS delay_days")).count()
+
+    one_log = Window.partitionBy("table_name")
+    arrived_share = F.sum("cnt").over(one_log.orderBy("delay_days")) / F.sum("cnt").over(one_log)
+    histogram = reduce(DataFrame.unionByName, map(per_delay, logs)).withColumnRenamed("count", "cnt")
+    return histogram.withColumn("arrived_share", arrived_share)
+
+
+def daily_volumes(tables: Mapping[str, DataFrame], period: Period) -> DataFrame:
+    """Per table and day: its rows, the mean of the week before and the week after, and whether it falls short."""
+
+    def per_day(name: str) -> DataFrame:
+        events = tables[name].where(within(EVENT_TIME[name], period))
+        days = events.selectExpr(f"date({EVENT_TIME[name]}) AS day", "true AS is_event")
+        return (
+            with_every_group(days, "day date", period.dates())
+            .groupBy(F.lit(name).alias("table_name"), "day")
+            .agg(F.count("is_event").alias("cnt"))
+        )
+
+    nearby = Window.partitionBy("table_name").orderBy("day").rowsBetween(-7, 7)
+    usual = F.try_divide(F.sum("cnt").over(nearby) - F.col("cnt"), F.count("*").over(nearby) - 1)
+    volumes = reduce(DataFrame.unionByName, map(per_day, tables)).withColumn("usual_cnt", usual)
+    return volumes.selectExpr("*", f"cnt < {SHORT_DAY_SHARE}D * usual_cnt AS is_short")

@@ -6,7 +6,6 @@ on the dataset they came from, on a later batch and on a stream.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -17,7 +16,7 @@ from ebbtide.config import Windows
 from ebbtide.functions.numbers import double_literal, finite
 from ebbtide.operators.quantiles import SKETCH_ACCURACY, exact_quantiles
 from ebbtide.operators.reshaping import by_feature, feature_name, with_every_group
-from ebbtide.schemas import KEY, LABEL
+from ebbtide.schemas import KEY, LABEL, metric_of
 
 # Ages outside this range are taken for typing errors.
 MIN_AGE, MAX_AGE = 7, 80
@@ -42,7 +41,7 @@ class CleaningStatistics:
 def ping_columns(raw: DataFrame, windows: Windows | None = None) -> list[str]:
     """The ping feature of each window; by default, of every window that the dataset has."""
     if windows is None:
-        return [name for name in raw.columns if re.fullmatch(rf"{PING_METRIC}_\d+", name)]
+        return [name for name in raw.columns if metric_of(name) == PING_METRIC]
     return [f"{PING_METRIC}_{number}" for number in range(1, len(windows) + 1)]
 
 

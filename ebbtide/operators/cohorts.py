@@ -18,6 +18,8 @@ from ebbtide.functions.numbers import keyed_draw
 from ebbtide.operators.activity import billed_payments
 from ebbtide.schemas import ANCHOR, KEY, LABEL, STAGING, conform
 
+COHORT_NAME = f"CASE {LABEL} WHEN 1 THEN 'churned' WHEN 0 THEN 'retained' ELSE 'neither' END"
+
 
 def project_accounts(accounts: DataFrame, *columns: str, project: int = GAME_PROJECT) -> DataFrame:
     """One row per account of the project, with ``user_id`` and the given columns or SQL expressions."""
@@ -112,7 +114,7 @@ def sample_funnel(
     levelled = with_level_at_anchor(label_cohorts(accounts, rules), snapshots, rules.window)
     players = with_spend_to_date(levelled, payment_log, rules.window, rules.billing_projects)
     outcomes = players.selectExpr(
-        f"CASE {LABEL} WHEN 1 THEN 'churned' WHEN 0 THEN 'retained' ELSE 'neither' END AS cohort",
+        f"{COHORT_NAME} AS cohort",
         f"""CASE WHEN {LABEL} IS NULL THEN 'no_cohort'
                  WHEN has_snapshot IS NULL THEN 'no_snapshot'
                  WHEN NOT has_payment THEN 'no_payment'
@@ -143,7 +145,8 @@ def active_players(
     levels = (
         snapshots.where(f"level IS NOT NULL AND snap_dt < {date_literal(seen.end)}")
         .groupBy(KEY)
-        .agg(F.expr("max(struct(snap_dt, level)).level AS level"))
+        # Day and level are compared as one number, since a struct would make Spark sort the whole table.
+        .agg(F.expr(f"max_by(level, unix_date(snap_dt) * {2**32} + level) AS level"))
     )
     anchors = Period(seen.last_day, seen.end)
     sample = with_spend_to_date(players.join(levels, KEY, "left"), payment_log, anchors, billing_projects)

@@ -17,7 +17,7 @@ from ebbtide.operators.quantiles import exact_quantiles
 from ebbtide.operators.reshaping import by_feature, feature_name
 from ebbtide.operators.scaling import z_scores
 from ebbtide.schemas import LABEL, MODEL_FEATURES, feature_columns
-from ebbtide.session import small_table
+from ebbtide.session import checkpoint, small_table
 
 DRIFT_BINS = 10
 DRIFT_LIMIT = 0.1
@@ -52,7 +52,7 @@ def profile_by_label(raw: DataFrame) -> DataFrame:
 def auc_ranking(cleaned: DataFrame, in_model: Sequence[str] = MODEL_FEATURES) -> DataFrame:
     """The features ranked by how far the ROC area of each alone is from 0.5."""
     features = feature_columns(cleaned)
-    measured = roc_area(by_feature(cleaned, features, LABEL), "value", "slot").dropna().collect()
+    measured = roc_area(by_feature(checkpoint(cleaned), features, LABEL), "value", "slot").dropna().collect()
     areas = dict.fromkeys(features, 0.5) | {features[slot]: area for slot, area in measured}
     ranked = sorted(features, key=lambda name: (-round(abs(areas[name] - 0.5), 9), name))
     return small_table(

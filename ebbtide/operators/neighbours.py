@@ -25,14 +25,14 @@ from pyspark.sql import functions as F
 from ebbtide.operators.joins import salted_join
 from ebbtide.session import checkpoint
 
-MIN_CELL_ROWS = 256
+CELL_ROWS = 1_024
 MAX_CELLS = 32_768
 BLOCK_ROWS = 2_048
 
 # A reach of 1 searches every cell that could hold a true neighbour. Hardly any lie beyond a border that
 # is more than half the radius away, because few lie straight in the direction of that border.
 EXACT_REACH = 1.0
-APPROXIMATE_REACH = 0.4
+APPROXIMATE_REACH = 0.5
 
 _ROUTING_MATRIX_SIZE = 4_000_000
 _RELATIVE_ERROR = 1e-12
@@ -50,7 +50,7 @@ class NeighbourIndex:
         place = F.row_number().over(Window.partitionBy("vector").orderBy("owner"))
         eligible = checkpoint(points.withColumn("place", place).where(f"place <= {k + 1}").drop("place"))
         pivots = _sample_pivots(eligible)
-        self._cells = len(pivots)
+        self.cells = len(pivots)
         self._pivots = points.sparkSession.sparkContext.broadcast(pivots)
         self._points = self._visits(eligible)
 
@@ -59,22 +59,26 @@ class NeighbourIndex:
 
         Ties go to the lower neighbour. Whatever the reach, an owner gets k rows if k other owners exist.
         """
+        if not 0 < reach <= 1:
+            raise ValueError(f"the reach must be above 0 and at most 1, got {reach}")
         at_home = self._nearest(self._compare(self._visits(queries)))
-        if self._cells <= 1:
+        if self.cells <= 1:
             return at_home
         at_home = checkpoint(at_home)
-        radii = at_home.where(f"rank = {self.k}").selectExpr("owner", f"distance * {reach}D AS radius")
+        radii = at_home.where(f"rank = {self.k}").selectExpr("owner", "distance AS radius")
         unsettled = salted_join(queries, radii, "owner", "left").fillna(math.inf, ["radius"])
-        return self._nearest(at_home.drop("rank").unionByName(self._compare(self._visits(unsettled))))
-
-    def _visits(self, rows: DataFrame) -> DataFrame:
-        """Each row with its own ``cell`` or, if it has a ``radius``, with every other cell within it."""
-        if self._cells <= 1:
-            return rows.selectExpr("owner", "vector", "0 AS cell")
+        return self._nearest(at_home.drop("rank").unionByName(self._compare(self._visits(unsettled, reach))))
+
+    def _visits(self, rows: DataFrame, reach: float | None = None) -> DataFrame:
+        """Each row with its own ``cell`` or, given a reach, with every other cell that near its ``radius``."""
+        if reach is None:
+            rows = rows.selectExpr("owner", "vector", "double('inf') AS radius")
+        if self.cells <= 1:
+            return rows.selectExpr("*", "0 AS cell")
         pivots = self._pivots
-        schema = rows.selectExpr("owner", "vector", "CAST(NULL AS ARRAY<INT>) AS cells").schema
-        routed = checkpoint(rows.mapInArrow(lambda batches: _route(batches, pivots.value), schema))
-        return routed.selectExpr("owner", "vector", "explode(cells) AS cell")
+        schema = rows.selectExpr("*", "CAST(NULL AS ARRAY<INT>) AS cells").schema
+        routed = checkpoint(rows.mapInArrow(lambda batches: _route(batches, pivots.value, reach), schema))
+        return routed.selectExpr("* EXCEPT (cells)", "explode(cells) AS cell")
 
     def _compare(self, visits: DataFrame) -> DataFrame:
         """Search the visited cells. A crowded cell becomes a grid of query blocks by point blocks."""
@@ -99,7 +103,10 @@ def approximate_neighbours(points: DataFrame, k: int, reach: float = APPROXIMATE
     """
     points = checkpoint(points.distinct())
     index = NeighbourIndex(points, k)
-    found = checkpoint(index.search(points, reach))
+    found = index.search(points, reach)
+    if index.cells <= 1:
+        return found
+    found = checkpoint(found)
     several = points.groupBy("owner").count().where("count > 1").select("owner")
     beside_several = salted_join(found, several.toDF("neighbour"), "neighbour", "left_semi")
     doubtful = checkpoint(several.union(beside_several.select("owner")).distinct())
@@ -110,9 +117,9 @@ def approximate_neighbours(points: DataFrame, k: int, reach: float = APPROXIMATE
 
 
 def _sample_pivots(points: DataFrame) -> np.ndarray:
-    """About the square root of the points, which balances routing against searching; at most MAX_CELLS."""
+    """One vector per cell, chosen by hash. There are at most MAX_CELLS, which bounds their broadcast."""
     size = points.count()
-    cells = min(math.ceil(size / MIN_CELL_ROWS), 2 * math.isqrt(size), MAX_CELLS)
+    cells = min(size // CELL_ROWS, MAX_CELLS)
     if cells <= 1:
         return np.empty((0, 0))
     drawn = points.selectExpr("vector", f"xxhash64(vector) / {2**64}D + 0.5 AS draw")
@@ -127,9 +134,8 @@ def _block_counts(rows: DataFrame, side: str) -> DataFrame:
 def _blocks(rows: DataFrame, dealt: str, repeated: str):
     """Deal the rows over their own side's blocks, and repeat them for each block of the other side."""
     return rows.selectExpr(
-        "owner AS owner",
-        "vector AS vector",
-        "cell AS cell",
+        # Fresh aliases, because queries and points may be the same table.
+        *[f"{name} AS {name}" for name in ("owner", "vector", "radius", "cell")],
         f"pmod(hash(owner, vector), {dealt}_blocks) AS {dealt}_block",
         f"explode(sequence(0, {repeated}_blocks - 1)) AS {repeated}_block",
     ).groupBy("cell", "query_block", "point_block")
@@ -147,16 +153,16 @@ def _squared_distances(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray,
     return norms - 2 * left @ right.T, _RELATIVE_ERROR * norms
 
 
-def _route(batches: Iterator[pa.RecordBatch], pivots: np.ndarray) -> Iterator[pa.RecordBatch]:
+def _route(batches: Iterator[pa.RecordBatch], pivots: np.ndarray, reach: float | None) -> Iterator[pa.RecordBatch]:
     step = _ROUTING_MATRIX_SIZE // len(pivots)
     for batch in batches:
         for start in range(0, len(batch), step):
             rows = batch.slice(start, step)
-            radii = rows["radius"].to_numpy() if "radius" in rows.schema.names else None
+            radii = None if reach is None else reach * rows["radius"].to_numpy()
             chosen = _cells_to_visit(_matrix(rows["vector"]), radii, pivots)
             offsets = np.concatenate([[0], chosen.sum(axis=1).cumsum()]).astype(np.int32)
             cells = pa.ListArray.from_arrays(offsets, chosen.nonzero()[1].astype(np.int32))
-            yield rows.select(["owner", "vector"]).append_column("cells", cells)
+            yield rows.append_column("cells", cells)
 
 
 def _cells_to_visit(vectors: np.ndarray, radii: np.ndarray | None, pivots: np.ndarray) -> np.ndarray:
@@ -186,6 +192,7 @@ def _search_block(queries: pa.Table, points: pa.Table, k: int) -> pa.Table:
         at_most[is_self] = np.inf
         if len(owners) > k:
             at_most = np.minimum(at_most, np.partition(at_most, k - 1, axis=1)[:, [k - 1]])
+        at_most = np.minimum(at_most, np.square(queries["radius"].to_numpy())[:, None])
         at_most[is_self] = -np.inf
         asking, answering = np.nonzero(squares - error <= at_most[:, owner_of])
         distances = np.linalg.norm(left[asking] - right[answering], axis=1)

@@ -9,19 +9,19 @@ from pyspark.sql import DataFrame
 from ebbtide.config import MODES, require_one_of
 from ebbtide.functions.numbers import double_array, finite
 from ebbtide.functions.text import string_list
-from ebbtide.schemas import KEY, LABEL, MODEL_FEATURES
+from ebbtide.schemas import KEY, LABEL, MODEL_FEATURES, metric_of
 from ebbtide.session import small_table
 
 
 def by_window(dataset: DataFrame) -> DataFrame:
     """One row per input row and window: ``<metric>`` holds ``<metric>_<window_no>``, the rest repeats."""
-    cells: dict[int, list[str]] = {}
+    cells: dict[str, list[str]] = {}
     layout = [KEY, "window_no"]
     for column in dataset.columns:
-        metric, _, number = column.rpartition("_")
-        if number.isdigit():
-            cells.setdefault(int(number), []).append(f"`{column}` AS `{metric}`")
-        layout.append(metric if number.isdigit() else column)
+        metric = metric_of(column)
+        if metric:
+            cells.setdefault(column.removeprefix(f"{metric}_"), []).append(f"`{column}` AS `{metric}`")
+        layout.append(metric or column)
     windows = [f"struct({number} AS window_no, {', '.join(row)})" for number, row in cells.items()]
     stacked = dataset.selectExpr("*", f"inline(array({', '.join(windows)}))")
     return stacked.selectExpr(*[f"`{name}`" for name in dict.fromkeys(layout)])

@@ -5,11 +5,13 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
+import numpy as np
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ebbtide.functions.numbers import double_literal
-from ebbtide.operators.reshaping import by_feature
+from ebbtide.functions.numbers import double_array, double_literal
 
 
 @dataclass(frozen=True)
@@ -22,14 +24,15 @@ class Scaler:
     @classmethod
     def fit(cls, cleaned: DataFrame, features: Sequence[str]) -> Scaler:
         """Measure the features in one pass. A constant one gets deviation 1 and scales to exactly 0."""
-        moments = by_feature(cleaned, features).groupBy("slot").agg(
-            F.expr("IF(min(value) = max(value), min(value), avg(value)) AS mean"),
-            F.expr("IF(min(value) = max(value), 1D, stddev_pop(value)) AS deviation"),
-        )
-        means, deviations = dict.fromkeys(features, 0.0), dict.fromkeys(features, 1.0)
-        for slot, mean, deviation in moments.collect():
-            means[features[slot]], deviations[features[slot]] = mean, deviation
-        return cls(means, deviations)
+        if cleaned.isEmpty():
+            return cls(dict.fromkeys(features, 0.0), dict.fromkeys(features, 1.0))
+        vectors = array_to_vector(F.expr(double_array(features)))
+        summary = Summarizer.metrics("count", "mean", "variance", "min", "max").summary(vectors)
+        count, *moments = cleaned.select(summary).first()[0]
+        mean, sample_variance, low, high = (vector.toArray() for vector in moments)
+        means = np.where(low == high, low, mean)
+        deviations = np.where(low == high, 1.0, np.sqrt(sample_variance * (count - 1) / count))
+        return cls(dict(zip(features, means.tolist())), dict(zip(features, deviations.tolist())))
 
     def transform(self, cleaned: DataFrame) -> DataFrame:
         """Replace the fitted features by their z-scores and leave other columns as they are."""

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ebbtide.config import DATA_PERIOD, IDLE_DAYS, Period, SampleRules
+from ebbtide.config import DATA_PERIOD, IDLE_SINCE, LOGGED_DAYS, LOGGED_WEEKS, Period, SampleRules
 from ebbtide.functions.text import string_list
 from ebbtide.models.segments import SEGMENTS, assign_segments, describe_segments, with_distance_to_centre
 from ebbtide.operators import engagement, partners
@@ -14,18 +14,11 @@ from ebbtide.operators.cleaning import clean
 from ebbtide.operators.scaling import z_scores
 from ebbtide.plans.extract import sample_rows
 from ebbtide.plans.preparation import raw_players
-from ebbtide.schemas import METRICS
+from ebbtide.schemas import metric_of
 from ebbtide.session import checkpoint, run_folder
 from ebbtide.sources.tables import store_table
 from ebbtide.sources.warehouse import Warehouse, read_table
 
-# The days that the activity logs cover, and the whole weeks among them.
-LOGGED_DAYS = Period(date(2019, 8, 1), DATA_PERIOD.end)
-LOGGED_WEEKS = Period(date(2019, 8, 5), date(2019, 12, 30))
-
-# Whoever was last seen before this day has been idle long enough to count as churned.
-IDLE_SINCE = DATA_PERIOD.end - timedelta(days=IDLE_DAYS)
-
 
 def churn_rate_by_segment(spark: SparkSession, data_dir: str, *, rules: SampleRules = SampleRules()) -> DataFrame:
     """The window's churn rate by country, year of first login and paying status, with all subtotals."""
@@ -77,7 +70,7 @@ def player_segments(
 ) -> DataFrame:
     """Group players by how they play and spend. The table ``segments`` gets each centre, size and churn rate."""
     cleaned = clean(raw_players(spark, data_dir))
-    features = [name for name in cleaned.columns if name.rpartition("_")[0] in METRICS]
+    features = [name for name in cleaned.columns if metric_of(name)]
     members = assign_segments(z_scores(cleaned, features), features, segments)
     descriptions = checkpoint(describe_segments(members))
     named_centre = f"map_from_arrays(array({string_list(features)}), centre) AS centre"

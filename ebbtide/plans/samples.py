@@ -8,8 +8,8 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ebbtide.config import TRAINING_WINDOW, Period, SampleRules
-from ebbtide.operators import cohorts, profiles
+from ebbtide.config import DATA_PERIOD, LABELLED_MONTHS, TRAINING_WINDOW, Period, SampleRules
+from ebbtide.operators import accounts, cohorts, profiles
 from ebbtide.plans.extract import sample_rows
 from ebbtide.schemas import KEY, STAGING, ddl
 from ebbtide.session import run_folder
@@ -18,8 +18,6 @@ from ebbtide.sources.warehouse import Warehouse, read_table
 
 log = logging.getLogger(__name__)
 
-BACKFILL_WINDOWS = tuple(Period.month(2019, month) for month in (8, 9, 10))
-
 
 def build_sample_with_non_payers(
     spark: SparkSession, data_dir: str, *, rules: SampleRules = SampleRules()
@@ -35,12 +33,20 @@ def sample_funnel(spark: SparkSession, data_dir: str, *, rules: SampleRules = Sa
     return cohorts.sample_funnel(*tables, rules)
 
 
+def stale_label_audit(
+    spark: SparkSession, data_dir: str, *, rules: SampleRules = SampleRules(), period: Period = DATA_PERIOD
+) -> DataFrame:
+    """How many players would change cohort or anchor day if their account agreed with the login log."""
+    warehouse = Warehouse(spark, data_dir)
+    return accounts.label_changes(warehouse["accounts"], warehouse["login_log"], period, rules)
+
+
 def backfill_monthly_samples(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
     *,
-    churn_windows: Sequence[Period] = BACKFILL_WINDOWS,
+    churn_windows: Sequence[Period] = LABELLED_MONTHS,
     rules: SampleRules = SampleRules(),
     redo: bool = False,
 ) -> DataFrame:

@@ -7,9 +7,9 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ebbtide.config import BILLING_PROJECTS, DATA_PERIOD, TRAINING_WINDOW, Period
+from ebbtide.config import BILLING_PROJECTS, DATA_PERIOD, LOGGED_DAYS, TRAINING_WINDOW, Period
 from ebbtide.operators import audits
-from ebbtide.schemas import LOGS, WAREHOUSE
+from ebbtide.schemas import EVENT_TIME, LOGS, WAREHOUSE
 from ebbtide.session import run_folder
 from ebbtide.sources.csv_files import read_csv, write_csv
 from ebbtide.sources.warehouse import Warehouse, read_table
@@ -50,6 +50,18 @@ def audit_source_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.audit_tables({table: warehouse[table] for table in WAREHOUSE}, warehouse["accounts"])
 
 
+def late_arrival_profile(spark: SparkSession, data_dir: str, *, period: Period = DATA_PERIOD) -> DataFrame:
+    """How late each log's rows arrive, and so how long to wait before a day's figures are final."""
+    warehouse = Warehouse(spark, data_dir)
+    return audits.arrival_delays({table: warehouse[table] for table in LOGS}, period)
+
+
+def daily_volume_check(spark: SparkSession, data_dir: str, *, period: Period = LOGGED_DAYS) -> DataFrame:
+    """Find days on which a table lost rows. A lost day of snapshots silently drops its players from the sample."""
+    warehouse = Warehouse(spark, data_dir)
+    return audits.daily_volumes({table: warehouse[table] for table in EVENT_TIME}, period)
+
+
 def approx_table_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and estimated players of the six logs by month of arrival, from one scan of two columns."""
     warehouse = Warehouse(spark, data_dir)

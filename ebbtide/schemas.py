@@ -69,6 +69,9 @@ PLAYER_COLUMN = dict.fromkeys(WAREHOUSE, KEY) | {
     "payment_log": "global_user_id",
 }
 
+# The column that says when a row happened, in each table that has one.
+EVENT_TIME = {"level_snapshots": "snap_dt"} | dict.fromkeys(LOGS, DAY) | {"login_log": "login_ts"}
+
 # The staging tables in load order. Delivered CSV sources have the same names and columns.
 STAGING: Mapping[str, Schema] = {
     "sample": parse_schema(
@@ -121,3 +124,9 @@ MODEL_FEATURES = (
 def feature_columns(dataset: DataFrame) -> list[str]:
     """Every column of a wide dataset except its key and label."""
     return [name for name in dataset.columns if name not in (KEY, LABEL)]
+
+
+def metric_of(feature: str) -> str | None:
+    """The metric behind a look-back feature ``<metric>_<i>``; None for any other column."""
+    metric, _, number = feature.rpartition("_")
+    return metric if number.isdigit() else None

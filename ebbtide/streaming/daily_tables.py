@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ebbtide.config import DATA_PERIOD, Period
 from ebbtide.functions.dates import date_literal
 from ebbtide.operators import abusers, activity
-from ebbtide.operators.joins import find_hot_keys, salted_join
+from ebbtide.operators.joins import lookup_join
 from ebbtide.schemas import DAY, KEY, STAGING, Schema, parse_schema
 from ebbtide.session import checkpoint
 from ebbtide.sources.tables import PartitionedTable
@@ -108,18 +108,17 @@ class AbuserStream(DailyTableStream):
         new_complaints = abusers.deciding_complaints(rows.where("offender IS NOT NULL"))
         seats = self._remember("seats", new_seats)
         deciding = checkpoint(abusers.deciding_complaints(self._remember("complaints", new_complaints)))
-        hot = find_hot_keys(seats, KEY, "match_id")
 
         # A complaint matters only if it is now among its target's deciding ones, and only from its own day.
         newly_reported = deciding.join(new_complaints, deciding.columns, "left_semi")
-        by_complaint = salted_join(seats, newly_reported.withColumnRenamed("offender", KEY), KEY, hot=hot[KEY])
+        by_complaint = lookup_join(seats, newly_reported.withColumnRenamed("offender", KEY), KEY)
         by_seat = new_seats.selectExpr("match_id", f"{date_literal(self.period.start)} AS since")
         affected = (
             by_seat.union(by_complaint.select("match_id", "since"))
             .groupBy("match_id")
             .agg(F.min("since").alias("affected_since"))
         )
-        to_judge = checkpoint(salted_join(seats, affected, "match_id", hot=hot["match_id"]))
+        to_judge = checkpoint(lookup_join(seats, affected, "match_id"))
         exposed = abusers.exposed_seats(to_judge, deciding, self.period)
         return exposed.where(f"{DAY} >= affected_since").drop("affected_since").distinct()
 

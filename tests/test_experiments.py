@@ -5,8 +5,9 @@ import math
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
-from ebbtide.config import TrainingSettings, TreeSettings
+from ebbtide.config import Period, TrainingSettings, TreeSettings
 from ebbtide.models.classifier import ChurnModel
 from ebbtide.models.training import HoldOut, fit_balanced
 from ebbtide.operators.cleaning import clean
@@ -14,7 +15,7 @@ from ebbtide.plans import experiments
 from ebbtide.plans.end_to_end import warehouse_to_predictions
 from ebbtide.plans.preparation import raw_players
 from ebbtide.plans.sql import definition
-from tests.support import assert_matches_sql, assert_rows, column, data_files, pairwise_auc
+from tests.support import assert_matches_sql, assert_rows, column, data_files, pairwise_auc, run_sql
 
 QUICK = TrainingSettings(boosting=TreeSettings(trees=3))
 
@@ -66,6 +67,24 @@ def test_feature_elimination(spark, rough_dir, out_dir):
     assert json.loads(Path(out_dir, "kept_features.json").read_text()) == list(kept.feature)
 
 
+def test_ablation_finds_the_source_that_carries_the_signal(spark, tiny_dir, tmp_path):
+    players = raw_players(spark, tiny_dir).withColumn("is_churned", F.expr("int(hash(user_id) > 0)"))
+    players.withColumn("gold_spent_1", F.col("is_churned")).write.parquet(f"{tmp_path}/train_players.parquet")
+    trials = {row.left_out: row for row in experiments.source_ablation(spark, str(tmp_path), settings=QUICK).collect()}
+    without_shop = trials.pop("shop")
+    assert (trials["nothing"].features, without_shop.features) == (65, 55)
+    assert without_shop.roc_auc < 0.75 and {trial.roc_auc for trial in trials.values()} == {1}
+
+
+def test_the_backtest_measures_on_the_following_months_sample(spark, small_dir):
+    months = [Period.month(2019, 9), Period.month(2019, 10)]
+    (step,) = experiments.backtest_model(spark, small_dir, churn_windows=months, settings=QUICK).collect()
+    october = f"""SELECT count(*), sum(is_churned) FROM ({definition("backfill_monthly_samples")})
+                  WHERE window_start = DATE '{step.tested_on}'"""
+    assert [(step.tp + step.fp + step.fn + step.tn, step.tp + step.fn)] == run_sql(small_dir, october).fetchall()
+    assert step.trained_on == months[0].start and step.roc_auc > 0.6
+
+
 def test_the_chain_scores_the_later_sample_and_restarts_at_a_stage(spark, rough_dir, out_dir):
     outcome = warehouse_to_predictions(spark, rough_dir, out_dir, training=QUICK)
     october = f"""SELECT user_id, login_last_dt, is_churned FROM ({definition("backfill_monthly_samples")})

@@ -13,7 +13,7 @@ from tests.support import assert_rows, table
 @pytest.fixture
 def small_cells(monkeypatch):
     """Make a few hundred points need many cells, and crowded cells several blocks."""
-    monkeypatch.setattr(neighbours, "MIN_CELL_ROWS", 16)
+    monkeypatch.setattr(neighbours, "CELL_ROWS", 16)
     monkeypatch.setattr(neighbours, "BLOCK_ROWS", 40)
 
 
