@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from decimal import Decimal
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from ebbtide.functions.text import string_literal
 from ebbtide.operators.ordering import number_rows
 from ebbtide.operators.reshaping import with_every_group
 from ebbtide.schemas import KEY, LABEL
+from ebbtide.session import small_table
 
 _OUTCOMES = {
     "tp": f"prediction = 1 AND {LABEL} = 1",
@@ -97,20 +99,21 @@ def roc_area(rows: DataFrame, value: str, by: str) -> DataFrame:
 
 def lift_deciles(scored: DataFrame) -> DataFrame:
     """Go down the scores a tenth at a time: churners reached, lift and the share captured so far."""
-    tie_break = scored.select("score", LABEL, F.xxhash64(KEY).alias("draw"))
-    deciles = (
-        number_rows(tie_break, F.desc("score"), "draw")
-        .groupBy(F.expr("int((10 * position + total - 1) DIV total) AS decile"), "total")
+    ranked = number_rows(scored.select("score", LABEL, F.xxhash64(KEY).alias("draw")), F.desc("score"), "draw")
+    deciles = sorted(
+        ranked.groupBy(F.expr("int((10 * position + total - 1) DIV total) AS decile"))
         .agg(
             F.count("*").alias("players"),
             F.expr(f"count_if({LABEL} = 1) AS churners"),
             # Rounding must not lift the mean of equal scores above that of the decile before.
             F.expr("least(greatest(avg(score), min(score)), max(score)) AS mean_score"),
         )
+        .collect()
     )
-    all_churners = "sum(churners) OVER (PARTITION BY total)"
-    return deciles.selectExpr(
-        "* EXCEPT (total)",
-        f"try_divide(churners / players, {all_churners} / total) AS lift",
-        f"try_divide(sum(churners) OVER (PARTITION BY total ORDER BY decile), {all_churners}) AS captured",
-    )
+    players, churners = sum(row.players for row in deciles), sum(row.churners for row in deciles)
+    report = []
+    for row, reached in zip(deciles, accumulate(row.churners for row in deciles)):
+        shares = (row.churners * players / (row.players * churners), reached / churners) if churners else (None, None)
+        report.append((*row, *shares))
+    schema = "decile int, players bigint, churners bigint, mean_score double, lift double, captured double"
+    return small_table(scored.sparkSession, report, schema)

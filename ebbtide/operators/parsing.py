@@ -33,8 +33,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         .selectExpr("*", *values, filled, "size(fields) = width AS is_complete")
     )
     # A filter is not pushed below a generator. Without one, a filter on the reason would repeat the parsing.
-    judged = typed.selectExpr("*", f"explode(array({_rejection_reason()})) AS reason")
-    return judged.selectExpr(*ORIGIN, *FIELDS, "reason", "IF(reason IS NULL, NULL, line) AS line")
+    checked = typed.selectExpr("*", f"explode(array({_rejection_reason()})) AS reason")
+    return checked.selectExpr(*ORIGIN, *FIELDS, "reason", "IF(reason IS NULL, NULL, line) AS line")
 
 
 def accepted_rows(parsed: DataFrame) -> DataFrame:

@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from ebbtide.config import MODES
 from ebbtide.operators import parsing
 from ebbtide.schemas import STAGING
-from ebbtide.session import run_folder, scratch_table
+from ebbtide.session import run_folder
 from ebbtide.sources import files
 from ebbtide.sources.deliveries import read_lines
-from ebbtide.sources.tables import store_table
+from ebbtide.sources.tables import scratch_table, store_table
 from ebbtide.sources.warehouse import read_table
 
 log = logging.getLogger(__name__)

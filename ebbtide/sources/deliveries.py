@@ -11,14 +11,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ebbtide.operators.joins import lookup_join
-from ebbtide.session import scratch_table
+from ebbtide.session import run_folder
 from ebbtide.sources import files
+from ebbtide.sources.tables import store_table
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of one delivery, as ``file_id``, ``line_no``, ``folder``, ``source_name`` and ``line``."""
     text = spark.read.text(folder, recursiveFileLookup=True)
-    return number_lines(with_origin(text), files.depth(spark, folder))
+    return number_lines(with_origin(text), files.depth(spark, folder), run_folder(spark))
 
 
 def with_origin(text: DataFrame) -> DataFrame:
@@ -26,13 +27,14 @@ def with_origin(text: DataFrame) -> DataFrame:
     return text.selectExpr("_metadata.file_path AS path", "_metadata.file_block_start AS block", "value AS line")
 
 
-def number_lines(tagged: DataFrame, folder_depth: int) -> DataFrame:
+def number_lines(tagged: DataFrame, folder_depth: int, work_dir: str) -> DataFrame:
     """Number each file's lines from 1, although many tasks may read one large file.
 
     A line's number is its place within its block plus the sizes of the file's earlier blocks.
     ``folder_depth`` says which segment of the paths is the delivery folder; the next one names the source.
     """
-    scanned = scratch_table(tagged.withColumn("seen", F.monotonically_increasing_id()))
+    # The ids are stored, because a second scan might cut the files into other blocks.
+    scanned = store_table(tagged.withColumn("seen", F.monotonically_increasing_id()), work_dir, "scanned")
     lines_so_far = F.sum("lines").over(Window.partitionBy("path").orderBy("block"))
     blocks = (
         scanned.groupBy("path", "block")

@@ -12,18 +12,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbtide.schemas import KEY, Schema, conform, ddl
-from ebbtide.session import small_table
+from ebbtide.session import run_folder, small_table
 from ebbtide.sources import files
 
 PLAYER_BUCKETS = 16
 
 
-def store_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
+def store_table(rows: DataFrame, folder: str, name: str, *partition_by: str) -> DataFrame:
     """Write a job's result as ``<folder>/<name>``, in place of its earlier one, and return it as stored."""
-    rows.write.mode("overwrite").parquet(f"{folder}/{name}")
+    rows.write.mode("overwrite").partitionBy(*partition_by).parquet(f"{folder}/{name}")
     return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/{name}")
 
 
+def scratch_table(rows: DataFrame, *partition_by: str) -> DataFrame:
+    """Cut lineage with a table in the shared folder. Unlike a checkpoint, its readers can skip columns."""
+    return store_table(rows, run_folder(rows.sparkSession), "scratch", *partition_by)
+
+
 class VersionedTable:
     """A table that is replaced whole. Each state is a new folder; the newest complete one is current."""
 

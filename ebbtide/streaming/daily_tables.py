@@ -91,7 +91,7 @@ class PingStream(DailyTableStream):
 class AbuserStream(DailyTableStream):
     """Daily matches with reported players, from the stream of matches and the stream of complaints.
 
-    A late row on either side can only make more matches count, never fewer. So each batch judges again
+    A late row on either side can only make more matches count, never fewer. So each batch examines again
     just the matches that it can affect, and adds the seats that count to the ledger.
     """
 
@@ -118,8 +118,8 @@ class AbuserStream(DailyTableStream):
             .groupBy("match_id")
             .agg(F.min("since").alias("affected_since"))
         )
-        to_judge = checkpoint(lookup_join(seats, affected, "match_id"))
-        exposed = abusers.exposed_seats(to_judge, deciding, self.period)
+        to_examine = checkpoint(lookup_join(seats, affected, "match_id"))
+        exposed = abusers.exposed_seats(to_examine, deciding, self.period)
         return exposed.where(f"{DAY} >= affected_since").drop("affected_since").distinct()
 
     def _roll_up(self, entries: DataFrame) -> DataFrame:

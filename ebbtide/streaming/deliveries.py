@@ -11,10 +11,10 @@ from pyspark.sql.streaming import StreamingQuery
 from ebbtide.functions.text import string_list
 from ebbtide.operators.parsing import ORIGIN, parse_lines, rejected_lines
 from ebbtide.schemas import KEY, STAGING, parse_schema
-from ebbtide.session import run_concurrently, scratch_table
+from ebbtide.session import run_concurrently
 from ebbtide.sources import files
 from ebbtide.sources.deliveries import number_lines, with_origin
-from ebbtide.sources.tables import PartitionedTable
+from ebbtide.sources.tables import PartitionedTable, store_table
 from ebbtide.streaming.base import StreamJob
 
 _ORIGIN = parse_schema("file_id bigint, line_no bigint, folder string, source_name string")
@@ -36,8 +36,12 @@ class DeliveryStream(StreamJob):
 
     def start(self, landing_dir: str) -> StreamingQuery:
         folder_depth = files.depth(self.spark, landing_dir) + 1
-        text = with_origin(self._reader().text(landing_dir))
-        return self._for_each_batch(text, lambda batch, rows: self._store(batch, number_lines(rows, folder_depth)))
+        work_dir = f"{self.path}.batch"
+
+        def store(batch: int, text: DataFrame) -> None:
+            self._store(batch, number_lines(text, folder_depth, work_dir), work_dir)
+
+        return self._for_each_batch(with_origin(self._reader().text(landing_dir)), store)
 
     def read(self, table: str) -> DataFrame:
         """One of the nine sources, 'quarantine' or 'files'."""
@@ -61,9 +65,9 @@ class DeliveryStream(StreamJob):
             )
         )
 
-    def _store(self, batch: int, lines: DataFrame) -> None:
+    def _store(self, batch: int, lines: DataFrame, work_dir: str) -> None:
         is_known = f"source_name IN ({string_list(STAGING)})"
-        parsed = scratch_table(parse_lines(lines.where(is_known)), "source_name")
+        parsed = store_table(parse_lines(lines.where(is_known)), work_dir, "parsed", "source_name")
         strays = lines.where(f"NOT {is_known}").selectExpr(*ORIGIN, "'unknown_source' AS reason", "line")
         headers = lines.where("line_no = 1")
         outputs = {"files": headers, "quarantine": rejected_lines(parsed).unionByName(strays)}

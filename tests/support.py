@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterable
 from datetime import date, datetime
+from itertools import zip_longest
 from pathlib import Path
 
 import duckdb
@@ -51,8 +52,8 @@ def table(spark: SparkSession, schema: str, *rows: tuple) -> DataFrame:
     readers = {"date": day, "timestamp_ntz": moment, "double": float}
 
     def typed(row: tuple) -> list:
-        padded = [*row, *[None] * (len(columns) - len(row))]
-        return [v if v is None or kind not in readers else readers[kind](v) for v, kind in zip(padded, columns.values())]
+        cells = zip_longest(row, columns.values())
+        return [readers[kind](value) if value is not None and kind in readers else value for value, kind in cells]
 
     return small_table(spark, map(typed, rows), ddl(columns))
 

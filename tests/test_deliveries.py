@@ -24,7 +24,8 @@ def test_each_file_has_its_own_column_order(spark, monkeypatch, broadcast_limit)
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", broadcast_limit)
     first = ["log_dt;user_id;gold_spent", "2019-09-01;007;3"]
     second = ['gold_spent;note;"user_id";log_dt', "", '3.0;anything;"007";2019-09-01']
-    rows = [(row.user_id, row.log_dt, row.gold_spent, row.silver_spent, row.reason) for row in parse(spark, first, second)]
+    parsed = parse(spark, first, second)
+    rows = [(row.user_id, row.log_dt, row.gold_spent, row.silver_spent, row.reason) for row in parsed]
     assert rows == [("007", day("09-01"), 3, None, None)] * 2
 
 

@@ -131,7 +131,7 @@ def test_reasons_are_the_largest_drops_when_one_feature_is_made_typical(spark, r
     assert set(reasons.user_id) == set(flagged.user_id)
 
     player = flagged.loc[flagged.score.idxmax()]
-    variants = [[float(typical[n] if n == changed else player[n]) for n in MODEL_FEATURES] for changed in MODEL_FEATURES]
+    variants = [[float(typical[n] if n == reset else player[n]) for n in MODEL_FEATURES] for reset in MODEL_FEATURES]
     drops = player.score - model.score(spark.createDataFrame(variants, MODEL_FEATURES)).toPandas().score
     given = reasons[reasons.user_id == player.user_id].sort_values("reason_rank")
     assert list(given.feature) == [MODEL_FEATURES[slot] for slot in drops.nlargest(3).index]

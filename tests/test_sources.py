@@ -12,7 +12,8 @@ from tests.support import assert_rows, column, data_files, table
 
 def test_export_round_trip_keeps_awkward_text(spark, out_dir):
     # Made-up texts that CSV handling tends to damage.
-    texts = ["a;b", '"', 'say "hi"', "\\", '\\"', "x\ny", "x\r\ny", "x\ry", "\n", "\r", " pad ", "#1", "😀", "\0a", "é" * 70_000]
+    texts = ["a;b", '"', 'say "hi"', "\\", '\\"', "x\ny", "x\r\ny", "x\ry", "\n", "\r"]
+    texts += [" pad ", "#1", "😀", "\0a", "é" * 70_000]
     tokens = ["", "\\N", "None", "NULL", "NA", "NaN", None]
     schema = "text string, id bigint, at timestamp_ntz, share double"
     rest = (2**63 - 1, "09-01 10:00:00.000001", 0.1 + 0.2)
