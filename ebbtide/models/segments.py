@@ -23,10 +23,12 @@ def assign_segments(
 ) -> DataFrame:
     """Each row's key, label, ``point`` and ``segment``. None is empty if enough different rows exist."""
     points = checkpoint(scaled.selectExpr(KEY, LABEL, f"{double_array(features)} AS point"))
-    if points.isEmpty():
+    # MLlib fails unless its start-up finds k different centres; each start-up step finds at least one.
+    k = points.select(F.xxhash64("point")).distinct().limit(segments).count()
+    if k < 2:
         return points.withColumn("segment", F.lit(0))
     vectors = points.withColumn("features", array_to_vector("point"))
-    model = KMeans(predictionCol="segment", k=segments, maxIter=60, tol=1e-3, seed=seed).fit(vectors)
+    model = KMeans(predictionCol="segment", k=k, initSteps=k, maxIter=60, tol=0.01, seed=seed).fit(vectors)
     members = model.transform(vectors).drop("features")
     in_use = sum(size > 0 for size in model.summary.clusterSizes)
     return members if in_use == segments else fill_empty_segments(members, segments)

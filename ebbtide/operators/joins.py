@@ -20,6 +20,7 @@ from ebbtide.session import checkpoint
 HOT_KEY_ROWS = 100_000
 MAX_HOT_KEYS = 1_000
 MAX_SHARDS = 4_096
+_PARTITIONS_PER_MERGE = 512
 
 MAX_BROADCAST_ROWS = 200_000
 
@@ -28,8 +29,19 @@ HotKeys = Mapping[Any, int]
 
 def find_hot_keys(rows: DataFrame, *columns: str) -> dict[str, HotKeys]:
     """For each column, its hot values and their estimated row counts, from one pass with a sketch."""
-    sketches = [f"approx_top_k({name}, {MAX_HOT_KEYS}, {4 * MAX_HOT_KEYS}) AS {name}" for name in columns]
-    frequent = rows.selectExpr(*sketches).first()
+    sketches = [f"approx_top_k_accumulate({name}, {4 * MAX_HOT_KEYS}) AS {name}" for name in columns]
+    merged = [f"approx_top_k_estimate(approx_top_k_combine({name}), {MAX_HOT_KEYS}) AS {name}" for name in columns]
+    # The partitions' sketches are merged in two steps, as a large table has too many for one task.
+    frequent = (
+        rows.selectExpr(*columns, f"spark_partition_id() DIV {_PARTITIONS_PER_MERGE} AS _lane")
+        .groupBy("_lane")
+        .agg(*map(F.expr, sketches))
+        .groupBy(F.lit(True).alias("_has_rows"))
+        .agg(*map(F.expr, merged))
+        .first()
+    )
+    if frequent is None:
+        return {name: {} for name in columns}
     return {
         name: {value: count for value, count in frequent[name] if value is not None and count > HOT_KEY_ROWS}
         for name in columns

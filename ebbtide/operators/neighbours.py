@@ -73,11 +73,10 @@ class NeighbourIndex:
         """Each row with its own ``cell`` or, given a reach, with every other cell that near its ``radius``."""
         if reach is None:
             rows = rows.selectExpr("owner", "vector", "double('inf') AS radius")
-        if self.cells <= 1:
-            return rows.selectExpr("*", "0 AS cell")
         pivots = self._pivots
-        schema = rows.selectExpr("*", "CAST(NULL AS ARRAY<INT>) AS cells").schema
-        routed = checkpoint(rows.mapInArrow(lambda batches: _route(batches, pivots.value, reach), schema))
+        routed = rows.selectExpr("*", "CAST(array(0) AS ARRAY<INT>) AS cells")
+        if self.cells > 1:
+            routed = checkpoint(rows.mapInArrow(lambda batches: _route(batches, pivots.value, reach), routed.schema))
         return routed.selectExpr("* EXCEPT (cells)", "explode(cells) AS cell")
 
     def _compare(self, visits: DataFrame) -> DataFrame:

@@ -9,14 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ebbtide.config import SCORING_WINDOW, ExtractSettings, Period, TrainingSettings, require_one_of
 from ebbtide.operators.profiles import one_profile_per_player
-from ebbtide.plans.deliveries import parse_once, quarantine, typed_sources
 from ebbtide.plans.extract import Extract
 from ebbtide.plans.features import dataset_from_sources
 from ebbtide.plans.modelling import TrainingRun, score_dataset
 from ebbtide.schemas import ANCHOR, DAILY_TABLES, KEY, LABEL
 from ebbtide.session import run_concurrently, run_folder
 from ebbtide.sources.csv_files import csv_path, raw_dataset_name, read_dataset_csv
-from ebbtide.sources.deliveries import read_lines
 
 log = logging.getLogger(__name__)
 
@@ -52,9 +50,7 @@ class Chain:
 
     def features(self) -> None:
         """Build both raw datasets from the exported files. The one to score leaves out the label."""
-        sources = dict(zip(self.extracts, run_concurrently(self.spark, self._read_exports, self.extracts)))
-        sources["test"].update({table: sources["train"][table] for table in DAILY_TABLES})
-        run_concurrently(self.spark, lambda mode: dataset_from_sources(sources[mode], self.folder, mode), sources)
+        run_concurrently(self.spark, self._build_dataset, self.extracts)
 
     def train(self) -> None:
         self.run.train(self._raw_dataset("train"), self.training)
@@ -67,11 +63,11 @@ class Chain:
         truth = self.extracts["test"].staging.read("sample").select(KEY, ANCHOR, LABEL)
         return truth.join(self.spark.read.parquet(f"{self.folder}/scores"), KEY)
 
-    def _read_exports(self, mode: str) -> dict[str, DataFrame]:
-        parsed = parse_once(read_lines(self.spark, self.extracts[mode].export_dir))
-        quarantine(parsed, self.folder, f"quarantine_{mode}")
-        sources = typed_sources(parsed)
-        return {**sources, "profiles": one_profile_per_player(sources["profiles"])}
+    def _build_dataset(self, mode: str) -> None:
+        sources = {table: self.extracts["train"].exported(table) for table in DAILY_TABLES}
+        sources["sample"] = self.extracts[mode].exported("sample")
+        sources["profiles"] = one_profile_per_player(self.extracts[mode].exported("profiles"))
+        dataset_from_sources(sources, self.folder, mode)
 
     def _raw_dataset(self, mode: str) -> DataFrame:
         return read_dataset_csv(self.spark, csv_path(self.folder, raw_dataset_name(mode)))

@@ -22,7 +22,7 @@ from ebbtide.operators.profiles import player_profiles
 from ebbtide.schemas import DAILY_TABLES, DAY, KEY, LABEL, STAGING
 from ebbtide.session import run_folder, small_table
 from ebbtide.sources import files
-from ebbtide.sources.csv_files import read_csv, write_csv
+from ebbtide.sources.csv_files import csv_path, read_csv, write_csv
 from ebbtide.sources.staging import Audit, StagingArea
 from ebbtide.sources.warehouse import Warehouse
 
@@ -115,9 +115,13 @@ class Extract:
         schema = "step int, table_name string, cnt bigint, users bigint, exported_rows bigint, loaded_in_run int"
         return small_table(self.spark, rows, schema)
 
+    def exported(self, table: str) -> DataFrame:
+        """The table as it reads back from its CSV export."""
+        return read_csv(self.spark, csv_path(self.export_dir, table), STAGING[table])
+
     def _export(self, table: str) -> int:
-        path = write_csv(self.staging.read(table), self.export_dir, table)
-        return read_csv(self.spark, path, STAGING[table]).count()
+        write_csv(self.staging.read(table), self.export_dir, table)
+        return self.exported(table).count()
 
     def _records(self) -> dict[str, dict]:
         paths = {table: f"{self._loads_dir}/{table}.json" for table in LOAD_ORDER}

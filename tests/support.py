@@ -32,6 +32,9 @@ _NEVER_NULL = {
     "test_players": {"user_id"},
 }
 
+# In these tables, rows with the same id are always copies of each other.
+_ROW_IDS = {"accounts": "user_id", "login_log": "session_id", "report_log": "report_id", "shop_log": "purchase_id"}
+
 
 def day(text: str) -> date:
     """A date from ``MM-DD`` in 2019, or from a whole ISO date."""
@@ -108,9 +111,11 @@ def roughen(name: str, rows: pa.Table) -> pa.Table:
     random = np.random.default_rng(len(rows))
     if name == "export_lines":
         return rows.take(random.permutation(len(rows)))
+    ids = rows[_ROW_IDS[name]].to_numpy() if name in _ROW_IDS else np.arange(len(rows))
+    _, original = np.unique(ids, return_inverse=True)
     for place, field in enumerate(rows.schema):
         if field.name not in {"load_dt", *_NEVER_NULL.get(name, ())}:
-            values = pc.if_else(random.random(len(rows)) < 0.03, pa.scalar(None, field.type), rows[place])
+            values = pc.if_else(random.random(len(rows))[original] < 0.03, pa.scalar(None, field.type), rows[place])
             if name.endswith("_players") and field.type == pa.float64():
                 values = pc.if_else(random.random(len(rows)) < 0.01, random.choice([np.inf, -np.inf]), values)
             rows = rows.set_column(place, field.name, values)

@@ -51,6 +51,12 @@ def test_players_lie_nearest_to_their_own_segment(spark, small_dir, out_dir, tmp
     assert column(report, "churn_rate") == pytest.approx(list(found.groupby("segment").is_churned.mean()))
 
 
+@pytest.mark.parametrize("values", [[], [1, 1], [0, 0, 1, 9], [0, 1e-3, 1, 1e3, 1e6, 1e9]])
+def test_a_few_different_rows_each_get_a_segment(spark, values):
+    rows = table(spark, "user_id string, is_churned int, x double", *[("a", 0, value) for value in values])
+    assert len(set(column(segments.assign_segments(rows, ["x"]), "segment"))) == len(set(values))
+
+
 def test_empty_segments_are_filled_while_different_points_remain(spark):
     rows = [("a", 0, [value], 0) for value in (0.1, 0.1, 0.1, 5.0, 9.0)]
     members = table(spark, "user_id string, is_churned int, point array<double>, segment int", *rows)

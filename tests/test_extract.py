@@ -3,7 +3,9 @@
 import pytest
 
 from ebbtide.config import DATA_PERIOD, ExtractSettings, Period, SampleRules
+from ebbtide.operators.reshaping import by_window
 from ebbtide.plans.extract import Extract, append_days, load_staging
+from ebbtide.plans.features import build_raw_dataset, warehouse_feature_table
 from ebbtide.plans.samples import backfill_monthly_samples
 from ebbtide.plans.sql import definition
 from ebbtide.plans.upkeep import MatchStatsTable, merge_account_logins
@@ -24,6 +26,14 @@ def test_a_restart_repairs_its_table_and_leaves_earlier_ones(spark, tiny_dir, ou
     assert_rows(extract.report().select("table_name", "loaded_in_run"), [("reports", 1), ("shop", 3)])
 
 
+def test_features_from_the_exports_equal_those_from_the_warehouse(spark, tiny_dir, out_dir):
+    load_staging(spark, tiny_dir, out_dir)
+    from_exports = by_window(build_raw_dataset(spark, f"{out_dir}/exports", out_dir, mode="train"))
+    tied = ("age", "gender", "has_phone_number")
+    assert_rows(from_exports.drop(*tied).distinct(), warehouse_feature_table(spark, tiny_dir).drop(*tied))
+    assert spark.read.parquet(f"{out_dir}/quarantine_train").isEmpty()
+
+
 def test_the_export_can_be_switched_off(spark, tiny_dir, out_dir):
     report = load_staging(spark, tiny_dir, out_dir, start_with="shop", export=False)
     assert column(report, "exported_rows") == [None]
