@@ -19,7 +19,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from ebbtide.operators.joins import salted_join
@@ -70,7 +70,7 @@ class NeighbourIndex:
         return self._nearest(at_home.drop("rank").unionByName(self._compare(self._visits(unsettled, reach))))
 
     def _visits(self, rows: DataFrame, reach: float | None = None) -> DataFrame:
-        """Each row with its own ``cell`` or, given a reach, with every other cell that near its ``radius``."""
+        """Each row with its own ``cell`` or, given a reach, with the others within that share of its ``radius``."""
         if reach is None:
             rows = rows.selectExpr("owner", "vector", "double('inf') AS radius")
         pivots = self._pivots
@@ -80,7 +80,10 @@ class NeighbourIndex:
         return routed.selectExpr("* EXCEPT (cells)", "explode(cells) AS cell")
 
     def _compare(self, visits: DataFrame) -> DataFrame:
-        """Search the visited cells. A crowded cell becomes a grid of query blocks by point blocks."""
+        """Search the visited cells. A crowded cell becomes a grid of query blocks by point blocks.
+
+        The broadcast table of grid sizes has one row per cell.
+        """
         grid = F.broadcast(_block_counts(visits, "query").join(_block_counts(self._points, "point"), "cell"))
         queries = _blocks(visits.join(grid, "cell"), dealt="query", repeated="point")
         points = _blocks(self._points.join(grid, "cell"), dealt="point", repeated="query")
@@ -130,7 +133,7 @@ def _block_counts(rows: DataFrame, side: str) -> DataFrame:
     return rows.groupBy("cell").agg(F.expr(f"int(ceil(count(*) / {BLOCK_ROWS})) AS {side}_blocks"))
 
 
-def _blocks(rows: DataFrame, dealt: str, repeated: str):
+def _blocks(rows: DataFrame, dealt: str, repeated: str) -> GroupedData:
     """Deal the rows over their own side's blocks, and repeat them for each block of the other side."""
     return rows.selectExpr(
         # Fresh aliases, because queries and points may be the same table.
@@ -174,7 +177,9 @@ def _cells_to_visit(vectors: np.ndarray, radii: np.ndarray | None, pivots: np.nd
     apart, apart_error = _squared_distances(pivots[home], pivots)
     excess = squares - squares.min(axis=1, keepdims=True) - 4 * (error + apart_error)
     to_border = excess / (2 * np.sqrt(np.maximum(apart + apart_error, np.finfo(float).tiny)))
-    return ~is_home & (to_border <= radii[:, None])
+    # A vector right on a border may have been at home on either side in the first search.
+    searched = is_home & ((excess <= 0).sum(axis=1, keepdims=True) == 1)
+    return ~searched & (to_border <= radii[:, None])
 
 
 def _search_block(queries: pa.Table, points: pa.Table, k: int) -> pa.Table:

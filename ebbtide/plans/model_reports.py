@@ -19,9 +19,10 @@ from ebbtide.operators.campaigns import CAMPAIGN_SHARE, value_at_risk
 from ebbtide.operators.cleaning import clean
 from ebbtide.operators.evaluation import lift_deciles, threshold_curve
 from ebbtide.plans.modelling import finished_run
-from ebbtide.plans.preparation import load_statistics, raw_players
+from ebbtide.plans.preparation import raw_players
 from ebbtide.session import checkpoint, small_table
 from ebbtide.sources.csv_files import write_csv
+from ebbtide.sources.fitted import load_statistics
 from ebbtide.sources.tables import store_table
 
 CANDIDATE_THRESHOLDS = (*(Decimal(percent) / 100 for percent in range(1, 100)), Decimal(str(THRESHOLD)))

@@ -19,11 +19,12 @@ from ebbtide.operators.cleaning import fit_cleaning
 from ebbtide.operators.evaluation import confusion
 from ebbtide.operators.reshaping import require_features
 from ebbtide.operators.splitting import VALIDATION_PART
-from ebbtide.plans.preparation import clean_and_write, load_statistics, raw_players, save_statistics
+from ebbtide.plans.preparation import clean_and_write, raw_players
 from ebbtide.schemas import KEY, LABEL
 from ebbtide.session import run_folder
 from ebbtide.sources import files
 from ebbtide.sources.csv_files import read_raw_dataset, write_predictions
+from ebbtide.sources.fitted import load_statistics, save_statistics
 from ebbtide.sources.tables import store_table
 
 log = logging.getLogger(__name__)

@@ -5,7 +5,6 @@ The jobs that take ``data_dir`` read the raw datasets ``train_players`` and ``te
 
 from __future__ import annotations
 
-from dataclasses import asdict
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,8 +19,8 @@ from ebbtide.operators.scaling import Scaler
 from ebbtide.operators.splitting import split
 from ebbtide.schemas import KEY, LABEL, MODEL_FEATURES, feature_columns
 from ebbtide.session import run_concurrently, run_folder, small_table
-from ebbtide.sources import files
 from ebbtide.sources.csv_files import cleaned_dataset_name, read_dataset_csv, read_raw_dataset, write_csv
+from ebbtide.sources.fitted import load_statistics, save_scaler, save_statistics
 from ebbtide.sources.warehouse import read_table
 
 
@@ -30,19 +29,6 @@ def raw_players(spark: SparkSession, data_dir: str, mode: str = "train") -> Data
     return read_table(spark, data_dir, f"{require_one_of(mode, MODES, 'mode')}_players")
 
 
-def save_statistics(spark: SparkSession, statistics: CleaningStatistics, folder: str) -> None:
-    files.write_json(spark, f"{folder}/cleaning_statistics.json", asdict(statistics))
-
-
-def load_statistics(spark: SparkSession, folder: str) -> CleaningStatistics:
-    return CleaningStatistics(**files.read_json(spark, f"{folder}/cleaning_statistics.json"))
-
-
-def load_scaler(spark: SparkSession, folder: str) -> Scaler:
-    """The scaler that :func:`standard_scale` stored, for use on other data."""
-    return Scaler(**files.read_json(spark, f"{folder}/scaler.json"))
-
-
 def clean_and_write(
     raw: DataFrame, folder: str, mode: str, statistics: CleaningStatistics | None = None
 ) -> DataFrame:
@@ -154,5 +140,5 @@ def standard_scale(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     """The cleaned training features as z-scores. The means and deviations are kept as ``scaler.json``."""
     cleaned = clean(raw_players(spark, data_dir))
     scaler = Scaler.fit(cleaned, feature_columns(cleaned))
-    files.write_json(spark, f"{run_folder(spark, out_dir)}/scaler.json", asdict(scaler))
+    save_scaler(spark, scaler, run_folder(spark, out_dir))
     return by_window(scaler.transform(cleaned))

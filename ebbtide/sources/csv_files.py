@@ -6,11 +6,12 @@ trust their input and fail on a bad record; files from other teams go through ``
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
 from ebbtide.config import MODES, require_one_of
 from ebbtide.functions.text import NULL_TOKENS, SEPARATOR, null_if_token
 from ebbtide.schemas import KEY, LABEL, Schema, ddl
+from ebbtide.sources import files
 
 _DIALECT = {
     "sep": SEPARATOR,
@@ -36,7 +37,7 @@ def csv_path(folder: str, name: str) -> str:
 
 def write_csv(rows: DataFrame, folder: str, name: str, *, header: bool = True) -> str:
     """Write the rows as ``<folder>/<name>.csv``, in place of an earlier export, and return that path."""
-    path = csv_path(folder, name)
+    path = files.require_replaceable(rows.sparkSession, csv_path(folder, name))
     writer = rows.write.options(**_DIALECT, header=header, maxRecordsPerFile=_RECORDS_PER_FILE)
     writer.mode("overwrite").csv(path)
     return path
@@ -75,7 +76,7 @@ def write_predictions(scored: DataFrame, folder: str) -> str:
     return write_csv(scored.select(KEY, "prediction"), folder, "predictions", header=False)
 
 
-def _reader(spark: SparkSession):
+def _reader(spark: SparkSession) -> DataFrameReader:
     return spark.read.options(**_DIALECT, header=True, multiLine=True, enforceSchema=False, mode="FAILFAST")
 
 

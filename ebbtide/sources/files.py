@@ -31,6 +31,14 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in system.listStatus(location))
 
 
+def require_replaceable(spark: SparkSession, path: str) -> str:
+    """Return a path that is free or holds only what Spark writes; refuse to let anything else be overwritten."""
+    foreign = [name for name in names_in(spark, path) if not name.startswith(("part-", "_", ".")) and "=" not in name]
+    if foreign:
+        raise FileExistsError(f"{path} is not an earlier output of this job: it has {foreign[0]}")
+    return path
+
+
 def depth(spark: SparkSession, path: str) -> int:
     """The number of segments in the absolute form of the path."""
     system, location = _locate(spark, path)

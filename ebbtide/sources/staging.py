@@ -62,7 +62,7 @@ class StagingArea:
         return small_table(self.spark, [], ddl(STAGING[table]))
 
     def _write(self, table: str, rows: DataFrame, mode: str) -> None:
-        path = self.path(table)
+        path = files.require_replaceable(self.spark, self.path(table))
         typed = conform(rows, STAGING[table])
         if DAY in STAGING[table]:
             # Files in date order let a reader of a few weeks skip the other row groups.

@@ -8,7 +8,7 @@ from __future__ import annotations
 from collections.abc import Callable, Collection
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from ebbtide.schemas import KEY, Schema, conform, ddl
@@ -20,8 +20,9 @@ PLAYER_BUCKETS = 16
 
 def store_table(rows: DataFrame, folder: str, name: str, *partition_by: str) -> DataFrame:
     """Write a job's result as ``<folder>/<name>``, in place of its earlier one, and return it as stored."""
-    rows.write.mode("overwrite").partitionBy(*partition_by).parquet(f"{folder}/{name}")
-    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/{name}")
+    path = files.require_replaceable(rows.sparkSession, f"{folder}/{name}")
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def scratch_table(rows: DataFrame, *partition_by: str) -> DataFrame:
@@ -64,8 +65,8 @@ class PartitionedTable:
         self.path = path
         self.schema = schema
         self.partition = partition
-        self._staged_path = f"{path}.merge/staged"
-        self._marks_path = f"{path}.merge/batches"
+        self._merge_dir = f"{path}.merge"
+        self._marks_path = f"{self._merge_dir}/batches"
 
     def partitions_of(self, rows: DataFrame) -> list[Any]:
         """The partitions that the rows belong in: some days of a period, or some of the buckets."""
@@ -110,24 +111,24 @@ class PartitionedTable:
     def merge(self, batch: int, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the partitions that ``changes`` touch by ``combine`` of their stored rows, exactly once.
 
-        Batch numbers must rise. A batch whose number is not above the last one has no effect.
+        Batch numbers must rise. After a stop, either merge the same batch again or call :meth:`last_batch`.
         """
-        last = self.last_batch()
-        if last is not None and batch <= last:
+        if files.exists(self.spark, f"{self._marks_path}/{batch}.done"):
             return
-        merged = combine(self.read(self.partitions_of(changes)))
-        conform(merged, self.schema).write.mode("overwrite").parquet(self._staged_path)
-        files.touch(self.spark, f"{self._marks_path}/{batch}.staged")
+        if not files.exists(self.spark, f"{self._marks_path}/{batch}.staged"):
+            merged = combine(self.read(self.partitions_of(changes)))
+            store_table(conform(merged, self.schema), self._merge_dir, "staged")
+            files.touch(self.spark, f"{self._marks_path}/{batch}.staged")
         self._publish(batch)
 
     def _publish(self, batch: int) -> None:
-        self.replace_partitions(self.spark.read.schema(ddl(self.schema)).parquet(self._staged_path))
+        self.replace_partitions(self.spark.read.schema(ddl(self.schema)).parquet(f"{self._merge_dir}/staged"))
         files.touch(self.spark, f"{self._marks_path}/{batch}.done")
 
     def _no_rows(self) -> DataFrame:
         return small_table(self.spark, [], ddl(self.schema))
 
-    def _writer(self, rows: DataFrame):
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
         # Rebalancing gathers a small partition into one file and splits a large one over many tasks.
         return conform(rows, self.schema).hint("rebalance", self.partition).write.partitionBy(self.partition)
 
@@ -137,7 +138,7 @@ class PlayerTable(PartitionedTable):
 
     def __init__(self, spark: SparkSession, path: str, schema: Schema, buckets: int = PLAYER_BUCKETS):
         super().__init__(spark, path, {**schema, "bucket": "int"}, "bucket")
-        layout = f"{path}.merge/layout.json"
+        layout = f"{self._merge_dir}/layout.json"
         if not files.exists(spark, layout):
             files.write_json(spark, layout, {"buckets": buckets})
         self.buckets = files.read_json(spark, layout)["buckets"]

@@ -7,8 +7,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ebbtide.models.classifier import ChurnModel
 from ebbtide.operators.cleaning import clean
-from ebbtide.plans.preparation import load_statistics
 from ebbtide.schemas import conform, ddl, parse_schema
+from ebbtide.sources.fitted import load_statistics
 from ebbtide.streaming.base import StreamJob
 
 

@@ -9,6 +9,7 @@ from ebbtide.operators.scaling import Scaler
 from ebbtide.plans import preparation
 from ebbtide.schemas import MODEL_FEATURES
 from ebbtide.sources.csv_files import read_dataset_csv, write_csv
+from ebbtide.sources.fitted import load_scaler, load_statistics, save_statistics
 from tests.support import assert_rows, column, table
 
 RAW = {"age": "int", "gender": "string", "avg_min_ping_1": "double", "days_between_reg_fl": "int", "kd_1": "double"}
@@ -42,8 +43,8 @@ def test_cleaning_rules(spark, name, values, expected):
 def test_stored_statistics_clean_other_rows(spark, out_dir):
     statistics = fit_cleaning(raw_with(spark, "age", [30, 33]))
     assert statistics == CleaningStatistics(31.5, None, {"avg_min_ping_1": None})
-    preparation.save_statistics(spark, statistics, out_dir)
-    cleaned = clean(raw_with(spark, "age", [None, 99, 50]), preparation.load_statistics(spark, out_dir))
+    save_statistics(spark, statistics, out_dir)
+    cleaned = clean(raw_with(spark, "age", [None, 99, 50]), load_statistics(spark, out_dir))
     assert column(cleaned, "age") == [31.5, 32, 50]
 
 
@@ -68,7 +69,7 @@ def test_scaler_uses_the_population_deviation_and_zeroes_constants(spark):
 
 def test_the_stored_scaler_can_be_loaded(spark, tiny_dir, out_dir):
     preparation.standard_scale(spark, tiny_dir, out_dir)
-    scaled = preparation.load_scaler(spark, out_dir).transform(clean(preparation.raw_players(spark, tiny_dir)))
+    scaled = load_scaler(spark, out_dir).transform(clean(preparation.raw_players(spark, tiny_dir)))
     assert_rows(scaled.selectExpr("avg(level)", "stddev_pop(level)"), [(0.0, 1.0)])
 
 

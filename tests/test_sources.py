@@ -36,6 +36,14 @@ def test_an_export_cannot_be_aimed_outside_its_folder():
         csv_path("exports", "../accounts")
 
 
+def test_an_export_does_not_replace_a_file_of_someone_else(spark, tmp_path):
+    delivered = tmp_path / "sample.csv"
+    delivered.write_text("user_id\n1\n")
+    with pytest.raises(FileExistsError, match="not an earlier output"):
+        write_csv(table(spark, "sample"), str(tmp_path), "sample")
+    assert delivered.is_file()
+
+
 def test_query_parameters_are_bound_on_a_catalog_table(spark):
     table(spark, "name string", ("it's",), ("other",)).write.saveAsTable("default.clans")
     text = "SELECT name FROM clans WHERE name = :name"

@@ -5,11 +5,15 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from ebbtide.plans.sql import definition
+from ebbtide.schemas import WAREHOUSE
 from ebbtide.sources.staging import StagingArea
+from ebbtide.sources.warehouse import read_table
 from ebbtide.streaming import jobs
 from ebbtide.streaming.base import StreamJob, StreamSettings
 from ebbtide.streaming.deliveries import DeliveryStream
-from tests.support import assert_rows, data_files, day, table
+from ebbtide.streaming.player_tables import SpendStream
+from tests.support import assert_matches_sql, assert_rows, column, data_files, day, table
 
 
 @pytest.fixture
@@ -71,6 +75,28 @@ def test_late_complaints_and_late_fellow_players_both_take_effect(spark, land, o
     assert_rows(counts, [(day("09-05"), "7", 1), (day("09-06"), "9", 1)])
 
 
+def test_abuser_sessions_equal_the_batch_result_when_both_logs_arrive_shuffled(spark, tiny_dir, tmp_path, out_dir):
+    landings = {log: str(tmp_path / log) for log in ("match_log", "report_log")}
+    for log, landing in landings.items():
+        read_table(spark, tiny_dir, log).repartition(3).write.parquet(landing)
+    counts = jobs.follow_abuser_sessions(spark, *landings.values(), out_dir, settings=StreamSettings(files_per_batch=1))
+    assert_matches_sql(counts, tiny_dir, definition("daily_abuser_sessions"))
+
+
+def test_a_running_stream_keeps_its_table_current(spark, land, out_dir):
+    payment = (7, "09-01", 10, 5)
+    job = SpendStream(spark, out_dir, StreamSettings(interval="100 milliseconds"))
+    query = job.start(job.landed_rows(land("payment_log", payment), WAREHOUSE["payment_log"]))
+    try:
+        query.processAllAvailable()
+        assert column(job.read(), "donate_total") == [5]
+        land("payment_log", payment)
+        query.processAllAvailable()
+        assert column(job.read(), "donate_total") == [10]
+    finally:
+        query.stop()
+
+
 def test_equal_payments_add_up_but_a_replayed_batch_does_not(spark, land, out_dir, after_a_stop):
     payment = (7, "09-01", 10, 5)
     jobs.follow_spend(spark, land("payment_log", payment, (8, "09-02", 20, None)), out_dir)
