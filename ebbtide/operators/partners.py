@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 from ebbtide.functions.dates import date_literal
 from ebbtide.operators.cohorts import project_accounts
 from ebbtide.operators.components import connected_components
-from ebbtide.operators.joins import find_hot_keys, salted_join
+from ebbtide.operators.joins import HotKeys, find_hot_keys, salted_join
 from ebbtide.schemas import KEY
-from ebbtide.session import checkpoint
+from ebbtide.session import checkpoint, scratch_table
 
 MIN_SHARED_MATCHES = 5
 ONE_MATCH_IN = 20
@@ -32,7 +32,7 @@ def regular_partners(
     match_log: DataFrame, min_shared: int = MIN_SHARED_MATCHES, one_in: int = ONE_MATCH_IN
 ) -> DataFrame:
     """Pairs ``a < b`` that share at least ``min_shared`` matches and one in ``one_in`` of each one's."""
-    seats = checkpoint(match_log.where(f"{KEY} IS NOT NULL").select("match_id", KEY).distinct())
+    seats = scratch_table(match_log.where(f"{KEY} IS NOT NULL").select("match_id", KEY).distinct())
     hot = find_hot_keys(seats, KEY, "match_id")
     players = (
         seats.groupBy(KEY)
@@ -47,7 +47,7 @@ def regular_partners(
     if crowds.isEmpty():
         return _count_meetings(_meetings(eligible, hot={})).where("shared >= needed").select("a", "b")
 
-    marked = checkpoint(salted_join(eligible, crowds, "match_id", "left", hot["match_id"]))
+    marked = scratch_table(salted_join(eligible, crowds, "match_id", "left", hot["match_id"]))
     crowded = marked.where("crowd IS NOT NULL")
     counted = _meetings(marked.where("crowd IS NULL"), hot={})
     proposed = _meetings(_outside_largest(crowded)).withColumn("shared", F.lit(0))
@@ -67,7 +67,7 @@ def play_groups(match_log: DataFrame, accounts: DataFrame, idle_since: date) ->
     return salted_join(members, groups, "component").select(KEY, "group_id", "group_size", "churned_members")
 
 
-def _meetings(seats: DataFrame, hot=None) -> DataFrame:
+def _meetings(seats: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """One row per match and two of its players who pass the length filter."""
 
     def side(name: str) -> DataFrame:
@@ -95,7 +95,7 @@ def _outside_largest(crowded: DataFrame) -> DataFrame:
 def _confirm(candidates: DataFrame, crowded: DataFrame) -> DataFrame:
     """The linked pairs, adding shared crowded matches only for pairs that they could still link."""
     spare = crowded.groupBy(KEY).count()
-    candidates = checkpoint(candidates)
+    candidates = scratch_table(candidates)
     hot = find_hot_keys(candidates, "a", "b")
     undecided = candidates.where("shared < needed")
     for side in ("a", "b"):

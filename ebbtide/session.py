@@ -67,6 +67,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def scratch_table(rows: DataFrame, *partition_by: str) -> DataFrame:
+    """Like :func:`checkpoint`, but as Parquet: slower to set up, and much faster for many narrow rows."""
+    path = run_folder(rows.sparkSession)
+    rows.write.partitionBy(*partition_by).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A DataFrame of a few Python rows. Going through Arrow gives Spark its exact size."""
     struct = StructType.fromDDL(schema)

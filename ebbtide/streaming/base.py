@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from ebbtide.schemas import Schema, ddl
-from ebbtide.sources.tables import PLAYER_BUCKETS
+from ebbtide.sources.tables import PLAYER_BUCKETS, store_table
 
 
 @dataclass(frozen=True)
@@ -34,12 +34,17 @@ class StreamJob:
     def __init__(self, spark: SparkSession, folder: str, settings: StreamSettings = StreamSettings()):
         self.spark = spark
         self.path = f"{folder}/{self.name}"
+        self.work_dir = f"{self.path}.batch"
         self.settings = settings
 
     def landed_rows(self, landing_dir: str, schema: Schema) -> DataFrame:
         """The stream of Parquet files that appear anywhere under a folder."""
         return self._reader().schema(ddl(schema)).parquet(landing_dir)
 
+    def _work_table(self, name: str, rows: DataFrame, *partition_by: str) -> DataFrame:
+        """Store an intermediate result of the current batch, over that of the batch before."""
+        return store_table(rows, self.work_dir, name, *partition_by)
+
     def _reader(self) -> DataStreamReader:
         reader = self.spark.readStream.option("recursiveFileLookup", True)
         limit = self.settings.files_per_batch

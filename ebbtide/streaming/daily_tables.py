@@ -16,7 +16,7 @@ from ebbtide.config import DATA_PERIOD, Period
 from ebbtide.functions.dates import date_literal
 from ebbtide.operators import abusers, activity
 from ebbtide.operators.joins import lookup_join
-from ebbtide.schemas import DAY, KEY, STAGING, Schema, parse_schema
+from ebbtide.schemas import DAY, KEY, STAGING, WAREHOUSE, Schema, parse_schema
 from ebbtide.session import checkpoint
 from ebbtide.sources.tables import PartitionedTable
 from ebbtide.streaming.base import StreamJob, StreamSettings
@@ -44,7 +44,7 @@ class DailyTableStream(StreamJob, ABC):
 
     def take_in(self, rows: DataFrame) -> None:
         """Apply one batch. Days that it does not touch are neither read nor written."""
-        entries = checkpoint(self._ledger_entries(rows))
+        entries = self._work_table("entries", self._ledger_entries(rows))
         days = self._ledger.partitions_of(entries)
         if days:
             self._ledger.append(entries)
@@ -88,6 +88,19 @@ class PingStream(DailyTableStream):
         return activity.daily_pings(entries, self.period)
 
 
+class MatchStream(DailyTableStream):
+    """Daily match statistics from a stream of match rows; identical rows count once across batches."""
+
+    name = "sessions"
+    ledger_schema = WAREHOUSE["match_log"]
+
+    def _ledger_entries(self, rows: DataFrame) -> DataFrame:
+        return activity.player_events(rows, self.period)
+
+    def _roll_up(self, entries: DataFrame) -> DataFrame:
+        return activity.daily_match_stats(entries, self.period)
+
+
 class AbuserStream(DailyTableStream):
     """Daily matches with reported players, from the stream of matches and the stream of complaints.
 
@@ -118,7 +131,7 @@ class AbuserStream(DailyTableStream):
             .groupBy("match_id")
             .agg(F.min("since").alias("affected_since"))
         )
-        to_examine = checkpoint(lookup_join(seats, affected, "match_id"))
+        to_examine = self._work_table("seats", lookup_join(seats, affected, "match_id"))
         exposed = abusers.exposed_seats(to_examine, deciding, self.period)
         return exposed.where(f"{DAY} >= affected_since").drop("affected_since").distinct()
 

@@ -14,7 +14,7 @@ from ebbtide.schemas import KEY, STAGING, parse_schema
 from ebbtide.session import run_concurrently
 from ebbtide.sources import files
 from ebbtide.sources.deliveries import number_lines, with_origin
-from ebbtide.sources.tables import PartitionedTable, store_table
+from ebbtide.sources.tables import PartitionedTable
 from ebbtide.streaming.base import StreamJob
 
 _ORIGIN = parse_schema("file_id bigint, line_no bigint, folder string, source_name string")
@@ -36,10 +36,9 @@ class DeliveryStream(StreamJob):
 
     def start(self, landing_dir: str) -> StreamingQuery:
         folder_depth = files.depth(self.spark, landing_dir) + 1
-        work_dir = f"{self.path}.batch"
 
         def store(batch: int, text: DataFrame) -> None:
-            self._store(batch, number_lines(text, folder_depth, work_dir), work_dir)
+            self._store(batch, number_lines(text, folder_depth, self.work_dir))
 
         return self._for_each_batch(with_origin(self._reader().text(landing_dir)), store)
 
@@ -65,9 +64,9 @@ class DeliveryStream(StreamJob):
             )
         )
 
-    def _store(self, batch: int, lines: DataFrame, work_dir: str) -> None:
+    def _store(self, batch: int, lines: DataFrame) -> None:
         is_known = f"source_name IN ({string_list(STAGING)})"
-        parsed = store_table(parse_lines(lines.where(is_known)), work_dir, "parsed", "source_name")
+        parsed = self._work_table("parsed", parse_lines(lines.where(is_known)), "source_name")
         strays = lines.where(f"NOT {is_known}").selectExpr(*ORIGIN, "'unknown_source' AS reason", "line")
         headers = lines.where("line_no = 1")
         outputs = {"files": headers, "quarantine": rejected_lines(parsed).unionByName(strays)}

@@ -17,7 +17,8 @@ from ebbtide.streaming.alerts import InactivityAlertStream, yesterday
 from ebbtide.streaming.base import StreamSettings
 from ebbtide.streaming.daily_tables import AbuserStream, LoginStream, PingStream
 from ebbtide.streaming.deliveries import DeliveryStream
-from ebbtide.streaming.player_tables import LookbackStream, PersonalRecordStream, SpendStream
+from ebbtide.streaming.features import LookbackStream
+from ebbtide.streaming.player_tables import PersonalRecordStream, SpendStream
 from ebbtide.streaming.scoring import ScoreStream
 
 
@@ -99,9 +100,9 @@ def follow_match_features(
     settings: StreamSettings = StreamSettings(),
 ) -> DataFrame:
     """Keep the look-back match features of the staged sample of a churn window current."""
-    job = LookbackStream(spark, out_dir, settings)
+    job = LookbackStream(spark, out_dir, settings, window)
     sample = StagingArea(spark, staging_dir).read("sample")
-    job.start(job.landed_rows(landing_dir, WAREHOUSE["match_log"]), sample, window).awaitTermination()
+    job.start(job.landed_rows(landing_dir, WAREHOUSE["match_log"]), sample).awaitTermination()
     return job.read()
 
 

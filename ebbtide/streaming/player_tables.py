@@ -12,12 +12,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from ebbtide.config import DATA_PERIOD, LOOKBACK_WINDOWS, Period, Windows
-from ebbtide.functions.dates import day_number
-from ebbtide.operators.activity import daily_match_stats, lifetime_spend
-from ebbtide.operators.lookback import lookback_period, window_means
+from ebbtide.config import DATA_PERIOD
+from ebbtide.operators.activity import lifetime_spend
 from ebbtide.operators.profiles import parse_records, preferred_record
-from ebbtide.schemas import ANCHOR, DAY, KEY, STAGING, Schema, parse_schema
+from ebbtide.schemas import KEY, Schema, parse_schema
 from ebbtide.session import checkpoint
 from ebbtide.sources.tables import PlayerTable
 from ebbtide.streaming.base import StreamJob, StreamSettings
@@ -60,48 +58,3 @@ class PersonalRecordStream(PlayerTableStream):
 
     def start(self, personal_records: DataFrame) -> StreamingQuery:
         return self._for_each_update(preferred_record(parse_records(personal_records), KEY), self._table.upsert)
-
-
-class LookbackStream(PlayerTableStream):
-    """The look-back match features of a fixed sample, as match rows arrive.
-
-    Only rows from the days that the sample's windows reach enter the state, so it stops growing once those
-    days are over.
-    """
-
-    name = "match_features"
-
-    # The sample is stored before the stream's first batch, which is number 0.
-    _SEED_BATCH = -1
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        settings: StreamSettings = StreamSettings(),
-        windows: Windows = LOOKBACK_WINDOWS,
-    ):
-        metrics = [name for name in STAGING["sessions"] if name not in (DAY, KEY)]
-        features = [f"{metric}_{number}" for metric in metrics for number in range(1, len(windows) + 1)]
-        self.schema = {KEY: "string", **dict.fromkeys(features, "double")}
-        super().__init__(spark, folder, settings)
-        self.windows = windows
-        self._days = PlayerTable(spark, f"{self.path}.days", STAGING["sessions"], settings.buckets)
-
-    def start(self, match_log: DataFrame, sample: DataFrame, anchors: Period) -> StreamingQuery:
-        """``anchors`` is the churn window of the sample, which must be the same at every restart."""
-        sample = checkpoint(sample.select(KEY, ANCHOR))
-        self._table.upsert(self._SEED_BATCH, self._features(sample, self._days.rows([])))
-        daily = daily_match_stats(match_log, lookback_period(anchors, self.windows))
-        return self._for_each_update(daily, lambda batch, days: self._store(batch, days, sample))
-
-    def _store(self, batch: int, changed_days: DataFrame, sample: DataFrame) -> None:
-        in_reach = f"{day_number(DAY, ANCHOR)} BETWEEN 1 AND {max(last for _, last in self.windows)}"
-        changed_days = checkpoint(self._days.with_bucket(sample.join(changed_days, KEY).where(in_reach)))
-        self._days.upsert(batch, changed_days, DAY)
-        players = changed_days.select(KEY, ANCHOR).distinct()
-        all_their_days = self._days.rows(self._days.partitions_of(changed_days))
-        self._table.upsert(batch, checkpoint(self._features(players, all_their_days)))
-
-    def _features(self, players: DataFrame, days: DataFrame) -> DataFrame:
-        return players.select(KEY).join(window_means(players, days, self.windows), KEY, "left")
