@@ -100,6 +100,7 @@ JOBS = (
     player_reports.player_segments,
     streams.follow_logins,
     streams.follow_pings,
+    streams.follow_match_stats,
     streams.follow_abuser_sessions,
     streams.follow_spend,
     streams.follow_personal_records,

@@ -44,6 +44,7 @@ def deciding_complaints(complaints: DataFrame) -> DataFrame:
 def exposed_seats(seats: DataFrame, deciding: DataFrame, period: Period) -> DataFrame:
     """The seats of the period whose match held a player already reported by someone else."""
     hot = find_hot_keys(seats, KEY, "match_id")
+    # An offender counts from since, except for the first reporter, for whom it is second_since.
     offenders = deciding.groupBy("offender").agg(
         F.expr("min(struct(since, reporter)).reporter AS reporter"),
         F.min("since").alias("since"),

@@ -14,6 +14,7 @@ from ebbtide.plans.extract import sample_rows
 from ebbtide.schemas import KEY, STAGING, ddl
 from ebbtide.session import run_folder
 from ebbtide.sources import files
+from ebbtide.sources.tables import store_table
 from ebbtide.sources.warehouse import Warehouse, read_table
 
 log = logging.getLogger(__name__)
@@ -58,10 +59,10 @@ def backfill_monthly_samples(
     warehouse = Warehouse(spark, data_dir)
     table = f"{run_folder(spark, out_dir)}/samples"
     for window in churn_windows:
-        partition = f"{table}/window_start={window.start}"
-        if redo or not files.is_complete(spark, partition):
+        partition = f"window_start={window.start}"
+        if redo or not files.is_complete(spark, f"{table}/{partition}"):
             log.info("building the sample of %s to %s", window.start, window.last_day)
-            sample_rows(warehouse, replace(rules, window=window)).write.mode("overwrite").parquet(partition)
+            store_table(sample_rows(warehouse, replace(rules, window=window)), table, partition)
     schema = {"window_start": "date", **STAGING["sample"]}
     return spark.read.schema(ddl(schema)).parquet(table).select(*schema)
 

@@ -15,7 +15,7 @@ from ebbtide.schemas import UNLABELLED_DATASET, WAREHOUSE
 from ebbtide.sources.staging import StagingArea
 from ebbtide.streaming.alerts import InactivityAlertStream, yesterday
 from ebbtide.streaming.base import StreamSettings
-from ebbtide.streaming.daily_tables import AbuserStream, LoginStream, PingStream
+from ebbtide.streaming.daily_tables import AbuserStream, LoginStream, MatchStream, PingStream
 from ebbtide.streaming.deliveries import DeliveryStream
 from ebbtide.streaming.features import LookbackStream
 from ebbtide.streaming.player_tables import PersonalRecordStream, SpendStream
@@ -50,6 +50,20 @@ def follow_pings(
     return job.read()
 
 
+def follow_match_stats(
+    spark: SparkSession,
+    landing_dir: str,
+    out_dir: str,
+    *,
+    period: Period = DATA_PERIOD,
+    settings: StreamSettings = StreamSettings(),
+) -> DataFrame:
+    """Keep the daily match statistics current from landed files of the match log."""
+    job = MatchStream(spark, out_dir, settings, period)
+    job.start(job.landed_rows(landing_dir, WAREHOUSE["match_log"])).awaitTermination()
+    return job.read()
+
+
 def follow_abuser_sessions(
     spark: SparkSession,
     matches_dir: str,

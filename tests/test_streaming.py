@@ -64,6 +64,13 @@ def test_a_later_lower_probe_replaces_the_sessions_ping(spark, land, out_dir):
     assert_rows(pings, [(day("09-01"), "7", 15.0)])
 
 
+def test_a_match_row_delivered_again_counts_once(spark, land, out_dir):
+    won = (1, 7, "09-01", 3, 1, True, False, 60)
+    jobs.follow_match_stats(spark, land("match_log", won), out_dir)
+    stats = jobs.follow_match_stats(spark, land("match_log", won, (2, 7, "09-01", 0, 1)), out_dir)
+    assert_rows(stats, [(day("09-01"), "7", 1.5, 0.5, 0.0, 60.0)])
+
+
 def test_late_complaints_and_late_fellow_players_both_take_effect(spark, land, out_dir, after_a_stop):
     matches = land("match_log", (1, 7, "09-05"), (1, 8, "09-05"), (2, 9, "09-06"))
     reports = land("report_log", (1, 7, 8, None, "09-01"))
