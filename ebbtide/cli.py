@@ -40,6 +40,7 @@ _CONVERTERS = {Period: period, date: date.fromisoformat, tuple[int, int]: number
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """A subcommand per job, described by the job's own docstring."""
     parser = argparse.ArgumentParser(prog="ebbtide", description="Churn analytics jobs for Spark.")
     commands = parser.add_subparsers(metavar="job", required=True)
     for job in JOBS:
@@ -65,6 +66,7 @@ def job_arguments(options: argparse.Namespace) -> dict[str, Any]:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run one job, and show or save its result."""
     options = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("ebbtide").setLevel(logging.INFO)

@@ -16,6 +16,7 @@ def finite(number: str) -> str:
 
 
 def ratio_or_zero(numerator: str, denominator: str) -> str:
+    """The quotient, or 0 where it is undefined."""
     return f"coalesce(try_divide({numerator}, {denominator}), 0D)"
 
 

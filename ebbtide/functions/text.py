@@ -38,6 +38,7 @@ def split_fields(line: str) -> str:
 
 
 def null_if_token(text: str) -> str:
+    """The text, or null if it is one of the :data:`NULL_TOKENS`."""
     return f"IF({text} IN ({string_list(NULL_TOKENS)}), NULL, {text})"
 
 

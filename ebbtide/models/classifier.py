@@ -83,11 +83,13 @@ class ChurnModel:
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> ChurnModel:
+        """The model that :meth:`save` left in the folder."""
         card = files.read_json(spark, f"{folder}/model.json")
         trees = GBTClassificationModel.load(f"{folder}/trees")
         return cls(trees, tuple(card["features"]), card["threshold"], TreeSettings(**card["boosting"]))
 
     def save(self, spark: SparkSession, folder: str) -> None:
+        """Store the model as ``trees`` and ``model.json`` in the folder."""
         self.trees.write().overwrite().save(f"{folder}/trees")
         self.save_settings(spark, folder)
 

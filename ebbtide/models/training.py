@@ -39,4 +39,5 @@ def balanced_rows(training: DataFrame, settings: TrainingSettings) -> DataFrame:
 
 
 def fit_balanced(training: DataFrame, settings: TrainingSettings) -> ChurnModel:
+    """Oversample the training rows and fit a model on them."""
     return ChurnModel.fit(balanced_rows(training, settings), settings)

@@ -38,10 +38,12 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
 
 def accepted_rows(parsed: DataFrame) -> DataFrame:
+    """The usable lines of all sources, with their origin and all :data:`FIELDS`."""
     return parsed.where("reason IS NULL").select(*ORIGIN, *FIELDS)
 
 
 def rejected_lines(parsed: DataFrame) -> DataFrame:
+    """The unusable lines, unchanged, with their origin and reason."""
     return parsed.where("reason IS NOT NULL").select(*ORIGIN, "reason", "line")
 
 

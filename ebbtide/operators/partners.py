@@ -7,6 +7,9 @@ That is a set-similarity join, and two exact filters keep it from pairing everyo
 * Prefix: a player who needs t shared matches can be left out of the t - 1 largest ones, since a partner
   must also be in one of the others. Only crowded matches are skipped like this, and they are counted
   afterwards for the few pairs that still depend on them.
+
+Groups need not know every link. Players whom the very same crowded matches link to each other are tied to
+one stand-in, so a crowd that keeps meeting costs a link per player instead of a link per pair.
 """
 
 from __future__ import annotations
@@ -29,9 +32,12 @@ CROWDED_MATCH = 64
 
 
 def regular_partners(
-    match_log: DataFrame, min_shared: int = MIN_SHARED_MATCHES, one_in: int = ONE_MATCH_IN
+    match_log: DataFrame, min_shared: int = MIN_SHARED_MATCHES, one_in: int = ONE_MATCH_IN, *, spanning: bool = False
 ) -> DataFrame:
-    """Pairs ``a < b`` that share at least ``min_shared`` matches and one in ``one_in`` of each one's."""
+    """Pairs ``a < b`` that share at least ``min_shared`` matches and one in ``one_in`` of each one's.
+
+    With ``spanning``, pairs within crowds may be left out as long as the same players stay connected.
+    """
     seats = scratch_table(match_log.where(f"{KEY} IS NOT NULL").select("match_id", KEY).distinct())
     hot = find_hot_keys(seats, KEY, "match_id")
     players = (
@@ -50,14 +56,23 @@ def regular_partners(
     marked = scratch_table(salted_join(eligible, crowds, "match_id", "left", hot["match_id"]))
     crowded = marked.where("crowd IS NOT NULL")
     counted = _meetings(marked.where("crowd IS NULL"), hot={})
-    proposed = _meetings(_outside_largest(crowded)).withColumn("shared", F.lit(0))
-    return _confirm(_count_meetings(counted.unionByName(proposed)), crowded)
+
+    def links(proposers: DataFrame) -> DataFrame:
+        proposed = _meetings(_outside_largest(proposers)).withColumn("shared", F.lit(0))
+        return _confirm(_count_meetings(counted.unionByName(proposed)), crowded)
+
+    if not spanning:
+        return links(crowded)
+    tied = _with_stand_ins(crowded)
+    seats_of_stand_ins = salted_join(crowded, tied.where(f"{KEY} = stand_in"), KEY, "left_semi", hot[KEY])
+    ties = tied.where(f"{KEY} != stand_in").selectExpr(f"least({KEY}, stand_in)", f"greatest({KEY}, stand_in)")
+    return links(seats_of_stand_ins).union(ties).distinct()
 
 
 def play_groups(match_log: DataFrame, accounts: DataFrame, idle_since: date) -> DataFrame:
     """Every linked player with the group's lowest id, its size, and its members not seen since the day."""
     gone = project_accounts(accounts.where(f"login_last_ts < {date_literal(idle_since)}"), "true AS is_gone")
-    components = connected_components(regular_partners(match_log)).withColumnRenamed("node", KEY)
+    components = connected_components(regular_partners(match_log, spanning=True)).withColumnRenamed("node", KEY)
     members = checkpoint(components.join(gone, KEY, "left"))
     groups = members.groupBy("component").agg(
         F.min(KEY).alias("group_id"),
@@ -86,6 +101,21 @@ def _count_meetings(meetings: DataFrame) -> DataFrame:
     return meetings.groupBy("a", "b", "needed").agg(F.sum("shared").alias("shared"))
 
 
+def _with_stand_ins(crowded: DataFrame) -> DataFrame:
+    """Players with enough crowded matches for a link, and the ``stand_in`` of all with the same ones.
+
+    The stand-in needs the fewest shared matches, so those matches link it to whomever they link the others.
+    """
+    fingerprint = "concat_ws(':', count(*), bit_xor(xxhash64(1, match_id)), bit_xor(xxhash64(2, match_id)))"
+    players = checkpoint(
+        crowded.groupBy(KEY, "needed")
+        .agg(F.count("*").alias("crowds"), F.expr(f"{fingerprint} AS same_crowds"))
+        .where("crowds >= needed")
+    )
+    stand_ins = players.groupBy("same_crowds").agg(F.expr(f"min(struct(needed, {KEY})).{KEY} AS stand_in"))
+    return salted_join(players, stand_ins, "same_crowds").select(KEY, "stand_in")
+
+
 def _outside_largest(crowded: DataFrame) -> DataFrame:
     """Each player's crowded seats, less the ``needed - 1`` largest in an order that all players share."""
     place = F.row_number().over(Window.partitionBy(KEY).orderBy(F.desc("crowd"), "match_id"))

@@ -22,6 +22,7 @@ log = logging.getLogger(__name__)
 
 
 def delivered_lines(spark: SparkSession, data_dir: str, csv_dir: str | None = None) -> DataFrame:
+    """The numbered lines of the files in ``csv_dir`` or, without one, of the table ``export_lines``."""
     return read_lines(spark, csv_dir) if csv_dir else read_table(spark, data_dir, "export_lines")
 
 

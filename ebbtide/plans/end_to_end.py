@@ -53,9 +53,11 @@ class Chain:
         run_concurrently(self.spark, self._build_dataset, self.extracts)
 
     def train(self) -> None:
+        """Train on the earlier window's dataset, save the model and record its validation F1."""
         self.run.train(self._raw_dataset("train"), self.training)
 
     def score(self) -> None:
+        """Score the later window's dataset with the reloaded model, and write the prediction file."""
         score_dataset(self._raw_dataset("test"), self.run.model_dir, self.folder)
 
     def outcome(self) -> DataFrame:

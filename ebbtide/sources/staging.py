@@ -54,6 +54,7 @@ class StagingArea:
         self.replace(table, self._no_rows(table))
 
     def audit(self, table: str) -> Audit:
+        """Count and log the stored rows and players."""
         audit = Audit(*self.read(table).selectExpr("count(*)", f"count(DISTINCT {KEY})").first())
         log.info("%s holds %d rows of %d players", table, audit.cnt, audit.users)
         return audit

@@ -33,6 +33,7 @@ class VersionedTable:
         self.path = path
 
     def current_path(self) -> str | None:
+        """The folder of the newest complete version, if there is one."""
         newest_first = (f"{self.path}/{name}" for name in reversed(files.names_in(self.spark, self.path)))
         return next((path for path in newest_first if files.is_complete(self.spark, path)), None)
 
@@ -43,6 +44,7 @@ class VersionedTable:
         return self.spark.read.parquet(path)
 
     def write(self, rows: DataFrame) -> None:
+        """Store the rows as the next version. They may be computed from the current one."""
         taken = [int(name[1:]) for name in files.names_in(self.spark, self.path) if name[1:].isdigit()]
         rows.write.parquet(f"{self.path}/v{max(taken, default=0) + 1:08d}")
 

@@ -40,6 +40,7 @@ class DailyTableStream(StreamJob, ABC):
         self._ledger = PartitionedTable(spark, f"{self.path}.ledger", self.ledger_schema, DAY)
 
     def start(self, event_log: DataFrame) -> StreamingQuery:
+        """Start taking in the stream, from where the last run stopped."""
         return self._for_each_batch(event_log, lambda _, rows: self.take_in(rows))
 
     def take_in(self, rows: DataFrame) -> None:

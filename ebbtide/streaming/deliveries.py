@@ -35,6 +35,7 @@ class DeliveryStream(StreamJob):
     name = "deliveries"
 
     def start(self, landing_dir: str) -> StreamingQuery:
+        """Start watching the landing folder. A file must appear there whole, as it does when moved in."""
         folder_depth = files.depth(self.spark, landing_dir) + 1
 
         def store(batch: int, text: DataFrame) -> None:

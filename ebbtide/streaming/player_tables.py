@@ -47,6 +47,7 @@ class SpendStream(PlayerTableStream):
     )
 
     def start(self, payment_log: DataFrame, before: date = DATA_PERIOD.end) -> StreamingQuery:
+        """Start summing the payments dated before the given day."""
         return self._for_each_update(lifetime_spend(payment_log, before), self._table.upsert)
 
 

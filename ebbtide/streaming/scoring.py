@@ -22,6 +22,7 @@ class ScoreStream(StreamJob):
     schema = parse_schema("user_id string, score double, prediction int")
 
     def start(self, raw_players: DataFrame, model_dir: str) -> StreamingQuery:
+        """Load the model and its cleaning statistics, and start scoring the stream."""
         model = ChurnModel.load(self.spark, model_dir)
         scored = model.score(clean(raw_players, load_statistics(self.spark, model_dir)))
         return self._writer(conform(scored, self.schema)).format("parquet").start(self.path)

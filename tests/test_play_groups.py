@@ -37,6 +37,33 @@ def test_a_match_of_all_players_is_never_expanded_into_pairs(spark):
     assert_rows(linked.selectExpr("count(*)", "count_if(b = a + 1)"), [(50_000, 50_000)])
 
 
+def groups_of(pairs):
+    groups = []
+    for pair in map(set, pairs):
+        touching = [group for group in groups if group & pair]
+        groups = [group for group in groups if not group & pair] + [pair.union(*touching)]
+    return sorted(groups, key=min)
+
+
+def test_spanning_links_connect_the_same_groups(spark, monkeypatch):
+    monkeypatch.setattr(partners, "CROWDED_MATCH", 3)
+    draw = random.Random(4)
+    schedules = [draw.sample(range(24), draw.randint(4, 8)) for _ in range(25)]
+    seats = [(match, player) for player in range(100) for match in draw.choice(schedules)]
+    seats += [(1000 * (player + 1) + solo, player) for player in range(0, 100, 4) for solo in range(110)]
+    seats += [(-1 - duel, player) for duel in range(60) for player in draw.sample(range(100), 2)]
+    matches = table(spark, "match_log", *seats)
+    every, spanning = (set(partners.regular_partners(matches, spanning=flag).collect()) for flag in (False, True))
+    assert spanning < every
+    assert groups_of(spanning) == groups_of(every) and len(groups_of(every)) > 3
+
+
+def test_a_crowd_that_keeps_meeting_costs_a_link_per_player(spark):
+    seats = spark.range(100_000).selectExpr("explode(sequence(1L, 6L)) AS match_id", "id AS user_id")
+    links = partners.regular_partners(seats, spanning=True)
+    assert_rows(links.selectExpr("count(*)", "max(a)"), [(99_999, 0)])
+
+
 def test_components_of_a_long_chain_a_hub_and_a_pair(spark):
     edges = [(n, n + 1) for n in range(300)] + [(1000, n) for n in range(1001, 1200)] + [(-1, -2)]
     groups = defaultdict(set)
