@@ -96,7 +96,7 @@ class MatchStream(DailyTableStream):
     ledger_schema = WAREHOUSE["match_log"]
 
     def _ledger_entries(self, rows: DataFrame) -> DataFrame:
-        return activity.player_events(rows, self.period)
+        return activity.player_events(rows, self.period).distinct()
 
     def _roll_up(self, entries: DataFrame) -> DataFrame:
         return activity.daily_match_stats(entries, self.period)
