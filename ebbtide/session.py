@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import io
 import tempfile
+import threading
 import uuid
+import zipfile
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from importlib.resources import files
 from typing import TypeVar
 
 import pyarrow as pa
@@ -14,6 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from ebbtide.sources.files import write_bytes
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -33,6 +39,9 @@ SESSION_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_shipping = threading.Lock()
+_shipped_to: set[str] = set()
+
 
 def build_session(name: str = "ebbtide", settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. Master and sizing are left to ``spark-submit``."""
@@ -61,6 +70,24 @@ def run_folder(spark: SparkSession, out_dir: str | None = None) -> str:
     return out_dir.rstrip("/") if out_dir else f"{shared_folder(spark)}/ebbtide-{uuid.uuid4().hex}"
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in the executors' Python workers, once per application."""
+    context = spark.sparkContext
+    with _shipping:
+        if context.applicationId in _shipped_to:
+            return
+        packed, folders = io.BytesIO(), [(__package__, files(__package__))]
+        with zipfile.ZipFile(packed, "w") as archive:
+            for name, folder in folders:
+                for entry in folder.iterdir():
+                    if entry.is_dir():
+                        folders.append((f"{name}/{entry.name}", entry))
+                    elif entry.name.endswith(".py"):
+                        archive.writestr(f"{name}/{entry.name}", entry.read_bytes())
+        context.addPyFile(write_bytes(spark, f"{run_folder(spark)}.zip", packed.getvalue()))
+        _shipped_to.add(context.applicationId)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute the rows once and keep them in the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)

@@ -50,13 +50,19 @@ def touch(spark: SparkSession, path: str) -> None:
     system.createNewFile(location)
 
 
-def write_json(spark: SparkSession, path: str, document: Any) -> None:
+def write_bytes(spark: SparkSession, path: str, data: bytes) -> str:
+    """Write a small file, and return its path with the scheme of its file system."""
     system, location = _locate(spark, path)
     stream = system.create(location)
     try:
-        stream.write(json.dumps(document, indent=2).encode())
+        stream.write(data)
     finally:
         stream.close()
+    return system.makeQualified(location).toUri().toString()
+
+
+def write_json(spark: SparkSession, path: str, document: Any) -> None:
+    write_bytes(spark, path, json.dumps(document, indent=2).encode())
 
 
 def read_json(spark: SparkSession, path: str) -> Any:
