@@ -208,7 +208,8 @@ def _compare_all(batches: Batches, queries: pa.Table, layout: Broadcast, k: int)
         query_ids, asked = queries["vec_id"].to_numpy(), matrix(queries["vector"])
         batch = batch.sort_by("vec_id")
         ids, lists = columns(batch, "vec_id", "list")
-        scores = asked @ matrix(batch["vector"]).T
+        # Unlike a blocked matrix product, this rounds equal vectors alike, so that they tie.
+        scores = np.einsum("qd,nd->qn", asked, matrix(batch["vector"]))
         best = np.argsort(-scores, axis=1, kind="stable")[:, : k + 1]
         rows, hits = np.repeat(np.arange(len(best)), best.shape[1]), best.ravel()
         probes = np.argsort(layout.value.probe_order(asked), axis=1)[rows, lists[hits]] + 1
