@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import date, timedelta
+from datetime import UTC, date, datetime, timedelta
 
 from ebbtide.schemas import MODEL_FEATURES
 
@@ -52,10 +52,16 @@ MINORITY_RATIO = 0.15
 THRESHOLD = 0.28554
 MODES = ("train", "test")
 
+# The share of its radius within which a neighbour search looks. At 1 it misses no true neighbour.
+EXACT_REACH = 1.0
+
 DATA_PERIOD = Period(date(2019, 1, 1), date(2020, 1, 1))
 TRAINING_WINDOW = Period.month(2019, 9)
 SCORING_WINDOW = Period.month(2019, 10)
 
+# Streams run for as long as they are left running, so their period has no end.
+OPEN_PERIOD = Period(DATA_PERIOD.start, date(9999, 1, 1))
+
 # The days that the activity logs cover, the whole weeks among them, and the months old enough to label.
 LOGGED_DAYS = Period(date(2019, 8, 1), DATA_PERIOD.end)
 LOGGED_WEEKS = Period(date(2019, 8, 5), date(2019, 12, 30))
@@ -65,6 +71,11 @@ LABELLED_MONTHS = (Period.month(2019, 8), TRAINING_WINDOW, SCORING_WINDOW)
 IDLE_SINCE = DATA_PERIOD.end - timedelta(days=IDLE_DAYS)
 
 
+def current_day() -> date:
+    """Today in UTC, the time zone of all tables."""
+    return datetime.now(UTC).date()
+
+
 def require_one_of(value: str, choices: Sequence[str], what: str) -> str:
     """Return ``value``, or refuse it with a message that lists the choices."""
     if value not in choices:
@@ -110,7 +121,7 @@ class TreeSettings:
     learning_rate: float = 0.1
     max_depth: int = 5
     min_leaf_rows: int = 20
-    max_bins: int = 64
+    max_bins: int = 255
     row_fraction: float = 1.0
     feature_fraction: float = 1.0
     seed: int = SEED
@@ -118,11 +129,24 @@ class TreeSettings:
 
 @dataclass(frozen=True)
 class TrainingSettings:
-    """Everything that the training job decides between a raw dataset and a saved model."""
+    """Everything that the training job decides between a raw dataset and a saved model.
+
+    A ``reach`` below 1 oversamples between approximate neighbours, which takes less shuffling.
+    """
 
     validation_share: float = VALIDATION_SHARE
     minority_ratio: float = MINORITY_RATIO
+    reach: float = EXACT_REACH
     features: Sequence[str] = MODEL_FEATURES
     threshold: float = THRESHOLD
     boosting: TreeSettings = TreeSettings()
     seed: int = SEED
+
+
+@dataclass(frozen=True)
+class ScoringSettings:
+    """Which of the parts stored with a model the scoring job uses besides its trees and its own threshold."""
+
+    use_training_statistics: bool = False
+    use_tuned_threshold: bool = False
+    use_calibration: bool = False

@@ -34,7 +34,7 @@ class HoldOut:
 
 def balanced_rows(training: DataFrame, settings: TrainingSettings) -> DataFrame:
     """The training rows oversampled on all features, not just the model's, and stored for fitting."""
-    balanced = oversample(training, settings.minority_ratio, settings.seed)
+    balanced = oversample(training, settings.minority_ratio, settings.seed, settings.reach)
     return fitting_table(balanced.drop(KEY, "is_synthetic", "neighbour_id", "gap"))
 
 

@@ -1,10 +1,9 @@
 """Nearest neighbours by Euclidean distance, exact or approximate, without comparing all pairs.
 
-The points are divided into cells around sampled pivots. A query first searches its own cell, which gives
-a radius that its true neighbours cannot lie beyond. It then searches only those other cells whose border
-is within that radius (Lu et al., "Efficient Processing of k Nearest Neighbor Joins using MapReduce", 2012).
-Spark routes the queries and groups them with the cells. Within a group, which is cut to a fixed size on
-both sides, NumPy compares the vectors and returns only the few nearest.
+A k-d tree divides the points into regions of bounded size. A query first searches its own region, which gives
+a radius that its true neighbours cannot lie beyond. It then walks down the tree to the other regions within
+that radius, and Spark brings it to those only. Inside a region a second tree does the same with small blocks
+of points, and NumPy compares the vectors.
 
 Points and queries have an ``owner`` and a ``vector``, and no such pair may repeat. An owner may have
 several vectors; the distance between two owners is the least between a vector of each.
@@ -13,46 +12,53 @@ several vectors; the distance between two owners is the least between a vector o
 from __future__ import annotations
 
 import math
-import sys
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, GroupedData, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ebbtide.operators.joins import salted_join
-from ebbtide.session import checkpoint
+from ebbtide.config import EXACT_REACH
+from ebbtide.operators.joins import MAX_BROADCAST_ROWS, salted_join
+from ebbtide.operators.kd_tree import ROOT, KdTree
+from ebbtide.session import checkpoint, ship_package, small_table
 
-CELL_ROWS = 1_024
-MAX_CELLS = 32_768
-BLOCK_ROWS = 2_048
+# A task holds at most this many points, and about as many queries.
+REGION_ROWS = 65_536
+BLOCK_ROWS = 64
 
-# A reach of 1 searches every cell that could hold a true neighbour. Hardly any lie beyond a border that
-# is more than half the radius away, because few lie straight in the direction of that border.
-EXACT_REACH = 1.0
+# Hardly any true neighbour lies in a region that is more than half the radius away, because few lie
+# straight in the direction of that region.
 APPROXIMATE_REACH = 0.5
 
-_ROUTING_MATRIX_SIZE = 4_000_000
+_LEAST_REGIONS = 4
+_SAMPLE_ROWS = 4_096
+_SAMPLE_ROWS_PER_REGION = 32
+_QUERIES_AT_ONCE = 8_192
 _RELATIVE_ERROR = 1e-12
 
-# The helpers below travel with the tasks, so that executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 
 class NeighbourIndex:
-    """Points divided into cells, ready to be searched for the ``k`` nearest other owners."""
+    """Points divided into regions, ready to be searched for the ``k`` nearest other owners.
+
+    The tree grows by several levels per pass, until no region is too large. It has three numbers per region.
+    """
 
-    def __init__(self, points: DataFrame, k: int):
-        self.k = k
+    def __init__(self, points: DataFrame, k: int, region_rows: int = REGION_ROWS):
+        ship_package(points.sparkSession)
+        self.k, self._region_rows, self._tree = k, region_rows, KdTree()
         # Of the owners that share a vector only the k + 1 lowest can be anyone's answer.
         place = F.row_number().over(Window.partitionBy("vector").orderBy("owner"))
-        eligible = checkpoint(points.withColumn("place", place).where(f"place <= {k + 1}").drop("place"))
-        pivots = _sample_pivots(eligible)
-        self.cells = len(pivots)
-        self._pivots = points.sparkSession.sparkContext.broadcast(pivots)
-        self._points = self._visits(eligible)
+        eligible = points.withColumn("place", place).where(f"place <= {k + 1}")
+        self._points = checkpoint(eligible.selectExpr("owner", "vector", f"{ROOT} AS region"))
+
+        self.region_sizes = {ROOT: self._points.count()}
+        limit = max(k + 1, min(region_rows, self.region_sizes[ROOT] // _LEAST_REGIONS))
+        while self._split({region: size for region, size in self.region_sizes.items() if size > limit}, limit):
+            self._points = self._visits(self._points)
+            self.region_sizes = dict(self._points.groupBy("region").count().collect())
 
     def search(self, queries: DataFrame, reach: float = EXACT_REACH) -> DataFrame:
         """For each owner among the queries: ``rank`` from 1, ``neighbour`` and ``distance``.
@@ -61,40 +67,66 @@ class NeighbourIndex:
         """
         if not 0 < reach <= 1:
             raise ValueError(f"the reach must be above 0 and at most 1, got {reach}")
-        at_home = self._nearest(self._compare(self._visits(queries)))
-        if self.cells <= 1:
-            return at_home
-        at_home = checkpoint(at_home)
-        radii = at_home.where(f"rank = {self.k}").selectExpr("owner", "distance AS radius")
-        unsettled = salted_join(queries, radii, "owner", "left").fillna(math.inf, ["radius"])
-        return self._nearest(at_home.drop("rank").unionByName(self._compare(self._visits(unsettled, reach))))
+        at_home = checkpoint(self._compare(self._visits(queries)))
+        unsettled = at_home.where("vector IS NOT NULL").select("owner", "vector", "radius")
+        found = at_home.unionByName(self._compare(self._visits(unsettled, reach))).where("neighbour IS NOT NULL")
+
+        rank = F.row_number().over(Window.partitionBy("owner").orderBy("distance", "neighbour"))
+        pairs = found.groupBy("owner", "neighbour").agg(F.min("distance").alias("distance"))
+        return pairs.withColumn("rank", rank).where(f"rank <= {self.k}")
+
+    def _split(self, crowded: Mapping[int, int], limit: int) -> bool:
+        """Give each crowded region a subtree, fitted on a bounded sample of it. Returns whether any was divided."""
+        if not crowded:
+            return False
+
+        def fit(sample: pa.Table) -> pa.Table:
+            share = min(1, len(sample) / sample["size"][0].as_py())
+            leaf_rows = limit if share == 1 else max(_SAMPLE_ROWS_PER_REGION, 0.7 * share * limit)
+            splits = KdTree.fit(_matrix(sample.sort_by("draw")["vector"]), leaf_rows).splits
+            rows = [[sample["region"][0].as_py(), node, *split] for node, split in splits.items()]
+            return pa.table({"split": pa.array(rows, pa.list_(pa.float64()))})
+
+        sampled = (
+            self._points.join(self._per_region(crowded, "size"), "region")
+            .selectExpr("*", f"xxhash64(vector, region) / {2**64}D + 0.5 AS draw")
+            .where(f"draw * size <= {_SAMPLE_ROWS}")
+        )
+        splits = sorted(row.split for row in sampled.groupBy("region").applyInArrow(fit, "split array<double>").collect())
+        for region, own in groupby(splits, lambda split: int(split[0])):
+            self._tree.graft(region, [(int(node), int(axis), cut, int(child)) for _, node, axis, cut, child in own])
+        return bool(splits)
 
     def _visits(self, rows: DataFrame, reach: float | None = None) -> DataFrame:
-        """Each row with its own ``cell`` or, given a reach, with the others within that share of its ``radius``."""
+        """Each row with its own ``region`` or, given a reach, with the others within that share of its ``radius``."""
         if reach is None:
             rows = rows.selectExpr("owner", "vector", "double('inf') AS radius")
-        pivots = self._pivots
-        routed = rows.selectExpr("*", "CAST(array(0) AS ARRAY<INT>) AS cells")
-        if self.cells > 1:
-            routed = checkpoint(rows.mapInArrow(lambda batches: _route(batches, pivots.value, reach), routed.schema))
-        return routed.selectExpr("* EXCEPT (cells)", "explode(cells) AS cell")
+        tree = rows.sparkSession.sparkContext.broadcast(self._tree)
+        schema = rows.selectExpr("*", "array(int(NULL)) AS regions").schema
+        routed = checkpoint(rows.mapInArrow(lambda batches: _route(batches, tree.value, reach), schema))
+        return routed.selectExpr("* EXCEPT (regions)", "explode(regions) AS region")
 
     def _compare(self, visits: DataFrame) -> DataFrame:
-        """Search the visited cells. A crowded cell becomes a grid of query blocks by point blocks.
-
-        The broadcast table of grid sizes has one row per cell.
-        """
-        grid = F.broadcast(_block_counts(visits, "query").join(_block_counts(self._points, "point"), "cell"))
-        queries = _blocks(visits.join(grid, "cell"), dealt="query", repeated="point")
-        points = _blocks(self._points.join(grid, "cell"), dealt="point", repeated="query")
-        schema = visits.selectExpr("owner", "owner AS neighbour", "double(NULL) AS distance").schema
-        k = self.k
-        return queries.cogroup(points).applyInArrow(lambda left, right: _search_block(left, right, k), schema)
-
-    def _nearest(self, found: DataFrame) -> DataFrame:
-        rank = F.row_number().over(Window.partitionBy("owner").orderBy("distance", "neighbour"))
-        pairs = found.groupBy("owner", "neighbour").agg(F.min("distance").alias("distance"))
-        return pairs.withColumn("rank", rank).where(f"rank <= {self.k}")
+        """Search the visited regions. A region with many visitors is copied to several lanes, which share them."""
+        visitors = visits.groupBy("region").count().collect()
+        lanes = self._per_region({region: math.ceil(count / self._region_rows) for region, count in visitors}, "lanes")
+        # Fresh aliases, because both sides may come from the same table.
+        common = [f"{name} AS {name}" for name in ("owner", "vector", "region")]
+        queries = visits.join(lanes, "region").selectExpr(*common, "radius", "pmod(hash(owner, vector), lanes) AS lane")
+        points = self._points.join(lanes, "region").selectExpr(*common, "explode(sequence(0, lanes - 1)) AS lane")
+        owner, k = visits.schema["owner"].dataType.simpleString(), self.k
+        return (
+            queries.groupBy("region", "lane")
+            .cogroup(points.groupBy("region", "lane"))
+            .applyInArrow(
+                lambda left, right: _search_region(left, right, k),
+                f"owner {owner}, neighbour {owner}, distance double, vector array<double>, radius double",
+            )
+        )
+
+    def _per_region(self, values: Mapping[int, int], name: str) -> DataFrame:
+        table = small_table(self._points.sparkSession, values.items(), f"region int, {name} long")
+        return F.broadcast(table) if len(values) <= MAX_BROADCAST_ROWS else table
 
 
 def approximate_neighbours(points: DataFrame, k: int, reach: float = APPROXIMATE_REACH) -> DataFrame:
@@ -105,10 +137,7 @@ def approximate_neighbours(points: DataFrame, k: int, reach: float = APPROXIMATE
     """
     points = checkpoint(points.distinct())
     index = NeighbourIndex(points, k)
-    found = index.search(points, reach)
-    if index.cells <= 1:
-        return found
-    found = checkpoint(found)
+    found = checkpoint(index.search(points, reach))
     several = points.groupBy("owner").count().where("count > 1").select("owner")
     beside_several = salted_join(found, several.toDF("neighbour"), "neighbour", "left_semi")
     doubtful = checkpoint(several.union(beside_several.select("owner")).distinct())
@@ -118,29 +147,55 @@ def approximate_neighbours(points: DataFrame, k: int, reach: float = APPROXIMATE
     return found.join(doubtful, "owner", "left_anti").unionByName(searched_again)
 
 
-def _sample_pivots(points: DataFrame) -> np.ndarray:
-    """One vector per cell, chosen by hash. There are at most MAX_CELLS, which bounds their broadcast."""
-    size = points.count()
-    cells = min(size // CELL_ROWS, MAX_CELLS)
-    if cells <= 1:
-        return np.empty((0, 0))
-    drawn = points.selectExpr("vector", f"xxhash64(vector) / {2**64}D + 0.5 AS draw")
-    pivots = drawn.where(F.col("draw") < (2 * cells + 64) / size).orderBy("draw").limit(cells).toArrow()
-    return np.unique(_matrix(pivots["vector"]), axis=0) if len(pivots) else np.empty((0, 0))
-
-
-def _block_counts(rows: DataFrame, side: str) -> DataFrame:
-    return rows.groupBy("cell").agg(F.expr(f"int(ceil(count(*) / {BLOCK_ROWS})) AS {side}_blocks"))
-
-
-def _blocks(rows: DataFrame, dealt: str, repeated: str) -> GroupedData:
-    """Deal the rows over their own side's blocks, and repeat them for each block of the other side."""
-    return rows.selectExpr(
-        # Fresh aliases, because queries and points may be the same table.
-        *[f"{name} AS {name}" for name in ("owner", "vector", "radius", "cell")],
-        f"pmod(hash(owner, vector), {dealt}_blocks) AS {dealt}_block",
-        f"explode(sequence(0, {repeated}_blocks - 1)) AS {repeated}_block",
-    ).groupBy("cell", "query_block", "point_block")
+class RegionSearch:
+    """The k nearest other owners of each query among one region's points. Owners are numbered in their order."""
+
+    def __init__(self, vectors: np.ndarray, owners: np.ndarray, radii: np.ndarray, k: int):
+        self.vectors, self.owners, self.radii, self.k = vectors, owners, radii.copy(), k
+        self.distances = np.full((len(owners), k), np.inf)
+        self.neighbours = np.tile(np.arange(-k, 0), (len(owners), 1))
+        self.comparisons = 0
+
+    def run(self, points: np.ndarray, owners: np.ndarray) -> None:
+        """Search the points, which are sorted by owner: each query's own block first, then those within its radius."""
+        tree = KdTree.fit(points, BLOCK_ROWS)
+        blocks = dict(tree.homes(points))
+        for visits in (tree.homes(self.vectors), tree.surroundings(self.vectors, self.radii)):
+            for leaf, rows in visits:
+                for first in range(0, len(rows), _QUERIES_AT_ONCE):
+                    self._compare(rows[first : first + _QUERIES_AT_ONCE], points[blocks[leaf]], owners[blocks[leaf]])
+
+    def _compare(self, rows: np.ndarray, points: np.ndarray, owners: np.ndarray) -> None:
+        """Shortlist by matrix product whatever may be among a query's k nearest, and measure that exactly."""
+        vectors = self.vectors[rows]
+        to_box = np.linalg.norm(vectors - vectors.clip(points.min(axis=0), points.max(axis=0)), axis=1)
+        near = to_box <= self.radii[rows] * (1 + _RELATIVE_ERROR)
+        if not near.any():
+            return
+        rows, vectors = rows[near], vectors[near]
+        self.comparisons += len(rows) * len(points)
+        norms = np.square(vectors).sum(axis=1)[:, None] + np.square(points).sum(axis=1)
+        squares, error = norms - 2 * vectors @ points.T, _RELATIVE_ERROR * norms
+        is_other = self.owners[rows, None] != owners
+        at_most = np.square(self.radii[rows])
+        firsts = np.flatnonzero(np.diff(owners, prepend=-1))
+        if np.isinf(at_most).any() and len(firsts) > self.k:
+            per_owner = np.minimum.reduceat(np.where(is_other, squares + error, np.inf), firsts, axis=1)
+            at_most = np.minimum(at_most, np.partition(per_owner, self.k - 1, axis=1)[:, self.k - 1])
+        asking, answering = np.nonzero(is_other & (squares - error <= at_most[:, None]))
+        self._keep_nearest(rows[asking], owners[answering], np.linalg.norm(vectors[asking] - points[answering], axis=1))
+
+    def _keep_nearest(self, rows: np.ndarray, neighbours: np.ndarray, distances: np.ndarray) -> None:
+        touched = np.unique(rows)
+        rows = np.concatenate((rows, np.repeat(touched, self.k)))
+        neighbours = np.concatenate((neighbours, self.neighbours[touched].ravel()))
+        distances = np.concatenate((distances, self.distances[touched].ravel()))
+        order = np.lexsort((neighbours, distances, rows))
+        _, closest_of_pair = np.unique(((rows << 32) + neighbours)[order], return_index=True)
+        order = order[np.sort(closest_of_pair)]
+        best = order[np.searchsorted(rows[order], touched)[:, None] + np.arange(self.k)]
+        self.neighbours[touched], self.distances[touched] = neighbours[best], distances[best]
+        self.radii[touched] = np.minimum(self.radii[touched], self.distances[touched, -1])
 
 
 def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -149,61 +204,26 @@ def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return vectors.flatten().to_numpy().reshape(len(vectors), -1)
 
 
-def _squared_distances(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """All squared distances from one matrix product, and a bound on the rounding error of each."""
-    norms = np.square(left).sum(axis=1)[:, None] + np.square(right).sum(axis=1)
-    return norms - 2 * left @ right.T, _RELATIVE_ERROR * norms
-
-
-def _route(batches: Iterator[pa.RecordBatch], pivots: np.ndarray, reach: float | None) -> Iterator[pa.RecordBatch]:
-    step = _ROUTING_MATRIX_SIZE // len(pivots)
-    for batch in batches:
-        for start in range(0, len(batch), step):
-            rows = batch.slice(start, step)
-            radii = None if reach is None else reach * rows["radius"].to_numpy()
-            chosen = _cells_to_visit(_matrix(rows["vector"]), radii, pivots)
-            offsets = np.concatenate([[0], chosen.sum(axis=1).cumsum()]).astype(np.int32)
-            cells = pa.ListArray.from_arrays(offsets, chosen.nonzero()[1].astype(np.int32))
-            yield rows.append_column("cells", cells)
-
-
-def _cells_to_visit(vectors: np.ndarray, radii: np.ndarray | None, pivots: np.ndarray) -> np.ndarray:
-    squares, error = _squared_distances(vectors, pivots)
-    home = squares.argmin(axis=1)
-    is_home = home[:, None] == np.arange(len(pivots))
-    if radii is None:
-        return is_home
-    # The border between two cells is the plane halfway between their pivots.
-    apart, apart_error = _squared_distances(pivots[home], pivots)
-    excess = squares - squares.min(axis=1, keepdims=True) - 4 * (error + apart_error)
-    to_border = excess / (2 * np.sqrt(np.maximum(apart + apart_error, np.finfo(float).tiny)))
-    # A vector right on a border may have been at home on either side in the first search.
-    searched = is_home & ((excess <= 0).sum(axis=1, keepdims=True) == 1)
-    return ~searched & (to_border <= radii[:, None])
-
-
-def _search_block(queries: pa.Table, points: pa.Table, k: int) -> pa.Table:
-    """Shortlist by matrix product whatever may be among a query's k nearest, and measure that exactly."""
-    asking = answering = np.empty(0, dtype=int)
-    distances = np.empty(0)
-    if len(queries) and len(points):
-        points = points.sort_by("owner")
-        owners, starts, owner_of = np.unique(points["owner"].to_numpy(), return_index=True, return_inverse=True)
-        left, right = _matrix(queries["vector"]), _matrix(points["vector"])
-        squares, error = _squared_distances(left, right)
-        at_most = np.minimum.reduceat(squares + error, starts, axis=1)
-        is_self = queries["owner"].to_numpy()[:, None] == owners
-        at_most[is_self] = np.inf
-        if len(owners) > k:
-            at_most = np.minimum(at_most, np.partition(at_most, k - 1, axis=1)[:, [k - 1]])
-        at_most = np.minimum(at_most, np.square(queries["radius"].to_numpy())[:, None])
-        at_most[is_self] = -np.inf
-        asking, answering = np.nonzero(squares - error <= at_most[:, owner_of])
-        distances = np.linalg.norm(left[asking] - right[answering], axis=1)
-    return pa.table(
-        {
-            "owner": queries["owner"].take(asking),
-            "neighbour": points["owner"].take(answering),
-            "distance": distances,
-        }
-    )
+def _route(batches: Iterator[pa.RecordBatch], tree: KdTree, reach: float | None) -> Iterator[pa.RecordBatch]:
+    for batch in filter(len, batches):
+        vectors = _matrix(batch["vector"])
+        visits = tree.homes(vectors) if reach is None else tree.surroundings(vectors, reach * batch["radius"].to_numpy())
+        rows, regions = np.hstack([np.empty((2, 0), int), *([own, np.full_like(own, leaf)] for leaf, own in visits)])
+        offsets = np.bincount(rows + 1, minlength=len(batch) + 1).cumsum().astype(np.int32)
+        yield batch.append_column("regions", pa.ListArray.from_arrays(offsets, regions[rows.argsort()].astype(np.int32)))
+
+
+def _search_region(queries: pa.Table, points: pa.Table, k: int) -> pa.Table:
+    """The pairs found, followed by each query that came without a radius, with its vector and the radius it now has."""
+    points = points.sort_by("owner")
+    names, numbers = np.unique(np.concatenate([side["owner"].to_numpy() for side in (queries, points)]), return_inverse=True)
+    radii = queries["radius"].to_numpy()
+    search = RegionSearch(_matrix(queries["vector"]), numbers[: len(queries)], radii, k)
+    search.run(_matrix(points["vector"]), numbers[len(queries) :])
+
+    rows, places = np.nonzero(search.neighbours >= 0)
+    neighbours = pa.array(names[search.neighbours[rows, places]], points["owner"].type)
+    pairs = {"owner": queries["owner"].take(rows), "neighbour": neighbours, "distance": search.distances[rows, places]}
+    vectors = queries["vector"].cast(pa.list_(pa.float64()))
+    measured = pa.table({"owner": queries["owner"], "vector": vectors, "radius": search.radii})
+    return pa.concat_tables([pa.table(pairs), measured.filter(np.isinf(radii))], promote_options="default")

@@ -9,10 +9,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ebbtide.config import MINORITY_RATIO, SEED
+from ebbtide.config import EXACT_REACH, MINORITY_RATIO, SEED
 from ebbtide.functions.numbers import double_array, keyed_draw
 from ebbtide.operators.joins import find_hot_keys, salted_join
-from ebbtide.operators.neighbours import EXACT_REACH, NeighbourIndex
+from ebbtide.operators.neighbours import NeighbourIndex
 from ebbtide.operators.ordering import shuffle_players
 from ebbtide.schemas import KEY, LABEL, feature_columns
 from ebbtide.session import checkpoint

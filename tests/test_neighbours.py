@@ -2,6 +2,7 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from ebbtide.operators import neighbours
 from ebbtide.operators.cleaning import clean
@@ -10,13 +11,6 @@ from ebbtide.plans.preparation import approx_churner_neighbours, raw_players, sm
 from tests.support import assert_rows, table
 
 
-@pytest.fixture
-def small_cells(monkeypatch):
-    """Make a few hundred points need many cells, and crowded cells several blocks."""
-    monkeypatch.setattr(neighbours, "CELL_ROWS", 16)
-    monkeypatch.setattr(neighbours, "BLOCK_ROWS", 40)
-
-
 def as_points(spark, owners, vectors):
     return table(spark, "owner bigint, vector array<double>", *zip(owners, np.asarray(vectors, float).tolist()))
 
@@ -48,7 +42,7 @@ CLOUDS = {
 
 
 @pytest.mark.parametrize("cloud", CLOUDS)
-def test_exact_search_equals_comparing_all_pairs(spark, small_cells, cloud):
+def test_exact_search_equals_comparing_all_pairs(spark, cloud):
     vectors = CLOUDS[cloud]
     owners = [min(number, 349) for number in range(len(vectors))]
     points = as_points(spark, owners, vectors).distinct()
@@ -60,14 +54,35 @@ def test_exact_search_equals_comparing_all_pairs(spark, small_cells, cloud):
     assert_rows(neighbours.NeighbourIndex(points, 5).search(points), expected)
 
 
-def test_approximate_search_reports_true_distances(spark, small_cells):
+def test_the_tree_grows_in_passes_until_all_regions_are_small(spark):
+    vectors = np.random.default_rng(8).lognormal(size=(12_000, 3))
+    points = as_points(spark, range(len(vectors)), vectors)
+    index = neighbours.NeighbourIndex(points, 5, region_rows=60)
+    assert max(index.region_sizes.values()) <= 60 and sum(index.region_sizes.values()) == len(vectors)
+
+    # So many queries at one place need several lanes.
+    crowd = points.where("owner = 0").withColumn("owner", F.explode(F.sequence(F.lit(-200), F.lit(-1))))
+    queries = points.where("owner < 100").union(crowd)
+    expected = [
+        (owner, other)
+        for owner in range(-200, 100)
+        for other in np.linalg.norm(vectors - vectors[max(owner, 0)], axis=1).argsort()[int(owner >= 0) :][:5].tolist()
+    ]
+    assert_rows(index.search(queries).select("owner", "neighbour"), expected)
+
+
+def test_a_few_hundred_points_are_searched_in_several_regions(spark):
+    assert len(neighbours.NeighbourIndex(as_points(spark, range(150), CLOUDS["heavy_tails"]), 5).region_sizes) >= 4
+
+
+def test_approximate_search_reports_true_distances(spark):
     vectors = np.random.default_rng(6).normal(size=(600, 12))
     owners = [*range(580), *range(20)]
     found = neighbours.approximate_neighbours(as_points(spark, owners, vectors), 5)
     assert_nearly_exact(found.select("owner", "neighbour", "distance").collect(), all_distances(owners, vectors))
 
 
-def test_churner_neighbours(spark, rough_dir, small_cells):
+def test_churner_neighbours(spark, rough_dir):
     churners = clean(raw_players(spark, rough_dir)).where("is_churned = 1").toPandas()
     found = approx_churner_neighbours(spark, rough_dir).drop("neighbour_rank").collect()
     assert_nearly_exact(found, all_distances(churners.user_id, churners.iloc[:, 2:].to_numpy()))
@@ -79,7 +94,7 @@ def labelled(spark, minority, majority_rows, rare_label=1):
     return table(spark, "user_id string, is_churned int, x double, y double", *rows)
 
 
-def test_synthetic_rows_lie_between_a_parent_and_a_near_neighbour(spark, small_cells, either_join):
+def test_synthetic_rows_lie_between_a_parent_and_a_near_neighbour(spark, either_join):
     minority = np.random.default_rng(7).normal(size=(80, 2))
     rows = labelled(spark, minority, 2000, rare_label=0)
     result = oversample(rows)
