@@ -8,14 +8,17 @@ and for each of those two the row holds the earliest complaint that does not inv
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ebbtide.config import Period
 from ebbtide.functions.dates import date_literal, within
 from ebbtide.operators.activity import per_player_day
-from ebbtide.operators.joins import HotKeys, find_hot_keys, salted_join
+from ebbtide.operators.joins import HotKeys, profile_keys, salted_join
 from ebbtide.schemas import DAY, KEY, STAGING, conform
+from ebbtide.session import scratch_table
 
 
 def match_seats(match_log: DataFrame) -> DataFrame:
@@ -41,9 +44,17 @@ def deciding_complaints(complaints: DataFrame) -> DataFrame:
     return first.withColumn("place", place).where("place <= 2").drop("place")
 
 
-def exposed_seats(seats: DataFrame, deciding: DataFrame, period: Period) -> DataFrame:
-    """The seats of the period whose match held a player already reported by someone else."""
-    hot = find_hot_keys(seats, KEY, "match_id")
+def exposed_seats(
+    seats: DataFrame,
+    deciding: DataFrame,
+    period: Period,
+    hot: Mapping[str, HotKeys],
+    store: Callable[[DataFrame], DataFrame] = scratch_table,
+) -> DataFrame:
+    """The seats of the period whose match held a player already reported by someone else.
+
+    ``hot`` has the hot players and matches. The offenders' seats are used twice, and kept with ``store``.
+    """
     # An offender counts from since, except for the first reporter, for whom it is second_since.
     offenders = deciding.groupBy("offender").agg(
         F.expr("min(struct(since, reporter)).reporter AS reporter"),
@@ -51,7 +62,7 @@ def exposed_seats(seats: DataFrame, deciding: DataFrame, period: Period) -> Data
         F.expr("IF(count(*) > 1, max(since), NULL) AS second_since"),
     )
     charges = salted_join(seats.selectExpr("match_id", f"{KEY} AS offender"), offenders, "offender", hot=hot[KEY])
-    matches = _summarise_matches(charges, hot["match_id"])
+    matches = _summarise_matches(store(charges), hot["match_id"])
     exposed_since = (
         f"CASE {KEY} WHEN first_offender THEN since_for_offender "
         "WHEN first_reporter THEN since_for_reporter ELSE first_since END"
@@ -70,18 +81,17 @@ def count_exposures(exposed: DataFrame) -> DataFrame:
 
 
 def daily_abuser_sessions(match_log: DataFrame, report_log: DataFrame, period: Period) -> DataFrame:
-    """Per player and day, the matches shared with a reported player."""
-    deciding = deciding_complaints(usable_complaints(report_log, period))
-    return count_exposures(exposed_seats(_near_period(match_seats(match_log), period), deciding, period))
+    """Per player and day, the matches shared with a reported player, from three scans of the match log.
 
-
-def _near_period(seats: DataFrame, period: Period) -> DataFrame:
-    """A fellow player's row may bear any date, but its match id is within the range of the period's own.
-
-    Where ids rise with time, that range lets the scans skip the rest of a long history.
+    A fellow player's row may bear any date, but its match id is within the range of the period's own. Where
+    ids rise with time, that range lets the scans skip the rest of a long history.
     """
-    first, last = seats.where(within(DAY, period)).selectExpr("min(match_id)", "max(match_id)").first()
-    return seats.where(F.col("match_id").between(first, last))
+    deciding = deciding_complaints(usable_complaints(report_log, period))
+    seats = match_seats(match_log)
+    profiles = profile_keys(seats.where(within(DAY, period)), KEY, "match_id")
+    near = seats.where(F.col("match_id").between(profiles["match_id"].least, profiles["match_id"].greatest))
+    hot = {name: profile.hot for name, profile in profiles.items()}
+    return count_exposures(exposed_seats(near, deciding, period, hot))
 
 
 def _summarise_matches(charges: DataFrame, hot_matches: HotKeys) -> DataFrame:

@@ -7,19 +7,19 @@ joins whose two sides both come straight from a shuffle.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ebbtide.functions.numbers import content_hash
 from ebbtide.session import checkpoint
 
 # A key with more rows than this is hot, and is spread over shards of about this size.
 HOT_KEY_ROWS = 100_000
+# Any further key holds less than a thousandth of the rows.
 MAX_HOT_KEYS = 1_000
-MAX_SHARDS = 4_096
 _PARTITIONS_PER_MERGE = 512
 
 MAX_BROADCAST_ROWS = 200_000
@@ -27,27 +27,43 @@ MAX_BROADCAST_ROWS = 200_000
 HotKeys = Mapping[Any, int]
 
 
-def find_hot_keys(rows: DataFrame, *columns: str) -> dict[str, HotKeys]:
-    """For each column, its hot values and their estimated row counts, from one pass with a sketch."""
-    sketches = [f"approx_top_k_accumulate({name}, {4 * MAX_HOT_KEYS}) AS {name}" for name in columns]
-    merged = [f"approx_top_k_estimate(approx_top_k_combine({name}), {MAX_HOT_KEYS}) AS {name}" for name in columns]
+class KeyProfile(NamedTuple):
+    """A column's hot values with their estimated row counts, and its range."""
+
+    hot: HotKeys
+    least: Any = None
+    greatest: Any = None
+
+
+def profile_keys(rows: DataFrame, *columns: str) -> dict[str, KeyProfile]:
+    """The profile of each column, from one pass with a sketch."""
+    partial, merged = [], []
+    for name in columns:
+        partial += [f"approx_top_k_accumulate({name}, {4 * MAX_HOT_KEYS}) AS {name}"]
+        partial += [f"{end}({name}) AS {end}_{name}" for end in ("min", "max")]
+        frequent = f"approx_top_k_estimate(approx_top_k_combine({name}), {MAX_HOT_KEYS})"
+        merged += [f"struct({frequent}, min(min_{name}), max(max_{name})) AS {name}"]
     # The partitions' sketches are merged in two steps, as a large table has too many for one task.
-    frequent = (
+    profiles = (
         rows.selectExpr(*columns, f"spark_partition_id() DIV {_PARTITIONS_PER_MERGE} AS _lane")
         .groupBy("_lane")
-        .agg(*map(F.expr, sketches))
+        .agg(*map(F.expr, partial))
         .groupBy(F.lit(True).alias("_has_rows"))
         .agg(*map(F.expr, merged))
         .first()
     )
-    if frequent is None:
-        return {name: {} for name in columns}
+    if profiles is None:
+        return {name: KeyProfile({}) for name in columns}
     return {
-        name: {value: count for value, count in frequent[name] if value is not None and count > HOT_KEY_ROWS}
-        for name in columns
+        name: KeyProfile({value: count for value, count in counts if value is not None and count > HOT_KEY_ROWS}, *ends)
+        for name, (counts, *ends) in zip(columns, profiles[1:])
     }
 
 
+def find_hot_keys(rows: DataFrame, *columns: str) -> dict[str, HotKeys]:
+    return {name: profile.hot for name, profile in profile_keys(rows, *columns).items()}
+
+
 def salted_join(
     rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner", hot: HotKeys | None = None
 ) -> DataFrame:
@@ -62,10 +78,11 @@ def salted_join(
         hot = find_hot_keys(rows, key)[key]
     if not hot:
         return rows.join(lookup, key, how)
-    widest = min(math.ceil(max(hot.values()) / HOT_KEY_ROWS), MAX_SHARDS)
-    shards = F.when(F.col(key).isin(list(hot)), widest).otherwise(1)
-    # The partition id separates identical rows and, unlike rand(), is the same when a task is retried.
-    dealt = rows.withColumn("_shard", F.pmod(F.hash(F.spark_partition_id(), *rows.columns), shards))
+    rows_of_key = F.element_at(F.lit(list(hot.values())), F.array_position(F.lit(list(hot)), F.col(key)).cast("int"))
+    shards = F.when(F.col(key).isin(list(hot)), F.ceil(rows_of_key / HOT_KEY_ROWS)).otherwise(1)
+    # Rows are dealt in turn, which separates identical ones. Sorted first, they are dealt alike when a task is retried.
+    in_order = rows.sortWithinPartitions(F.expr(content_hash(rows.columns)))
+    dealt = in_order.withColumn("_shard", F.pmod(F.hash(F.monotonically_increasing_id()), shards))
     replicated = lookup.withColumn("_shard", F.explode(F.sequence(F.lit(0), shards - 1)))
     return dealt.join(replicated, [key, "_shard"], how).drop("_shard")
 

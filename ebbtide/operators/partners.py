@@ -29,6 +29,7 @@ from ebbtide.session import checkpoint, scratch_table
 MIN_SHARED_MATCHES = 5
 ONE_MATCH_IN = 20
 CROWDED_MATCH = 64
+_RANKING_LANES = 256
 
 
 def regular_partners(
@@ -117,9 +118,17 @@ def _with_stand_ins(crowded: DataFrame) -> DataFrame:
 
 
 def _outside_largest(crowded: DataFrame) -> DataFrame:
-    """Each player's crowded seats, less the ``needed - 1`` largest in an order that all players share."""
-    place = F.row_number().over(Window.partitionBy(KEY).orderBy(F.desc("crowd"), "match_id"))
-    return crowded.withColumn("place", place).where("place >= needed")
+    """Each player's crowded seats, less the ``needed - 1`` largest in an order that all players share.
+
+    Matches of one size are ranked in lanes, so that no task sorts all seats of a player who is everywhere.
+    """
+    lane = [KEY, "crowd", "lane"]
+    seats = crowded.withColumn("lane", F.expr(f"pmod(xxhash64(match_id), {_RANKING_LANES})"))
+    so_far = F.sum("count").over(Window.partitionBy(KEY).orderBy(F.desc("crowd"), "lane"))
+    earlier = seats.groupBy(*lane).count().select(*lane, (so_far - F.col("count")).alias("earlier"))
+    place = F.col("earlier") + F.row_number().over(Window.partitionBy(*lane).orderBy("match_id"))
+    # Left alone, the join would reuse the window's partitioning by player.
+    return seats.join(earlier.repartition(*lane), lane).withColumn("place", place).where("place >= needed")
 
 
 def _confirm(candidates: DataFrame, crowded: DataFrame) -> DataFrame:
