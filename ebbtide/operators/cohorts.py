@@ -7,12 +7,12 @@ retained player has no such day, so gets a repeatable random one in the same win
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ebbtide.config import BILLING_PROJECTS, GAME_PROJECT, Period, SampleRules
+from ebbtide.config import GAME_PROJECT, Period, SampleRules
 from ebbtide.functions.dates import date_literal, within
 from ebbtide.functions.numbers import keyed_draw
 from ebbtide.operators.activity import billed_payments
@@ -125,31 +125,28 @@ def sample_funnel(
 
 
 def active_players(
-    accounts: DataFrame,
-    snapshots: DataFrame,
-    payment_log: DataFrame,
-    seen: Period,
-    *,
-    project: int = GAME_PROJECT,
-    billing_projects: Sequence[int] = BILLING_PROJECTS,
+    accounts: DataFrame, snapshots: DataFrame, payment_log: DataFrame, seen: Period, rules: SampleRules = SampleRules()
 ) -> DataFrame:
-    """An unlabelled sample of everyone last seen in the period, anchored on its last day.
+    """An unlabelled sample of everyone last seen in the period, anchored on its last day."""
+    return players_on_day(accounts.where(within("login_last_ts", seen)), snapshots, payment_log, seen.last_day, rules)
+
+
+def players_on_day(
+    accounts: DataFrame, snapshots: DataFrame, payment_log: DataFrame, anchor: date, rules: SampleRules
+) -> DataFrame:
+    """An unlabelled sample of all these accounts of the project, with one anchor.
 
     Nobody is dropped: the level is the latest known one, and non-payers have spent 0.
     """
-    players = project_accounts(
-        accounts.where(within("login_last_ts", seen)),
-        f"{date_literal(seen.last_day)} AS {ANCHOR}",
-        project=project,
-    )
+    players = project_accounts(accounts, f"{date_literal(anchor)} AS {ANCHOR}", project=rules.project)
     levels = (
-        snapshots.where(f"level IS NOT NULL AND snap_dt < {date_literal(seen.end)}")
+        snapshots.where(f"level IS NOT NULL AND snap_dt <= {date_literal(anchor)}")
         .groupBy(KEY)
         # Day and level are compared as one number, since a struct would make Spark sort the whole table.
         .agg(F.expr(f"max_by(level, unix_date(snap_dt) * {2**32} + level) AS level"))
     )
-    anchors = Period(seen.last_day, seen.end)
-    sample = with_spend_to_date(players.join(levels, KEY, "left"), payment_log, anchors, billing_projects)
+    anchors = Period(anchor, anchor + timedelta(days=1))
+    sample = with_spend_to_date(players.join(levels, KEY, "left"), payment_log, anchors, rules.billing_projects)
     return conform(sample, {name: kind for name, kind in STAGING["sample"].items() if name != LABEL})
 
 

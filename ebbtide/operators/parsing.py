@@ -6,35 +6,68 @@ A line is rejected for the first of these that applies:
 * ``field_count``: it has more or fewer fields than the header.
 * ``bad_value``: a field does not fit the type of its column.
 * ``no_key``: the player, or a date that the header names, is null.
+
+Jobs that pick rows by source also reject every line of a file whose source they do not know: ``unknown_source``.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping, Sequence
+from itertools import product
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ebbtide.config import require_one_of
 from ebbtide.functions.text import null_if_token, parse_strictly, split_fields, string_list
 from ebbtide.operators.joins import lookup_join
 from ebbtide.operators.reshaping import with_every_group
-from ebbtide.schemas import DAILY_TABLES, KEY, STAGING, Schema, conform
+from ebbtide.schemas import DAILY_TABLES, KEY, STAGING, Schema, conform, metric_of
+from ebbtide.session import small_table
 
 ORIGIN = ("file_id", "line_no", "folder", "source_name")
 FIELDS: Schema = {name: kind for schema in STAGING.values() for name, kind in schema.items()}
+METRIC_TYPES = ("int", "bigint", "double")
+
+_WORKING_COLUMNS = ("line", "reason", "fields", "filled", "width", "header_no", "is_complete", "day_num", "window_no")
+
+Sources = Mapping[str, Schema]
+
+
+def declared_sources(extra_metrics: Sources) -> Sources:
+    """The nine sources with further metric columns, given as ``{source: {name: type}}``."""
+    taken = {*FIELDS, *ORIGIN, *_WORKING_COLUMNS}
+    for source, metrics in extra_metrics.items():
+        require_one_of(source, DAILY_TABLES, "daily source")
+        for name, kind in metrics.items():
+            require_one_of(kind, METRIC_TYPES, "metric type")
+            if not name.isidentifier() or name.lower() in taken or name.endswith("_at") or metric_of(name):
+                raise ValueError(f"{name!r} cannot be the name of a new metric")
+            taken.add(name.lower())
+    return {source: {**schema, **extra_metrics.get(source, {})} for source, schema in STAGING.items()}
+
+
+def parse_known_sources(lines: DataFrame, sources: Sources = STAGING) -> DataFrame:
+    """Like :func:`parse_lines`, but all lines of other sources are rejected, so that none goes unnoticed."""
+    is_known = f"source_name IN ({string_list(sources)})"
+    strays = lines.where(f"NOT {is_known}").selectExpr(*ORIGIN, "'unknown_source' AS reason", "line")
+    return parse_lines(lines.where(is_known), sources).unionByName(strays, allowMissingColumns=True)
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
-    """Every data line with its origin and all :data:`FIELDS`; rejected ones have ``reason`` and ``line``."""
-    values = [f"{parse_strictly(f'get(fields, {name}_at)', kind)} AS {name}" for name, kind in FIELDS.items()]
+def parse_lines(lines: DataFrame, sources: Sources = STAGING) -> DataFrame:
+    """Every data line with its origin and the fields of all sources; rejected ones have ``reason`` and ``line``."""
+    fields = {name: kind for schema in sources.values() for name, kind in schema.items()}
+    values = [f"{parse_strictly(f'get(fields, {name}_at)', kind)} AS {name}" for name, kind in fields.items()]
     filled = f"size(filter(known_at, at -> {null_if_token('get(fields, at)')} IS NOT NULL)) AS filled"
     typed = (
-        _with_headers(lines)
+        _with_headers(lines, sources)
         .where("line_no > header_no AND line != ''")
         .selectExpr("*", f"{split_fields('line')} AS fields")
         .selectExpr("*", *values, filled, "size(fields) = width AS is_complete")
     )
     # A filter is not pushed below a generator. Without one, a filter on the reason would repeat the parsing.
-    checked = typed.selectExpr("*", f"explode(array({_rejection_reason()})) AS reason")
-    return checked.selectExpr(*ORIGIN, *FIELDS, "reason", "IF(reason IS NULL, NULL, line) AS line")
+    checked = typed.selectExpr("*", f"explode(array({_rejection_reason(fields)})) AS reason")
+    return checked.selectExpr(*ORIGIN, *fields, "reason", "IF(reason IS NULL, NULL, line) AS line")
 
 
 def accepted_rows(parsed: DataFrame) -> DataFrame:
@@ -47,9 +80,9 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
     return parsed.where("reason IS NOT NULL").select(*ORIGIN, "reason", "line")
 
 
-def source_rows(parsed: DataFrame, source: str) -> DataFrame:
+def source_rows(parsed: DataFrame, source: str, sources: Sources = STAGING) -> DataFrame:
     """The accepted rows of one source, in its declared schema."""
-    return conform(parsed.where(F.col("source_name") == source).where("reason IS NULL"), STAGING[source])
+    return conform(parsed.where(F.col("source_name") == source).where("reason IS NULL"), sources[source])
 
 
 def line_counts(parsed: DataFrame) -> DataFrame:
@@ -59,6 +92,27 @@ def line_counts(parsed: DataFrame) -> DataFrame:
     )
 
 
+def delivered_sources(lines: DataFrame, folders: Sequence[str]) -> DataFrame:
+    """Per folder, each source that is needed or delivered: its ``files``, its ``data_lines`` and its ``status``.
+
+    That is 'present', 'missing' or 'unknown'. A folder with a missing source is ``refused`` as a whole.
+    """
+    per_file = (
+        lines.where(f"folder IN ({string_list(folders)})")
+        .groupBy("folder", "source_name", "file_id")
+        .agg(F.expr("count_if(line != '') - int(min_by(line != '', line_no)) AS data_lines"))
+    )
+    needed = small_table(lines.sparkSession, product(folders, STAGING), "folder string, source_name string")
+    status = f"CASE WHEN source_name NOT IN ({string_list(STAGING)}) THEN 'unknown' WHEN files = 0 THEN 'missing' END"
+    return (
+        per_file.unionByName(needed, allowMissingColumns=True)
+        .groupBy("folder", "source_name")
+        .agg(F.count("file_id").alias("files"), F.expr("coalesce(sum(data_lines), 0) AS data_lines"))
+        .withColumn("status", F.expr(f"coalesce({status}, 'present')"))
+        .withColumn("refused", F.bool_or(F.col("status") == "missing").over(Window.partitionBy("folder")))
+    )
+
+
 def source_coverage(accepted: DataFrame, folders: tuple[str, ...]) -> DataFrame:
     """For each folder and daily source, its players inside and outside the folder's sample.
 
@@ -81,23 +135,30 @@ def source_coverage(accepted: DataFrame, folders: tuple[str, ...]) -> DataFrame:
     )
 
 
-def _with_headers(lines: DataFrame) -> DataFrame:
+def _with_headers(lines: DataFrame, sources: Sources) -> DataFrame:
     """Give each line the layout of its file: ``<field>_at`` is a field's index, or -1 if the file lacks it."""
     places = {f"{name}_at": f"int(array_position(names, '{name}')) - 1" for name in FIELDS}
+    places |= {
+        f"{name}_at": f"IF(source = '{source}', int(array_position(names, '{name}')) - 1, -1)"
+        for source, schema in sources.items()
+        for name in schema
+        if name not in FIELDS
+    }
+    header = ["min(line_no) AS header_no", "min_by(line, line_no) AS header", "min(source_name) AS source"]
     headers = (
         lines.groupBy("file_id")
-        .agg(F.min("line_no").alias("header_no"), F.min_by("line", "line_no").alias("header"))
-        .selectExpr("file_id", "header_no", f"{split_fields('header')} AS names")
+        .agg(*map(F.expr, header))
+        .selectExpr("file_id", "header_no", "source", f"{split_fields('header')} AS names")
         .selectExpr("*", "size(names) AS width", *[f"{sql} AS {name}" for name, sql in places.items()])
-        .selectExpr("* EXCEPT (names)", f"array_remove(array({', '.join(places)}), -1) AS known_at")
+        .selectExpr("* EXCEPT (names, source)", f"array_remove(array({', '.join(places)}), -1) AS known_at")
     )
     return lookup_join(lines, headers, "file_id")
 
 
-def _rejection_reason() -> str:
+def _rejection_reason(fields: Schema) -> str:
     """A value is bad if fewer columns came out non-null than known fields were filled."""
-    parsed = " + ".join(f"int({name} IS NOT NULL)" for name in FIELDS)
-    undated = [f"{name}_at >= 0 AND {name} IS NULL" for name, kind in FIELDS.items() if kind == "date"]
+    parsed = " + ".join(f"int({name} IS NOT NULL)" for name in fields)
+    undated = [f"{name}_at >= 0 AND {name} IS NULL" for name, kind in fields.items() if kind == "date"]
     return f"""CASE WHEN NOT is_complete THEN 'field_count'
                     WHEN {parsed} < filled THEN 'bad_value'
                     WHEN {KEY} IS NULL OR {" OR ".join(undated)} THEN 'no_key' END"""

@@ -6,8 +6,10 @@ The jobs read the table ``export_lines``, or the files of one delivery if ``csv_
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ebbtide.config import MODES
 from ebbtide.operators import parsing
@@ -35,14 +37,36 @@ def quarantine(parsed: DataFrame, folder: str, name: str) -> DataFrame:
     return store_table(parsing.rejected_lines(parsed), folder, name)
 
 
-def parse_once(lines: DataFrame) -> DataFrame:
+def parse_once(lines: DataFrame, sources: parsing.Sources = STAGING) -> DataFrame:
     """The parsed lines, stored by source so that the reader of one source skips the others."""
-    return scratch_table(parsing.parse_lines(lines), "source_name")
+    return scratch_table(parsing.parse_known_sources(lines, sources), "source_name")
 
 
-def typed_sources(parsed: DataFrame) -> dict[str, DataFrame]:
+def typed_sources(parsed: DataFrame, sources: parsing.Sources = STAGING) -> dict[str, DataFrame]:
     """The accepted rows of each of the nine sources. One that was not delivered is empty."""
-    return {source: parsing.source_rows(parsed, source) for source in STAGING}
+    return {source: parsing.source_rows(parsed, source, sources) for source in sources}
+
+
+def check_sources(lines: DataFrame, folders: Sequence[str], out_dir: str | None = None) -> DataFrame:
+    """Report which sources each delivery has, lacks or should not have, and quarantine the lines of the last."""
+    strays = lines.where(F.col("folder").isin(*folders) & ~F.col("source_name").isin(*STAGING))
+    rejected = parsing.rejected_lines(strays.withColumn("reason", F.lit("unknown_source")))
+    store_table(rejected, run_folder(lines.sparkSession, out_dir), "unknown_sources")
+    return parsing.delivered_sources(lines, folders)
+
+
+def require_all_sources(lines: DataFrame, allow_missing: Sequence[str] = ()) -> None:
+    """Refuse the lines of a delivery that lacks a source. Its features would be null, and cleaning would hide that."""
+    report = parsing.delivered_sources(lines.withColumn("folder", F.lit("delivery")), ["delivery"])
+    missing = {row.source_name for row in report.where("status = 'missing'").collect()} - set(allow_missing)
+    if missing:
+        raise FileNotFoundError(f"the delivery lacks the sources {', '.join(sorted(missing))}")
+
+
+def check_delivery(spark: SparkSession, csv_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Show whether a folder of CSV files has all nine sources, and name and quarantine any others."""
+    name = csv_dir.rstrip("/").rpartition("/")[2]
+    return check_sources(read_lines(spark, csv_dir).withColumn("folder", F.lit(name)), [name], out_dir)
 
 
 def read_export_files(spark: SparkSession, data_dir: str, *, csv_dir: str | None = None) -> DataFrame:

@@ -14,7 +14,7 @@ from ebbtide.plans.features import dataset_from_sources
 from ebbtide.plans.modelling import TrainingRun, score_dataset
 from ebbtide.schemas import ANCHOR, DAILY_TABLES, KEY, LABEL
 from ebbtide.session import run_concurrently, run_folder
-from ebbtide.sources.csv_files import csv_path, raw_dataset_name, read_dataset_csv
+from ebbtide.sources.csv_files import csv_path, raw_dataset_name, read_raw_dataset
 
 log = logging.getLogger(__name__)
 
@@ -72,7 +72,7 @@ class Chain:
         dataset_from_sources(sources, self.folder, mode)
 
     def _raw_dataset(self, mode: str) -> DataFrame:
-        return read_dataset_csv(self.spark, csv_path(self.folder, raw_dataset_name(mode)))
+        return read_raw_dataset(self.spark, csv_path(self.folder, raw_dataset_name(mode)))
 
 
 def warehouse_to_predictions(

@@ -24,7 +24,7 @@ from ebbtide.session import run_folder, small_table
 from ebbtide.sources import files
 from ebbtide.sources.csv_files import csv_path, read_csv, write_csv
 from ebbtide.sources.staging import Audit, StagingArea
-from ebbtide.sources.warehouse import Warehouse
+from ebbtide.sources.warehouse import Tables, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -37,7 +37,7 @@ def sample_rows(warehouse: Warehouse, rules: SampleRules, *, keep_non_payers: bo
     return labelled_sample(*tables, rules, keep_non_payers=keep_non_payers)
 
 
-def daily_rows(warehouse: Warehouse, table: str, period: Period, rules: SampleRules) -> DataFrame:
+def daily_rows(warehouse: Tables, table: str, period: Period, rules: SampleRules) -> DataFrame:
     """One of the seven daily tables for all players, computed from the warehouse and not stored."""
     builders: dict[str, Callable[[], DataFrame]] = {
         "payments": lambda: activity.daily_payments(warehouse["payment_log"], period, rules.billing_projects),
@@ -239,7 +239,7 @@ def append_to_staging(
 ) -> DataFrame:
     """Load the shop table's history, append the new days, and report the stored rows by month."""
     folder = run_folder(spark, out_dir)
-    append_days(spark, data_dir, folder, table="shop", period=Period(history_start, new_days.start))
+    daily_shop_spend(spark, data_dir, folder, period=Period(history_start, new_days.start))
     shop = append_days(spark, data_dir, folder, table="shop", period=new_days)
     return shop.groupBy(F.trunc(DAY, "month").alias("month")).agg(
         F.count("*").alias("cnt"),

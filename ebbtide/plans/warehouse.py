@@ -18,7 +18,7 @@ PAYMENTS_BY_MONTH = """
     SELECT project_id, trunc(log_dt, 'month') AS month, count(*) AS payments,
            count(DISTINCT global_user_id) AS payers, coalesce(sum(pay_amt), 0D) AS pay_amt
     FROM payment_log
-    WHERE array_contains(:projects, project_id) AND log_dt < :end
+    WHERE project_id IN (:projects) AND log_dt < :end
     GROUP BY ALL
 """
 PAYMENTS_BY_MONTH_PARAMETERS = {"projects": list(BILLING_PROJECTS), "end": TRAINING_WINDOW.end}

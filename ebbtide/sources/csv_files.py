@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from ebbtide.config import MODES, require_one_of
 from ebbtide.functions.text import NULL_TOKENS, SEPARATOR, null_if_token
 from ebbtide.schemas import KEY, LABEL, Schema, ddl
+from ebbtide.session import scratch_table
 from ebbtide.sources import files
 
 _DIALECT = {
@@ -58,8 +59,12 @@ def cleaned_dataset_name(mode: str) -> str:
 
 
 def read_dataset_csv(spark: SparkSession, path: str, *, cleaned: bool = False) -> DataFrame:
-    """Read a wide dataset, whatever its features. They are doubles, except for gender before cleaning."""
-    text = _reader(spark).csv(path)
+    """Read a wide dataset, whatever its features. They are doubles, except for gender before cleaning.
+
+    Many tasks share a large file, unless a line ends within quotes: a record over several lines cannot be split.
+    """
+    open_quotes = spark.read.text(path).where("""contains(value, '"') AND regexp_count(value, '"') % 2 = 1""")
+    text = _reader(spark, multi_line=not open_quotes.isEmpty()).csv(path)
     special = {KEY: KEY, LABEL: f"int(double({null_if_token(LABEL)})) AS {LABEL}"}
     if not cleaned:
         special["gender"] = _typed("gender", "string")
@@ -67,8 +72,10 @@ def read_dataset_csv(spark: SparkSession, path: str, *, cleaned: bool = False) -
 
 
 def read_raw_dataset(spark: SparkSession, path: str) -> DataFrame:
-    """A raw dataset from a ``.csv`` path or, for any other path, from a Parquet table."""
-    return read_dataset_csv(spark, path) if path.rstrip("/").endswith(".csv") else spark.read.parquet(path)
+    """A raw dataset from a Parquet table, or from a ``.csv`` path, which is parsed once for all later passes."""
+    if path.rstrip("/").endswith(".csv"):
+        return scratch_table(read_dataset_csv(spark, path))
+    return spark.read.parquet(path)
 
 
 def write_predictions(scored: DataFrame, folder: str) -> str:
@@ -76,8 +83,10 @@ def write_predictions(scored: DataFrame, folder: str) -> str:
     return write_csv(scored.select(KEY, "prediction"), folder, "predictions", header=False)
 
 
-def _reader(spark: SparkSession) -> DataFrameReader:
-    return spark.read.options(**_DIALECT, header=True, multiLine=True, enforceSchema=False, mode="FAILFAST")
+def _reader(spark: SparkSession, multi_line: bool = True) -> DataFrameReader:
+    """Read line by line, a file may have any kind of line end."""
+    dialect = {name: value for name, value in _DIALECT.items() if multi_line or name != "lineSep"}
+    return spark.read.options(**dialect, header=True, multiLine=multi_line, enforceSchema=False, mode="FAILFAST")
 
 
 def _typed(name: str, kind: str) -> str:

@@ -15,16 +15,20 @@ from ebbtide.session import run_folder
 from ebbtide.sources import files
 from ebbtide.sources.tables import store_table
 
+# By default Spark's text source also ends a line at a carriage return inside a field.
+LINE_END = "\n"
+
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of one delivery, as ``file_id``, ``line_no``, ``folder``, ``source_name`` and ``line``."""
-    text = spark.read.text(folder, recursiveFileLookup=True)
+    text = spark.read.text(folder, lineSep=LINE_END, recursiveFileLookup=True)
     return number_lines(with_origin(text), files.depth(spark, folder), run_folder(spark))
 
 
 def with_origin(text: DataFrame) -> DataFrame:
     """Tag the rows of a batch or streaming text source with their file and the block they were read in."""
-    return text.selectExpr("_metadata.file_path AS path", "_metadata.file_block_start AS block", "value AS line")
+    line = r"IF(endswith(value, '\r'), left(value, length(value) - 1), value)"
+    return text.selectExpr("_metadata.file_path AS path", "_metadata.file_block_start AS block", f"{line} AS line")
 
 
 def number_lines(tagged: DataFrame, folder_depth: int, work_dir: str) -> DataFrame:

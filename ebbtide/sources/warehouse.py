@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Mapping
 from typing import Any
 
@@ -28,10 +29,20 @@ class Warehouse:
         return self._opened[table]
 
     def query(self, text: str, tables: Iterable[str], parameters: Mapping[str, Any]) -> DataFrame:
-        """Run SQL over the named tables. ``:name`` markers are bound by Spark, never pasted in."""
+        """Run SQL over the named tables. ``:name`` markers are bound by Spark, never pasted in.
+
+        ``IN (:name)`` takes a list. Each of its values gets a marker, so that the filter reaches the scan.
+        """
         for table in tables:
             self[table].createOrReplaceTempView(table)
-        return self.spark.sql(text, args=dict(parameters))
+        bound = dict(parameters)
+        for name, values in parameters.items():
+            if isinstance(values, list | tuple):
+                each = {f"{name}_{number}": value for number, value in enumerate(values)}
+                markers = ", ".join(f":{marker}" for marker in each) or "NULL"
+                text = re.sub(rf"(?i:\bIN)\s*\(\s*:{re.escape(name)}\s*\)", f"IN ({markers})", text)
+                bound |= each | {name: list(values)}
+        return self.spark.sql(text, args=bound)
 
     def _open(self, table: str) -> DataFrame:
         if self.location.startswith(CATALOG_PREFIX):
@@ -39,5 +50,9 @@ class Warehouse:
         return self.spark.read.parquet(f"{self.location}/{table}.parquet")
 
 
+# Whatever gives the warehouse tables by name, such as filtered views of them.
+Tables = Warehouse | Mapping[str, DataFrame]
+
+
 def read_table(spark: SparkSession, location: str, table: str) -> DataFrame:
     return Warehouse(spark, location)[table]

@@ -8,12 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ebbtide.functions.text import string_list
-from ebbtide.operators.parsing import ORIGIN, parse_lines, rejected_lines
+from ebbtide.operators.parsing import parse_known_sources, rejected_lines
 from ebbtide.schemas import KEY, STAGING, parse_schema
 from ebbtide.session import run_concurrently
 from ebbtide.sources import files
-from ebbtide.sources.deliveries import number_lines, with_origin
+from ebbtide.sources.deliveries import LINE_END, number_lines, with_origin
 from ebbtide.sources.tables import PartitionedTable
 from ebbtide.streaming.base import StreamJob
 
@@ -41,7 +40,7 @@ class DeliveryStream(StreamJob):
         def store(batch: int, text: DataFrame) -> None:
             self._store(batch, number_lines(text, folder_depth, self.work_dir))
 
-        return self._for_each_batch(with_origin(self._reader().text(landing_dir)), store)
+        return self._for_each_batch(with_origin(self._reader().text(landing_dir, lineSep=LINE_END)), store)
 
     def read(self, table: str) -> DataFrame:
         """One of the nine sources, 'quarantine' or 'files'."""
@@ -66,12 +65,9 @@ class DeliveryStream(StreamJob):
         )
 
     def _store(self, batch: int, lines: DataFrame) -> None:
-        is_known = f"source_name IN ({string_list(STAGING)})"
-        parsed = self._work_table("parsed", parse_lines(lines.where(is_known)), "source_name")
-        strays = lines.where(f"NOT {is_known}").selectExpr(*ORIGIN, "'unknown_source' AS reason", "line")
-        headers = lines.where("line_no = 1")
-        outputs = {"files": headers, "quarantine": rejected_lines(parsed).unionByName(strays)}
-        for (source,) in parsed.select("source_name").distinct().collect():
+        parsed = self._work_table("parsed", parse_known_sources(lines), "source_name")
+        outputs = {"files": lines.where("line_no = 1"), "quarantine": rejected_lines(parsed)}
+        for (source,) in parsed.where("reason IS NULL").select("source_name").distinct().collect():
             outputs[source] = parsed.where(f"source_name = '{source}' AND reason IS NULL")
 
         def write(table: str) -> None:

@@ -6,7 +6,9 @@ from pathlib import Path
 import pytest
 
 from ebbtide.operators import joins, parsing
+from ebbtide.plans.deliveries import check_delivery
 from ebbtide.plans.features import build_raw_dataset
+from ebbtide.schemas import DAILY_TABLES
 from ebbtide.sources.csv_files import read_dataset_csv
 from ebbtide.sources.deliveries import read_lines
 from tests.support import assert_rows, day, table
@@ -84,11 +86,54 @@ def test_lines_are_numbered_across_the_blocks_of_a_large_file(spark, tmp_path):
     assert_rows(lines, [(n, "train", source, str(n)) for source, size in sizes.items() for n in range(1, size + 1)])
 
 
-def test_feature_job_on_a_folder_of_files(spark, tmp_path, out_dir):
-    delivery = tmp_path / "delivery"
-    delivery.mkdir()
-    (delivery / "sample.csv").write_text("user_id;login_last_dt;level;donate_total\n0012;2019-09-10;3;9.5\n")
-    (delivery / "profiles.csv").write_text("gender;user_id\nF;0012\n")
+@pytest.fixture
+def delivery(tmp_path):
+    """A folder with one sampled player, and daily sources that have only a header."""
+    folder = tmp_path / "delivery"
+    folder.mkdir()
+    (folder / "sample.csv").write_text("user_id;login_last_dt;level;donate_total\n0012;2019-09-10;3;9.5\n")
+    (folder / "profiles.csv").write_text("gender;user_id\nF;0012\n")
+    for source in DAILY_TABLES:
+        (folder / f"{source}.csv").write_text("log_dt;user_id\n")
+    return folder
+
+
+def test_a_carriage_return_inside_a_field_does_not_end_the_line(spark, delivery):
+    (delivery / "profiles.csv").write_bytes(b"user_id;gender\r\na;M\rF\r\nb;F\n")
+    rows = parsing.source_rows(parsing.parse_lines(read_lines(spark, str(delivery))), "profiles")
+    assert_rows(rows.select("user_id", "gender"), [("a", "M\rF"), ("b", "F")])
+
+
+def test_a_folder_that_lacks_a_source_is_refused_and_a_misnamed_file_quarantined(spark, delivery, out_dir):
+    (delivery / "logins.csv").rename(delivery / "logins_2.csv")
+    with pytest.raises(FileNotFoundError, match="lacks the sources logins"):
+        build_raw_dataset(spark, str(delivery), out_dir, mode="test")
+    assert not Path(out_dir).exists()
+    odd = check_delivery(spark, str(delivery)).where("status != 'present'").drop("folder")
+    assert_rows(odd, [("logins", 0, 0, "missing", True), ("logins_2", 1, 0, "unknown", True)])
+
+    assert build_raw_dataset(spark, str(delivery), out_dir, mode="test", allow_missing=["logins"]).count() == 1
+    quarantined = spark.read.parquet(f"{out_dir}/quarantine_test").select("source_name", "reason")
+    assert_rows(quarantined, [("logins_2", "unknown_source")])
+
+
+def test_a_declared_metric_gets_features_and_is_checked_only_in_its_own_source(spark, delivery, out_dir):
+    lines = ["log_dt;user_id;quests", "2019-09-10;0012;1", "2019-09-09;0012;4", "2019-09-08;0012;many"]
+    for source in ("logins", "shop"):
+        (delivery / f"{source}.csv").write_text("\n".join(lines))
+    dataset = build_raw_dataset(spark, str(delivery), out_dir, mode="test", extra_metrics={"logins": {"quests": "int"}})
+    assert_rows(dataset.select(*[f"quests_{number}" for number in range(1, 6)]), [(2.5, None, None, None, None)])
+    quarantined = spark.read.parquet(f"{out_dir}/quarantine_test").select("source_name", "line_no", "reason")
+    assert_rows(quarantined, [("logins", 4, "bad_value")])
+
+
+@pytest.mark.parametrize("extra", [{"sample": {"x": "int"}}, {"shop": {"kd": "int"}}, {"shop": {"x": "string"}}])
+def test_unusable_metrics_are_refused(extra):
+    with pytest.raises(ValueError):
+        parsing.declared_sources(extra)
+
+
+def test_feature_job_on_a_folder_of_files(spark, delivery, out_dir):
     (delivery / "reports.csv").write_text("log_dt;user_id;reports_amt\n2019-09-09;0012;2\n2019-09-10;0012;?\n")
 
     dataset = build_raw_dataset(spark, str(delivery), out_dir, mode="test", windows=[(1, 7), (8, 14)])

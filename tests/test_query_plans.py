@@ -5,11 +5,13 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from ebbtide.config import TRAINING_WINDOW, SampleRules
-from ebbtide.operators import joins, lookback
+from ebbtide.config import LOOKBACK_WINDOWS, TRAINING_WINDOW, SampleRules
+from ebbtide.operators import joins, lookback, partners
 from ebbtide.plans.deliveries import read_export_files
 from ebbtide.plans.extract import daily_rows, sample_rows
+from ebbtide.plans.warehouse import warehouse_query
 from ebbtide.schemas import DAILY_TABLES
+from ebbtide.session import scratch_table
 from ebbtide.sources.warehouse import Warehouse
 from tests.support import assert_rows, column, physical_plan, table
 
@@ -41,6 +43,37 @@ def test_all_windows_of_a_source_come_from_one_scan(spark, tiny_dir):
     assert physical_plan(means).count("FileScan") == 1
 
 
+def test_delivered_days_beyond_the_windows_are_dropped_in_the_scan(spark, capsys):
+    sample, daily = table(spark, "sample", ("1", 0, "09-10"), ("2", 0, "09-30")), scratch_table(table(spark, "pings"))
+    lookback.delivered_feature_table(sample, [daily], table(spark, "profiles", ("1",)), "train").explain("formatted")
+    assert "GreaterThanOrEqual(log_dt,2019-08-11), LessThanOrEqual(log_dt,2019-09-30)" in capsys.readouterr().out
+
+
+def test_a_log_is_cut_to_the_sample_without_a_shuffle(spark):
+    sample = spark.range(0, 1_000, 10).selectExpr("string(id) AS user_id", "DATE'2019-09-30' AS login_last_dt")
+    log = spark.range(200_000).selectExpr("id % 1000 AS user_id", "date_sub('2019-12-31', int(id DIV 1000)) AS log_dt")
+    kept = lookback.SampleFilter(sample, LOOKBACK_WINDOWS).apply(log, "user_id", "log_dt")
+    assert "hashpartitioning" not in physical_plan(kept)
+    needed = kept.where("user_id % 10 = 0 AND log_dt BETWEEN '2019-08-31' AND '2019-09-30'")
+    assert needed.count() == 3_100 and kept.count() < 4_300
+
+
+def test_matches_with_reported_players_need_one_last_scan_of_the_log(spark, tiny_dir):
+    plan = physical_plan(daily_rows(Warehouse(spark, tiny_dir), "abusers", TRAINING_WINDOW, SampleRules()))
+    assert len(re.findall(r"FileScan parquet \[match_id#\w+,user_id", plan)) == 1
+
+
+def test_a_list_parameter_reaches_the_scan(spark, tiny_dir, capsys):
+    warehouse_query(spark, tiny_dir).explain("formatted")
+    assert "In(project_id, [10,20,30])" in capsys.readouterr().out
+
+
+def test_the_seats_of_a_player_in_every_crowded_match_are_ranked_by_many_tasks(spark, many_partitions):
+    seats = spark.range(90_000).selectExpr("id AS match_id", "IF(id % 3 = 0, 0, id) AS user_id", "99 AS crowd", "1 AS needed")
+    sizes = column(partners._outside_largest(seats).groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(sizes) == 90_000 and max(sizes) < 15_000
+
+
 def test_delivered_lines_are_split_once_and_not_shuffled(spark, tiny_dir, capsys):
     read_export_files(spark, tiny_dir).explain("formatted")
     plan = capsys.readouterr().out
@@ -55,9 +88,10 @@ def test_a_salted_join_equals_the_plain_one(spark, monkeypatch, how):
     assert_rows(joins.salted_join(rows, lookup, "key", how), rows.join(lookup, "key", how))
 
 
-def test_a_salted_join_spreads_identical_rows(spark, monkeypatch, without_broadcasts, many_partitions):
+@pytest.mark.parametrize("partitions", [1, 32])
+def test_a_salted_join_spreads_identical_rows(spark, monkeypatch, without_broadcasts, many_partitions, partitions):
     monkeypatch.setattr(joins, "HOT_KEY_ROWS", 500)
-    rows = spark.range(0, 90_000, 1, 32).selectExpr("IF(id % 3 = 0, 0, id) AS key")
+    rows = spark.range(0, 90_000, 1, partitions).selectExpr("IF(id % 3 = 0, 0, id) AS key")
     joined = joins.salted_join(rows, spark.range(90_000).toDF("key"), "key")
     sizes = column(joined.groupBy(F.spark_partition_id()).count(), "count")
     assert sum(sizes) == 90_000 and max(sizes) < 22_500
