@@ -31,6 +31,12 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in system.listStatus(location))
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of all files under the path."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def require_replaceable(spark: SparkSession, path: str) -> str:
     """Return a path that is free or holds only what Spark writes; refuse to let anything else be overwritten."""
     foreign = [name for name in names_in(spark, path) if not name.startswith(("part-", "_", ".")) and "=" not in name]

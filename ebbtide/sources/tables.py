@@ -9,14 +9,11 @@ from collections.abc import Callable, Collection
 from typing import Any
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql import functions as F
 
-from ebbtide.schemas import KEY, Schema, conform, ddl
+from ebbtide.schemas import Schema, conform, ddl
 from ebbtide.session import small_table
 from ebbtide.sources import files
 
-PLAYER_BUCKETS = 16
-
 
 def store_table(rows: DataFrame, folder: str, name: str, *partition_by: str) -> DataFrame:
     """Write a job's result as ``<folder>/<name>``, in place of its earlier one, and return it as stored."""
@@ -91,12 +88,6 @@ class PartitionedTable:
         """Replace each partition that has some of the rows, and leave the others as they are."""
         self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
 
-    def replace_all(self, rows: DataFrame) -> None:
-        """Make the table hold exactly these rows, without emptying it while they are computed."""
-        self.replace_partitions(rows)
-        for value in set(self.partitions_of(self.read())) - set(self.partitions_of(rows)):
-            self.replace_partition(value, self._no_rows())
-
     def last_batch(self) -> int | None:
         """Finish a merge that was stopped after staging, and return the greatest merged batch number."""
         marks = files.names_in(self.spark, self._marks_path)
@@ -128,27 +119,3 @@ class PartitionedTable:
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         # Rebalancing gathers a small partition into one file and splits a large one over many tasks.
         return conform(rows, self.schema).hint("rebalance", self.partition).write.partitionBy(self.partition)
-
-
-class PlayerTable(PartitionedTable):
-    """A table partitioned by a hash of the player. It keeps the number of buckets it was created with."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: Schema, buckets: int = PLAYER_BUCKETS):
-        super().__init__(spark, path, {**schema, "bucket": "int"}, "bucket")
-        layout = f"{self._merge_dir}/layout.json"
-        if not files.exists(spark, layout):
-            files.write_json(spark, layout, {"buckets": buckets})
-        self.buckets = files.read_json(spark, layout)["buckets"]
-
-    def with_bucket(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("bucket", F.expr(f"int(pmod(xxhash64(string({KEY})), {self.buckets}))"))
-
-    def rows(self, buckets: Collection[int] | None = None) -> DataFrame:
-        """The table, or some of its buckets, without the bucket column."""
-        return self.read(buckets).drop("bucket")
-
-    def upsert(self, batch: int, changes: DataFrame, *more_keys: str) -> None:
-        """Put the changes in place of all stored rows with the same player and ``more_keys``."""
-        changes = conform(self.with_bucket(changes), self.schema)
-        keys = [KEY, *more_keys]
-        self.merge(batch, changes, lambda stored: stored.join(changes, keys, "left_anti").unionByName(changes))

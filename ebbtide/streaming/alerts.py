@@ -3,23 +3,23 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from datetime import UTC, date, datetime, timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ebbtide.config import DATA_PERIOD, IDLE_DAYS, Period
+from ebbtide.config import IDLE_DAYS, OPEN_PERIOD, Period, current_day
 from ebbtide.functions.dates import date_literal
 from ebbtide.operators.activity import login_days
 from ebbtide.schemas import DAY, KEY, parse_schema
-from ebbtide.sources.tables import PlayerTable
+from ebbtide.sources import files
 from ebbtide.streaming.base import StreamSettings
 from ebbtide.streaming.player_tables import PlayerTableStream
 
 
 def yesterday() -> date:
-    return datetime.now(UTC).date() - timedelta(days=1)
+    return current_day() - timedelta(days=1)
 
 
 class InactivityAlertStream(PlayerTableStream):
@@ -27,8 +27,8 @@ class InactivityAlertStream(PlayerTableStream):
 
     The state holds each player's login days, at most one per day of the period. From them follow the
     player's long absences and the one that is still open, which are stored and which a late login can
-    correct or withdraw. An absence becomes an alert when the clock passes its ``alert_dt``, so a silent
-    player needs no further row.
+    correct or withdraw. The table also stores its clock, and an absence is an alert once that has passed its
+    ``alert_dt``. So a silent player needs no further row, and a batch writes only the players that it changed.
     """
 
     name = "alerts"
@@ -39,26 +39,29 @@ class InactivityAlertStream(PlayerTableStream):
         spark: SparkSession,
         folder: str,
         settings: StreamSettings = StreamSettings(),
-        period: Period = DATA_PERIOD,
+        period: Period = OPEN_PERIOD,
         idle_days: int = IDLE_DAYS,
     ):
         super().__init__(spark, folder, settings)
         self.period = period
         self.idle_days = idle_days
-        self._absences = PlayerTable(spark, f"{self.path}.absences", self.schema, self._table.buckets)
+        self._clock_dir = f"{self.path}.clock"
 
     def start(self, login_log: DataFrame, clock: Callable[[], date] = yesterday) -> StreamingQuery:
         """``clock`` gives the last completed day. It is read at the start and after every batch."""
 
         def store(batch: int, players: DataFrame) -> None:
-            self._absences.upsert(batch, self._long_or_open_absences(players))
-            self._raise_due(clock())
+            self._table.upsert(batch, self._long_or_open_absences(players))
+            self._close(clock())
 
-        if self._absences.last_batch() is not None:
-            self._raise_due(clock())
+        self._close(clock())
         days = F.sort_array(F.collect_set(DAY)).alias("days")
         return self._for_each_update(login_days(login_log, self.period).groupBy(KEY).agg(days), store)
 
+    def read(self) -> DataFrame:
+        closed_day = max(files.names_in(self.spark, self._clock_dir), default=str(date.min))
+        return self._table.rows().where(f"alert_dt <= {date_literal(date.fromisoformat(closed_day))}")
+
     def _long_or_open_absences(self, players: DataFrame) -> DataFrame:
         return (
             players.selectExpr("*", "posexplode(days) AS (place, last_login_dt)")
@@ -71,6 +74,5 @@ class InactivityAlertStream(PlayerTableStream):
             .where("return_dt IS NULL OR return_dt > alert_dt")
         )
 
-    def _raise_due(self, closed_day: date) -> None:
-        due = f"alert_dt <= {date_literal(min(closed_day, self.period.last_day))}"
-        self._table.replace_all(self._absences.read().where(due))
+    def _close(self, day: date) -> None:
+        files.touch(self.spark, f"{self._clock_dir}/{min(day, self.period.last_day)}")

@@ -9,21 +9,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from ebbtide.schemas import Schema, ddl
-from ebbtide.sources.tables import PLAYER_BUCKETS, store_table
+from ebbtide.sources.tables import store_table
 
 
 @dataclass(frozen=True)
 class StreamSettings:
-    """How a stream is paced and stored.
+    """How a stream is paced.
 
     With an ``interval`` such as '10 minutes' it runs until it is stopped. Without one it takes in what has
-    arrived and ends, which suits a scheduled run. More ``buckets`` let a small batch rewrite a smaller part
-    of a per-player table.
+    arrived and ends, which suits a scheduled run.
     """
 
     interval: str | None = None
     files_per_batch: int | None = None
-    buckets: int = PLAYER_BUCKETS
 
 
 class StreamJob:

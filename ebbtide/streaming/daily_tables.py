@@ -7,20 +7,24 @@ by the batch operator. Every roll-up ignores copies, so replaying a batch after
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ebbtide.config import DATA_PERIOD, Period
+from ebbtide.config import OPEN_PERIOD, Period
 from ebbtide.functions.dates import date_literal
 from ebbtide.operators import abusers, activity
-from ebbtide.operators.joins import lookup_join
+from ebbtide.operators.joins import find_hot_keys
 from ebbtide.schemas import DAY, KEY, STAGING, WAREHOUSE, Schema, parse_schema
 from ebbtide.session import checkpoint
+from ebbtide.sources.segments import SegmentLog
 from ebbtide.sources.tables import PartitionedTable
 from ebbtide.streaming.base import StreamJob, StreamSettings
 
+_COMPLAINT = parse_schema("offender bigint, reporter bigint, since date")
+
 
 class DailyTableStream(StreamJob, ABC):
     """Keeps the staging table ``name``, partitioned by day, in step with a ledger of events."""
@@ -32,7 +36,7 @@ class DailyTableStream(StreamJob, ABC):
         spark: SparkSession,
         folder: str,
         settings: StreamSettings = StreamSettings(),
-        period: Period = DATA_PERIOD,
+        period: Period = OPEN_PERIOD,
     ):
         super().__init__(spark, folder, settings)
         self.period = period
@@ -41,11 +45,11 @@ class DailyTableStream(StreamJob, ABC):
 
     def start(self, event_log: DataFrame) -> StreamingQuery:
         """Start taking in the stream, from where the last run stopped."""
-        return self._for_each_batch(event_log, lambda _, rows: self.take_in(rows))
+        return self._for_each_batch(event_log, self.take_in)
 
-    def take_in(self, rows: DataFrame) -> None:
+    def take_in(self, batch: int, rows: DataFrame) -> None:
         """Apply one batch. Days that it does not touch are neither read nor written."""
-        entries = self._work_table("entries", self._ledger_entries(rows))
+        entries = self._work_table("entries", self._ledger_entries(batch, rows))
         days = self._ledger.partitions_of(entries)
         if days:
             self._ledger.append(entries)
@@ -55,7 +59,7 @@ class DailyTableStream(StreamJob, ABC):
         return self._table.read()
 
     @abstractmethod
-    def _ledger_entries(self, rows: DataFrame) -> DataFrame:
+    def _ledger_entries(self, batch: int, rows: DataFrame) -> DataFrame:
         """The least that must be remembered of a batch."""
 
     @abstractmethod
@@ -69,7 +73,7 @@ class LoginStream(DailyTableStream):
     name = "logins"
     ledger_schema = parse_schema("session_id bigint, user_id bigint, is_disconnect boolean, log_dt date")
 
-    def _ledger_entries(self, rows: DataFrame) -> DataFrame:
+    def _ledger_entries(self, batch: int, rows: DataFrame) -> DataFrame:
         return activity.client_sessions(rows, self.period)
 
     def _roll_up(self, entries: DataFrame) -> DataFrame:
@@ -82,7 +86,7 @@ class PingStream(DailyTableStream):
     name = "pings"
     ledger_schema = parse_schema("session_id bigint, user_id bigint, ping_ms int, log_dt date")
 
-    def _ledger_entries(self, rows: DataFrame) -> DataFrame:
+    def _ledger_entries(self, batch: int, rows: DataFrame) -> DataFrame:
         return activity.nearest_server_pings(rows, self.period)
 
     def _roll_up(self, entries: DataFrame) -> DataFrame:
@@ -95,7 +99,7 @@ class MatchStream(DailyTableStream):
     name = "sessions"
     ledger_schema = WAREHOUSE["match_log"]
 
-    def _ledger_entries(self, rows: DataFrame) -> DataFrame:
+    def _ledger_entries(self, batch: int, rows: DataFrame) -> DataFrame:
         return activity.player_events(rows, self.period).distinct()
 
     def _roll_up(self, entries: DataFrame) -> DataFrame:
@@ -106,7 +110,8 @@ class AbuserStream(DailyTableStream):
     """Daily matches with reported players, from the stream of matches and the stream of complaints.
 
     A late row on either side can only make more matches count, never fewer. So each batch examines again
-    just the matches that it can affect, and adds the seats that count to the ledger.
+    just the matches that it can affect, and adds the seats that count to the ledger. It looks them up in three
+    sorted histories: the seats by match, the seats by player, and the deciding complaints by their target.
     """
 
     name = "abusers"
@@ -117,29 +122,34 @@ class AbuserStream(DailyTableStream):
         complaints = abusers.usable_complaints(report_log, self.period)
         return abusers.match_seats(match_log).unionByName(complaints, allowMissingColumns=True)
 
-    def _ledger_entries(self, rows: DataFrame) -> DataFrame:
+    def _ledger_entries(self, batch: int, rows: DataFrame) -> DataFrame:
         new_seats = abusers.match_seats(rows)
-        new_complaints = abusers.deciding_complaints(rows.where("offender IS NOT NULL"))
-        seats = self._remember("seats", new_seats)
-        deciding = checkpoint(abusers.deciding_complaints(self._remember("complaints", new_complaints)))
+        by_match, by_player = self._history("seats_by_match", "match_id"), self._history("seats_by_player", KEY)
+        by_match.append(batch, new_seats)
+        by_player.append(batch, new_seats)
 
         # A complaint matters only if it is now among its target's deciding ones, and only from its own day.
-        newly_reported = deciding.join(new_complaints, deciding.columns, "left_semi")
-        by_complaint = lookup_join(seats, newly_reported.withColumnRenamed("offender", KEY), KEY)
+        complaints = self._history("complaints", "offender", _COMPLAINT)
+        filed = checkpoint(abusers.deciding_complaints(rows.where("offender IS NOT NULL")))
+        rivals = filed.unionByName(complaints.lookup(filed.select("offender").distinct()))
+        newly_deciding = checkpoint(abusers.deciding_complaints(rivals).join(filed, filed.columns, "left_semi"))
+        complaints.append(batch, newly_deciding)
+
+        by_complaint = by_player.lookup(newly_deciding.selectExpr(f"offender AS {KEY}", "since"))
         by_seat = new_seats.selectExpr("match_id", f"{date_literal(self.period.start)} AS since")
         affected = (
             by_seat.union(by_complaint.select("match_id", "since"))
             .groupBy("match_id")
             .agg(F.min("since").alias("affected_since"))
         )
-        to_examine = self._work_table("seats", lookup_join(seats, affected, "match_id"))
-        exposed = abusers.exposed_seats(to_examine, deciding, self.period)
+        seats = self._work_table("seats", by_match.lookup(affected))
+        deciding = abusers.deciding_complaints(complaints.lookup(seats.selectExpr(f"{KEY} AS offender").distinct()))
+        hot = find_hot_keys(seats, KEY, "match_id")
+        exposed = abusers.exposed_seats(seats, deciding, self.period, hot, partial(self._work_table, "charges"))
         return exposed.where(f"{DAY} >= affected_since").drop("affected_since").distinct()
 
     def _roll_up(self, entries: DataFrame) -> DataFrame:
         return abusers.count_exposures(entries)
 
-    def _remember(self, what: str, rows: DataFrame) -> DataFrame:
-        """Add the rows to one of the job's histories, and return all of it."""
-        rows.write.mode("append").parquet(f"{self.path}.{what}")
-        return self.spark.read.schema(rows.schema).parquet(f"{self.path}.{what}")
+    def _history(self, name: str, key: str, schema: Schema = ledger_schema) -> SegmentLog:
+        return SegmentLog(self.spark, f"{self.path}.{name}", schema, key)

@@ -6,22 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from ebbtide.config import LOOKBACK_WINDOWS, TRAINING_WINDOW, Period, Windows
-from ebbtide.operators.activity import player_events
-from ebbtide.operators.lookback import anchored_days, lookback_period, window_means
-from ebbtide.schemas import ANCHOR, DAY, KEY, STAGING
-from ebbtide.sources.tables import PlayerTable
+from ebbtide.functions.dates import day_number
+from ebbtide.operators.activity import daily_match_stats, player_events
+from ebbtide.operators.joins import lookup_join
+from ebbtide.operators.lookback import lookback_period, window_means
+from ebbtide.schemas import ANCHOR, DAY, KEY, STAGING, WAREHOUSE
+from ebbtide.sources.segments import PlayerTable, SegmentLog
 from ebbtide.streaming.base import StreamJob, StreamSettings
-from ebbtide.streaming.daily_tables import MatchStream
-
-# The sample is stored before the stream's first batch, which is number 0.
-_SEED_BATCH = -1
 
 
 class LookbackStream(StreamJob):
     """Keeps one row of features per sampled player, for a sample whose anchors lie in ``anchors``.
 
-    A batch first brings the daily match statistics up to date, for just the days that the windows reach.
-    The players who have a new row in one of their own windows are then computed again and upserted.
+    Only match rows within a sampled player's own windows are remembered, sorted by player. A batch looks up the
+    rows of the players that it brings news of, computes their features again and upserts them.
     """
 
     name = "match_features"
@@ -39,20 +37,24 @@ class LookbackStream(StreamJob):
         metrics = [name for name in STAGING["sessions"] if name not in (DAY, KEY)]
         self.features = [f"{metric}_{number}" for metric in metrics for number in range(1, len(windows) + 1)]
         schema = {KEY: "string", **dict.fromkeys(self.features, "double")}
-        self._table = PlayerTable(spark, self.path, schema, settings.buckets)
-        self._daily = MatchStream(spark, f"{self.path}.daily", settings, lookback_period(anchors, windows))
+        self._table = PlayerTable(spark, self.path, schema)
+        self._matches = SegmentLog(spark, f"{self.path}.matches", WAREHOUSE["match_log"], KEY)
+        self._period = lookback_period(anchors, windows)
 
     def start(self, match_log: DataFrame, sample: DataFrame) -> StreamingQuery:
         """``sample`` is a stored table, and must be the same at every restart."""
-        self._table.upsert(_SEED_BATCH, sample.selectExpr(KEY, *[f"NULL AS {name}" for name in self.features]))
+        # The sample takes the table's first batch number, and the stream's batches follow it.
+        self._table.upsert(0, sample.selectExpr(KEY, *[f"NULL AS {name}" for name in self.features]))
         return self._for_each_batch(match_log, lambda batch, matches: self._store(batch, matches, sample))
 
     def read(self) -> DataFrame:
         return self._table.rows()
 
     def _store(self, batch: int, matches: DataFrame, sample: DataFrame) -> None:
-        self._daily.take_in(matches)
-        played = player_events(matches, self._daily.period).selectExpr(f"string({KEY}) AS {KEY}", DAY).distinct()
-        changed = anchored_days(sample.select(KEY, ANCHOR), played, self.windows).select(KEY, ANCHOR).distinct()
-        features = window_means(changed, self._daily.read(), self.windows)
-        self._table.upsert(batch, self._work_table("features", features))
+        anchors = sample.selectExpr(f"bigint({KEY}) AS {KEY}", ANCHOR)
+        in_reach = f"{day_number(DAY, ANCHOR)} BETWEEN 1 AND {max(last for _, last in self.windows)}"
+        news = self._work_table("news", lookup_join(player_events(matches, self._period), anchors, KEY).where(in_reach))
+        self._matches.append(batch, news)
+        changed = news.selectExpr(f"string({KEY}) AS {KEY}", ANCHOR).distinct()
+        daily = daily_match_stats(self._matches.lookup(news.select(KEY).distinct()), self._period)
+        self._table.upsert(batch + 1, self._work_table("features", window_means(changed, daily, self.windows)))

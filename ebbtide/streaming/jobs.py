@@ -1,7 +1,7 @@
 """The streaming jobs as commands: from a landing folder to a table under ``out_dir``.
 
 Without an ``interval`` a job takes in what has landed since its last run and returns the current table.
-With one, such as '10 minutes', it runs until it is stopped.
+With one, such as '10 minutes', it runs until it is stopped. By default their period has no end.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ebbtide.config import DATA_PERIOD, TRAINING_WINDOW, Period
+from ebbtide.config import OPEN_PERIOD, TRAINING_WINDOW, Period
 from ebbtide.schemas import UNLABELLED_DATASET, WAREHOUSE
 from ebbtide.sources.staging import StagingArea
 from ebbtide.streaming.alerts import InactivityAlertStream, yesterday
@@ -27,7 +27,7 @@ def follow_logins(
     landing_dir: str,
     out_dir: str,
     *,
-    period: Period = DATA_PERIOD,
+    period: Period = OPEN_PERIOD,
     settings: StreamSettings = StreamSettings(),
 ) -> DataFrame:
     """Keep the daily session and disconnect counts current from landed files of the login log."""
@@ -41,7 +41,7 @@ def follow_pings(
     landing_dir: str,
     out_dir: str,
     *,
-    period: Period = DATA_PERIOD,
+    period: Period = OPEN_PERIOD,
     settings: StreamSettings = StreamSettings(),
 ) -> DataFrame:
     """Keep the daily mean pings current from landed files of the ping log."""
@@ -55,7 +55,7 @@ def follow_match_stats(
     landing_dir: str,
     out_dir: str,
     *,
-    period: Period = DATA_PERIOD,
+    period: Period = OPEN_PERIOD,
     settings: StreamSettings = StreamSettings(),
 ) -> DataFrame:
     """Keep the daily match statistics current from landed files of the match log."""
@@ -70,7 +70,7 @@ def follow_abuser_sessions(
     reports_dir: str,
     out_dir: str,
     *,
-    period: Period = DATA_PERIOD,
+    period: Period = OPEN_PERIOD,
     settings: StreamSettings = StreamSettings(),
 ) -> DataFrame:
     """Keep the daily matches with reported players current from landed matches and complaints."""
@@ -86,7 +86,7 @@ def follow_spend(
     landing_dir: str,
     out_dir: str,
     *,
-    before: date = DATA_PERIOD.end,
+    before: date = OPEN_PERIOD.end,
     settings: StreamSettings = StreamSettings(),
 ) -> DataFrame:
     """Keep each player's lifetime spend current from landed files of the payment log."""
@@ -125,7 +125,7 @@ def follow_inactivity(
     landing_dir: str,
     out_dir: str,
     *,
-    period: Period = DATA_PERIOD,
+    period: Period = OPEN_PERIOD,
     closed_day: date | None = None,
     settings: StreamSettings = StreamSettings(),
 ) -> DataFrame:

@@ -1,7 +1,7 @@
 """Tables with a row per player, kept current by streaming aggregates.
 
 Spark's state store holds each player's running result and emits the players that a batch changed. Those are
-upserted into a table that is bucketed by player.
+upserted into a table to which each batch adds only its own changes.
 """
 
 from __future__ import annotations
@@ -12,12 +12,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from ebbtide.config import DATA_PERIOD
+from ebbtide.config import OPEN_PERIOD
 from ebbtide.operators.activity import lifetime_spend
 from ebbtide.operators.profiles import parse_records, preferred_record
 from ebbtide.schemas import KEY, Schema, parse_schema
 from ebbtide.session import checkpoint
-from ebbtide.sources.tables import PlayerTable
+from ebbtide.sources.segments import PlayerTable
 from ebbtide.streaming.base import StreamJob, StreamSettings
 
 
@@ -28,7 +28,7 @@ class PlayerTableStream(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, settings: StreamSettings = StreamSettings()):
         super().__init__(spark, folder, settings)
-        self._table = PlayerTable(spark, self.path, self.schema, settings.buckets)
+        self._table = PlayerTable(spark, self.path, self.schema)
 
     def read(self) -> DataFrame:
         return self._table.rows()
@@ -46,7 +46,7 @@ class SpendStream(PlayerTableStream):
         "user_id string, donate_total double, trans_amt bigint, first_pay_dt date, last_pay_dt date"
     )
 
-    def start(self, payment_log: DataFrame, before: date = DATA_PERIOD.end) -> StreamingQuery:
+    def start(self, payment_log: DataFrame, before: date = OPEN_PERIOD.end) -> StreamingQuery:
         """Start summing the payments dated before the given day."""
         return self._for_each_update(lifetime_spend(payment_log, before), self._table.upsert)
 

@@ -4,9 +4,9 @@ import pytest
 
 from ebbtide.plans.warehouse import warehouse_query
 from ebbtide.schemas import parse_schema
-from ebbtide.sources.csv_files import csv_path, read_csv, write_csv, write_predictions
+from ebbtide.sources.csv_files import csv_path, read_csv, read_dataset_csv, write_csv, write_predictions
 from ebbtide.sources.staging import StagingArea
-from ebbtide.sources.tables import PartitionedTable, PlayerTable, VersionedTable
+from ebbtide.sources.tables import PartitionedTable, VersionedTable
 from tests.support import assert_rows, column, data_files, table
 
 
@@ -31,6 +31,15 @@ def test_export_dialect(spark, out_dir):
     assert predictions.read_text() == "007;1\n"
 
 
+def test_a_large_dataset_file_is_split_unless_a_record_spans_lines(spark, tmp_path):
+    path = tmp_path / "dataset.csv"
+    path.write_text("user_id;gender;level\r\n" + "".join(f'{n};"M;F";{n}\r\n' for n in range(500_000)))
+    dataset = read_dataset_csv(spark, str(path)).selectExpr("level", "spark_partition_id() AS task")
+    assert_rows(dataset.selectExpr("count(DISTINCT level)", "count(DISTINCT task) > 1"), [(500_000, True)])
+    path.write_text('user_id;gender;level\n1;"M\nF";2\n')
+    assert_rows(read_dataset_csv(spark, str(path)), [("1", "M\nF", 2.0)])
+
+
 def test_an_export_cannot_be_aimed_outside_its_folder():
     with pytest.raises(ValueError, match="not a table name"):
         csv_path("exports", "../accounts")
@@ -96,13 +105,3 @@ def test_a_merge_that_stops_while_publishing_is_finished_once(spark, out_dir, mo
 
     assert_rows(counts.read(), first.union(second))
     assert data_files(f"{out_dir}/log_dt=2019-05-01") == untouched
-
-
-def test_a_player_table_keeps_its_buckets_and_can_lose_rows(spark, out_dir):
-    schema = "user_id string, n int"
-    PlayerTable(spark, out_dir, parse_schema(schema), 7).upsert(0, table(spark, schema, *[(k, 0) for k in "abcd"]))
-    reopened = PlayerTable(spark, out_dir, parse_schema(schema), 3)
-    reopened.upsert(1, table(spark, schema, ("a", 1), ("e", 1)))
-    assert_rows(reopened.rows(), [("a", 1), ("b", 0), ("c", 0), ("d", 0), ("e", 1)])
-    reopened.replace_all(reopened.with_bucket(table(spark, schema, ("b", 2))))
-    assert_rows(reopened.rows(), [("b", 2)])

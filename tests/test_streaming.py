@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from ebbtide.config import DATA_PERIOD, current_day
 from ebbtide.plans.sql import definition
 from ebbtide.schemas import WAREHOUSE
 from ebbtide.sources.staging import StagingArea
@@ -50,13 +51,19 @@ def after_a_stop(monkeypatch):
 
 def test_logins_count_once_across_batches_and_quiet_days_stay_untouched(spark, land, out_dir, after_a_stop):
     first = (1, 7, "09-01 10:00", True)
-    jobs.follow_logins(spark, land("login_log", first, (2, 7, "12-01"), (3, 7, "2030-01-01")), out_dir)
+    landing = land("login_log", first, (2, 7, "12-01"), (3, 7, "2030-01-01"))
+    jobs.follow_logins(spark, landing, out_dir, period=DATA_PERIOD)
     quiet_day = data_files(f"{out_dir}/logins/log_dt=2019-12-01")
     logins = after_a_stop(jobs.follow_logins, spark, land("login_log", first, (4, 7, "09-01 11:00")), out_dir)
     assert_rows(logins, [(day("09-01"), "7", 1, 2), (day("12-01"), "7", 0, 1)])
     assert quiet_day and quiet_day < data_files(out_dir)
 
 
+def test_a_stream_without_a_period_takes_in_todays_rows(spark, land, out_dir):
+    today = current_day()
+    assert_rows(jobs.follow_logins(spark, land("login_log", (1, 7, str(today))), out_dir), [(today, "7", 0, 1)])
+
+
 def test_a_later_lower_probe_replaces_the_sessions_ping(spark, land, out_dir):
     land("ping_log", (1, 7, "09-01", 1, 50), (2, 7, "09-01", 1, 20))
     landing = land("ping_log", (1, 7, "09-01", 2, 10), (2, 7, "09-01", 2, 90))
@@ -86,7 +93,8 @@ def test_abuser_sessions_equal_the_batch_result_when_both_logs_arrive_shuffled(s
     landings = {log: str(tmp_path / log) for log in ("match_log", "report_log")}
     for log, landing in landings.items():
         read_table(spark, tiny_dir, log).repartition(3).write.parquet(landing)
-    counts = jobs.follow_abuser_sessions(spark, *landings.values(), out_dir, settings=StreamSettings(files_per_batch=1))
+    file_by_file = StreamSettings(files_per_batch=1)
+    counts = jobs.follow_abuser_sessions(spark, *landings.values(), out_dir, period=DATA_PERIOD, settings=file_by_file)
     assert_matches_sql(counts, tiny_dir, definition("daily_abuser_sessions"))
 
 
@@ -141,6 +149,15 @@ def test_alerts_rise_with_the_clock_and_yield_to_late_logins(spark, land, out_di
     assert_rows(alerts_on("10-05"), [("7", day("09-01"), day("10-01"), day("10-02"))])
 
 
+def test_a_small_batch_writes_only_its_own_players_after_a_large_history(spark, land, out_dir):
+    landing = land("login_log", *[(player, player, "09-01") for player in range(20_000)])
+    jobs.follow_inactivity(spark, landing, out_dir, closed_day=day("09-30"))
+    history = data_files(f"{out_dir}/alerts")
+    alerts = jobs.follow_inactivity(spark, land("login_log", (-1, 7, "09-20")), out_dir, closed_day=day("10-01"))
+    assert alerts.count() == 19_999 and history < data_files(out_dir)
+    assert spark.read.parquet(*map(str, data_files(f"{out_dir}/alerts") - history)).count() == 1
+
+
 def test_each_landed_file_is_loaded_once(spark, tmp_path, out_dir, after_a_stop):
     landing = str(tmp_path / "landing")
     delivery = Path(landing, "train")
@@ -149,7 +166,7 @@ def test_each_landed_file_is_loaded_once(spark, tmp_path, out_dir, after_a_stop)
     (delivery / "pings-1.csv").write_text("log_dt;user_id;avg_min_ping\n2019-09-01;a;20\n\n2019-09-01;a\n")
     (delivery / "shop.csv").write_text("log_dt;user_id\n")
     jobs.follow_deliveries(spark, landing, out_dir)
-    (delivery / "pings-2.csv").write_text("user_id;avg_min_ping;log_dt\na;30;2019-09-02\n")
+    (delivery / "pings-2.csv").write_text("user_id;note;avg_min_ping;log_dt\r\na;x\ry;30;2019-09-02\r\n")
     (delivery / "notes.txt").write_text("call back\n")
 
     summary = after_a_stop(jobs.follow_deliveries, spark, landing, out_dir).drop("folder")
