@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ebbtide.models.classifier import ChurnModel
 from ebbtide.schemas import LABEL
+from ebbtide.sources import files
 
 
 def fit_calibration(scored: DataFrame) -> IsotonicRegressionModel:
@@ -20,3 +22,18 @@ def fit_calibration(scored: DataFrame) -> IsotonicRegressionModel:
         featuresCol="score", labelCol="rate", weightCol="players", predictionCol="calibrated"
     )
     return learner.fit(points)
+
+
+def save_calibration(spark: SparkSession, calibration: IsotonicRegressionModel, model: ChurnModel, folder: str) -> None:
+    """Store the calibration in the model's folder, with the id of the trees whose scores it was fitted on."""
+    calibration.write().overwrite().save(f"{folder}/calibration")
+    files.write_json(spark, f"{folder}/calibration.json", {"trees": model.trees.uid})
+
+
+def load_calibration(spark: SparkSession, model: ChurnModel, folder: str) -> IsotonicRegressionModel:
+    """The stored calibration. One that was left behind by an earlier training is refused."""
+    if not files.exists(spark, f"{folder}/calibration.json"):
+        raise ValueError(f"{folder} has no calibration")
+    if files.read_json(spark, f"{folder}/calibration.json")["trees"] != model.trees.uid:
+        raise ValueError(f"the calibration in {folder} was made for other trees")
+    return IsotonicRegressionModel.load(f"{folder}/calibration")

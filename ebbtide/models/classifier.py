@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbtide.config import TrainingSettings, TreeSettings
-from ebbtide.operators.cleaning import PING_METRIC
+from ebbtide.functions.numbers import double_array
 from ebbtide.operators.evaluation import flag
 from ebbtide.operators.ordering import number_rows
 from ebbtide.operators.reshaping import require_features
@@ -20,42 +20,42 @@ from ebbtide.schemas import LABEL
 from ebbtide.session import checkpoint
 from ebbtide.sources import files
 
+MAX_TASK_ROWS = 200_000
+
+
+def fitting_tasks(rows: int) -> int:
+    """In every pass each task ships histograms of a fixed size, so tasks are few until they would be too large."""
+    return max(2, 1 + math.isqrt(rows) // 32, math.ceil(rows / MAX_TASK_ROWS))
+
 
 def fitting_table(rows: DataFrame) -> DataFrame:
     """Store labelled rows in the way that suits the hundreds of passes of a fit.
 
-    In every pass each task ships histograms of a fixed size, so the number of tasks grows only with the
-    square root of the rows. The layout follows from the rows' content, because MLlib samples its split
-    points by partition and position; the model is then the same however the input was ordered.
+    The layout follows from the rows' content, because MLlib samples its split points by partition and
+    position; the model is then the same however the input was ordered.
     """
     numbered = number_rows(rows.withColumn("_content", F.expr("xxhash64(*)")), "_content")
-    tasks = 1 + math.isqrt(numbered.count()) // 32
-    dealt = numbered.repartition(tasks, "position").sortWithinPartitions("position")
+    dealt = numbered.repartition(fitting_tasks(numbered.count()), "position").sortWithinPartitions("position")
     return checkpoint(dealt.drop("_content", "position", "total"))
 
 
 def input_vector(features: Sequence[str]) -> Column:
-    """The features as the trees see them: a window without sessions has ping 0.
-
-    Such a ping is only the median that cleaning filled in. Trees would learn that exact value as the mark of
-    an idle player, and misjudge every idle player in a dataset with another median.
-    """
-
-    def value(name: str) -> str:
-        sessions = name.replace(PING_METRIC, "session_amt")
-        return f"IF({sessions} = 0, 0, {name})" if sessions != name and sessions in features else f"`{name}`"
-
-    return array_to_vector(F.expr(f"array({', '.join(map(value, features))})"))
+    """The cleaned features, as they are and in the given order."""
+    return array_to_vector(F.expr(double_array(features)))
 
 
 @dataclass(frozen=True)
 class ChurnModel:
-    """Fitted trees together with everything needed to score cleaned rows."""
+    """Fitted trees together with everything needed to score cleaned rows.
+
+    ``tuned_threshold`` is what tuning found best for these trees. It is used only on request.
+    """
 
     trees: GBTClassificationModel
     features: Sequence[str]
     threshold: float
     boosting: TreeSettings
+    tuned_threshold: float | None = None
 
     @classmethod
     def fit(cls, rows: DataFrame, settings: TrainingSettings) -> ChurnModel:
@@ -86,7 +86,8 @@ class ChurnModel:
         """The model that :meth:`save` left in the folder."""
         card = files.read_json(spark, f"{folder}/model.json")
         trees = GBTClassificationModel.load(f"{folder}/trees")
-        return cls(trees, tuple(card["features"]), card["threshold"], TreeSettings(**card["boosting"]))
+        boosting = TreeSettings(**card["boosting"])
+        return cls(trees, tuple(card["features"]), card["threshold"], boosting, card.get("tuned_threshold"))
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Store the model as ``trees`` and ``model.json`` in the folder."""
@@ -94,9 +95,14 @@ class ChurnModel:
         self.save_settings(spark, folder)
 
     def save_settings(self, spark: SparkSession, folder: str) -> None:
-        """Store the features, the threshold and the tree settings beside trees that are already saved."""
+        """Store the features, the thresholds and the tree settings beside trees that are already saved."""
         card = {"features": list(self.features), "threshold": self.threshold, "boosting": asdict(self.boosting)}
-        files.write_json(spark, f"{folder}/model.json", card)
+        files.write_json(spark, f"{folder}/model.json", card | {"tuned_threshold": self.tuned_threshold})
+
+    def at_tuned_threshold(self) -> ChurnModel:
+        if self.tuned_threshold is None:
+            raise ValueError("no threshold has been tuned for these trees")
+        return replace(self, threshold=self.tuned_threshold)
 
     def score(self, cleaned: DataFrame) -> DataFrame:
         """Add ``score``, the churn probability, and ``prediction``. Also works on a stream."""

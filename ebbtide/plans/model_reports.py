@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbtide.config import THRESHOLD
-from ebbtide.models.calibration import fit_calibration
+from ebbtide.models.calibration import fit_calibration, save_calibration
 from ebbtide.models.explanation import REASONS, top_reasons, typical_values
 from ebbtide.operators.campaigns import CAMPAIGN_SHARE, value_at_risk
 from ebbtide.operators.cleaning import clean
@@ -29,11 +29,11 @@ CANDIDATE_THRESHOLDS = (*(Decimal(percent) / 100 for percent in range(1, 100)),
 
 
 def tune_threshold(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Find the lowest threshold with the best validation F1, and make it the saved model's threshold."""
+    """Find the lowest threshold with the best validation F1, and store it with the model as the tuned one."""
     run = finished_run(spark, data_dir, out_dir)
     curve = checkpoint(threshold_curve(run.validation_scores(), CANDIDATE_THRESHOLDS))
     best = curve.orderBy(F.desc("f1"), "threshold").first().threshold
-    replace(run.model(), threshold=float(best)).save_settings(spark, run.model_dir)
+    replace(run.model(), tuned_threshold=float(best)).save_settings(spark, run.model_dir)
     return curve.withColumn("is_best", F.col("threshold") == F.lit(best))
 
 
@@ -54,7 +54,7 @@ def calibrate_scores(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """Undo the inflation of scores by oversampling. The calibration is saved with the model."""
     run = finished_run(spark, data_dir, out_dir)
     calibration = fit_calibration(run.validation_scores())
-    calibration.write().overwrite().save(f"{run.model_dir}/calibration")
+    save_calibration(spark, calibration, run.model(), run.model_dir)
     return calibration.transform(run.scores().drop("prediction"))
 
 

@@ -8,11 +8,13 @@ trees, their settings and the cleaning statistics. Scoring needs only ``model``,
 from __future__ import annotations
 
 import logging
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ebbtide.config import TrainingSettings
+from ebbtide.config import ScoringSettings, TrainingSettings
+from ebbtide.models.calibration import load_calibration
 from ebbtide.models.classifier import ChurnModel
 from ebbtide.models.training import HoldOut, fit_balanced
 from ebbtide.operators.cleaning import fit_cleaning
@@ -82,37 +84,50 @@ def finished_run(spark: SparkSession, data_dir: str, out_dir: str | None) -> Tra
 
 
 def score_dataset(
-    raw: DataFrame, model_dir: str, out_dir: str, *, use_training_statistics: bool = False
+    raw: DataFrame, model_dir: str, out_dir: str, settings: ScoringSettings = ScoringSettings()
 ) -> DataFrame:
     """Clean unlabelled players, score them with a saved model and write the prediction file.
 
-    They are cleaned with their own statistics unless those saved with the model are asked for.
+    By default they are cleaned with their own statistics. The calibration adds the column ``calibrated``.
     """
     spark = raw.sparkSession
     model = ChurnModel.load(spark, model_dir)
     require_features(raw, model.features)
-    statistics = load_statistics(spark, model_dir) if use_training_statistics else None
-    cleaned = clean_and_write(raw, out_dir, "test", statistics)
-    scores = store_table(model.score(cleaned).select(KEY, "score", "prediction"), out_dir, "scores")
+    if settings.use_tuned_threshold:
+        model = model.at_tuned_threshold()
+    calibration = load_calibration(spark, model, model_dir) if settings.use_calibration else None
+    statistics = load_statistics(spark, model_dir) if settings.use_training_statistics else None
+
+    scores = model.score(clean_and_write(raw, out_dir, "test", statistics)).select(KEY, "score", "prediction")
+    scores = store_table(calibration.transform(scores) if calibration else scores, out_dir, "scores")
     write_predictions(scores, out_dir)
     return scores
 
 
 def train_on_file(
-    spark: SparkSession, dataset: str, out_dir: str, *, settings: TrainingSettings = TrainingSettings()
+    spark: SparkSession,
+    dataset: str,
+    out_dir: str,
+    *,
+    features_file: str | None = None,
+    settings: TrainingSettings = TrainingSettings(),
 ) -> DataFrame:
-    """Train and save a model on the raw dataset at a CSV or Parquet path; return its validation counts."""
+    """Train and save a model on the raw dataset at a CSV or Parquet path; return its validation counts.
+
+    ``features_file`` is a JSON list of the features to take, such as the one that feature elimination stores.
+    """
+    if features_file:
+        settings = replace(settings, features=files.read_json(spark, features_file))
     run = TrainingRun(spark, out_dir)
     run.train(read_raw_dataset(spark, dataset), settings)
     return confusion(run.validation_scores())
 
 
 def score_file(
-    spark: SparkSession, dataset: str, model_dir: str, out_dir: str, *, use_training_statistics: bool = False
+    spark: SparkSession, dataset: str, model_dir: str, out_dir: str, *, settings: ScoringSettings = ScoringSettings()
 ) -> DataFrame:
     """Score the raw dataset at a CSV or Parquet path with a saved model. Nothing is fitted."""
-    raw = read_raw_dataset(spark, dataset)
-    return score_dataset(raw, model_dir, out_dir, use_training_statistics=use_training_statistics)
+    return score_dataset(read_raw_dataset(spark, dataset), model_dir, out_dir, settings)
 
 
 def train_churn_model(

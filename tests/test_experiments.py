@@ -13,6 +13,7 @@ from ebbtide.models.training import HoldOut, fit_balanced
 from ebbtide.operators.cleaning import clean
 from ebbtide.plans import experiments
 from ebbtide.plans.end_to_end import warehouse_to_predictions
+from ebbtide.plans.modelling import train_on_file
 from ebbtide.plans.preparation import raw_players
 from ebbtide.plans.sql import definition
 from tests.support import assert_matches_sql, assert_rows, column, data_files, pairwise_auc, run_sql
@@ -66,6 +67,11 @@ def test_feature_elimination(spark, rough_dir, out_dir):
     assert kept[kept.importance == 0].feature.max() < last.feature.min()
     assert json.loads(Path(out_dir, "kept_features.json").read_text()) == list(kept.feature)
 
+    one_tree = TrainingSettings(minority_ratio=0, boosting=TreeSettings(trees=1))
+    dataset, listed = f"{rough_dir}/train_players.parquet", f"{out_dir}/kept_features.json"
+    train_on_file(spark, dataset, out_dir, features_file=listed, settings=one_tree)
+    assert ChurnModel.load(spark, f"{out_dir}/model").features == tuple(kept.feature)
+
 
 def test_ablation_finds_the_source_that_carries_the_signal(spark, tiny_dir, tmp_path):
     players = raw_players(spark, tiny_dir).withColumn("is_churned", F.expr("int(hash(user_id) > 0)"))
@@ -77,12 +83,13 @@ def test_ablation_finds_the_source_that_carries_the_signal(spark, tiny_dir, tmp_
 
 
 def test_the_backtest_measures_on_the_following_months_sample(spark, small_dir):
-    months = [Period.month(2019, 9), Period.month(2019, 10)]
-    (step,) = experiments.backtest_model(spark, small_dir, churn_windows=months, settings=QUICK).collect()
+    august, step = sorted(experiments.backtest_model(spark, small_dir, settings=QUICK).collect())
+    # An anchor on the n-th of August finds n of its 31 days in the logs.
+    assert (august.train_history, august.test_history, step.train_history) == (pytest.approx(16 / 31), 1, 1)
     october = f"""SELECT count(*), sum(is_churned) FROM ({definition("backfill_monthly_samples")})
                   WHERE window_start = DATE '{step.tested_on}'"""
     assert [(step.tp + step.fp + step.fn + step.tn, step.tp + step.fn)] == run_sql(small_dir, october).fetchall()
-    assert step.trained_on == months[0].start and step.roc_auc > 0.6
+    assert step.trained_on == Period.month(2019, 9).start and step.roc_auc > 0.6
 
 
 def test_the_chain_scores_the_later_sample_and_restarts_at_a_stage(spark, rough_dir, out_dir):
@@ -90,6 +97,7 @@ def test_the_chain_scores_the_later_sample_and_restarts_at_a_stage(spark, rough_
     october = f"""SELECT user_id, login_last_dt, is_churned FROM ({definition("backfill_monthly_samples")})
                   WHERE window_start = DATE '2019-10-01'"""
     assert_matches_sql(outcome.drop("score", "prediction"), rough_dir, october)
+    assert pairwise_auc(*zip(*outcome.select("is_churned", "score").collect())) >= 0.7
     assert all("is_churned" not in path.read_text() for path in data_files(f"{out_dir}/dataset_raw_test.csv"))
 
     first, earlier_stages = outcome.collect(), data_files(f"{out_dir}/train") | data_files(f"{out_dir}/model")

@@ -6,13 +6,14 @@ import shutil
 import numpy as np
 import pytest
 
-from ebbtide.config import THRESHOLD
-from ebbtide.operators.cleaning import clean
+from ebbtide.config import THRESHOLD, ScoringSettings, TrainingSettings, TreeSettings
+from ebbtide.models.classifier import MAX_TASK_ROWS, fitting_tasks, input_vector
+from ebbtide.operators.cleaning import clean, fit_cleaning
 from ebbtide.plans import model_reports, modelling
 from ebbtide.plans.preparation import raw_players
 from ebbtide.schemas import MODEL_FEATURES
 from ebbtide.streaming.jobs import follow_players_to_score
-from tests.support import assert_rows, column, data_files, pairwise_auc
+from tests.support import assert_rows, data_files, pairwise_auc
 
 
 @pytest.fixture(scope="module")
@@ -64,12 +65,24 @@ def test_scoring_writes_the_prediction_file_and_fits_nothing(spark, rough_dir, r
     assert data_files(run.model_dir) == model_files
 
 
-def test_idle_players_score_low_whatever_ping_is_filled_in(spark, rough_dir, run):
+def test_the_trees_get_the_cleaned_features_unchanged(spark, rough_dir):
     cleaned = clean(raw_players(spark, rough_dir, "test"))
-    model, idle = run.model(), cleaned.where("session_amt_1 = 0")
-    scores = column(model.score(idle), "score")
-    assert column(model.score(idle.withColumn("avg_min_ping_1", idle.avg_min_ping_1 + 200)), "score") == scores
-    assert 3 * np.mean(scores) < np.mean(column(model.score(cleaned.where("session_amt_1 > 0")), "score"))
+    rows = cleaned.select(input_vector(MODEL_FEATURES).alias("vector"), *MODEL_FEATURES).collect()
+    assert all(list(row.vector) == list(row[1:]) for row in rows)
+    # Players without sessions have the filled-in median or a ping of their own.
+    assert len({row.avg_min_ping_1 for row in rows if row.session_amt_1 == 0} - {0}) > 1
+
+
+def test_among_active_players_few_are_flagged_and_low_levels_score_higher(spark, rough_dir, run):
+    players = raw_players(spark, rough_dir, "test")
+    active = run.model().score(clean(players.where("session_amt_1 IS NOT NULL"), fit_cleaning(players))).toPandas()
+    assert 0.01 <= active.prediction.mean() <= 0.25
+    assert active[active.level <= 30].score.mean() > active[active.level > 30].score.mean()
+
+
+@pytest.mark.parametrize("rows", [10, 10**6, 10**9, 10**12])
+def test_a_fit_has_several_tasks_of_bounded_size(rows):
+    assert fitting_tasks(rows) > 1 and rows / fitting_tasks(rows) <= MAX_TASK_ROWS
 
 
 def test_streamed_scores_equal_batch_scores(spark, rough_dir, run, tmp_path):
@@ -77,15 +90,20 @@ def test_streamed_scores_equal_batch_scores(spark, rough_dir, run, tmp_path):
     for condition in ("user_id < '8'", "user_id >= '8'"):
         players.where(condition).write.mode("append").parquet(landing)
         streamed = follow_players_to_score(spark, landing, run.model_dir, run.folder)
-    assert_rows(streamed, modelling.score_dataset(players, run.model_dir, run.folder, use_training_statistics=True))
+    like_training = ScoringSettings(use_training_statistics=True)
+    assert_rows(streamed, modelling.score_dataset(players, run.model_dir, run.folder, like_training))
 
 
-def test_the_best_threshold_is_stored_with_the_model(spark, rough_dir, run, validation):
+def test_the_best_threshold_is_stored_and_used_only_on_request(spark, rough_dir, run, validation):
     curve = model_reports.tune_threshold(spark, rough_dir, run.folder).orderBy("threshold").collect()
     expected = [f1(validation.is_churned, validation.score > float(row.threshold)) for row in curve]
     assert len(curve) == 100 and [row.f1 for row in curve] == pytest.approx(expected)
     assert [row for row in curve if row.is_best] == [curve[np.argmax(expected)]]
-    assert run.model().threshold == float(curve[np.argmax(expected)].threshold)
+    players = raw_players(spark, rough_dir, "test")
+    for tuned, threshold in ((False, THRESHOLD), (True, float(curve[np.argmax(expected)].threshold))):
+        settings = ScoringSettings(use_tuned_threshold=tuned)
+        scores = modelling.score_dataset(players, run.model_dir, run.folder, settings).toPandas()
+        assert (scores.prediction == (scores.score > threshold)).all()
 
 
 def test_feature_importance(spark, rough_dir, run):
@@ -115,6 +133,18 @@ def test_calibration_equals_pooling_adjacent_violators(spark, rough_dir, run, va
     assert data_files(f"{run.model_dir}/calibration")
 
 
+def test_scoring_applies_a_calibration_only_to_the_trees_that_it_was_made_for(spark, rough_dir, tiny_dir, run):
+    players, calibrating = raw_players(spark, rough_dir), ScoringSettings(use_calibration=True)
+    calibrated = model_reports.calibrate_scores(spark, rough_dir, run.folder).select("user_id", "score", "calibrated")
+    assert_rows(modelling.score_dataset(players, run.model_dir, run.folder, calibrating).drop("prediction"), calibrated)
+
+    run.train(raw_players(spark, tiny_dir), TrainingSettings(minority_ratio=0, boosting=TreeSettings(trees=1)))
+    with pytest.raises(ValueError, match="made for other trees"):
+        modelling.score_dataset(players, run.model_dir, run.folder, calibrating)
+    with pytest.raises(ValueError, match="no threshold has been tuned"):
+        modelling.score_dataset(players, run.model_dir, run.folder, ScoringSettings(use_tuned_threshold=True))
+
+
 def test_the_campaign_list(spark, rough_dir, run):
     players = model_reports.revenue_at_risk(spark, rough_dir, run.folder).toPandas()
     top = players.nlargest(math.ceil(len(players) / 20), "value_at_risk")
