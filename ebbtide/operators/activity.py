@@ -106,9 +106,8 @@ def daily_pings(ping_log: DataFrame, period: Period) -> DataFrame:
 
 
 def daily_match_totals(match_log: DataFrame, period: Period) -> DataFrame:
-    """The :data:`MATCH_TOTALS`, and the day on which the latest of their rows arrived."""
-    matches = player_events(match_log, period).distinct()
-    return per_player_day(matches, **MATCH_TOTALS, last_load_dt="max(load_dt)")
+    """The :data:`MATCH_TOTALS`, with identical rows counted once."""
+    return per_player_day(player_events(match_log, period).distinct(), **MATCH_TOTALS)
 
 
 def with_match_rates(totals: DataFrame) -> DataFrame:

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from ebbtide.config import DATA_PERIOD, Period
 from ebbtide.functions.dates import date_literal
 from ebbtide.operators.accounts import merge_logins
-from ebbtide.operators.activity import MATCH_TOTALS, daily_match_totals, per_player_day, with_match_rates
-from ebbtide.schemas import DAY, KEY, STAGING, conform
+from ebbtide.operators.activity import MATCH_TOTALS, per_player_day, player_events, with_match_rates
+from ebbtide.schemas import DAY, KEY, STAGING, conform, ddl
 from ebbtide.session import checkpoint, run_folder
 from ebbtide.sources.tables import PartitionedTable, VersionedTable
 from ebbtide.sources.warehouse import Warehouse, read_table
@@ -20,40 +20,46 @@ from ebbtide.sources.warehouse import Warehouse, read_table
 log = logging.getLogger(__name__)
 
 _REPORTED = {**STAGING["sessions"], "last_load_dt": "date"}
-_TOTALS = {DAY: "date", KEY: "string", **dict.fromkeys(MATCH_TOTALS, "bigint"), "last_load_dt": "date"}
+_ARRIVAL = {"load_dt": "date", **dict.fromkeys(MATCH_TOTALS, "bigint")}
+
+# A batch's number is its last day of arrival times this, plus the number of earlier batches up to that day.
+_BATCHES_PER_DAY = 1_000_000
 
 
 class MatchStatsTable:
     """Daily match statistics, partitioned by day, that take in the match log in order of arrival.
 
-    The totals behind the rates are stored with them, so a late row corrects its day without the log being
-    read again. Copies of a row share its day of arrival, and therefore its batch.
+    The totals behind the rates are stored with them, per day of arrival, so a late row corrects its day without
+    the log being read again. The newest day of arrival may still have been open, so every merge reads it once
+    more and replaces its totals. Copies of a row share its day of arrival, and are counted once within it.
     """
 
     def __init__(self, spark: SparkSession, folder: str, period: Period = DATA_PERIOD):
-        self.table = PartitionedTable(spark, f"{folder}/match_stats", _REPORTED | _TOTALS, DAY)
+        schema = {**_REPORTED, "arrivals": f"array<struct<{ddl(_ARRIVAL)}>>"}
+        self.table = PartitionedTable(spark, f"{folder}/match_stats", schema, DAY)
         self.period = period
 
     def merged_until(self) -> date | None:
         """The last day of arrival that the table has taken in."""
         batch = self.table.last_batch()
-        return None if batch is None else date.fromordinal(batch)
+        return None if batch is None else date.fromordinal(batch // _BATCHES_PER_DAY)
 
     def merge(self, match_log: DataFrame, until: date) -> None:
-        """Take in the rows that arrived up to a completed day, except for those already merged."""
-        arrivals = self._unmerged(match_log).where(f"load_dt <= {date_literal(until)}")
-        changes = checkpoint(conform(daily_match_totals(arrivals, self.period), _TOTALS))
-
-        def add_up(stored: DataFrame) -> DataFrame:
-            sums = {name: f"sum({name})" for name in MATCH_TOTALS}
-            both = stored.select(*_TOTALS).unionByName(changes)
-            return with_match_rates(per_player_day(both, **sums, last_load_dt="max(last_load_dt)"))
-
-        self.table.merge(until.toordinal(), changes, add_up)
+        """Take in the rows that arrived up to a day, except for those already merged."""
+        arrived = self._unsettled(match_log).where(f"load_dt <= {date_literal(until)}")
+        totals = [F.expr(f"{sql} AS {name}") for name, sql in MATCH_TOTALS.items()]
+        changes = player_events(arrived, self.period).distinct().groupBy(DAY, KEY, "load_dt").agg(*totals)
+        changes = checkpoint(conform(changes, {DAY: "date", KEY: "string", **_ARRIVAL}))
+        if reopened := self.merged_until():
+            days = self.table.partitions_of(changes.where(f"load_dt = {date_literal(reopened)}"))
+            changes = checkpoint(changes.join(_arrivals(self.table.read(days)), changes.columns, "left_anti"))
+        if not changes.isEmpty():
+            batch = max(until.toordinal() * _BATCHES_PER_DAY, (self.table.last_batch() or 0) + 1)
+            self.table.merge(batch, changes, lambda stored: _with_arrivals(stored, changes))
 
     def catch_up(self, match_log: DataFrame) -> None:
         """Merge whatever is still missing, one calendar month of arrival at a time."""
-        months = self._unmerged(match_log).groupBy(F.trunc("load_dt", "month")).agg(F.max("load_dt"))
+        months = self._unsettled(match_log).groupBy(F.trunc("load_dt", "month")).agg(F.max("load_dt"))
         for _, until in sorted(months.collect()):
             log.info("merging the matches that arrived up to %s", until)
             self.merge(match_log, until)
@@ -61,9 +67,20 @@ class MatchStatsTable:
     def read(self) -> DataFrame:
         return self.table.read().select(*_REPORTED)
 
-    def _unmerged(self, match_log: DataFrame) -> DataFrame:
+    def _unsettled(self, match_log: DataFrame) -> DataFrame:
         until = self.merged_until()
-        return match_log if until is None else match_log.where(f"load_dt > {date_literal(until)}")
+        return match_log if until is None else match_log.where(f"load_dt >= {date_literal(until)}")
+
+
+def _arrivals(stored: DataFrame) -> DataFrame:
+    return stored.selectExpr(DAY, KEY, "inline(arrivals)")
+
+
+def _with_arrivals(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    arrivals = _arrivals(stored).join(changes, [DAY, KEY, "load_dt"], "left_anti").unionByName(changes)
+    sums = {name: f"sum({name})" for name in MATCH_TOTALS}
+    listed = f"collect_list(struct({', '.join(_ARRIVAL)}))"
+    return with_match_rates(per_player_day(arrivals, **sums, last_load_dt="max(load_dt)", arrivals=listed))
 
 
 def upsert_daily_match_stats(
