@@ -12,6 +12,8 @@ from ebbtide.plans import (
     player_reports,
     preparation,
     samples,
+    schedule,
+    snapshots,
     upkeep,
     warehouse,
 )
@@ -31,6 +33,8 @@ JOBS = (
     extract.append_days,
     extract.append_to_staging,
     extract.truncate_and_reload,
+    schedule.extract_for_today,
+    schedule.scheduled_extract,
     samples.build_sample_with_non_payers,
     samples.sample_funnel,
     samples.stale_label_audit,
@@ -47,6 +51,7 @@ JOBS = (
     warehouse.approx_ping_quantiles,
     upkeep.upsert_daily_match_stats,
     upkeep.merge_account_logins,
+    deliveries.check_delivery,
     deliveries.read_export_files,
     deliveries.validate_export_files,
     deliveries.source_coverage,
@@ -57,6 +62,7 @@ JOBS = (
     features.warehouse_feature_table,
     features.current_player_features,
     features.rolling_lookback_features,
+    snapshots.snapshot_training_set,
     preparation.clean_file,
     preparation.prepare_dataset,
     preparation.build_model_input,

@@ -12,21 +12,28 @@ import inspect
 import json
 import logging
 from collections.abc import Callable, Mapping, Sequence
-from datetime import date
+from datetime import date, timedelta
 from types import UnionType
 from typing import Any, get_args, get_origin, get_type_hints
 
 from pyspark.sql import DataFrame
 
 from ebbtide.catalogue import JOBS
-from ebbtide.config import Period
+from ebbtide.config import Period, current_day
 from ebbtide.session import build_session
 
 
+def day(text: str) -> date:
+    """``2019-09-01``, ``today``, or ``today-30`` for thirty days ago."""
+    if text.startswith("today"):
+        return current_day() + timedelta(days=int(text.removeprefix("today") or 0))
+    return date.fromisoformat(text)
+
+
 def period(text: str) -> Period:
-    """``2019-09`` for a month, or ``2019-09-01:2019-10-01`` with the end left out."""
+    """``2019-09`` for a month, or two days as in ``2019-09-01:today-30``, with the end left out."""
     if ":" in text:
-        return Period(*map(date.fromisoformat, text.split(":")))
+        return Period(*map(day, text.split(":")))
     return Period.month(*map(int, text.split("-")))
 
 
@@ -36,7 +43,7 @@ def number_range(text: str) -> tuple[int, int]:
     return first, last
 
 
-_CONVERTERS = {Period: period, date: date.fromisoformat, tuple[int, int]: number_range}
+_CONVERTERS = {Period: period, date: day, tuple[int, int]: number_range}
 
 
 def build_parser() -> argparse.ArgumentParser:

@@ -26,6 +26,12 @@ def test_windows_periods_and_the_shared_seed():
     assert settings.seed == settings.boosting.seed == 1
 
 
+def test_days_may_be_relative_to_today(monkeypatch):
+    monkeypatch.setattr(cli, "current_day", lambda: day("12-01"))
+    given = arguments("extract-for-today --data-dir in --today today --period 2019-01-01:today-30")
+    assert (given["today"], given["period"]) == (day("12-01"), Period(day("01-01"), day("11-01")))
+
+
 def test_train_and_score_as_separate_commands(spark, tiny_dir, out_dir):
     cli.main(["train-on-file", "--dataset", f"{tiny_dir}/train_players.parquet", "--out-dir", out_dir, "--trees", "2"])
     score = ["score-file", "--dataset", f"{tiny_dir}/test_players.parquet", "--model-dir", f"{out_dir}/model"]

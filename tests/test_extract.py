@@ -4,9 +4,10 @@ import pytest
 
 from ebbtide.config import DATA_PERIOD, ExtractSettings, Period, SampleRules
 from ebbtide.operators.reshaping import by_window
-from ebbtide.plans.extract import Extract, append_days, load_staging
+from ebbtide.plans.extract import Extract, append_days, append_to_staging, load_staging
 from ebbtide.plans.features import build_raw_dataset, warehouse_feature_table
 from ebbtide.plans.samples import backfill_monthly_samples
+from ebbtide.plans.schedule import extract_for_today
 from ebbtide.plans.sql import definition
 from ebbtide.plans.upkeep import MatchStatsTable, merge_account_logins
 from tests.support import assert_matches_sql, assert_rows, column, data_files, day, table
@@ -88,6 +89,27 @@ def test_a_late_match_corrects_only_its_own_day(spark, out_dir):
     assert first_day and first_day < data_files(out_dir)
 
 
+def test_a_day_of_arrival_may_be_split_over_several_runs(spark, out_dir):
+    morning, evening = (1, 1, "08-01", 4, 1, True, False, 10, "08-01"), (2, 1, "08-01", 0, 3, False, False, 20, "08-01")
+    stats = MatchStatsTable(spark, out_dir)
+    stats.catch_up(table(spark, "match_log", morning))
+    stats.catch_up(table(spark, "match_log", morning, morning, evening))
+    written = data_files(out_dir)
+    stats.catch_up(table(spark, "match_log", morning, morning, evening))
+    assert_rows(stats.read(), [(day("08-01"), "1", 1.0, 0.5, 0.0, 30.0, day("08-01"))])
+    assert data_files(out_dir) == written
+
+
+def test_appending_to_the_history_can_be_run_again(spark, tiny_dir, out_dir):
+    assert_rows(append_to_staging(spark, tiny_dir, out_dir).collect(), append_to_staging(spark, tiny_dir, out_dir))
+
+
+def test_a_given_period_overrides_the_one_that_follows_from_today(spark, tiny_dir, caplog):
+    report = extract_for_today(spark, tiny_dir, today=day("11-01"), period=Period.month(2018, 1)).collect()
+    assert [row.period_end for row in report] == [day("10-02")] * 2 + [day("2018-02-01")] * 7
+    assert "logins is empty for 2018-01-01:2018-02-01" in caplog.text
+
+
 def test_merging_the_same_logins_again_changes_no_account(spark, tiny_dir, out_dir):
     first = merge_account_logins(spark, tiny_dir, out_dir)
     second = merge_account_logins(spark, tiny_dir, out_dir)
