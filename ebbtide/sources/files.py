@@ -45,6 +45,12 @@ def require_replaceable(spark: SparkSession, path: str) -> str:
     return path
 
 
+def remove_scratch(spark: SparkSession, path: str) -> None:
+    """Delete a folder that this very run made under a name of its own choosing."""
+    system, location = _locate(spark, path)
+    system.delete(location, True)
+
+
 def depth(spark: SparkSession, path: str) -> int:
     """The number of segments in the absolute form of the path."""
     system, location = _locate(spark, path)
