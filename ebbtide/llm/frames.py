@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import partial
+from contextvars import ContextVar
+from functools import partial, wraps
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,9 +13,12 @@ from pyspark.sql.types import StructType
 
 from ebbtide.llm.arrays import Batches
 from ebbtide.session import run_folder, ship_package
+from ebbtide.sources.files import remove_scratch
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+_scratch_paths: ContextVar[list[str]] = ContextVar("scratch_paths")
+
 
 def stored(rows: DataFrame) -> DataFrame:
     """Write the rows to the shared folder, where they outlive any executor, and read them from there.
@@ -23,6 +27,7 @@ def stored(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path, cleanup = run_folder(spark), spark.conf.get(_SHUFFLE_CLEANUP)
+    _scratch_paths.get([]).append(path)
     spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
         rows.write.parquet(path, compression="zstd")
@@ -31,6 +36,25 @@ def stored(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def stores_only_result(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a step store what it returns, and then remove the other tables that it stored along the way."""
+
+    @wraps(step)
+    def tidy_step(*arguments, **options) -> DataFrame:
+        paths: list[str] = []
+        outer = _scratch_paths.set(paths)
+        try:
+            rows = step(*arguments, **options)
+        finally:
+            _scratch_paths.reset(outer)
+        result = stored(rows)
+        for path in paths:
+            remove_scratch(rows.sparkSession, path)
+        return result
+
+    return tidy_step
+
+
 def map_batches(rows: DataFrame, step: Callable[..., Batches], schema: str, **settings) -> DataFrame:
     """Run ``step(batches, **settings)`` on each partition. What it yields is cast to the schema."""
     ship_package(rows.sparkSession)
@@ -40,14 +64,14 @@ def map_batches(rows: DataFrame, step: Callable[..., Batches], schema: str, **se
 
 
 def one_row_per_id(rows: DataFrame, key: str = "doc_id") -> DataFrame:
-    """Leave out the rows without an id, and keep the least, column by column, of the rows that share one.
+    """Leave out the rows without an id, and of the rows that share one keep that which sorts first as JSON.
 
     Only the ids are shuffled to find out whether any is repeated, and usually none is.
     """
     named = rows.where(F.col(key).isNotNull())
     if not named.groupBy(key).agg(F.count("*").alias("copies")).where("copies > 1").count():
         return named
-    return named.groupBy(key).agg(F.min(F.struct("*")).alias("row")).select("row.*")
+    return named.groupBy(key).agg(F.min_by(F.struct("*"), F.to_json(F.struct("*"))).alias("row")).select("row.*")
 
 
 def text_bytes(text: str = "text") -> Column:

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from ebbtide.llm.arrays import Batches, columns, list_array, matrix, mix, whole_groups
 from ebbtide.llm.count_tree import CountTree
-from ebbtide.llm.frames import map_batches, one_row_per_id, stored
+from ebbtide.llm.frames import map_batches, one_row_per_id, stored, stores_only_result
 from ebbtide.llm.shingles import ShingleSets
 from ebbtide.llm.texts import Texts, text_portions
 from ebbtide.operators.components import connected_components
@@ -55,11 +55,10 @@ class JaccardJoin:
     ):
         if not 0.01 <= threshold <= 1 or min(shingle_words, groups, tile_rows) < 1:
             raise ValueError("the threshold must be 0.01 to 1, and the sizes positive")
-        self.docs = one_row_per_id(docs)
         self._words, self._tile_rows = shingle_words, tile_rows
         self._threshold = Fraction(threshold).limit_denominator(10_000)
 
-        texts = self.docs.select(F.col("doc_id").cast("long"), "text")
+        texts = one_row_per_id(docs.select(F.col("doc_id").cast("long"), "text"))
         signed = stored(self._sign(texts))
         shared = stored(_shared_signatures(signed))
         schema = "doc_id long, text string, digest binary, counts array<int>"
@@ -165,11 +164,17 @@ class JaccardJoin:
         return map_batches(both, _similar, schema, words=self._words, threshold=self._threshold)
 
 
+@stores_only_result
+def near_copy_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, threshold: float = THRESHOLD) -> DataFrame:
+    """The :meth:`JaccardJoin.components` of the documents, leaving none of the join's own tables behind."""
+    return JaccardJoin(docs, shingle_words, threshold).components()
+
+
 def drop_near_copies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, threshold: float = THRESHOLD) -> DataFrame:
     """The rows of the documents that have the least ``doc_id`` of their group of linked documents."""
-    join = JaccardJoin(docs, shingle_words, threshold)
-    later = stored(join.components().where("doc_id != component_id").select("doc_id"))
-    return join.docs.join(later, join.docs["doc_id"] == later["doc_id"], "left_anti")
+    docs = one_row_per_id(docs)
+    later = near_copy_groups(docs, shingle_words, threshold).where("doc_id != component_id")
+    return docs.join(later, docs["doc_id"] == later["doc_id"], "left_anti")
 
 
 def _shared_signatures(signed: DataFrame) -> DataFrame:

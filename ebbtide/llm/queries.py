@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ebbtide.llm import decontamination, licenses, packing, repeats, sharding
 from ebbtide.llm.frames import covered, text_bytes
-from ebbtide.llm.jaccard import JaccardJoin
+from ebbtide.llm.jaccard import near_copy_groups
 from ebbtide.llm.language import LanguageModel
 from ebbtide.llm.masked_lm import MaskedModel
 from ebbtide.llm.vector_search import VectorIndex
@@ -119,7 +119,7 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def similar_document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group, where a Jaccard similarity of 0.9 on three-word shingles is a link."""
-    return JaccardJoin(read_table(spark, data_dir, "documents"), shingle_words=3, threshold=0.9).components()
+    return near_copy_groups(read_table(spark, data_dir, "documents"), shingle_words=3, threshold=0.9)
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

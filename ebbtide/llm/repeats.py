@@ -18,8 +18,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ebbtide.llm.arrays import Batches, join_adjacent, mix
-from ebbtide.llm.frames import map_batches, merge_spans, one_row_per_id, stored, text_bytes
+from ebbtide.llm.arrays import Batches, join_adjacent
+from ebbtide.llm.frames import map_batches, merge_spans, one_row_per_id, stored, stores_only_result, text_bytes
 from ebbtide.llm.minimizers import tile_windows
 from ebbtide.llm.prefix_doubling import OFFSET_BITS, repeated_positions
 from ebbtide.llm.texts import text_portions
@@ -52,7 +52,16 @@ def _with_spans(docs: DataFrame, width: int, first_length: int) -> DataFrame:
     if not 2 <= width <= _PASSAGE_BYTES // 2 or first_length < 1:
         raise ValueError(f"the width must be 2 to {_PASSAGE_BYTES // 2} bytes, and the first length positive")
     docs = one_row_per_id(docs)
-    occurrences = stored(_doubtful_passages(docs.select("doc_id", "text"), width))
+    return (
+        docs.select("doc_id", F.struct("*").alias("doc"))
+        .join(_find_spans(docs.select("doc_id", "text"), width, first_length), "doc_id", "left")
+        .withColumn("spans", F.coalesce("spans", F.array()))
+    )
+
+
+@stores_only_result
+def _find_spans(docs: DataFrame, width: int, first_length: int) -> DataFrame:
+    occurrences = _doubtful_passages(docs, width)
     passages = stored(_number_passages(occurrences))
 
     offset = f"int(position % {2**OFFSET_BITS})"
@@ -62,22 +71,20 @@ def _with_spans(docs: DataFrame, width: int, first_length: int) -> DataFrame:
     # Equal passages were ranked once. They are repeated throughout, and other passages can match them.
     in_single = within.join(passages.where("copies = 1"), "position").select("digest", "low", "high")
     in_copied = passages.where("copies > 1").selectExpr("digest", "0 AS low", "length(bytes) AS high")
-    spans = occurrences.join(in_single.union(in_copied), "digest").selectExpr(
-        "doc_id", "start + low AS start", "start + high AS stop"
-    )
-    return (
-        docs.select("doc_id", F.struct("*").alias("doc"))
-        .join(stored(merge_spans(spans)), "doc_id", "left")
-        .withColumn("spans", F.coalesce("spans", F.array()))
-    )
+    spans = occurrences.join(in_single.union(in_copied), "digest")
+    return merge_spans(spans.selectExpr("doc_id", "start + low AS start", "start + high AS stop"))
 
 
+@stores_only_result
 def _doubtful_passages(docs: DataFrame, width: int) -> DataFrame:
     """Passages ``(doc_id, start, bytes, digest)`` that hold every window whose anchor occurs more than once."""
-    tiles = map_batches(docs, _sieve_tiles, "key long, doc_id long, start int, windows int, met boolean", width=width)
+    schema = "key long, doc_id long, start int, windows int, met boolean"
+    tiles = stored(map_batches(docs, _sieve_tiles, schema, width=width))
     doubtful = (
-        tiles.withColumn("tiles", F.count("*").over(Window.partitionBy("key")))
-        .where("met OR tiles > 1")
+        tiles.where("key IS NOT NULL")
+        .withColumn("met", F.col("met") | (F.count("*").over(Window.partitionBy("key")) > 1))
+        .union(tiles.where("key IS NULL"))
+        .where("met")
         .selectExpr("doc_id", "start", f"start + windows + {width - 1} AS stop")
     )
     return (
@@ -92,25 +99,22 @@ def _doubtful_passages(docs: DataFrame, width: int) -> DataFrame:
 def _sieve_tiles(batches: Batches, width: int) -> Batches:
     """All tiles, with ``met`` set where the key repeats within the portion.
 
-    Only the first of those keeps its key, to be found by other portions. So no key can crowd a task.
+    Only the first of those keeps its key, to be found by other portions. So no key can crowd a task. Which tile
+    is first depends on the order of the rows, so the result must be stored before it is shuffled.
     """
     for rows, texts in text_portions(batches):
         firsts, windows, keys = tile_windows(texts, width)
         _, leading, copies = np.unique(keys, return_index=True, return_counts=True)
+        leading, copies = np.sort(leading), copies[leading.argsort()]
         following = np.delete(np.arange(len(keys)), leading)
         chains, chain_windows = join_adjacent(firsts[following], windows[following])
-        chains = following[chains]
-        starts = firsts[np.concatenate((leading, chains))]
-        row = texts.row_of(starts)
-        yield pa.record_batch(
-            {
-                "key": np.concatenate((keys[leading], mix(keys[chains] ^ firsts[chains]).view(np.int64))),
-                "doc_id": rows["doc_id"].take(row),
-                "start": starts - texts.offsets[row],
-                "windows": np.concatenate((windows[leading], chain_windows)),
-                "met": np.concatenate((copies > 1, np.ones(len(chains), bool))),
-            }
-        )
+        for key, starts, counts, met in (
+            (keys[leading], firsts[leading], windows[leading], copies > 1),
+            (pa.nulls(len(chains)), firsts[following[chains]], chain_windows, np.ones(len(chains), bool)),
+        ):
+            row = texts.row_of(starts)
+            place = {"doc_id": rows["doc_id"].take(row), "start": starts - texts.offsets[row]}
+            yield pa.record_batch({"key": key, **place, "windows": counts, "met": met})
 
 
 def _number_passages(occurrences: DataFrame) -> DataFrame:

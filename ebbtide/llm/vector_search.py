@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from ebbtide.llm.arrays import Batches, columns, list_array, matrix, offsets_of, owners, ranges, runs
 from ebbtide.llm.dimension_scan import PAGE_ROWS, DimensionScan, Vectors
-from ebbtide.llm.frames import map_batches, one_row_per_id, stored
+from ebbtide.llm.frames import map_batches, one_row_per_id, stored, stores_only_result
 
 _MATRIX_CELLS = 1 << 21
 _LEAST_SHELVES = 8
@@ -92,6 +92,7 @@ class VectorIndex:
         place = f"pmod(xxhash64(vec_id), {_long_array(sizes)}[list]) + {_long_array(offsets_of(sizes))}[list]"
         self.entries = entries.withColumn("shelf", F.expr(f"({place}) DIV {shelf_rows}"))
 
+    @stores_only_result
     def search(self, queries: DataFrame, k: int, probes: int | None = None, recall: float = 0.97) -> DataFrame:
         """Each query's ``k`` best: ``query_id``, ``rank`` from 1, ``vec_id`` and the exact inner product ``score``.
 

@@ -1,5 +1,6 @@
 import re
 from collections import defaultdict
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -7,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from ebbtide.llm.arrays import whole_groups
-from ebbtide.llm.frames import merge_spans, one_row_per_id
+from ebbtide.llm.frames import merge_spans, one_row_per_id, stored, stores_only_result
 from ebbtide.llm.minimizers import tile_windows
 from ebbtide.llm.texts import WHITESPACE, Texts, portions
 from ebbtide.session import small_table
@@ -62,5 +63,18 @@ def test_spans_that_touch_overlap_nest_or_repeat_are_merged(spark):
 
 
 def test_rows_that_share_an_id_become_one(spark):
-    docs = documents(spark, ["b", "a", "a", "c", "d"], [1, 1, 1, 2, None])
+    docs = documents(spark, ["b", "a", "a", "c", "d"], [1, 1, 1, 2, None]).selectExpr("*", "map(1, 2) AS unsortable")
     assert by_id(one_row_per_id(docs), "text") == {1: "a", 2: "c"}
+
+
+def test_a_step_removes_its_own_scratch_tables_and_no_others(spark):
+    given, scratch = stored(spark.range(3)), []
+
+    @stores_only_result
+    def doubled(rows):
+        twice = stored(rows.union(rows))
+        scratch.extend(twice.inputFiles())
+        return twice
+
+    assert doubled(given).count() == 6 and given.count() == 3
+    assert scratch and not any(Path(name.removeprefix("file://")).exists() for name in scratch)
