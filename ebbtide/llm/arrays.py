@@ -71,6 +71,18 @@ def list_array(values: np.ndarray, lengths: np.ndarray | None = None) -> pa.List
     return pa.ListArray.from_arrays(pa.array(offsets_of(lengths), pa.int32()), values.ravel())
 
 
+def gathered(batches: Iterable[pa.RecordBatch], rows: int) -> Batches:
+    """Join batches until each has at least so many rows, or is the last."""
+    pending: list[pa.RecordBatch] = []
+    for batch in filter(len, batches):
+        pending.append(batch)
+        if sum(map(len, pending)) >= rows:
+            yield pa.concat_batches(pending)
+            pending = []
+    if pending:
+        yield pa.concat_batches(pending)
+
+
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Batches:
     """Recut batches that are sorted by ``key`` so that no key's rows are divided between two."""
     pending: list[pa.RecordBatch] = []

@@ -25,9 +25,9 @@ from pyspark.sql import functions as F
 from ebbtide.llm.arrays import Batches, columns, list_array, matrix, mix, whole_groups
 from ebbtide.llm.count_tree import CountTree
 from ebbtide.llm.frames import map_batches, one_row_per_id, stored, stores_only_result
+from ebbtide.llm.linking import linked_groups
 from ebbtide.llm.shingles import ShingleSets
 from ebbtide.llm.texts import Texts, text_portions
-from ebbtide.operators.components import connected_components
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
@@ -85,10 +85,10 @@ class JaccardJoin:
         A large group of near copies has far more links than it takes to connect it. So each set first tries a
         few partners, and the complete search that follows passes over pairs that are connected by then.
         """
-        early = stored(connected_components(self._verify(self._first_candidates()).select("a", "b")))
+        early = stored(linked_groups(self._verify(self._first_candidates())))
         labelled = stored(_follow(self._buckets.withColumn("label", F.col("doc_id")), "label", early))
-        links = stored(self._verify(self._all_candidates(labelled)))
-        late = connected_components(_follow(_follow(links, "a", early), "b", early).select("a", "b"))
+        links = self._verify(self._all_candidates(labelled))
+        late = linked_groups(_follow(_follow(links, "a", early), "b", early))
 
         placed = stored(_follow(_follow(self._set_ids, "set_id", early), "set_id", late))
         names = stored(placed.groupBy("set_id").agg(F.min("doc_id").alias("component_id")))
@@ -222,10 +222,10 @@ def _signatures(batches: Batches, words: int, threshold: Fraction, frequent: Bro
         rows, signatures = sets.signatures(threshold, is_rare[sets.hashes >> unused_bits])
         # Dictionary codes count up in the order of first appearance.
         codes = pa.array(signatures).dictionary_encode().indices.to_numpy()
-        chosen = {"leading": np.diff(np.maximum.accumulate(codes), prepend=-1) > 0, "met": np.bincount(codes)[codes] > 1}
+        is_leading, is_met = np.diff(np.maximum.accumulate(codes), prepend=-1) > 0, np.bincount(codes)[codes] > 1
         lists = {
             name: list_array(signatures[mask], np.bincount(rows[mask], minlength=len(texts)))
-            for name, mask in chosen.items()
+            for name, mask in (("leading", is_leading), ("met", is_met))
         }
         yield pa.record_batch({"doc_id": batch["doc_id"], "n_shingles": sets.sizes, **lists})
 

@@ -8,6 +8,7 @@ import pytest
 
 from ebbtide.llm.count_tree import CountTree
 from ebbtide.llm.jaccard import JaccardJoin, drop_near_copies
+from ebbtide.llm.linking import linked_groups
 from ebbtide.llm.queries import similar_document_groups
 from ebbtide.llm.shingles import ShingleSets
 from ebbtide.llm.texts import Texts
@@ -80,6 +81,12 @@ def test_components_equal_brute_force(spark, many_partitions, size, threshold, g
     assert by_id(found, "n_shingles", "component_id") == brute_force(texts, size, threshold)
 
 
+def test_a_long_chain_a_hub_and_a_pair_are_three_groups(spark, many_partitions):
+    links = [(n, n + 1) for n in range(2_000)] + [(5_000, n) for n in range(5_001, 6_000)] + [(-1, -2), (-2, -1)]
+    groups = linked_groups(spark.createDataFrame(links, "a long, b long")).toPandas().groupby("component").node
+    assert sorted(map(sorted, groups.apply(list))) == [[-2, -1], list(range(2_001)), list(range(5_000, 6_000))]
+
+
 def test_pairs_and_members_hold_every_link(spark):
     join = JaccardJoin(documents(spark, corpus()), tile_rows=7)
     set_id = by_id(join.members(), "set_id")
@@ -91,7 +98,12 @@ def test_pairs_and_members_hold_every_link(spark):
 
 def test_a_crowd_of_near_copies_is_connected_by_few_pairs(spark, monkeypatch):
     verified, verify = [], JaccardJoin._verify
-    monkeypatch.setattr(JaccardJoin, "_verify", lambda join, pairs: verified.append(pairs.count()) or verify(join, pairs))
+
+    def counting(join, pairs):
+        verified.append(pairs.count())
+        return verify(join, pairs)
+
+    monkeypatch.setattr(JaccardJoin, "_verify", counting)
     crowd = documents(spark, [mutated(prose(1, 150), n, 1) for n in range(3_000)])
     assert set(by_id(JaccardJoin(crowd).components(), "component_id").values()) == {0}
     assert sum(verified) < 5 * 3_000
