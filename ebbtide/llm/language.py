@@ -123,7 +123,8 @@ class LanguageModel:
             raise ValueError(f"lang has more than {MAX_LANGUAGES} different values")
 
         start = f"int(pmod(draw, greatest(1, length(text) - {excerpt_chars} + 1))) + 1"
-        sample = usable.join(F.broadcast(small_table(usable.sparkSession, chosen, "lang string, draw long")), ["lang", "draw"])
+        draws = small_table(usable.sparkSession, chosen, "lang string, draw long")
+        sample = usable.join(F.broadcast(draws), ["lang", "draw"])
         excerpts = sample.selectExpr("lang", "draw", f"make_valid_utf8(substring(text, {start}, {excerpt_chars}))")
         by_language = defaultdict(list)
         for language, _, excerpt in sorted(excerpts.distinct().collect()):
@@ -155,8 +156,9 @@ class LanguageModel:
         if known.any():
             texts = fold(column.filter(known))
             stretches, firsts = _stretches(texts)
-            phrases = np.stack([np.add.reduceat(self.automata[name].count_phrases(stretches), firsts) for name in names])
-            phrase_bits = np.array([[math.log2(1 + self.automata[name].text_bytes)] for name in names])
+            automata = [self.automata[name] for name in names]
+            phrases = np.stack([np.add.reduceat(automaton.count_phrases(stretches), firsts) for automaton in automata])
+            phrase_bits = np.array([[math.log2(1 + automaton.text_bytes)] for automaton in automata])
             costs = phrases * phrase_bits / phrase_bits.max()
             winners[known] = costs.argmin(axis=0)
             scores[known] = 1 / np.exp(costs.min(axis=0) - costs).sum(axis=0)

@@ -65,10 +65,8 @@ def _gnu_templates(name: str, kind: str, version: str) -> tuple[Template, ...]:
 
 def _cc_templates(code: str) -> tuple[Template, ...]:
     name, title = f"CC-{code}-4.0", "-".join(_CC_ELEMENTS[element] for element in code.split("-"))
-    return (
-        Template(name, f"Licensed under CC {code} 4.0.", f"CC {code} 4"),
-        Template(name, f"This work is licensed under a Creative Commons {title} 4.0 International License.", f"{title} 4"),
-    )
+    in_full = f"This work is licensed under a Creative Commons {title} 4.0 International License."
+    return Template(name, f"Licensed under CC {code} 4.0.", f"CC {code} 4"), Template(name, in_full, f"{title} 4")
 
 
 TEMPLATES = (

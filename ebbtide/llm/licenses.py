@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Sequence
+from itertools import compress
 from typing import NamedTuple
 
 import numpy as np
@@ -101,15 +102,16 @@ class LicenseScanner:
         for row in np.flatnonzero(possible.any(axis=1)):
             own = slice(words.offsets[row], words.offsets[row + 1])
             starts, stops = (edges[own] - texts.offsets[row] for edges in (words.starts, words.stops))
-            ranked = sorted(
-                (len(pattern.words) - 2 * len(pairs), pairs[-1][0] - pairs[0][0], pairs, pattern.license, len(pattern.words))
-                for pattern in map(self._patterns.__getitem__, np.flatnonzero(possible[row]))
-                for pairs in self._alignments(codes[own], pattern)
-            )
-            for *_, pairs, name, size in ranked:
-                start, stop = int(starts[pairs[0][0]]), int(stops[pairs[-1][0]])
-                if all(stop <= other.start or other.stop <= start for other in matches[row]):
-                    matches[row].append(Match(name, len(pairs) / size, start, stop))
+            ranked, is_free = [], np.ones(stops[-1], bool)
+            for pattern in compress(self._patterns, possible[row]):
+                for pairs in self._alignments(codes[own], pattern):
+                    first, last, missing = pairs[0][0], pairs[-1][0], len(pattern.words) - len(pairs)
+                    match = Match(pattern.license, len(pairs) / len(pattern.words), starts[first], stops[last])
+                    ranked.append((missing - len(pairs), last - first, first, match))
+            for *_, match in sorted(ranked):
+                if is_free[match.start : match.stop].all():
+                    is_free[match.start : match.stop] = False
+                    matches[row].append(match)
         return matches
 
     def _alignments(self, codes: np.ndarray, pattern: _Pattern) -> Iterator[list[Pair]]:

@@ -55,7 +55,7 @@ class MaskedModel:
 
     @classmethod
     def fit(cls, docs: DataFrame, shape: NetworkShape = NetworkShape(), schedule: Schedule = Schedule()) -> MaskedModel:
-        """Count the words of all texts and train on all of them. Null texts add nothing; with none, all ids are alike."""
+        """Count and train on all texts. Null ones add nothing, and without any, all ids are equally likely."""
         model = cls._from_counts(docs.select("text"), shape, schedule.seed)
         for number in range(schedule.epochs * schedule.rounds):
             turn = F.pmod(F.xxhash64("text"), F.lit(schedule.rounds)) == number % schedule.rounds
@@ -110,7 +110,8 @@ class MaskedModel:
     @classmethod
     def _from_counts(cls, texts: DataFrame, shape: NetworkShape, seed: int) -> MaskedModel:
         """Both lists that are collected here have at most one row per id."""
-        counts = stored(map_batches(texts, _count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")))
+        partial_counts = map_batches(texts, _count_words, "word long, n long")
+        counts = stored(partial_counts.groupBy("word").agg(F.sum("n").alias("n")))
         top = counts.orderBy(F.desc("n"), "word").limit(shape.tokens - shape.classes).collect()
         frequent, frequent_counts = np.array(top, np.int64).reshape(-1, 2).T
         shared = shape.tokens - len(frequent)

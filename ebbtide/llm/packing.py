@@ -41,7 +41,8 @@ def cut_into_pieces(
     """
     texts = one_row_per_id(docs.select("doc_id", "text")).withColumn("text", F.make_valid_utf8("text"))
     schema = "doc_id long, piece int, start long, length long, ids binary"
-    return map_batches(texts, _cut, schema, capacity=capacity, end_id=end_id, tokenizer=tokenizer or default_tokenizer())
+    tokenizer = tokenizer or default_tokenizer()
+    return map_batches(texts, _cut, schema, capacity=capacity, end_id=end_id, tokenizer=tokenizer)
 
 
 def pack(pieces: DataFrame, capacity: int = CAPACITY, pool_pieces: int = POOL_PIECES) -> DataFrame:

@@ -23,7 +23,7 @@ from ebbtide.llm.texts import Texts, text_portions
 
 LEAF_SEGMENTS = 16
 
-_COUNTED = "doc_id long, text string, tree binary, n_tokens long, tokens_before long, n_edits long, reencoded_chars long"
+_ROW = "doc_id long, text string, tree binary, n_tokens long, tokens_before long, n_edits long, reencoded_chars long"
 _NO_EDITS = "CAST(NULL AS array<struct<start: long, stop: long, replacement: string>>)"
 
 
@@ -36,7 +36,7 @@ def count_tokens(docs: DataFrame, edits: str | None = None, tokenizer: str | Non
     ``tree`` and ``n_tokens``, ``tokens_before``, ``n_edits`` and ``reencoded_chars``. Other columns play no part.
     """
     rows = docs.select("doc_id", F.make_valid_utf8("text").alias("text"), F.expr(edits or _NO_EDITS).alias("edits"))
-    return map_batches(rows, _count, _COUNTED, tokenizer=tokenizer or default_tokenizer())
+    return map_batches(rows, _count, _ROW, tokenizer=tokenizer or default_tokenizer())
 
 
 def apply_edits(counted: DataFrame, edits: DataFrame, tokenizer: str | None = None) -> DataFrame:
@@ -53,7 +53,7 @@ def apply_edits(counted: DataFrame, edits: DataFrame, tokenizer: str | None = No
         .repartition("doc_id")
         .sortWithinPartitions("doc_id", F.desc("is_document"), "text", "edit_no", "start", "stop", "replacement")
     )
-    return map_batches(in_order, _follow_edits, _COUNTED, tokenizer=tokenizer or default_tokenizer())
+    return map_batches(in_order, _follow_edits, _ROW, tokenizer=tokenizer or default_tokenizer())
 
 
 class CountedText:

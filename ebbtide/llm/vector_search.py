@@ -14,12 +14,11 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from ebbtide.llm.arrays import Batches, columns, list_array, matrix, offsets_of, owners, ranges, runs
@@ -115,7 +114,8 @@ class VectorIndex:
 
     def measure_recall(self, queries: DataFrame, found: DataFrame, k: int) -> float:
         """The share of the hits of :meth:`exact_search` that a result of :meth:`search` holds."""
-        both = self.exact_search(queries, k).join(found.selectExpr("query_id", "vec_id", "1 AS hit"), ["query_id", "vec_id"], "left")
+        pair = ["query_id", "vec_id"]
+        both = self.exact_search(queries, k).join(found.selectExpr(*pair, "1 AS hit"), pair, "left")
         return both.selectExpr("coalesce(avg(coalesce(hit, 0)), 1D)").first()[0]
 
     def _as_queries(self, queries: DataFrame) -> DataFrame:
@@ -137,11 +137,14 @@ class VectorIndex:
         visits = map_batches(queries, _route, schema, layout=self._shared_layout, k=k, probed=probed, probes=probes)
         visits = stored(visits)
         lanes = stored(visits.groupBy("shelf").agg(F.ceil(F.count("*") / self.settings.shelf_rows).alias("lanes")))
-        visitors = visits.join(lanes, "shelf").selectExpr("* EXCEPT (lanes)", "pmod(xxhash64(query_id), lanes) lane")
-        shelves = self.entries.join(lanes, "shelf").selectExpr("* EXCEPT (lanes)", "explode(sequence(0, lanes - 1)) lane")
-        scan = partial(_scan_shelf, layout=self._shared_layout, k=k, caution=self.settings.caution)
-        groups = visitors.groupBy("shelf", "lane").cogroup(shelves.groupBy("shelf", "lane"))
-        return _best(groups.applyInArrow(lambda left, right: scan(left, right), _FOUND), k)
+
+        def in_lanes(rows: DataFrame, lane: str) -> GroupedData:
+            return rows.join(lanes, "shelf").selectExpr("* EXCEPT (lanes)", f"{lane} AS lane").groupBy("shelf", "lane")
+
+        visitors = in_lanes(visits, "pmod(xxhash64(query_id), lanes)")
+        groups = visitors.cogroup(in_lanes(self.entries, "explode(sequence(0, lanes - 1))"))
+        layout, caution = self._shared_layout, self.settings.caution
+        return _best(groups.applyInArrow(lambda left, right: _scan_shelf(left, right, layout, k, caution), _FOUND), k)
 
 
 def _usable(vectors: DataFrame) -> DataFrame:

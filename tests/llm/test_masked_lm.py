@@ -75,4 +75,4 @@ def test_poor_documents_of_the_tables_are_more_perplexing(spark, small_dir):
     labels = spark.read.parquet(f"{small_dir}/labels.parquet")
     scores = pseudo_likelihoods(spark, small_dir).join(labels, "doc_id").toPandas()
     typical = scores.groupby("quality").perplexity.median()
-    assert typical[0] != typical[1] and np.isfinite(scores.log_likelihood).all()
+    assert typical[0] > 2 * typical[1] and np.isfinite(scores.log_likelihood).all()

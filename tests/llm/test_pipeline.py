@@ -19,7 +19,8 @@ def write_tables(spark, folder, rows):
 
 def test_each_stage_removes_its_own_kind_of_dirt(spark, out_dir):
     clean, passage = {n: prose(100 + n, 40 + 100 * n) for n in range(12)}, f" <{prose(50, 60)}> "
-    dirty = {20: None, 21: "", 22: "12 34", 30: clean[3], 31: mutated(clean[4], 1, 3), 50: f"{prose(51, 50)} {QUESTION}"}
+    dirty = {20: None, 21: "", 22: "12 34", 30: clean[3], 31: mutated(clean[4], 1, 3)}
+    dirty[50] = f"{prose(51, 50)} {QUESTION}"
     sharing = {40: f"{prose(40, 80)}1{passage}2{prose(41, 80)}", 41: f"{prose(42, 80)}3{passage}4{prose(43, 80)}"}
     rows = [(n, text, "xx" if n % 4 else None, None, None) for n, text in (clean | dirty | sharing).items()]
     write_tables(spark, out_dir, [*rows, rows[0], (None, prose(60, 50), "xx", "web", 1)])

@@ -17,7 +17,7 @@ from ebbtide.llm.token_counts import CountedText, apply_edits, build_trees, coun
 from ebbtide.session import small_table
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose, with_clashing_columns
 
-TRICKY = [*"ab's1.é語😀 \n\t\x1c\x85\xa0 　", " the", "'ll", "  ", "<|endoftext|>"]
+TRICKY = [*"ab's1.,é語😀 \n\t\x1c\x85\xa0 　", " the", "'ll", "  ", "<|endoftext|>"]
 tricky_text = st.lists(st.sampled_from(TRICKY), max_size=40).map("".join)
 
 

@@ -8,6 +8,7 @@ from ebbtide.llm.queries import nearest_embeddings
 from ebbtide.llm.vector_search import IndexSettings, VectorIndex, _random_rotation, _rotate
 from ebbtide.session import small_table
 from tests.llm.support import with_clashing_columns
+from tests.support import column
 
 
 def vectors(spark, rows):
@@ -32,21 +33,22 @@ def recall(result, points, query_ids, k):
 
 
 def test_recall_on_the_tables(spark, small_dir):
-    points = np.array([row.embedding for row in spark.read.parquet(f"{small_dir}/embeddings.parquet").sort("vec_id").collect()])
+    points = np.array(column(spark.read.parquet(f"{small_dir}/embeddings.parquet").sort("vec_id"), "embedding"))
     assert recall(nearest_embeddings(spark, small_dir), points, range(0, len(points), 20), 20) >= 0.95
 
 
 def test_recall_with_uneven_lengths_and_a_third_of_equal_vectors(spark, many_partitions):
     draw = np.random.default_rng(1)
-    points = (draw.normal(size=(12, 40))[draw.integers(12, size=6_000)] + draw.normal(size=(6_000, 40)))
+    points = draw.normal(size=(12, 40))[draw.integers(12, size=6_000)] + draw.normal(size=(6_000, 40))
     points *= draw.lognormal(0, 0.3, (6_000, 1))
     points[::3] = 2 * points[0]
     table = vectors(spark, enumerate(points.tolist()))
     index, queries = VectorIndex(table, IndexSettings(shelf_rows=300)), table.where("vec_id % 10 = 0")
-    found = index.search(queries, 10).cache()
+    found = index.search(queries, 10)
     assert recall(found, points, range(0, 6_000, 10), 10) >= 0.93
     assert index.measure_recall(queries, found, 10) >= 0.95
-    assert index.entries.count() == 6_000 and index.entries.groupBy("shelf").count().agg({"count": "max"}).first()[0] < 400
+    shelves = column(index.entries.groupBy("shelf").count(), "count")
+    assert sum(shelves) == 6_000 and max(shelves) < 400
 
 
 def test_most_far_candidates_are_abandoned_after_the_first_block():
@@ -65,8 +67,8 @@ def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     odd = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [float("inf"), 1.0], [1.0, 1.0, 1.0]]
     usable = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (3, [2.0, 1.0]), (2, [2.0, -9.0])]
     table = vectors(spark, [*usable, (None, [5.0, 5.0]), *enumerate(odd, 10)])
-    found = VectorIndex(table).search(table, 20, probes=1)
-    assert sorted(found.collect()) == [(1, 1, 2, 2), (1, 2, 3, 2), (2, 1, 1, 2), (2, 2, 3, -5), (3, 1, 1, 2), (3, 2, 2, -5)]
+    found = sorted(VectorIndex(table).search(table, 20, probes=1).collect())
+    assert found == [(1, 1, 2, 2), (1, 2, 3, 2), (2, 1, 1, 2), (2, 2, 3, -5), (3, 1, 1, 2), (3, 2, 2, -5)]
 
 
 def test_no_vectors_give_no_rows(spark):
