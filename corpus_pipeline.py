@@ -33,7 +33,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut every repeat of 200 bytes or more, count ``n_chars`` anew, and drop documents left null or blank."""
-    return repeats.remove_repeats(docs).where(F.col("text").rlike(r"\S")).withColumn("n_chars", F.length("text").cast("long"))
+    remaining = repeats.remove_repeats(docs).where(F.col("text").rlike(r"\S"))
+    return remaining.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
