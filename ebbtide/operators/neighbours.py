@@ -84,17 +84,19 @@ class NeighbourIndex:
             share = min(1, len(sample) / sample["size"][0].as_py())
             leaf_rows = limit if share == 1 else max(_SAMPLE_ROWS_PER_REGION, 0.7 * share * limit)
             splits = KdTree.fit(_matrix(sample.sort_by("draw")["vector"]), leaf_rows).splits
-            rows = [[sample["region"][0].as_py(), node, *split] for node, split in splits.items()]
-            return pa.table({"split": pa.array(rows, pa.list_(pa.float64()))})
+            region = sample["region"][0].as_py()
+            return pa.Table.from_pylist([dict(split._asdict(), region=region, node=n) for n, split in splits.items()])
 
         sampled = (
             self._points.join(self._per_region(crowded, "size"), "region")
             .selectExpr("*", f"xxhash64(vector, region) / {2**64}D + 0.5 AS draw")
             .where(f"draw * size <= {_SAMPLE_ROWS}")
+            .groupBy("region")
         )
-        splits = sorted(row.split for row in sampled.groupBy("region").applyInArrow(fit, "split array<double>").collect())
-        for region, own in groupby(splits, lambda split: int(split[0])):
-            self._tree.graft(region, [(int(node), int(axis), cut, int(child)) for _, node, axis, cut, child in own])
+        schema = "region long, node long, axis long, cut double, child long"
+        splits = sorted(sampled.applyInArrow(fit, schema).collect())
+        for region, own in groupby(splits, lambda split: split.region):
+            self._tree.graft(region, [split[1:] for split in own])
         return bool(splits)
 
     def _visits(self, rows: DataFrame, reach: float | None = None) -> DataFrame:
@@ -206,17 +208,19 @@ def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 def _route(batches: Iterator[pa.RecordBatch], tree: KdTree, reach: float | None) -> Iterator[pa.RecordBatch]:
     for batch in filter(len, batches):
-        vectors = _matrix(batch["vector"])
-        visits = tree.homes(vectors) if reach is None else tree.surroundings(vectors, reach * batch["radius"].to_numpy())
+        vectors, radii = _matrix(batch["vector"]), batch["radius"].to_numpy()
+        visits = tree.homes(vectors) if reach is None else tree.surroundings(vectors, reach * radii)
         rows, regions = np.hstack([np.empty((2, 0), int), *([own, np.full_like(own, leaf)] for leaf, own in visits)])
         offsets = np.bincount(rows + 1, minlength=len(batch) + 1).cumsum().astype(np.int32)
-        yield batch.append_column("regions", pa.ListArray.from_arrays(offsets, regions[rows.argsort()].astype(np.int32)))
+        by_row = regions[rows.argsort()].astype(np.int32)
+        yield batch.append_column("regions", pa.ListArray.from_arrays(offsets, by_row))
 
 
 def _search_region(queries: pa.Table, points: pa.Table, k: int) -> pa.Table:
     """The pairs found, followed by each query that came without a radius, with its vector and the radius it now has."""
     points = points.sort_by("owner")
-    names, numbers = np.unique(np.concatenate([side["owner"].to_numpy() for side in (queries, points)]), return_inverse=True)
+    owners = np.concatenate([side["owner"].to_numpy() for side in (queries, points)])
+    names, numbers = np.unique(owners, return_inverse=True)
     radii = queries["radius"].to_numpy()
     search = RegionSearch(_matrix(queries["vector"]), numbers[: len(queries)], radii, k)
     search.run(_matrix(points["vector"]), numbers[len(queries) :])

@@ -69,7 +69,8 @@ def test_a_list_parameter_reaches_the_scan(spark, tiny_dir, capsys):
 
 
 def test_the_seats_of_a_player_in_every_crowded_match_are_ranked_by_many_tasks(spark, many_partitions):
-    seats = spark.range(90_000).selectExpr("id AS match_id", "IF(id % 3 = 0, 0, id) AS user_id", "99 AS crowd", "1 AS needed")
+    seats = spark.range(90_000).selectExpr("id AS match_id", "IF(id % 3 = 0, 0, id) AS user_id")
+    seats = seats.selectExpr("*", "99 AS crowd", "1 AS needed")
     sizes = column(partners._outside_largest(seats).groupBy(F.spark_partition_id()).count(), "count")
     assert sum(sizes) == 90_000 and max(sizes) < 15_000
 

@@ -16,14 +16,16 @@ def logins(spark, *visits):
 
 
 def test_weekly_retention_lets_a_player_skip_a_week(spark):
-    players = table(spark, "accounts", *[account(1, "08-05", None)] * 2, account(2, "08-11 23:59", None), account(3, "08-04", None))
+    first_logins = [(1, "08-05"), (1, "08-05"), (2, "08-11 23:59"), (3, "08-04")]
+    players = table(spark, "accounts", *[account(player, first, None) for player, first in first_logins])
     seen = logins(spark, (1, "08-05"), (1, "08-06"), (2, "08-11 23:59"), (1, "08-19"), (3, "08-12"), (None, "08-12"))
     weeks = engagement.weekly_retention(players, seen, Period(day("08-05"), day("08-26")))
     assert_rows(weeks, [(day("08-05"), 0, 2, 2, 1.0), (day("08-05"), 1, 2, 0, 0.0), (day("08-05"), 2, 2, 1, 0.5)])
 
 
 def test_survival_keeps_active_players_at_risk_until_their_lifetime_ends(spark):
-    lifetimes = [("09-01 23:00", "09-02 01:00"), ("12-01", "12-02"), ("09-01", "09-06"), ("12-01", "12-10"), ("09-02", "09-01")]
+    lifetimes = [("09-01 23:00", "09-02 01:00"), ("12-01", "12-02"), ("09-01", "09-06")]
+    lifetimes += [("12-01", "12-10"), ("09-02", "09-01")]
     players = table(spark, "accounts", *[account(n, *span) for n, span in enumerate(lifetimes)])
     expected = [(False, 1, 4, 1, 1, 3 / 4), (False, 5, 2, 1, 0, 3 / 8), (False, 9, 1, 0, 1, 3 / 8)]
     assert_rows(engagement.survival_curves(players, day("12-02")), expected)
@@ -36,23 +38,25 @@ def test_absences_count_for_every_length_that_they_reach(spark):
 
 
 def test_churn_rates_merge_spellings_and_leave_out_players_of_neither_cohort(spark):
-    rows = [account(1, "05-01", "09-10", "06-01", " PERU "), account(2, "05-01", "11-05", "09-01", "peru"), account(3, "05-01", "10-15")]
-    rates = engagement.churn_rate_by_segment(table(spark, "accounts", *rows, rows[0]), SampleRules())
+    rows = [account(1, "05-01", "09-10", "06-01", " PERU "), account(2, "05-01", "11-05", "09-01", "peru")]
+    players = table(spark, "accounts", *rows, rows[0], account(3, "05-01", "10-15"))
     by_payer = [("yes", 1, 1, 1.0), ("no", 1, 0, 0.0), ("ALL", 2, 1, 0.5)]
-    assert_rows(rates, [(country, year, *row) for country in ("peru", "ALL") for year in ("2019", "ALL") for row in by_payer])
+    expected = [(country, year, *row) for country in ("peru", "ALL") for year in ("2019", "ALL") for row in by_payer]
+    assert_rows(engagement.churn_rate_by_segment(players, SampleRules()), expected)
 
 
 def test_activity_is_counted_back_from_each_players_own_anchor(spark):
     sample = table(spark, "sample", ("1", 1, "09-10"), ("2", 1, "09-20"))
-    left = (1, 1, "09-10", 0, 0, False, True, 100)
-    matches = table(spark, "match_log", left, left, (2, 2, "09-20", 0, 0, True, False, 50), (3, 2, "09-18"), (4, 1, "09-11"))
+    left, won = (1, 1, "09-10", 0, 0, False, True, 100), (2, 2, "09-20", 0, 0, True, False, 50)
+    matches = table(spark, "match_log", left, left, won, (3, 2, "09-18"), (4, 1, "09-11"))
     expected = [(1, 1, 2, 2, 2, 1, 75.0), (1, 2, 2, 0, 0, 0, 0.0), (1, 3, 2, 1, 1, 0, 0.0)]
     assert_rows(engagement.activity_before_anchor(sample, matches, TRAINING_WINDOW, 3), expected)
 
 
 def test_the_audit_tells_copies_from_missing_and_unknown_players(spark):
     players = table(spark, "accounts", account(1, None, None), account(2, None, None, project=9))
-    tables = {"payment_log": table(spark, "payment_log", (1,), (1,), (2,), (None,), (None,)), "shop_log": table(spark, "shop_log")}
+    payments = table(spark, "payment_log", (1,), (1,), (2,), (None,), (None,))
+    tables = {"payment_log": payments, "shop_log": table(spark, "shop_log")}
     assert_rows(audits.audit_tables(tables, players), [("payment_log", 5, 2, 2, 1, 2), ("shop_log", 0, 0, 0, 0, 0)])
 
 
@@ -82,23 +86,27 @@ def test_the_profile_sets_missing_values_apart(spark):
 
 
 def test_complaints_count_once_for_whoever_filed_them(spark):
-    filed = [(1, 7, 8, None, "09-01"), (2, 7, None, None, "09-01"), (3, None, 7, None, "09-01"), (4, 7, 8, None, "1970-01-01")]
-    assert_rows(activity.daily_reports(table(spark, "report_log", *filed, filed[0]), DATA_PERIOD), [(day("09-01"), "7", 2)])
+    filed = [(1, 7, 8, None, "09-01"), (2, 7, None, None, "09-01"), (3, None, 7, None, "09-01")]
+    complaints = table(spark, "report_log", *filed, filed[0], (4, 7, 8, None, "1970-01-01"))
+    assert_rows(activity.daily_reports(complaints, DATA_PERIOD), [(day("09-01"), "7", 2)])
 
 
 def test_stale_accounts_change_cohort_or_anchor(spark):
     players = table(spark, "accounts", *[account(n, "05-01", "09-10") for n in (1, 2, 3)])
-    changes = accounts.label_changes(players, logins(spark, (1, "09-12"), (2, "10-15"), (4, "09-05")), DATA_PERIOD, SampleRules())
+    seen = logins(spark, (1, "09-12"), (2, "10-15"), (4, "09-05"))
+    changes = accounts.label_changes(players, seen, DATA_PERIOD, SampleRules())
     assert_rows(changes, [("churned", "churned", 2, 1), ("churned", "neither", 1, 0), ("no_account", "churned", 1, 0)])
 
 
 def test_delays_add_up_to_all_rows(spark):
     arrivals = [("09-01 23:00", "09-01"), ("09-02", "09-02"), ("09-02", "09-02"), ("09-01", "09-04"), (None, "09-01")]
     log = logins(spark, *[(1, moment, False, arrived) for moment, arrived in arrivals])
-    assert_rows(audits.arrival_delays({"login_log": log}, DATA_PERIOD), [("login_log", 0, 3, 0.75), ("login_log", 3, 1, 1.0)])
+    delays = audits.arrival_delays({"login_log": log}, DATA_PERIOD)
+    assert_rows(delays, [("login_log", 0, 3, 0.75), ("login_log", 3, 1, 1.0)])
 
 
 def test_a_day_without_rows_falls_short_of_its_neighbours(spark):
     snapshots = table(spark, "level_snapshots", *[(1, "09-01")] * 4, *[(1, "09-03")] * 2)
-    volumes = audits.daily_volumes({"level_snapshots": snapshots}, Period(day("09-01"), day("09-04"))).drop("table_name")
-    assert_rows(volumes, [(day("09-01"), 4, 1.0, False), (day("09-02"), 0, 3.0, True), (day("09-03"), 2, 2.0, False)])
+    volumes = audits.daily_volumes({"level_snapshots": snapshots}, Period(day("09-01"), day("09-04")))
+    expected = [(day("09-01"), 4, 1.0, False), (day("09-02"), 0, 3.0, True), (day("09-03"), 2, 2.0, False)]
+    assert_rows(volumes.drop("table_name"), expected)

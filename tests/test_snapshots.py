@@ -23,7 +23,8 @@ def test_a_snapshot_is_what_live_scoring_saw_that_day_with_what_followed(spark,
 
     snapshot = snapshot_training_set(spark, rough_dir, out_dir, days=[day("10-02")])
     assert_matches_sql(snapshot.drop("snapshot_dt", "is_churned"), str(tmp_path), live)
-    came_back = f"SELECT user_id::VARCHAR FROM '{rough_dir}/login_log.parquet' WHERE login_ts::DATE - {today} BETWEEN 1 AND 30"
+    came_back = f"""SELECT user_id::VARCHAR FROM '{rough_dir}/login_log.parquet'
+                    WHERE login_ts::DATE - {today} BETWEEN 1 AND 30"""
     stayed_away = set(column(snapshot, "user_id")) - {player for (player,) in duckdb.sql(came_back).fetchall()}
     assert stayed_away and set(column(snapshot.where("is_churned = 1"), "user_id")) == stayed_away
 
