@@ -1,7 +1,7 @@
 """Token ids from a byte-level BPE tokenizer file, encoding each different segment only once.
 
-Such a tokenizer never merges across the start of a run of white space. Texts are cut there into *segments*,
-each a few whole pre-tokens, and a segment's ids do not depend on what surrounds it.
+Such a tokenizer never merges across the start of a run of white space, nor from a letter into a comma or a full
+stop. Texts are cut there into *segments* of whole pre-tokens, whose ids do not depend on what surrounds them.
 """
 
 from __future__ import annotations
@@ -17,16 +17,17 @@ from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from ebbtide.llm.arrays import offsets_of, ranges
-from ebbtide.llm.texts import WHITESPACE, Texts, byte_class
+from ebbtide.llm.texts import LETTERS, WHITESPACE, Texts, byte_class
 
 VOCABULARY_FILE = "byte_bpe_50k.json"
-PORTION_BYTES = 4 << 20
+PORTION_BYTES = 3 << 20
 
 # The places in a string at which a segment may start.
-SEGMENT_START = re.compile(r"(?<=\S)(?=[ \t\n\v\f\r])")
+SEGMENT_START = re.compile(r"(?<=\S)(?=[ \t\n\v\f\r])|(?<=[a-z])(?=[,.])")
 
-_MEMORY_BYTES = 16 << 20
+_MEMORY_BYTES = 6 << 20
 _SEGMENTS_AT_ONCE = 2_000
+_STOPS = byte_class(b",.")
 # Non-ASCII white space is two bytes that start with C2, or three that start with one of these.
 _SPACE_LEADS = byte_class(b"\xe1\xe2\xe3")
 
@@ -58,25 +59,29 @@ class Encoder:
         self._tokenizer = Tokenizer.from_file(path)
         splitter = self._tokenizer.pre_tokenizer
         splits_at_spaces = isinstance(splitter, ByteLevel) and splitter.use_regex and not splitter.add_prefix_space
-        if self._tokenizer.normalizer or not splits_at_spaces:
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        spans_segments = any(token.lstrip or token.rstrip or SEGMENT_START.search(token.content) for token in added)
+        if self._tokenizer.normalizer or spans_segments or not splits_at_spaces:
             raise ValueError(f"{path} is not a plain byte-level BPE tokenizer")
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._known = pa.array([], pa.binary())
         self._offsets, self._ids = np.zeros(1, np.int64), np.empty(0, np.uint32)
+        self._uses = np.empty(0, np.int64)
 
     def count(self, text: str) -> int:
         return len(self._tokenizer.encode(text, add_special_tokens=False))
 
     def encode(self, texts: Texts) -> Segments:
         if self._known.nbytes > _MEMORY_BYTES:
-            self._forget_newer_half()
+            self._forget_rare_segments()
         starts = _segment_starts(texts)
         segments = Texts(texts.data, np.append(starts, len(texts.data))).to_arrow()
         # Codes count up in the order of first appearance, so the known segments keep theirs.
         coded = pa.concat_arrays([self._known, segments]).dictionary_encode()
         codes = coded.indices.to_numpy()[len(self._known) :]
         self._learn(coded.dictionary)
+        self._uses += np.bincount(codes, minlength=len(self._uses))
         id_starts, offsets = self._offsets[codes], np.searchsorted(starts, texts.offsets)
         return Segments(starts, self._offsets[codes + 1] - id_starts, offsets, id_starts, self._ids)
 
@@ -88,12 +93,14 @@ class Encoder:
             ids.append(np.array(encoding.ids, np.uint32))
             counts.append(np.bincount(encoding.word_ids, minlength=len(words)))
         self._known, self._ids, self._offsets = segments, np.concatenate(ids), offsets_of(np.concatenate(counts))
+        self._uses = np.pad(self._uses, (0, len(segments) - len(self._uses)))
 
-    def _forget_newer_half(self) -> None:
-        """Frequent segments turn up early, so the older ones are the more useful."""
-        kept = int(np.searchsorted(Texts.of(self._known).offsets, _MEMORY_BYTES // 3, "right")) - 1
-        self._known, self._offsets = self._known[:kept], self._offsets[: kept + 1]
-        self._ids = self._ids[: self._offsets[-1]]
+    def _forget_rare_segments(self) -> None:
+        by_use = np.argsort(-self._uses, kind="stable")
+        kept = by_use[Texts.of(self._known).lengths[by_use].cumsum() <= _MEMORY_BYTES // 2]
+        counts = np.diff(self._offsets)[kept]
+        self._ids, self._offsets = self._ids[ranges(self._offsets[kept], counts)], offsets_of(counts)
+        self._known, self._uses = self._known.take(kept), self._uses[kept]
 
 
 @lru_cache(maxsize=1)
@@ -108,4 +115,5 @@ def _segment_starts(texts: Texts) -> np.ndarray:
     two_back, three_back = (texts.data.take(cuts - back, mode="clip") for back in (2, 3))
     is_start = np.zeros(len(texts.data) + 1, bool)
     is_start[cuts[(two_back != 0xC2) & ~_SPACE_LEADS[three_back]]] = is_start[texts.offsets] = True
+    is_start[1:-1] |= LETTERS[texts.data[:-1]] & _STOPS[texts.data[1:]]
     return np.flatnonzero(is_start[:-1])
