@@ -31,7 +31,7 @@ MAX_LANGUAGES = 256
 
 _PADDING, _SPACE = 0, ord(" ")
 _FOLDED = np.where(LETTERS | NON_ASCII, np.arange(256), _SPACE).astype(np.uint8)
-_VERDICT = "lang_pred string, score double, phrase_length double"
+_PREDICTION = "lang_pred string, score double, phrase_length double"
 
 
 @dataclass(frozen=True)
@@ -140,16 +140,16 @@ class LanguageModel:
         no language explains the text. A null text, one without a letter, and any text if nothing was learned,
         is ``und`` with both figures 0.
         """
-        verdict = self._verdict(docs.sparkSession)
-        return docs.withColumns({name: verdict[name] for name in ("lang_pred", "score", "phrase_length")})
+        prediction = self._prediction(docs.sparkSession)
+        return docs.withColumns({name: prediction[name] for name in ("lang_pred", "score", "phrase_length")})
 
     def keep_recognised(self, docs: DataFrame, min_phrase_length: float = 2.0) -> DataFrame:
         """The rows, unchanged, whose text is in one of the learned languages."""
-        fit = self._verdict(docs.sparkSession)["phrase_length"]
+        fit = self._prediction(docs.sparkSession)["phrase_length"]
         return docs.where(fit >= max(1.0, min_phrase_length))
 
-    def judge(self, column: pa.Array) -> pa.StructArray:
-        """The verdicts on a portion of texts."""
+    def predict(self, column: pa.Array) -> pa.StructArray:
+        """The predictions on a portion of texts."""
         names = sorted(self.automata)
         known = pc.match_substring_regex(column, r"\pL").fill_null(False).to_numpy(zero_copy_only=False) & bool(names)
         winners, scores, lengths = np.full(len(column), len(names)), np.zeros(len(column)), np.zeros(len(column))
@@ -166,13 +166,13 @@ class LanguageModel:
         fields = [pa.array([*names, UNDETERMINED]).take(winners), scores, lengths]
         return pa.StructArray.from_arrays(fields, ["lang_pred", "score", "phrase_length"])
 
-    def _verdict(self, spark: SparkSession) -> Column:
+    def _prediction(self, spark: SparkSession) -> Column:
         ship_package(spark)
         shared = spark.sparkContext.broadcast(self)
 
-        @F.arrow_udf(_VERDICT)
+        @F.arrow_udf(_PREDICTION)
         def cross_parse(texts: pa.Array) -> pa.Array:
-            return pa.concat_arrays([shared.value.judge(texts[rows]) for rows in portions(texts, 4 << 20)])
+            return pa.concat_arrays([shared.value.predict(texts[rows]) for rows in portions(texts, 4 << 20)])
 
         return cross_parse(F.make_valid_utf8("text"))
 

@@ -73,14 +73,14 @@ class MaskedModel:
 
         @F.arrow_udf("n_tokens long, log_likelihood double")
         def pseudo_likelihood(texts: pa.Array) -> pa.Array:
-            return pa.concat_arrays([shared.value.judge(Texts.of(texts[rows])) for rows in portions(texts)])
+            return pa.concat_arrays([shared.value.score_texts(Texts.of(texts[rows])) for rows in portions(texts)])
 
         scores = pseudo_likelihood("text")
         return docs.withColumns({name: scores[name] for name in ("n_tokens", "log_likelihood")}).withColumn(
             "perplexity", F.expr("exp(try_divide(-log_likelihood, n_tokens))")
         )
 
-    def judge(self, texts: Texts) -> pa.StructArray:
+    def score_texts(self, texts: Texts) -> pa.StructArray:
         """The number of tokens and the pseudo-log-likelihood of each text of a portion."""
         network = WindowNetwork(self.shape, self.weights)
         tokens, places, counts = self.lay_out(texts)
