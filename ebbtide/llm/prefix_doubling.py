@@ -27,7 +27,7 @@ OFFSET_BITS = 13
 
 # Runs of rank pairs are cut at multiples of this rank, so at most 256 * 257 / 2 different ones can overlap.
 _RANK_BLOCK = 256
-_LEAST_HOT_TILES = 1_000
+_LEAST_HOT_TILES, _MOST_TILES_AT_ONCE, _MOST_HOT_KEYS = 1_000, 100_000, 1_000_000
 _RUNS = "position long, size int, rank long"
 
 
@@ -63,7 +63,7 @@ def _first_ranks(passages: DataFrame, length: int) -> DataFrame:
     hot_keys = _hot_tile_keys(passages, length)
     tiles = map_batches(passages, _cut_tiles, schema, length=length, hot_keys=hot_keys, hot=False)
     ranked = map_batches(tiles.repartition("key").sortWithinPartitions("key"), _rank_tiles, _RUNS, length=length)
-    if not hot_keys:
+    if not len(hot_keys):
         return ranked
     prefixes = (
         map_batches(passages, _cut_tiles, schema, length=length, hot_keys=hot_keys, hot=True)
@@ -75,13 +75,17 @@ def _first_ranks(passages: DataFrame, length: int) -> DataFrame:
     return ranked.union(singly_ranked.selectExpr("position", "1 AS size", "rank"))
 
 
-def _hot_tile_keys(passages: DataFrame, length: int) -> list[int]:
-    """The keys with more tiles than an average shuffle partition: fewer than there are partitions."""
+def _hot_tile_keys(passages: DataFrame, length: int) -> np.ndarray:
+    """The keys with more tiles than an average shuffle partition has, or than a task should hold at once.
+
+    Each has more than a millionth of all tiles, which bounds their number.
+    """
     counts = map_batches(passages.select("bytes"), _count_tiles, "key long, tiles long", length=length)
     counts = stored(counts.groupBy("key").agg(F.sum("tiles").alias("tiles")))
     total = counts.agg(F.sum("tiles")).first()[0] or 0
-    limit = max(_LEAST_HOT_TILES, total // int(passages.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    return [row.key for row in counts.where(f"key IS NOT NULL AND tiles > {limit}").collect()]
+    average = total // int(passages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    limit = max(_LEAST_HOT_TILES, min(average, _MOST_TILES_AT_ONCE), total // _MOST_HOT_KEYS)
+    return np.array([row.key for row in counts.where(f"key IS NOT NULL AND tiles > {limit}").collect()], np.int64)
 
 
 def _count_tiles(batches: Batches, length: int) -> Batches:
@@ -93,7 +97,7 @@ def _count_tiles(batches: Batches, length: int) -> Batches:
         yield pa.record_batch({"key": [None], "tiles": [counts[~frequent].sum()]})
 
 
-def _cut_tiles(batches: Batches, length: int, hot_keys: list[int], hot: bool) -> Batches:
+def _cut_tiles(batches: Batches, length: int, hot_keys: np.ndarray, hot: bool) -> Batches:
     for rows, texts in text_portions(batches, "bytes"):
         tiles = tile_windows(texts, length)
         wanted = np.isin(tiles.keys, hot_keys) == hot

@@ -51,7 +51,7 @@ def test_doubling_from_single_bytes_ranks_every_repeated_position(spark, many_pa
 def test_prefixes_under_a_hot_key_are_ranked_like_the_others(spark):
     passages = [f"{prose(n, 2)} the line that every page has {prose(-n, 2)}".encode() for n in range(3_000)]
     passages.append(b"z" * 8_000)
-    assert _hot_tile_keys(passage_table(spark, passages), 16)
+    assert len(_hot_tile_keys(passage_table(spark, passages), 16))
     assert_ranks_are_lowest_equal_positions(spark, passages, width=32, first_length=16)
 
 
