@@ -17,7 +17,7 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ebbtide.llm.frames import covered, merge_spans, one_row_per_id, stored
+from ebbtide.llm.frames import covered, merge_spans, one_row_per_id, split_by_ids, stored, without_ids
 
 WINDOW_WORDS = 10
 MAX_BROADCAST_BYTES = 64 << 20
@@ -41,8 +41,7 @@ def find_contamination(
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
     """The rows of the documents in which no window of the benchmark occurs."""
     docs = one_row_per_id(docs)
-    hit = stored(_scan(docs, benchmark, window_words).where("n_hit > 0").select("doc_id"))
-    return docs.join(hit, docs["doc_id"] == hit["doc_id"], "left_anti")
+    return without_ids(docs, stored(_scan(docs, benchmark, window_words).where("n_hit > 0").select("doc_id")))
 
 
 def cut_contamination(docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
@@ -55,8 +54,9 @@ def cut_contamination(docs: DataFrame, benchmark: DataFrame, window_words: int =
         F.expr(f"array_join(flatten(transform({gaps}, gap -> slice(pieces, gap.a + 1, gap.b - gap.a))), '')"),
     )
     pieces = F.regexp_extract_all("doc.text", F.lit(f"[^{_SEPARATORS}]+[{_SEPARATORS}]*"), 0)
-    return (
-        docs.select("doc_id", F.struct("*").alias("doc"))
+    doubtful, others = split_by_ids(docs, hit)
+    return others.union(
+        doubtful.select("doc_id", F.struct("*").alias("doc"))
         .join(hit, "doc_id", "left")
         .withColumn("pieces", F.explode(F.array(F.when(F.col("spans").isNotNull(), pieces))))
         .select(F.col("doc").withField("text", F.coalesce(kept, "doc.text")).alias("doc"))

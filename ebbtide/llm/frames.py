@@ -74,6 +74,29 @@ def one_row_per_id(rows: DataFrame, key: str = "doc_id") -> DataFrame:
     return named.groupBy(key).agg(F.min_by(F.struct("*"), F.to_json(F.struct("*"))).alias("row")).select("row.*")
 
 
+def split_by_ids(docs: DataFrame, listed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The documents whose ``doc_id`` may be in a stored table, and those whose id is surely not.
+
+    Only the former need be shuffled to meet that table. They are told apart by a broadcast Bloom filter, which has
+    at most ``2 ** 21`` rows of two numbers however many ids there are.
+    """
+
+    def marked(rows: DataFrame, *columns: str) -> DataFrame:
+        draw = "xxhash64(bigint(doc_id))"
+        return rows.selectExpr(*columns, f"shiftrightunsigned({draw}, 43) word", f"shiftleft(1L, int({draw} & 63)) bit")
+
+    words = F.broadcast(marked(listed).groupBy("word").agg(F.bit_or("bit").alias("bits")))
+    tested = marked(docs, "struct(*) AS doc").join(words, "word", "left")
+    may_be_listed = F.expr("coalesce(bits & bit != 0, false)")
+    return tested.where(may_be_listed).select("doc.*"), tested.where(~may_be_listed).select("doc.*")
+
+
+def without_ids(docs: DataFrame, listed: DataFrame) -> DataFrame:
+    """The documents whose ``doc_id`` is not in a stored table."""
+    doubtful, others = split_by_ids(docs, listed)
+    return others.union(doubtful.join(listed, "doc_id", "left_anti").to(doubtful.schema))
+
+
 def text_bytes(text: str = "text") -> Column:
     """The text as UTF-8; null has no bytes."""
     return F.coalesce(F.col(text), F.lit("")).cast("binary")

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from ebbtide.llm.arrays import Batches, columns, list_array, matrix, mix, whole_groups
 from ebbtide.llm.count_tree import CountTree
-from ebbtide.llm.frames import map_batches, one_row_per_id, stored, stores_only_result
+from ebbtide.llm.frames import map_batches, one_row_per_id, stored, stores_only_result, without_ids
 from ebbtide.llm.linking import linked_groups
 from ebbtide.llm.shingles import ShingleSets
 from ebbtide.llm.texts import Texts, text_portions
@@ -174,7 +174,7 @@ def drop_near_copies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, thresh
     """The rows of the documents that have the least ``doc_id`` of their group of linked documents."""
     docs = one_row_per_id(docs)
     later = near_copy_groups(docs, shingle_words, threshold).where("doc_id != component_id")
-    return docs.join(later, docs["doc_id"] == later["doc_id"], "left_anti")
+    return without_ids(docs, later)
 
 
 def _shared_signatures(signed: DataFrame) -> DataFrame:

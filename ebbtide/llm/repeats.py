@@ -19,7 +19,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ebbtide.llm.arrays import Batches, join_adjacent
-from ebbtide.llm.frames import map_batches, merge_spans, one_row_per_id, stored, stores_only_result, text_bytes
+from ebbtide.llm.frames import (
+    map_batches,
+    merge_spans,
+    one_row_per_id,
+    split_by_ids,
+    stored,
+    stores_only_result,
+    text_bytes,
+)
 from ebbtide.llm.minimizers import tile_windows
 from ebbtide.llm.prefix_doubling import OFFSET_BITS, repeated_positions
 from ebbtide.llm.texts import text_portions
@@ -34,29 +42,30 @@ _PLACE_BITS = 28
 
 def repeated_spans(docs: DataFrame, width: int = WIDTH, first_length: int = FIRST_LENGTH) -> DataFrame:
     """Per document: ``doc_id``, ``n_bytes``, the repeated byte ranges ``spans``, and the other bytes, ``kept``."""
-    marked = _with_spans(docs.select("doc_id", "text"), width, first_length)
+    marked, others = _with_spans(docs.select("doc_id", "text"), width, first_length)
     whole = text_bytes("doc.text")
-    kept = _outside_spans(whole, whole_characters=False)
-    return marked.select("doc_id", F.length(whole).cast("long").alias("n_bytes"), "spans", kept.alias("kept"))
+    cut = marked.select("doc_id", F.length(whole).cast("long"), "spans", _outside_spans(whole, whole_characters=False))
+    uncut = others.select("doc_id", F.length(text_bytes()), F.array(), text_bytes())
+    return cut.union(uncut).toDF("doc_id", "n_bytes", "spans", "kept")
 
 
 def remove_repeats(docs: DataFrame, width: int = WIDTH, first_length: int = FIRST_LENGTH) -> DataFrame:
     """The documents with their repeated bytes cut from ``text``. A character that loses a byte goes as a whole."""
+    marked, others = _with_spans(docs, width, first_length)
     kept = _outside_spans(text_bytes("doc.text"), whole_characters=True).cast("string")
     edited = F.col("doc").withField("text", F.when(F.col("doc.text").isNotNull(), kept))
-    return _with_spans(docs, width, first_length).select(edited.alias("doc")).select("doc.*")
+    return marked.select(edited.alias("doc")).select("doc.*").union(others)
 
 
-def _with_spans(docs: DataFrame, width: int, first_length: int) -> DataFrame:
-    """``doc_id``, the whole row as ``doc``, and ``spans``."""
+def _with_spans(docs: DataFrame, width: int, first_length: int) -> tuple[DataFrame, DataFrame]:
+    """The documents that may have repeats, as ``doc_id``, the whole row ``doc`` and ``spans``; and the other rows."""
     if not 2 <= width <= _PASSAGE_BYTES // 2 or first_length < 1:
         raise ValueError(f"the width must be 2 to {_PASSAGE_BYTES // 2} bytes, and the first length positive")
     docs = one_row_per_id(docs)
-    return (
-        docs.select("doc_id", F.struct("*").alias("doc"))
-        .join(_find_spans(docs.select("doc_id", "text"), width, first_length), "doc_id", "left")
-        .withColumn("spans", F.coalesce("spans", F.array()))
-    )
+    spans = _find_spans(docs.select("doc_id", "text"), width, first_length)
+    doubtful, others = split_by_ids(docs, spans)
+    marked = doubtful.select("doc_id", F.struct("*").alias("doc")).join(spans, "doc_id", "left")
+    return marked.withColumn("spans", F.coalesce("spans", F.array())), others
 
 
 @stores_only_result
