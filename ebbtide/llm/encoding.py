@@ -10,6 +10,7 @@ import os
 import re
 from dataclasses import dataclass
 from functools import lru_cache
+from threading import Timer
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,7 @@ PORTION_BYTES = 3 << 20
 SEGMENT_START = re.compile(r"(?<=\S)(?=[ \t\n\v\f\r])|(?<=[a-z])(?=[,.])")
 
 _MEMORY_BYTES = 6 << 20
+_IDLE_SECONDS = 15
 _SEGMENTS_AT_ONCE = 2_000
 _STOPS = byte_class(b",.")
 # Non-ASCII white space is two bytes that start with C2, or three that start with one of these.
@@ -103,10 +105,23 @@ class Encoder:
         self._known, self._uses = self._known.take(kept), self._uses[kept]
 
 
-@lru_cache(maxsize=1)
-def encoder_for(path: str) -> Encoder:
-    """The process's encoder for a tokenizer file, which must lie at the same path on every executor."""
-    return Encoder(path)
+class _SharedEncoder:
+    """The process's encoder. The tasks of a stage hand it on, and it frees its memory once none has asked for it."""
+
+    def __init__(self) -> None:
+        self._load = lru_cache(maxsize=1)(Encoder)
+        self._expiry = Timer(_IDLE_SECONDS, self._load.cache_clear)
+
+    def __call__(self, path: str) -> Encoder:
+        """The encoder for a tokenizer file, which must lie at the same path on every executor."""
+        self._expiry.cancel()
+        self._expiry = Timer(_IDLE_SECONDS, self._load.cache_clear)
+        self._expiry.daemon = True
+        self._expiry.start()
+        return self._load(path)
+
+
+encoder_for = _SharedEncoder()
 
 
 def _segment_starts(texts: Texts) -> np.ndarray:

@@ -118,6 +118,8 @@ def text_portions(
     batches: Iterable[pa.RecordBatch], column: str = "text", max_bytes: int = PORTION_BYTES
 ) -> Iterator[tuple[pa.RecordBatch, Texts]]:
     """A partition in portions of bounded size: the rows, and their texts."""
+    # Workers outlive their tasks, and Arrow would keep what an earlier one needed.
+    pa.default_memory_pool().release_unused()
     for batch in batches:
         for rows in portions(batch[column], max_bytes):
             yield batch[rows], Texts.of(batch[column][rows])

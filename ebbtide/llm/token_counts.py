@@ -124,10 +124,11 @@ def _count(batches: Batches, tokenizer: str) -> Batches:
 def _follow_edits(batches: Batches, tokenizer: str) -> Batches:
     documents: list[CountedText] = []
     for batch, _ in text_portions(batches, max_bytes=PORTION_BYTES):
+        encoder = encoder_for(tokenizer)
         for row in batch.to_pylist():
             if row["is_document"]:
                 tree = SegmentTree.from_bytes(row["tree"])
-                documents.append(CountedText(row["doc_id"], row["text"], tree, encoder_for(tokenizer)))
+                documents.append(CountedText(row["doc_id"], row["text"], tree, encoder))
             elif documents and documents[-1].doc_id == row["doc_id"]:
                 documents[-1].edit(row["start"], row["stop"], row["replacement"])
         finished, documents = documents[:-1], documents[-1:]
