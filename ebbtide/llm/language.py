@@ -18,7 +18,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbtide.llm.arrays import offsets_of, owners
@@ -110,15 +110,14 @@ class LanguageModel:
     def fit(cls, labelled: DataFrame, sample_texts: int = 400, excerpt_chars: int = 250) -> LanguageModel:
         """Learn from ``text`` and ``lang``; rows without a label or a letter teach nothing, and copies count once.
 
-        The sample is bounded: per language, the ``sample_texts`` texts with the lowest hashes each give
-        ``excerpt_chars`` characters from a random place. That also bounds the model that is broadcast.
+        The sample is bounded: a language's texts are hashed into ``sample_texts`` strata, and one text of each
+        gives ``excerpt_chars`` characters from a random place. That also bounds the model that is broadcast.
         """
         usable = labelled.where(F.col("lang").isNotNull() & _has_letter("text")).select(
             F.col("lang").cast("string"), F.xxhash64("text").alias("draw"), "text"
         )
-        place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-        drawn = usable.select("lang", "draw").distinct().withColumn("place", place).where(f"place <= {sample_texts}")
-        chosen = drawn.drop("place").limit(MAX_LANGUAGES * sample_texts + 1).collect()
+        drawn = usable.groupBy("lang", F.pmod("draw", F.lit(sample_texts))).agg(F.min("draw").alias("draw"))
+        chosen = drawn.select("lang", "draw").limit(MAX_LANGUAGES * sample_texts + 1).collect()
         if len({row.lang for row in chosen}) > MAX_LANGUAGES:
             raise ValueError(f"lang has more than {MAX_LANGUAGES} different values")
 
