@@ -16,6 +16,7 @@ from ebbtide.session import run_folder, ship_package
 from ebbtide.sources.files import remove_scratch
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BLOOM_WORD_BITS = 21
 
 _scratch_paths: ContextVar[list[str]] = ContextVar("scratch_paths")
 
@@ -66,29 +67,39 @@ def map_batches(rows: DataFrame, step: Callable[..., Batches], schema: str, **se
 def one_row_per_id(rows: DataFrame, key: str = "doc_id") -> DataFrame:
     """Leave out the rows without an id, and of the rows that share one keep that which sorts first as JSON.
 
-    Only the ids are shuffled to find out whether any is repeated, and usually none is.
+    The ids alone are shuffled to find the repeated ones. Whole rows follow only where their id may be among those.
     """
     named = rows.where(F.col(key).isNotNull())
-    if not named.groupBy(key).agg(F.count("*").alias("copies")).where("copies > 1").count():
+    repeated = named.groupBy(key).agg(F.count("*").alias("copies")).where("copies > 1")
+    if not repeated.count():
         return named
-    return named.groupBy(key).agg(F.min_by(F.struct("*"), F.to_json(F.struct("*"))).alias("row")).select("row.*")
+    doubtful, others = split_by_ids(named, stored(repeated), key)
+    first = F.min_by(F.struct("*"), F.to_json(F.struct("*")))
+    return others.union(doubtful.groupBy(key).agg(first.alias("row")).select("row.*"))
 
 
-def split_by_ids(docs: DataFrame, listed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The documents whose ``doc_id`` may be in a stored table, and those whose id is surely not.
+def bloom_test(rows: DataFrame, listed: DataFrame, hashed: Column) -> DataFrame:
+    """Each whole ``row`` with ``may_be_listed``, which is false only if no listed row has its 64-bit hash.
 
-    Only the former need be shuffled to meet that table. They are told apart by a broadcast Bloom filter, which has
-    at most ``2 ** 21`` rows of two numbers however many ids there are.
+    The rows are not shuffled. They meet a broadcast Bloom filter that sets three bits of one word per hash, and that
+    has at most ``2 ** 21`` words however long the list is. Ten million hashes let about 1% of the other rows pass.
     """
+    word = F.shiftrightunsigned(hashed, 64 - _BLOOM_WORD_BITS).alias("word")
+    places = (F.shiftright(hashed, shift).bitwiseAND(63).cast("int") for shift in (0, 6, 12))
+    first, second, third = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
+    mask = first.bitwiseOR(second).bitwiseOR(third)
+    words = F.broadcast(listed.groupBy(word).agg(F.bit_or(mask).alias("bits")))
+    marked = rows.select(F.struct("*").alias("row"), word, mask.alias("mask"))
+    return marked.join(words, "word", "left").selectExpr("row", "(bits & mask) <=> mask AS may_be_listed")
 
-    def marked(rows: DataFrame, *columns: str) -> DataFrame:
-        draw = "xxhash64(bigint(doc_id))"
-        return rows.selectExpr(*columns, f"shiftrightunsigned({draw}, 43) word", f"shiftleft(1L, int({draw} & 63)) bit")
 
-    words = F.broadcast(marked(listed).groupBy("word").agg(F.bit_or("bit").alias("bits")))
-    tested = marked(docs, "struct(*) AS doc").join(words, "word", "left")
-    may_be_listed = F.expr("coalesce(bits & bit != 0, false)")
-    return tested.where(may_be_listed).select("doc.*"), tested.where(~may_be_listed).select("doc.*")
+def split_by_ids(rows: DataFrame, listed: DataFrame, key: str = "doc_id") -> tuple[DataFrame, DataFrame]:
+    """The rows whose id may be in a stored table, and those whose id is surely not.
+
+    Only the former need be shuffled to meet that table. Ids are compared as text, so their types may differ.
+    """
+    tested = bloom_test(rows, listed, F.xxhash64(F.col(key).cast("string")))
+    return tested.where("may_be_listed").select("row.*"), tested.where("NOT may_be_listed").select("row.*")
 
 
 def without_ids(docs: DataFrame, listed: DataFrame) -> DataFrame:
