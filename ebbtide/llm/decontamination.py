@@ -17,7 +17,8 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ebbtide.llm.frames import covered, merge_spans, one_row_per_id, split_by_ids, stored, without_ids
+from ebbtide.llm.frames import bloom_test, covered, merge_spans, one_row_per_id, split_by_ids, stored, without_ids
+from ebbtide.operators.joins import salted_join
 
 WINDOW_WORDS = 10
 MAX_BROADCAST_BYTES = 64 << 20
@@ -33,7 +34,8 @@ def find_contamination(
 ) -> DataFrame:
     """Per document: ``doc_id``, ``n_words``, the word ranges ``spans`` that are hit, ``n_hit`` and ``item_ids``.
 
-    The benchmark's windows are broadcast if they measure at most ``max_broadcast_bytes``, and shuffled otherwise.
+    The benchmark's windows are broadcast if they measure at most ``max_broadcast_bytes``. Of a larger benchmark only
+    a Bloom filter is, and the windows that pass it are verified in a join. The result is the same.
     """
     return _scan(one_row_per_id(docs.select("doc_id", "text")), benchmark, window_words, max_broadcast_bytes)
 
@@ -89,7 +91,6 @@ def _scan(
     known = stored(_benchmark_windows(benchmark, window_words))
     row_bytes = "96 + 16 * (size(item_words) + size(item_ids)) + octet_length(concat_ws('', item_words))"
     widths, size = known.selectExpr("collect_set(size(item_words))", f"coalesce(sum({row_bytes}), 0)").first()
-    known = known.hint("broadcast" if size <= max_broadcast_bytes else "merge")
 
     # A width of 0 gives one row per document, which carries its number of words whether or not it is hit.
     windows = (
@@ -99,12 +100,8 @@ def _scan(
         .withColumn("start", F.expr("explode(sequence(0, IF(width = 0, 0, size(words) - width)))"))
         .selectExpr("doc_id", "size(words) AS n_words", "start", "width", "slice(words, start + 1, width) AS window")
     )
-    same_words = F.expr("size(window) = size(item_words) AND window >= item_words AND window <= item_words")
-    hits = (
-        windows.join(known, (F.xxhash64("window") == F.col("item_hash")) & same_words, "left")
-        .where("width = 0 OR item_hash IS NOT NULL")
-        .selectExpr("doc_id", "n_words", "start", "start + width AS stop", "item_ids")
-    )
+    look_up = _look_up_in_broadcast if size <= max_broadcast_bytes else _look_up_in_join
+    hits = look_up(windows, known).selectExpr("doc_id", "n_words", "start", "start + width AS stop", "item_ids")
     totals = [
         F.max("n_words").cast("long").alias("n_words"),
         F.sort_array(F.array_distinct(F.flatten(F.collect_set("item_ids")))).alias("item_ids"),
@@ -114,3 +111,19 @@ def _scan(
         .withColumn("spans", F.expr("filter(spans, span -> span.stop > span.start)"))
         .select("doc_id", "n_words", "spans", covered().alias("n_hit"), "item_ids")
     )
+
+
+def _look_up_in_broadcast(windows: DataFrame, known: DataFrame) -> DataFrame:
+    """The windows that are known, with their ``item_ids``, and the empty ones."""
+    # Written as an equality, the words would become part of the join's key, and be copied for every window.
+    same_words = F.expr("size(window) = size(item_words) AND window >= item_words AND window <= item_words")
+    joined = windows.join(F.broadcast(known), (F.xxhash64("window") == F.col("item_hash")) & same_words, "left")
+    return joined.where("width = 0 OR item_hash IS NOT NULL")
+
+
+def _look_up_in_join(windows: DataFrame, known: DataFrame) -> DataFrame:
+    """The same rows. Only likely hits are shuffled, and a passage that many documents quote is salted."""
+    tested = bloom_test(windows.withColumn("item_hash", F.xxhash64("window")), known, F.col("item_hash"))
+    likely = stored(tested.where("may_be_listed OR row.width = 0").select("row.*"))
+    hits = salted_join(likely.where("width > 0"), known.hint("merge"), "item_hash").where("window = item_words")
+    return hits.unionByName(likely.where("width = 0"), allowMissingColumns=True)

@@ -44,6 +44,12 @@ def test_hits_equal_brute_force_without_python(spark, max_bytes, join):
     assert by_id(found, "n_words", "n_hit", "item_ids") == dict(enumerate(map(brute_force, texts)))
 
 
+def test_a_much_quoted_item_of_a_benchmark_too_large_to_broadcast(spark, either_join):
+    texts = [f"{prose(n, 40)} {QUESTION if n % 3 == 0 else ''}" for n in range(100, 190)]
+    found = find_contamination(documents(spark, texts), benchmark(spark), max_broadcast_bytes=0)
+    assert by_id(found, "n_words", "n_hit", "item_ids") == dict(enumerate(map(brute_force, texts)))
+
+
 def test_the_report_equals_its_sql(spark, small_dir):
     connection = duckdb.connect()
     for name in ("documents", "benchmark"):
