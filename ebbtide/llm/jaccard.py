@@ -28,6 +28,7 @@ from ebbtide.llm.frames import map_batches, one_row_per_id, stored, stores_only_
 from ebbtide.llm.linking import linked_groups
 from ebbtide.llm.shingles import ShingleSets
 from ebbtide.llm.texts import Texts, text_portions
+from ebbtide.operators.joins import salted_join
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
@@ -79,6 +80,19 @@ class JaccardJoin:
         """Every link between different sets: the ids ``a < b`` of :meth:`members`, and their ``similarity``."""
         return self._verify(self._all_candidates(self._buckets.withColumn("label", F.col("doc_id"))))
 
+    def link_counts(self) -> DataFrame:
+        """The rows of :meth:`members` with ``n_links``, the number of other documents that each links with.
+
+        Copies count as weights of their set and are never paired. Near copies are, as in :meth:`pairs`.
+        """
+        members = stored(self.members())
+        copies = members.groupBy("set_id").agg(F.count("*").alias("copies"))
+        both_ways = self.pairs().selectExpr("stack(2, a, b, b, a) AS (set_id, partner)")
+        partners = both_ways.join(copies.toDF("partner", "copies"), "partner").select("set_id", "copies")
+        linked = partners.union(copies.selectExpr("set_id", "copies - 1"))
+        totals = linked.groupBy("set_id").agg(F.sum("copies").alias("n_links"))
+        return salted_join(members, totals, "set_id").select(*members.columns, "n_links")
+
     def components(self) -> DataFrame:
         """Per document: ``doc_id``, ``n_shingles`` and ``component_id``, the least id that links lead to.
 

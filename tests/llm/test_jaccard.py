@@ -96,6 +96,12 @@ def test_pairs_and_members_hold_every_link(spark):
     assert all((set_id[a] == set_id[b]) == (value == 1) for (a, b), value in every.items())
 
 
+def test_link_counts_equal_brute_force(spark, either_join):
+    every = links({doc_id: shingles(text, 5) for doc_id, text in enumerate(corpus())}, 0.8)
+    expected = {doc_id: sum(doc_id in pair for pair in every) for doc_id in range(len(corpus()))}
+    assert by_id(JaccardJoin(documents(spark, corpus())).link_counts(), "n_links") == expected
+
+
 def test_a_crowd_of_near_copies_is_connected_by_few_pairs(spark, monkeypatch):
     verified, verify = [], JaccardJoin._verify
 
