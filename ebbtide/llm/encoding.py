@@ -8,12 +8,14 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from dataclasses import dataclass
 from functools import lru_cache
 from threading import Timer
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
@@ -28,11 +30,18 @@ SEGMENT_START = re.compile(r"(?<=\S)(?=[ \t\n\v\f\r])|(?<=[a-z])(?=[,.])")
 
 _MEMORY_BYTES = 6 << 20
 _IDLE_SECONDS = 15
-_SEGMENTS_AT_ONCE = 2_000
 _STOPS = byte_class(b",.")
 # Non-ASCII white space is two bytes that start with C2, or three that start with one of these.
 _SPACE_LEADS = byte_class(b"\xe1\xe2\xe3")
 
+# Latin and Cyrillic letters, and the pattern of byte-level pre-tokens for text of those and ASCII.
+_ALPHABET = "A-Za-zÀ-ÖØ-öø-ɏЀ-ҁ"
+_PRE_TOKEN = re.compile(rf"'s|'t|'re|'ve|'m|'ll|'d| ?[{_ALPHABET}]+| ?[0-9]+| ?[^\s{_ALPHABET}0-9]+|\s+(?!\S)|\s+")
+_OTHER_CHARACTER = rf"[^\t-\r -~{_ALPHABET}]"
+# A byte-level vocabulary writes visible Latin-1 bytes as themselves, and these in turn from U+0100 on.
+_INVISIBLE_BYTES = (*range(0x21), *range(0x7F, 0xA1), 0xAD)
+_BYTE_SYMBOLS = [0x100 + _INVISIBLE_BYTES.index(byte) if byte in _INVISIBLE_BYTES else byte for byte in range(256)]
+
 
 def default_tokenizer() -> str:
     """The path of the standard vocabulary, in the folder that ``TOKENIZER_DIR`` names."""
@@ -67,6 +76,8 @@ class Encoder:
             raise ValueError(f"{path} is not a plain byte-level BPE tokenizer")
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._merge = self._tokenizer.model.tokenize
+        self._unusual = re.compile("|".join([_OTHER_CHARACTER, *(re.escape(token.content) for token in added)]))
         self._known = pa.array([], pa.binary())
         self._offsets, self._ids = np.zeros(1, np.int64), np.empty(0, np.uint32)
         self._uses = np.empty(0, np.int64)
@@ -78,24 +89,39 @@ class Encoder:
         if self._known.nbytes > _MEMORY_BYTES:
             self._forget_rare_segments()
         starts = _segment_starts(texts)
-        segments = Texts(texts.data, np.append(starts, len(texts.data))).to_arrow()
-        # Codes count up in the order of first appearance, so the known segments keep theirs.
-        coded = pa.concat_arrays([self._known, segments]).dictionary_encode()
-        codes = coded.indices.to_numpy()[len(self._known) :]
-        self._learn(coded.dictionary)
+        coded = Texts(texts.data, np.append(starts, len(texts.data))).to_arrow().dictionary_encode()
+        codes = self._places(coded.dictionary)[coded.indices.to_numpy()]
         self._uses += np.bincount(codes, minlength=len(self._uses))
         id_starts, offsets = self._offsets[codes], np.searchsorted(starts, texts.offsets)
         return Segments(starts, self._offsets[codes + 1] - id_starts, offsets, id_starts, self._ids)
 
+    def _places(self, distinct: pa.Array) -> np.ndarray:
+        """Where each of these different segments is remembered, once the new ones are learned."""
+        asked = pc.index_in(self._known, distinct).fill_null(-1).to_numpy()
+        places = np.full(len(distinct), -1)
+        places[asked[asked >= 0]] = np.flatnonzero(asked >= 0)
+        new = np.flatnonzero(places < 0)
+        places[new] = len(self._known) + np.arange(len(new))
+        self._learn(distinct.take(new))
+        return places
+
     def _learn(self, segments: pa.Array) -> None:
-        ids, counts = [self._ids], [np.diff(self._offsets)]
-        for first in range(len(self._known), len(segments), _SEGMENTS_AT_ONCE):
-            words = segments[first : first + _SEGMENTS_AT_ONCE].cast(pa.string()).to_pylist()
-            encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoding.ids, np.uint32))
-            counts.append(np.bincount(encoding.word_ids, minlength=len(words)))
-        self._known, self._ids, self._offsets = segments, np.concatenate(ids), offsets_of(np.concatenate(counts))
-        self._uses = np.pad(self._uses, (0, len(segments) - len(self._uses)))
+        ids, stops = array("I"), array("q")
+        for segment in segments.cast(pa.string()).to_numpy(zero_copy_only=False):
+            ids.extend(self._segment_ids(segment))
+            stops.append(len(self._ids) + len(ids))
+        self._known, self._uses = pa.concat_arrays([self._known, segments]), np.pad(self._uses, (0, len(segments)))
+        self._ids, self._offsets = np.append(self._ids, ids), np.append(self._offsets, stops)
+
+    def _segment_ids(self, segment: str) -> list[int]:
+        """Ordinary pre-tokens go straight to the merges, which take a fifth of the time of the whole tokenizer."""
+        if self._unusual.search(segment):
+            return self._tokenizer.encode(segment, add_special_tokens=False).ids
+        return [
+            token.id
+            for pre_token in _PRE_TOKEN.findall(segment)
+            for token in self._merge(pre_token.encode().decode("latin-1").translate(_BYTE_SYMBOLS))
+        ]
 
     def _forget_rare_segments(self) -> None:
         by_use = np.argsort(-self._uses, kind="stable")

@@ -39,6 +39,12 @@ def test_segments_give_the_ids_of_the_whole_text(plain_ids, texts):
     assert [segments.ids(row).tolist() for row in range(len(texts))] == list(map(plain_ids, texts))
 
 
+def test_every_latin_and_cyrillic_character_is_split_as_the_tokenizer_does(plain_ids):
+    texts = ["{0}a{0} {0}{0}1{0}!{0}'{0}\n{0}  {0}".format(chr(code)) for code in range(0x530)]
+    segments = Encoder(default_tokenizer()).encode(Texts.of(pa.array(texts)))
+    assert [segments.ids(row).tolist() for row in range(len(texts))] == list(map(plain_ids, texts))
+
+
 def test_an_encoder_that_forgets_segments_stays_right(plain_ids, monkeypatch):
     monkeypatch.setattr(encoding, "_MEMORY_BYTES", 2_000)
     encoder = Encoder(default_tokenizer())
