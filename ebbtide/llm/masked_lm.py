@@ -1,7 +1,8 @@
 """Scoring documents by masked pseudo-likelihood (Salazar et al., 2020), with a model trained on the corpus.
 
-Tokens are the runs between white space, with A-Z lower-cased. The most frequent have an id of their own. The
-others share ids by hash, and divide that id's probability evenly, so that gibberish does not look likely.
+Tokens are the runs between white space, with A-Z lower-cased. Every word that reaches a minimum count has an id of
+its own, so the network grows with the corpus. Rarer words share ids by hash, and each takes the part of that id's
+probability that its own count gives it; an unseen word counts as seen once. Those counts stay in a table in Spark.
 
 Training is data-parallel: in each round every task runs Adagrad over its documents from the same weights, and
 Spark averages the results (McMahan et al., 2017). The weights thus depend slightly on how the input is
@@ -10,26 +11,34 @@ partitioned. Each document takes part in one round per epoch.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
+from functools import cached_property
+from itertools import islice
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ebbtide.llm.arrays import Batches, mix, offsets_of, owners, ranges
+from ebbtide.llm.arrays import Batches, columns, mix, offsets_of, owners, ranges
 from ebbtide.llm.frames import map_batches, stored
 from ebbtide.llm.texts import WHITESPACE, Texts, portions, text_portions
 from ebbtide.llm.window_network import NetworkShape, WindowNetwork
 from ebbtide.session import ship_package
 
+# With 15% of the tokens masked, a rarer word is predicted fewer than three times in an epoch.
+MIN_COUNT = 20
+
 _COUNTED_AT_ONCE = 1 << 21
 _SCORED_AT_ONCE = 1 << 12
-_WEIGHTS_PER_SLICE = 1 << 10
+_WEIGHTS_PER_SLICE = 1 << 12
+_SLICES_AT_ONCE = 1 << 8
 _TASKS_PER_MERGE = 1 << 10
+_STEP_COLUMNS = ["first", "examples", "changed", "step"]
 
 
 @dataclass(frozen=True)
@@ -44,19 +53,49 @@ class Schedule:
     seed: int = 42
 
 
+@dataclass(frozen=True)
+class Vocabulary:
+    """The ``frequent`` hashes have the first of ``size`` ids, one each. All other words share the rest."""
+
+    frequent: np.ndarray
+    size: int
+
+    def ids(self, hashes: np.ndarray) -> np.ndarray:
+        words, first_shared = hashes.view(np.int64), len(self.frequent)
+        own_ids = self._index.get_indexer(words)
+        return np.where(own_ids >= 0, own_ids, first_shared + words % (self.size - first_shared))
+
+    @cached_property
+    def _index(self) -> pd.Index:
+        return pd.Index(self.frequent)
+
+
 @dataclass(frozen=True)
 class MaskedModel:
-    """``frequent`` holds the hashes of the words with their own id, ``sharers`` the number of words under each id."""
+    """``sharers`` is, for each id, 1 plus the occurrences of the rare words under it.
+
+    ``rare_counts`` has each rare ``word`` with its count ``n``. The copy of the model that tasks get goes without.
+    """
 
     shape: NetworkShape
-    frequent: np.ndarray
+    vocabulary: Vocabulary
     sharers: np.ndarray
     weights: np.ndarray
+    rare_counts: DataFrame | None
 
     @classmethod
-    def fit(cls, docs: DataFrame, shape: NetworkShape = NetworkShape(), schedule: Schedule = Schedule()) -> MaskedModel:
-        """Count and train on all texts. Null ones add nothing, and without any, all ids are equally likely."""
-        model = cls._from_counts(docs.select("text"), shape, schedule.seed)
+    def fit(
+        cls,
+        docs: DataFrame,
+        shape: NetworkShape = NetworkShape(),
+        schedule: Schedule = Schedule(),
+        min_count: int = MIN_COUNT,
+    ) -> MaskedModel:
+        """Count and train on all texts. Null ones add nothing, and without any, all ids are equally likely.
+
+        The shape gets as many splits as it needs to give an id to every word that occurs ``min_count`` times.
+        """
+        model = cls._from_counts(docs.select("text"), shape, min_count, schedule.seed)
         for number in range(schedule.epochs * schedule.rounds):
             turn = F.pmod(F.xxhash64("text"), F.lit(schedule.rounds)) == number % schedule.rounds
             model = model._trained_on(docs.select("text").where(turn), replace(schedule, seed=schedule.seed + number))
@@ -69,19 +108,34 @@ class MaskedModel:
         negated mean. A null or blank text has no tokens, a log-likelihood of 0 and a null perplexity.
         """
         ship_package(docs.sparkSession)
-        shared = docs.sparkSession.sparkContext.broadcast(self)
+        shared = docs.sparkSession.sparkContext.broadcast(replace(self, rare_counts=None))
 
-        @F.arrow_udf("n_tokens long, log_likelihood double")
+        @F.arrow_udf("n_tokens long, n_rare long, log_likelihood double")
         def pseudo_likelihood(texts: pa.Array) -> pa.Array:
-            return pa.concat_arrays([shared.value.score_texts(Texts.of(texts[rows])) for rows in portions(texts)])
-
-        scores = pseudo_likelihood("text")
-        return docs.withColumns({name: scores[name] for name in ("n_tokens", "log_likelihood")}).withColumn(
-            "perplexity", F.expr("exp(try_divide(-log_likelihood, n_tokens))")
+            return pa.concat_arrays([shared.value._score_texts(Texts.of(texts[rows])) for rows in portions(texts)])
+
+        # These names are longer than any of the caller's, so they cannot clash.
+        key = "_" * max(map(len, docs.columns)) + "key"
+        scores, rare = f"{key}_scores", f"{key}_rare"
+        scored = docs.withColumns({key: F.xxhash64("text"), scores: pseudo_likelihood("text")})
+        joined = scored.join(self._mean_log_counts(docs).toDF(key, rare), key, "left")
+        total = F.col(scores)["log_likelihood"] + F.col(scores)["n_rare"] * F.coalesce(rare, F.lit(0.0))
+        return (
+            joined.withColumns({"n_tokens": F.col(scores)["n_tokens"], "log_likelihood": total})
+            .withColumn("perplexity", F.expr("exp(try_divide(-log_likelihood, n_tokens))"))
+            .drop(key, scores, rare)
         )
 
-    def score_texts(self, texts: Texts) -> pa.StructArray:
-        """The number of tokens and the pseudo-log-likelihood of each text of a portion."""
+    def _mean_log_counts(self, docs: DataFrame) -> DataFrame:
+        """By the hash of a text, the mean ``ln count`` of its rare tokens. Copies of a text leave a mean as it is."""
+        vocabulary = docs.sparkSession.sparkContext.broadcast(self.vocabulary)
+        keyed = docs.select(F.xxhash64("text").alias("key"), "text")
+        tokens = map_batches(keyed, _rare_tokens, "key long, word long", vocabulary=vocabulary)
+        counted = tokens.join(self.rare_counts, "word", "left")
+        return stored(counted.groupBy("key").agg(F.expr("avg(ln(coalesce(n, 1))) AS mean")))
+
+    def _score_texts(self, texts: Texts) -> pa.StructArray:
+        """Each text's tokens, its rare ones, and its pseudo-log-likelihood if each of those had a count of 1."""
         network = WindowNetwork(self.shape, self.weights)
         tokens, places, counts = self.lay_out(texts)
         scores = -np.log(self.sharers)[tokens[places]]
@@ -89,17 +143,15 @@ class MaskedModel:
             lot = slice(first, first + _SCORED_AT_ONCE)
             scores[lot] += network.log_probabilities(*self.examples(tokens, places[lot]))
         totals = np.bincount(owners(counts), scores, len(counts)).astype(float)
-        return pa.StructArray.from_arrays([counts, totals], ["n_tokens", "log_likelihood"])
+        rare = np.bincount(owners(counts)[tokens[places] >= len(self.vocabulary.frequent)], minlength=len(counts))
+        return pa.StructArray.from_arrays([counts, rare, totals], ["n_tokens", "n_rare", "log_likelihood"])
 
     def lay_out(self, texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The ids of all texts in one array with padding between them, their places in it, and their counts."""
         words, radius = texts.words(~WHITESPACE), self.shape.radius
-        hashes = words.hashes.view(np.int64)
-        own_ids = pc.index_in(hashes, pa.array(self.frequent)).fill_null(-1).to_numpy()
-        shared_ids = len(self.frequent) + hashes % (self.shape.tokens - len(self.frequent))
         starts = offsets_of(words.counts + radius) + radius
         places, tokens = ranges(starts[:-1], words.counts), np.full(starts[-1], self.shape.padding)
-        tokens[places] = np.where(own_ids >= 0, own_ids, shared_ids)
+        tokens[places] = self.vocabulary.ids(words.hashes)
         return tokens, places, words.counts
 
     def examples(self, tokens: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -108,34 +160,35 @@ class MaskedModel:
         return tokens[around[:, None] + places], tokens[places]
 
     @classmethod
-    def _from_counts(cls, texts: DataFrame, shape: NetworkShape, seed: int) -> MaskedModel:
+    def _from_counts(cls, texts: DataFrame, shape: NetworkShape, min_count: int, seed: int) -> MaskedModel:
         """Both lists that are collected here have at most one row per id."""
         partial_counts = map_batches(texts, _count_words, "word long, n long")
         counts = stored(partial_counts.groupBy("word").agg(F.sum("n").alias("n")))
-        top = counts.orderBy(F.desc("n"), "word").limit(shape.tokens - shape.classes).collect()
-        frequent, frequent_counts = np.array(top, np.int64).reshape(-1, 2).T
-        shared = shape.tokens - len(frequent)
-        by_id = counts.groupBy(F.pmod("word", F.lit(shared))).agg(F.sum("n"), F.count("*")).collect()
-
-        totals, sharers = np.zeros((2, shape.tokens), np.int64)
+        common, rare = counts.where(F.col("n") >= min_count), counts.where(F.col("n") < min_count)
+        ranked = common.toArrow().sort_by([("n", "descending"), ("word", "ascending")])
+        frequent, frequent_counts = columns(ranked, "word", "n")
+        shape = replace(shape, splits=max(shape.splits, len(frequent) + shape.classes - shape.roots))
+        by_id = rare.groupBy(F.pmod("word", F.lit(shape.tokens - len(frequent)))).agg(F.sum("n")).collect()
+
+        totals = np.zeros(shape.tokens, np.int64)
+        for number, total in by_id:
+            totals[len(frequent) + number] = total
+        sharers = totals + 1
         totals[: len(frequent)] = frequent_counts
-        for number, total, words in by_id:
-            totals[len(frequent) + number], sharers[len(frequent) + number] = total, words
-        np.subtract.at(totals, len(frequent) + frequent % shared, frequent_counts)
-        np.subtract.at(sharers, len(frequent) + frequent % shared, 1)
-        return cls(shape, frequent.copy(), sharers + 1, WindowNetwork.untrained(shape, totals, seed).weights)
+        weights = WindowNetwork.untrained(shape, totals, seed).weights
+        return cls(shape, Vocabulary(frequent, shape.tokens), sharers, weights, rare)
 
     def _trained_on(self, texts: DataFrame, schedule: Schedule) -> MaskedModel:
         """One round. The tasks' steps are summed slice by slice in two levels, and only one model is collected."""
-        shared = texts.sparkSession.sparkContext.broadcast(self)
-        schema = "first long, examples long, step binary"
+        shared = texts.sparkSession.sparkContext.broadcast(replace(self, rare_counts=None))
+        schema = "first long, examples long, changed binary, step binary"
         steps = map_batches(texts, _local_steps, schema, model=shared, schedule=schedule)
         lane = F.expr(f"spark_partition_id() DIV {_TASKS_PER_MERGE}")
         in_lanes = steps.withColumn("lane", lane).repartition("lane", "first")
         summed = map_batches(map_batches(in_lanes, _sum_steps, schema).repartition("first"), _sum_steps, schema)
         weights = self.weights.copy()
-        for first, examples, step in summed.collect():
-            weights[first : first + _WEIGHTS_PER_SLICE] += np.frombuffer(step, np.float32) / examples
+        for first, examples, changed, step in stored(summed).toLocalIterator():
+            weights[first + _places(changed)] += np.frombuffer(step, np.float32) / examples
         shared.destroy()
         return replace(self, weights=weights)
 
@@ -157,30 +210,51 @@ def _word_lots(batches: Batches) -> Iterator[np.ndarray]:
         yield np.concatenate(pending)
 
 
+def _rare_tokens(batches: Batches, vocabulary: Broadcast) -> Batches:
+    known: Vocabulary = vocabulary.value
+    for rows, texts in text_portions(batches):
+        words = texts.words(~WHITESPACE)
+        rare = known.ids(words.hashes) >= len(known.frequent)
+        keys = rows["key"].take(owners(words.counts)[rare])
+        yield pa.record_batch({"key": keys, "word": words.hashes[rare].view(np.int64)})
+
+
 def _local_steps(batches: Batches, model: Broadcast, schedule: Schedule) -> Batches:
     """Train on one partition. Gives the change of the weights, times the number of examples behind it."""
     start: MaskedModel = model.value
-    network, squares, examples = WindowNetwork(start.shape, start.weights.copy()), np.ones_like(start.weights), 0
+    network, examples = WindowNetwork(start.shape, start.weights.copy()), 0
+    squares = [np.ones_like(table) for table in network.tables]
     for _, texts in text_portions(batches):
         tokens, places, _ = start.lay_out(texts)
         random = np.random.default_rng([schedule.seed, int(mix(tokens).sum())])
         masked = random.permutation(places[random.random(len(places)) < schedule.mask_share])
         examples += len(masked)
         for first in range(0, len(masked), schedule.batch_tokens):
-            slope = network.gradient(*start.examples(tokens, masked[first : first + schedule.batch_tokens]))
-            squares += slope * slope
-            network.weights -= schedule.learning_rate * slope / np.sqrt(squares)
+            slopes = network.sparse_gradient(*start.examples(tokens, masked[first : first + schedule.batch_tokens]))
+            for table, summed, (rows, slope) in zip(network.tables, squares, slopes):
+                summed[rows] = so_far = summed.take(rows, axis=0) + slope * slope
+                table[rows] = table.take(rows, axis=0) - schedule.learning_rate * slope / np.sqrt(so_far)
     if examples:
-        step, firsts = (network.weights - start.weights) * examples, range(0, len(squares), _WEIGHTS_PER_SLICE)
-        slices = [step[first : first + _WEIGHTS_PER_SLICE].tobytes() for first in firsts]
-        yield pa.record_batch({"first": firsts, "examples": [examples] * len(firsts), "step": slices})
+        step = np.subtract(network.weights, start.weights, out=network.weights)
+        firsts = range(0, len(step), _WEIGHTS_PER_SLICE)
+        yield from _packed((first, examples, step[first : first + _WEIGHTS_PER_SLICE] * examples) for first in firsts)
 
 
 def _sum_steps(batches: Batches) -> Batches:
-    counts, sums = {}, {}
+    counts, sums = Counter(), defaultdict(lambda: np.zeros(_WEIGHTS_PER_SLICE, np.float32))
     for batch in batches:
-        for first, examples, step in zip(*batch.select(["first", "examples", "step"]).to_pydict().values()):
-            counts[first] = counts.get(first, 0) + examples
-            sums[first] = sums.get(first, 0) + np.frombuffer(step, np.float32)
-    steps = [step.tobytes() for step in sums.values()]
-    yield pa.record_batch({"first": list(counts), "examples": list(counts.values()), "step": steps})
+        for first, examples, changed, step in zip(*batch.select(_STEP_COLUMNS).to_pydict().values()):
+            counts[first] += examples
+            sums[first][_places(changed)] += np.frombuffer(step, np.float32)
+    yield from _packed((first, counts[first], step) for first, step in sums.items())
+
+
+def _packed(slices: Iterable[tuple[int, int, np.ndarray]]) -> Batches:
+    """Each slice of a step as a bit per weight and the changes that are not 0: a task meets only some of the words."""
+    rows = ((first, n, np.packbits(step != 0).tobytes(), step[step != 0].tobytes()) for first, n, step in slices)
+    while lot := list(islice(rows, _SLICES_AT_ONCE)):
+        yield pa.record_batch(dict(zip(_STEP_COLUMNS, zip(*lot))))
+
+
+def _places(changed: bytes) -> np.ndarray:
+    return np.flatnonzero(np.unpackbits(np.frombuffer(changed, np.uint8)).view(bool))

@@ -1,8 +1,9 @@
 """A small network that predicts a masked token from the tokens on both sides of it.
 
 Each place in the window has its own embeddings; their sum passes through ``tanh``. The output is factored
-into a class and a token within the class (Goodman, 2001), so a prediction costs the square root of the
-vocabulary. All weights lie in one vector, which Spark can cut up and average.
+into a class and a member of the class (Goodman, 2001). A larger vocabulary splits the members in two, again and
+again (Morin and Bengio, 2005), so each doubling adds one decision to a prediction. All weights lie in one vector,
+which Spark can cut up and average.
 """
 
 from __future__ import annotations
@@ -18,16 +19,25 @@ from ebbtide.llm.arrays import offsets_of
 
 @dataclass(frozen=True)
 class NetworkShape:
-    """``radius`` tokens on each side, ``hidden`` units, and a vocabulary of ``classes`` squared tokens."""
+    """``radius`` tokens on each side, ``hidden`` units, and ``classes`` squared tokens plus one for each split.
+
+    The members of the classes are the first nodes of a forest. Node ``i < splits`` has the children ``roots + 2 * i``
+    and the next, and token ``t`` is the leaf ``splits + t``.
+    """
 
     radius: int = 2
     hidden: int = 24
     classes: int = 64
+    splits: int = 0
 
     @property
-    def tokens(self) -> int:
+    def roots(self) -> int:
         return self.classes**2
 
+    @property
+    def tokens(self) -> int:
+        return self.roots + self.splits
+
     @property
     def padding(self) -> int:
         """The input token for places beyond either end of a document."""
@@ -36,17 +46,28 @@ class NetworkShape:
     @property
     def layers(self) -> list[tuple[int, ...]]:
         inputs, output = (2 * self.radius, self.tokens + 1, self.hidden), (self.classes, self.hidden + 1)
-        return [inputs, output, (self.classes, *output)]
+        return [inputs, output, (self.classes, *output), (self.splits, self.hidden + 1)]
+
+
+class _Level(NamedTuple):
+    """One decision of each example in ``columns``: its split, the branch to its target, and the log-odds of 1."""
+
+    columns: np.ndarray | slice
+    splits: np.ndarray
+    branches: np.ndarray
+    logits: np.ndarray
 
 
 class _Pass(NamedTuple):
     """A forward pass with one example per column, sorted by class."""
 
     order: np.ndarray
+    roots: np.ndarray
     class_columns: list[slice]
     hidden: np.ndarray
     of_class: np.ndarray
     of_member: np.ndarray
+    levels: list[_Level]
 
 
 class WindowNetwork:
@@ -55,13 +76,22 @@ class WindowNetwork:
         self.shape = shape
         self.weights = np.zeros(ends[-1], np.float32) if weights is None else weights
         parts = np.split(self.weights, ends[:-1])
-        self.embeddings, self.to_class, self.to_member = map(np.reshape, parts, shape.layers)
+        self.embeddings, self.to_class, self.to_member, self.to_branch = map(np.reshape, parts, shape.layers)
+        inputs, outputs = np.split(self.weights, ends[:1])
+        self.tables = inputs.reshape(-1, shape.hidden), outputs.reshape(-1, shape.hidden + 1)
 
     @classmethod
     def untrained(cls, shape: NetworkShape, token_counts: np.ndarray, seed: int) -> WindowNetwork:
         """A network that ignores the context and predicts each token as often as it was counted."""
         network, random = cls(shape), np.random.default_rng(seed)
-        counts = token_counts.reshape(shape.classes, -1) + 0.5
+        totals, stop = np.concatenate((np.zeros(shape.splits), token_counts + 0.5)), shape.splits
+        children = totals[shape.roots :].reshape(-1, 2)
+        while stop:
+            start = max(0, (stop - shape.roots + 1) // 2)
+            totals[start:stop] = children[start:stop].sum(axis=1)
+            stop = start
+        network.to_branch[:, -1] = np.log(children[:, 1] / children[:, 0])
+        counts = totals[: shape.roots].reshape(shape.classes, -1)
         for layer, seen in ((network.to_class, counts.sum(axis=1)), (network.to_member, counts)):
             layer[:] = random.normal(0, shape.hidden**-0.5, layer.shape)
             layer[..., -1] = np.log(seen / seen.sum(axis=-1, keepdims=True))
@@ -70,41 +100,79 @@ class WindowNetwork:
     def log_probabilities(self, contexts: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """``ln P(target | context)``; ``contexts`` has one row per place in the window."""
         done = self._forward(contexts, targets)
-        (classes, members), examples = np.divmod(targets[done.order], self.shape.classes), np.arange(len(targets))
+        (classes, members), examples = np.divmod(done.roots, self.shape.classes), np.arange(len(targets))
+        logs = np.log(done.of_class[classes, examples]) + np.log(done.of_member[members, examples])
+        for columns, _, branches, logits in done.levels:
+            logs[columns] += _log_sigmoid(logits * (2 * branches - 1))
         result = np.empty(len(targets))
-        result[done.order] = np.log(done.of_class[classes, examples]) + np.log(done.of_member[members, examples])
+        result[done.order] = logs
         return result
 
     def gradient(self, contexts: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """The gradient of the summed negative log-probabilities, laid out like ``weights``."""
-        order, class_columns, hidden, class_errors, member_errors = self._forward(contexts, targets)
-        (classes, members), examples = np.divmod(targets[order], self.shape.classes), np.arange(len(targets))
+        slope = WindowNetwork(self.shape, np.zeros_like(self.weights))
+        for table, (rows, values) in zip(slope.tables, self.sparse_gradient(contexts, targets)):
+            table[rows] = values
+        return slope.weights
+
+    def sparse_gradient(self, contexts: np.ndarray, targets: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+        """For each of ``tables``, the distinct rows that the examples touch and the gradient in them."""
+        order, roots, class_columns, hidden, class_errors, member_errors, levels = self._forward(contexts, targets)
+        (classes, members), examples = np.divmod(roots, self.shape.classes), np.arange(len(targets))
         class_errors[classes, examples] -= 1
         member_errors[members, examples] -= 1
 
-        slope = WindowNetwork(self.shape, np.zeros_like(self.weights))
-        slope.to_class[:] = class_errors @ hidden.T
-        hidden_errors = self.to_class.T @ class_errors
-        for number, own in enumerate(class_columns):
-            slope.to_member[number] = member_errors[:, own] @ hidden[:, own].T
-            hidden_errors[:, own] += self.to_member[number].T @ member_errors[:, own]
-        input_errors, units = (hidden_errors * (1 - hidden**2))[:-1].ravel(), np.arange(self.shape.hidden)[:, None]
-        for table, tokens in zip(slope.embeddings, contexts[:, order]):
-            np.add.at(table.ravel(), (tokens * self.shape.hidden + units).ravel(), input_errors)
-        return slope.weights
+        slopes, hidden_errors = [class_errors @ hidden.T], class_errors.T @ self.to_class
+        for layer, own in zip(self.to_member, class_columns):
+            slopes.append(member_errors[:, own] @ hidden[:, own].T)
+            hidden_errors[own] += member_errors[:, own].T @ layer
+        rows = [np.arange(len(slopes) * self.shape.classes)]
+        for columns, splits, branches, logits in levels:
+            errors = (np.exp(_log_sigmoid(logits)) - branches)[:, None]
+            rows.append(self.shape.classes + self.shape.roots + splits)
+            slopes.append(errors * hidden.T[columns])
+            hidden_errors[columns] += errors * self.to_branch.take(splits, axis=0)
+
+        input_errors = (hidden_errors * (1 - hidden.T**2))[:, :-1]
+        input_rows = [place * (self.shape.tokens + 1) + tokens[order] for place, tokens in enumerate(contexts)]
+        return [_sum_by_row(input_rows, [input_errors] * len(contexts)), _sum_by_row(rows, slopes)]
 
     def _forward(self, contexts: np.ndarray, targets: np.ndarray) -> _Pass:
-        classes = (targets // self.shape.classes).astype(np.uint16)
+        roots = leaves = targets + self.shape.splits
+        while (below := roots >= self.shape.roots).any():
+            roots = np.where(below, (roots - self.shape.roots) >> 1, roots)
+        classes = (roots // self.shape.classes).astype(np.uint16)
         order = np.argsort(classes, kind="stable")
         bounds = offsets_of(np.bincount(classes)).tolist()
         class_columns = list(map(slice, bounds, bounds[1:]))
 
         # The last hidden unit is always 1 and carries the output biases.
-        hidden = np.ones((self.shape.hidden + 1, len(targets)), self.weights.dtype)
+        hidden = np.ones((self.shape.hidden + 1, len(targets)), self.weights.dtype, order="F")
         summed = sum(table.take(tokens[order], axis=0) for table, tokens in zip(self.embeddings, contexts))
         hidden[:-1] = np.tanh(summed).T
         member_logits = np.hstack([layer @ hidden[:, own] for layer, own in zip(self.to_member, class_columns)])
-        return _Pass(order, class_columns, hidden, _softmax(self.to_class @ hidden), _softmax(member_logits))
+
+        nodes, levels = leaves[order], []
+        while (below := nodes >= self.shape.roots).any():
+            columns = slice(None) if below.all() else np.flatnonzero(below)
+            children = nodes[columns] - self.shape.roots
+            nodes[columns] = splits = children >> 1
+            logits = np.einsum("ij,ij->i", self.to_branch.take(splits, axis=0), hidden.T[columns])
+            levels.append(_Level(columns, splits, (children & 1).astype(logits.dtype), logits))
+        of_class, of_member = _softmax(self.to_class @ hidden), _softmax(member_logits)
+        return _Pass(order, nodes, class_columns, hidden, of_class, of_member, levels)
+
+
+def _sum_by_row(rows: list[np.ndarray], values: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    distinct, slots = np.unique(np.concatenate(rows), return_inverse=True)
+    width = values[0].shape[1]
+    sums = np.zeros((len(distinct), width), values[0].dtype)
+    np.add.at(sums.ravel(), (slots[:, None] * width + np.arange(width)).ravel(), np.concatenate(values).ravel())
+    return distinct, sums
+
+
+def _log_sigmoid(logits: np.ndarray) -> np.ndarray:
+    return np.minimum(logits, 0) - np.log1p(np.exp(-np.abs(logits)))
 
 
 def _softmax(logits: np.ndarray) -> np.ndarray:

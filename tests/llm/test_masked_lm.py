@@ -1,4 +1,5 @@
 import random
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -63,6 +64,45 @@ def test_a_score_sums_every_token_within_its_own_document(spark, model):
         assert found[doc_id] == (len(text.split()), pytest.approx(each.sum(), rel=1e-4))
 
 
+def test_the_vocabulary_grows_with_the_corpus(spark):
+    for size in (100, 5_000):
+        text = " ".join(f"word{n}" for n in range(size))
+        grown = MaskedModel.fit(documents(spark, [text] * 20), schedule=Schedule(rounds=1))
+        tokens, places, _ = grown.lay_out(Texts.of(pa.array([f"{text} unseen"])))
+        assert len(set(tokens[places])) == size + 1
+
+
+def test_without_training_every_word_is_as_likely_as_its_own_count(spark):
+    counts = {f"word{n}": 1 + n % 40 for n in range(400)}
+    docs = documents(spark, [f"{word} " * count for word, count in counts.items()])
+    unigram, total = MaskedModel.fit(docs, SHAPE, Schedule(epochs=0)), sum(counts.values())
+    texts = [*counts, "unseen", *["word3 word3 word39 unseen word12"] * 2]
+    scored = unigram.score(unigram.score(documents(spark, texts)))
+    assert scored.columns == ["doc_id", "text", "n_tokens", "log_likelihood", "perplexity"]
+    expected = [sum(np.log(counts.get(word, 1) / total) for word in text.split()) for text in texts]
+    assert by_id(scored, "log_likelihood") == pytest.approx(dict(enumerate(expected)), rel=5e-3)
+
+
+def test_words_below_splits_are_learned_from_their_context(spark):
+    docs, narrow = documents(spark, map(triples, range(600))), replace(SHAPE, classes=3)
+    grown = MaskedModel.fit(docs, narrow, Schedule(mask_share=1, batch_tokens=128))
+    assert grown.score(documents(spark, [triples(-1)])).first().perplexity < 1.5
+
+
+@pytest.mark.parametrize("splits", [1, 64, 777])
+def test_split_members_keep_the_probabilities_and_the_gradient_right(splits):
+    shape, draw = replace(SHAPE, splits=splits), np.random.default_rng(3)
+    network = WindowNetwork(shape, draw.normal(0, 0.5, len(WindowNetwork(shape).weights)))
+    same = np.tile([[3], [shape.padding], [7], [7]], shape.tokens)
+    assert np.exp(network.log_probabilities(same, np.arange(shape.tokens))).sum() == pytest.approx(1)
+
+    contexts, targets = draw.integers(shape.tokens + 1, size=(4, 200)), draw.integers(shape.tokens, size=200)
+    direction = draw.normal(0, 1e-6, len(network.weights))
+    moved = [WindowNetwork(shape, network.weights + sign * direction) for sign in (-1, 1)]
+    before, after = (-each.log_probabilities(contexts, targets).sum() for each in moved)
+    assert network.gradient(contexts, targets) @ direction == pytest.approx((after - before) / 2, rel=1e-5)
+
+
 def test_odd_repeated_and_no_rows(spark):
     nothing, odd = documents(spark, []), with_clashing_columns(documents(spark, ODD_TEXTS))
     uniform = MaskedModel.fit(nothing, SHAPE, Schedule(rounds=1))
