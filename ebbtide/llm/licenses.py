@@ -117,14 +117,14 @@ class LicenseScanner:
     def _alignments(self, codes: np.ndarray, pattern: _Pattern) -> Iterator[list[Pair]]:
         """Align stretches one and a half times as long as the template, so that a match is one passage.
 
-        They start a quarter of a template apart, and at every word for short ones. That also separates the
-        copies of a repeated notice, in which no word would be unique.
+        One starts at every word of the template that enough others follow, so a match does not depend on where it
+        lies. That also separates the copies of a repeated notice, in which no word would be unique.
         """
-        reach, step = 3 * len(pattern.words) // 2, max(1, len(pattern.words) // 4)
+        reach = 3 * len(pattern.words) // 2
         places = np.flatnonzero(np.isin(codes, pattern.distinct))
         lasts = places[pattern.needed - 1 :]
         dense = places[: len(lasts)][lasts - places[: len(lasts)] < reach]
-        for start in np.unique(dense // step * step).tolist():
+        for start in dense.tolist():
             stretch = codes[start : start + reach]
             if pattern.may_match(np.bincount(stretch, minlength=len(self._vocabulary))):
                 pairs = align(stretch.tolist(), pattern.words)

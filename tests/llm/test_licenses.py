@@ -57,6 +57,14 @@ def test_edited_repeated_scattered_and_odd_texts(spark):
     assert all(found[doc_id] == (None, 0, []) for doc_id in range(2, len(texts)))
 
 
+@pytest.mark.parametrize(("verb", "coverage"), [("licensed", 1), ("offered", 11 / 12)])
+def test_a_stretched_notice_matches_alike_at_every_offset(spark, verb, coverage):
+    # This notice is made up for the test.
+    notice = f"This work is {verb} under the {prose(1, 6, 'ba ko')} GNU General Public License, version 3"
+    found = by_id(scan_licenses(documents(spark, [f"{'ba ' * n}{notice}. Ko ba." for n in range(6)])), "matches")
+    assert found == {n: [("GPL-3.0", coverage, 3 * n, 3 * n + len(notice))] for n in range(6)}
+
+
 def test_the_notices_in_the_tables_are_found_and_nothing_else(spark, small_dir):
     texts = by_id(spark.read.parquet(f"{small_dir}/documents.parquet"), "text")
     expected = {
