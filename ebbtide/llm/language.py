@@ -6,13 +6,16 @@ length estimate the bits that the text takes in that language, and the language
 
 Texts are lower-cased, and each run of ASCII characters other than letters counts as one space. Every byte is
 parsed, in stretches of ``STRETCH`` that each start a new phrase, so that all stretches can advance together.
+
+Some language wins even for a text in none of them, but with shorter phrases than its own texts have. So each
+language has a bar for the mean phrase, measured on labelled texts that are held out from an automaton.
 """
 
 from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -29,6 +32,7 @@ UNDETERMINED = "und"
 STRETCH = 256
 MAX_LANGUAGES = 256
 
+_FOLDS, _FEWEST_HELD_OUT, _ENOUGH_HELD_OUT = 4, 10, 100
 _PADDING, _SPACE = 0, ord(" ")
 _FOLDED = np.where(LETTERS | NON_ASCII, np.arange(256), _SPACE).astype(np.uint8)
 _PREDICTION = "lang_pred string, score double, phrase_length double"
@@ -102,9 +106,10 @@ class SuffixAutomaton:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """One automaton per language. Predictions depend on the text alone."""
+    """One automaton per language, and the bar for its mean phrase in bytes. Predictions depend on the text alone."""
 
     automata: Mapping[str, SuffixAutomaton]
+    bars: Mapping[str, float]
 
     @classmethod
     def fit(cls, labelled: DataFrame, sample_texts: int = 400, excerpt_chars: int = 250) -> LanguageModel:
@@ -128,8 +133,8 @@ class LanguageModel:
         by_language = defaultdict(list)
         for language, _, excerpt in sorted(excerpts.distinct().collect()):
             by_language[language].append(excerpt)
-        folded = {language: fold(pa.array([" ".join(parts)])) for language, parts in by_language.items()}
-        return cls({language: SuffixAutomaton.of(text.data.tobytes()) for language, text in folded.items()})
+        automata = {language: _automaton(parts) for language, parts in by_language.items()}
+        return cls(automata, {language: _bar(parts) for language, parts in by_language.items()})
 
     def identify(self, docs: DataFrame) -> DataFrame:
         """Add, or replace, ``lang_pred``, ``score`` and ``phrase_length`` in every row, repeated ones included.
@@ -143,9 +148,35 @@ class LanguageModel:
         return docs.withColumns({name: prediction[name] for name in ("lang_pred", "score", "phrase_length")})
 
     def keep_recognised(self, docs: DataFrame, min_phrase_length: float = 2.0) -> DataFrame:
-        """The rows, unchanged, whose text is in one of the learned languages."""
-        fit = self._prediction(docs.sparkSession)["phrase_length"]
-        return docs.where(fit >= max(1.0, min_phrase_length))
+        """The rows, unchanged, whose text is in the learned languages: its phrases are as long as their bars ask.
+
+        Each stretch is held against the language that suits it best, so a text may change between learned languages.
+        No bar is below ``min_phrase_length``, which is all that a language with under ten sampled texts has.
+        """
+        ship_package(docs.sparkSession)
+        shared = docs.sparkSession.sparkContext.broadcast(self)
+
+        @F.arrow_udf("boolean")
+        def is_recognised(texts: pa.Array) -> pa.Array:
+            lots = portions(texts, 4 << 20)
+            return pa.concat_arrays([shared.value.recognises(texts[rows], min_phrase_length) for rows in lots])
+
+        return docs.where(is_recognised(F.make_valid_utf8("text")))
+
+    def recognises(self, column: pa.Array, min_phrase_length: float) -> pa.BooleanArray:
+        """Which texts of a portion reach the bars. A text's end cuts its last phrase short, so one phrase is free."""
+        known = pc.match_substring_regex(column, r"\pL").fill_null(False).to_numpy(zero_copy_only=False)
+        known = known & bool(self.automata)
+        if known.any():
+            texts = fold(column.filter(known))
+            stretches, firsts = _stretches(texts)
+            phrases = np.stack([automaton.count_phrases(stretches) for automaton in self.automata.values()])
+            bars = np.maximum([[self.bars[name]] for name in self.automata], min_phrase_length)
+            is_last = np.isin(np.arange(1, phrases.shape[1] + 1), [*firsts, phrases.shape[1]])
+            asked = np.add.reduceat(((phrases - is_last) * bars).min(axis=0), firsts)
+            least = np.add.reduceat(phrases.min(axis=0), firsts) * min_phrase_length
+            known[np.flatnonzero(known)] = texts.lengths >= np.maximum(asked, least)
+        return pa.array(known)
 
     def predict(self, column: pa.Array) -> pa.StructArray:
         """The predictions on a portion of texts."""
@@ -187,6 +218,29 @@ def fold(column: pa.Array) -> Texts:
     return Texts(data[~doubled], texts.offsets - np.searchsorted(np.flatnonzero(doubled), texts.offsets))
 
 
+def _automaton(excerpts: Sequence[str]) -> SuffixAutomaton:
+    return SuffixAutomaton.of(fold(pa.array([" ".join(excerpts)])).data.tobytes())
+
+
+def _bar(excerpts: Sequence[str]) -> float:
+    """Halfway from 1, where nothing is explained, to the mean phrase that three in four held-out excerpts reach.
+
+    Parts of the sample are held out in turn until enough are measured. A low quantile is moved little by near copies,
+    whose phrases are very long, or by a few wrong labels.
+    """
+    if len(excerpts) < _FEWEST_HELD_OUT:
+        return 1.0
+    lengths: list[float] = []
+    for part in range(_FOLDS):
+        automaton = _automaton([excerpt for n, excerpt in enumerate(excerpts) if n % _FOLDS != part])
+        held_out = fold(pa.array(excerpts[part::_FOLDS]))
+        stretches, firsts = _stretches(held_out)
+        lengths.extend(held_out.lengths / np.add.reduceat(automaton.count_phrases(stretches), firsts))
+        if len(lengths) >= _ENOUGH_HELD_OUT:
+            break
+    return (1 + float(np.quantile(lengths, 0.25, method="lower"))) / 2
+
+
 def _stretches(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     """A matrix with one padded stretch per column, and each text's first column."""
     firsts = offsets_of(-(-texts.lengths // STRETCH))

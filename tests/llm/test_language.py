@@ -56,6 +56,25 @@ def test_whole_texts_decide_and_odd_ones_are_undetermined_or_rejected(spark):
     assert kept.columns == docs.columns and sorted(row.doc_id for row in kept.collect()) == [0, 0, 1, 1]
 
 
+def test_an_unlearned_language_in_the_same_script_is_rejected(spark):
+    rows = [(prose(n, 40, parts), name) for name, parts in (("no", NORTH), ("so", SOUTH)) for n in range(100)]
+    model = LanguageModel.fit(labelled(spark, rows))
+    # A third made-up language, which shares some syllables with the first.
+    foreign = [prose(n, 200, "kra sto vi ul ne ko") for n in range(10)]
+    clean = [prose(500 + words, words, parts) for parts in (NORTH, SOUTH) for words in (1, 3, 20, 400)]
+    docs = documents(spark, [*foreign, *clean, f"{prose(700, 300, NORTH)} {prose(701, 300, SOUTH)}"])
+    assert all(by_id(model.identify(docs), "phrase_length")[doc_id] > 2 for doc_id in (0, 9))
+    assert sorted(by_id(model.keep_recognised(docs), "text")) == list(range(10, 19))
+
+
+def test_a_language_of_the_tables_goes_when_it_is_not_learned(spark, small_dir):
+    docs = spark.read.parquet(f"{small_dir}/documents.parquet")
+    learned, unlearned = docs.where("lang != 'de'"), docs.where("lang = 'de'")
+    model = LanguageModel.fit(learned)
+    assert model.keep_recognised(unlearned).count() < 0.05 * unlearned.count()
+    assert model.keep_recognised(learned).count() > 0.995 * learned.count()
+
+
 def test_a_tie_goes_to_the_first_name(spark):
     model = LanguageModel.fit(labelled(spark, [("same text", "b"), ("same text", "a")]))
     assert by_id(model.identify(documents(spark, ["text"])), "lang_pred", "score") == {0: ("a", 0.5)}
