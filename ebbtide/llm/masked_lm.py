@@ -7,15 +7,19 @@ probability that its own count gives it; an unseen word counts as seen once. Tho
 Training is data-parallel: in each round every task runs Adagrad over its documents from the same weights, and
 Spark averages the results (McMahan et al., 2017). The weights thus depend slightly on how the input is
 partitioned. Each document takes part in one round per epoch.
+
+The weights lie in a mapped file in the temporary folder of the driver and of each executor, which should be on disk.
+A task copies only the rows that it trains. Once it holds a million it hands in its step, and goes on as if a new
+partition began.
 """
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
-from collections.abc import Iterable, Iterator
+import math
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import cached_property
-from itertools import islice
+from itertools import chain, groupby
 
 import numpy as np
 import pandas as pd
@@ -25,8 +29,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ebbtide.llm.arrays import Batches, columns, mix, offsets_of, owners, ranges
-from ebbtide.llm.frames import map_batches, stored
+from ebbtide.llm.frames import map_batches, stored, streamed
 from ebbtide.llm.texts import WHITESPACE, Texts, portions, text_portions
+from ebbtide.llm.weights import SharedWeights, mapped_zeros
 from ebbtide.llm.window_network import NetworkShape, WindowNetwork
 from ebbtide.session import ship_package
 
@@ -35,10 +40,15 @@ MIN_COUNT = 20
 
 _COUNTED_AT_ONCE = 1 << 21
 _SCORED_AT_ONCE = 1 << 12
-_WEIGHTS_PER_SLICE = 1 << 12
-_SLICES_AT_ONCE = 1 << 8
+_TRAINED_ROWS_AT_ONCE = 1 << 20
+_ROWS_PER_SLICE = 1 << 12
+_SLICES_PER_FILE = 4
 _TASKS_PER_MERGE = 1 << 10
-_STEP_COLUMNS = ["first", "examples", "changed", "step"]
+_EXAMPLES_PER_WAVE = 1 << 20
+_MAX_WAVES = 3
+_STEP_COLUMNS = ["table", "first", "examples", "rows", "step"]
+
+_Lots = Iterator[tuple[np.ndarray, np.ndarray]]
 
 
 @dataclass(frozen=True)
@@ -74,14 +84,16 @@ class Vocabulary:
 class MaskedModel:
     """``sharers`` is, for each id, 1 plus the occurrences of the rare words under it.
 
-    ``rare_counts`` has each rare ``word`` with its count ``n``. The copy of the model that tasks get goes without.
+    ``rare_counts`` has each rare ``word`` with its count ``n``. The copy of the model that tasks get goes without,
+    and gets its ``weights`` apart.
     """
 
     shape: NetworkShape
     vocabulary: Vocabulary
     sharers: np.ndarray
-    weights: np.ndarray
+    weights: np.ndarray | None
     rare_counts: DataFrame | None
+    corpus_tokens: int = 0
 
     @classmethod
     def fit(
@@ -98,7 +110,7 @@ class MaskedModel:
         model = cls._from_counts(docs.select("text"), shape, min_count, schedule.seed)
         for number in range(schedule.epochs * schedule.rounds):
             turn = F.pmod(F.xxhash64("text"), F.lit(schedule.rounds)) == number % schedule.rounds
-            model = model._trained_on(docs.select("text").where(turn), replace(schedule, seed=schedule.seed + number))
+            model._train_on(docs.select("text").where(turn), replace(schedule, seed=schedule.seed + number))
         return model
 
     def score(self, docs: DataFrame) -> DataFrame:
@@ -108,11 +120,12 @@ class MaskedModel:
         negated mean. A null or blank text has no tokens, a log-likelihood of 0 and a null perplexity.
         """
         ship_package(docs.sparkSession)
-        shared = docs.sparkSession.sparkContext.broadcast(replace(self, rare_counts=None))
+        shared, weights = self._share(docs)
 
         @F.arrow_udf("n_tokens long, n_rare long, log_likelihood double")
         def pseudo_likelihood(texts: pa.Array) -> pa.Array:
-            return pa.concat_arrays([shared.value._score_texts(Texts.of(texts[rows])) for rows in portions(texts)])
+            model = replace(shared.value, weights=weights.value)
+            return pa.concat_arrays([model._score_texts(Texts.of(texts[rows])) for rows in portions(texts)])
 
         # These names are longer than any of the caller's, so they cannot clash.
         key = "_" * max(map(len, docs.columns)) + "key"
@@ -126,6 +139,10 @@ class MaskedModel:
             .drop(key, scores, rare)
         )
 
+    def _share(self, docs: DataFrame) -> tuple[Broadcast, SharedWeights]:
+        context = docs.sparkSession.sparkContext
+        return context.broadcast(replace(self, weights=None, rare_counts=None)), SharedWeights(context, self.weights)
+
     def _mean_log_counts(self, docs: DataFrame) -> DataFrame:
         """By the hash of a text, the mean ``ln count`` of its rare tokens. Copies of a text leave a mean as it is."""
         vocabulary = docs.sparkSession.sparkContext.broadcast(self.vocabulary)
@@ -138,7 +155,7 @@ class MaskedModel:
         """Each text's tokens, its rare ones, and its pseudo-log-likelihood if each of those had a count of 1."""
         network = WindowNetwork(self.shape, self.weights)
         tokens, places, counts = self.lay_out(texts)
-        scores = -np.log(self.sharers)[tokens[places]]
+        scores = -np.log(self.sharers[tokens[places]])
         for first in range(0, len(places), _SCORED_AT_ONCE):
             lot = slice(first, first + _SCORED_AT_ONCE)
             scores[lot] += network.log_probabilities(*self.examples(tokens, places[lot]))
@@ -175,22 +192,34 @@ class MaskedModel:
             totals[len(frequent) + number] = total
         sharers = totals + 1
         totals[: len(frequent)] = frequent_counts
-        weights = WindowNetwork.untrained(shape, totals, seed).weights
-        return cls(shape, Vocabulary(frequent, shape.tokens), sharers, weights, rare)
-
-    def _trained_on(self, texts: DataFrame, schedule: Schedule) -> MaskedModel:
-        """One round. The tasks' steps are summed slice by slice in two levels, and only one model is collected."""
-        shared = texts.sparkSession.sparkContext.broadcast(replace(self, rare_counts=None))
-        schema = "first long, examples long, changed binary, step binary"
-        steps = map_batches(texts, _local_steps, schema, model=shared, schedule=schedule)
+        weights = WindowNetwork.untrained(shape, totals, seed, mapped_zeros(shape.size)).weights
+        return cls(shape, Vocabulary(frequent, shape.tokens), sharers, weights, rare, int(totals.sum()))
+
+    def _train_on(self, texts: DataFrame, schedule: Schedule) -> None:
+        """One round, in place. The tasks' steps are summed slice by slice in two levels.
+
+        Steps are larger than their texts. So the partitions of a large round go in waves, which take the disk in turn.
+        """
+        shared, weights = self._share(texts)
+        expected = self.corpus_tokens * schedule.mask_share / schedule.rounds
+        waves = min(_MAX_WAVES, math.ceil(expected / _EXAMPLES_PER_WAVE))
+        schema = "table int, first long, examples long, rows binary, step binary"
         lane = F.expr(f"spark_partition_id() DIV {_TASKS_PER_MERGE}")
-        in_lanes = steps.withColumn("lane", lane).repartition("lane", "first")
-        summed = map_batches(map_batches(in_lanes, _sum_steps, schema).repartition("first"), _sum_steps, schema)
-        weights = self.weights.copy()
-        for first, examples, changed, step in stored(summed).toLocalIterator():
-            weights[first + _places(changed)] += np.frombuffer(step, np.float32) / examples
+        sums, examples = WindowNetwork(self.shape, mapped_zeros(self.shape.size)), 0
+        for wave in range(waves):
+            own = texts.where(F.spark_partition_id() % waves == wave)
+            steps = map_batches(own, _local_steps, schema, model=shared, weights=weights, schedule=schedule)
+            steps = steps.withColumn("lane", lane)
+            for keys in (["lane", "table", "first"], ["table", "first"]):
+                steps = map_batches(steps.repartition(*keys).sortWithinPartitions("first", "table"), _sum_steps, schema)
+            for table, first, count, *packed in streamed(steps, _SLICES_PER_FILE):
+                rows, step = _unpacked(*packed)
+                sums.tables[table][first + rows] += step
+                examples += count
         shared.destroy()
-        return replace(self, weights=weights)
+        weights.destroy()
+        if examples:
+            np.add(self.weights, np.divide(sums.weights, examples, out=sums.weights), out=self.weights)
 
 
 def _count_words(batches: Batches) -> Batches:
@@ -219,42 +248,61 @@ def _rare_tokens(batches: Batches, vocabulary: Broadcast) -> Batches:
         yield pa.record_batch({"key": keys, "word": words.hashes[rare].view(np.int64)})
 
 
-def _local_steps(batches: Batches, model: Broadcast, schedule: Schedule) -> Batches:
+def _local_steps(batches: Batches, model: Broadcast, weights: SharedWeights, schedule: Schedule) -> Batches:
     """Train on one partition. Gives the change of the weights, times the number of examples behind it."""
-    start: MaskedModel = model.value
-    network, examples = WindowNetwork(start.shape, start.weights.copy()), 0
-    squares = [np.ones_like(table) for table in network.tables]
+    lots = _masked_examples(batches, model.value, schedule)
+    for lot in lots:
+        yield from _step(chain([lot], lots), model.value.shape, weights.value, schedule)
+
+
+def _masked_examples(batches: Batches, model: MaskedModel, schedule: Schedule) -> _Lots:
     for _, texts in text_portions(batches):
-        tokens, places, _ = start.lay_out(texts)
+        tokens, places, _ = model.lay_out(texts)
         random = np.random.default_rng([schedule.seed, int(mix(tokens).sum())])
         masked = random.permutation(places[random.random(len(places)) < schedule.mask_share])
-        examples += len(masked)
         for first in range(0, len(masked), schedule.batch_tokens):
-            slopes = network.sparse_gradient(*start.examples(tokens, masked[first : first + schedule.batch_tokens]))
-            for table, summed, (rows, slope) in zip(network.tables, squares, slopes):
-                summed[rows] = so_far = summed.take(rows, axis=0) + slope * slope
-                table[rows] = table.take(rows, axis=0) - schedule.learning_rate * slope / np.sqrt(so_far)
-    if examples:
-        step = np.subtract(network.weights, start.weights, out=network.weights)
-        firsts = range(0, len(step), _WEIGHTS_PER_SLICE)
-        yield from _packed((first, examples, step[first : first + _WEIGHTS_PER_SLICE] * examples) for first in firsts)
+            yield model.examples(tokens, masked[first : first + schedule.batch_tokens])
+
+
+def _step(lots: _Lots, shape: NetworkShape, start: np.ndarray, schedule: Schedule) -> Batches:
+    """Train until the examples end or the rows in memory reach their bound. The first slice counts the examples."""
+    network, examples = WindowNetwork.for_training(shape, start), 0
+    for contexts, targets in lots:
+        examples += len(targets)
+        for table, (rows, slope) in zip(network.tables, network.sparse_gradient(contexts, targets)):
+            table.descend(rows, slope, schedule.learning_rate)
+        if sum(table.held for table in network.tables) >= _TRAINED_ROWS_AT_ONCE:
+            break
+    uncounted = examples
+    for number, table in enumerate(network.tables):
+        for first in range(0, len(table), _ROWS_PER_SLICE):
+            rows, change = table.changes(first, first + _ROWS_PER_SLICE)
+            if len(rows):
+                yield _packed(number, first, uncounted, rows, change * examples)
+                uncounted = 0
 
 
 def _sum_steps(batches: Batches) -> Batches:
-    counts, sums = Counter(), defaultdict(lambda: np.zeros(_WEIGHTS_PER_SLICE, np.float32))
-    for batch in batches:
-        for first, examples, changed, step in zip(*batch.select(_STEP_COLUMNS).to_pydict().values()):
-            counts[first] += examples
-            sums[first][_places(changed)] += np.frombuffer(step, np.float32)
-    yield from _packed((first, counts[first], step) for first, step in sums.items())
-
-
-def _packed(slices: Iterable[tuple[int, int, np.ndarray]]) -> Batches:
-    """Each slice of a step as a bit per weight and the changes that are not 0: a task meets only some of the words."""
-    rows = ((first, n, np.packbits(step != 0).tobytes(), step[step != 0].tobytes()) for first, n, step in slices)
-    while lot := list(islice(rows, _SLICES_AT_ONCE)):
-        yield pa.record_batch(dict(zip(_STEP_COLUMNS, zip(*lot))))
-
-
-def _places(changed: bytes) -> np.ndarray:
-    return np.flatnonzero(np.unpackbits(np.frombuffer(changed, np.uint8)).view(bool))
+    """Add up steps that are sorted by slice, holding one slice at a time."""
+    steps = (step for batch in batches for step in zip(*batch.select(_STEP_COLUMNS).columns))
+    for (table, first), own in groupby(([cell.as_py() for cell in step] for step in steps), lambda step: step[:2]):
+        examples, is_changed, total = 0, np.zeros(_ROWS_PER_SLICE, bool), None
+        for _, _, count, *packed in own:
+            rows, step = _unpacked(*packed)
+            if total is None:
+                total = np.zeros((_ROWS_PER_SLICE, step.shape[1]), np.float32)
+            total[rows] += step
+            is_changed[rows] = True
+            examples += count
+        yield _packed(table, first, examples, np.flatnonzero(is_changed), total[is_changed])
+
+
+def _packed(table: int, first: int, examples: int, rows: np.ndarray, step: np.ndarray) -> pa.RecordBatch:
+    """A slice of a step, as its changed rows only: a task meets only some of the words."""
+    cells = table, first, examples, rows.astype(np.uint16).tobytes(), step.tobytes()
+    return pa.record_batch([[cell] for cell in cells], _STEP_COLUMNS)
+
+
+def _unpacked(rows: bytes, step: bytes) -> tuple[np.ndarray, np.ndarray]:
+    changed = np.frombuffer(rows, np.uint16).astype(np.int64)
+    return changed, np.frombuffer(step, np.float32).reshape(len(changed), -1)

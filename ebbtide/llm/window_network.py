@@ -15,6 +15,7 @@ from typing import NamedTuple
 import numpy as np
 
 from ebbtide.llm.arrays import offsets_of
+from ebbtide.llm.weights import WorkingRows
 
 
 @dataclass(frozen=True)
@@ -48,6 +49,10 @@ class NetworkShape:
         inputs, output = (2 * self.radius, self.tokens + 1, self.hidden), (self.classes, self.hidden + 1)
         return [inputs, output, (self.classes, *output), (self.splits, self.hidden + 1)]
 
+    @property
+    def size(self) -> int:
+        return sum(map(math.prod, self.layers))
+
 
 class _Level(NamedTuple):
     """One decision of each example in ``columns``: its split, the branch to its target, and the log-odds of 1."""
@@ -72,25 +77,44 @@ class _Pass(NamedTuple):
 
 class WindowNetwork:
     def __init__(self, shape: NetworkShape, weights: np.ndarray | None = None):
-        ends = np.cumsum([math.prod(layer) for layer in shape.layers])
         self.shape = shape
-        self.weights = np.zeros(ends[-1], np.float32) if weights is None else weights
-        parts = np.split(self.weights, ends[:-1])
-        self.embeddings, self.to_class, self.to_member, self.to_branch = map(np.reshape, parts, shape.layers)
-        inputs, outputs = np.split(self.weights, ends[:1])
+        self.weights = np.zeros(shape.size, np.float32) if weights is None else weights
+        inputs, outputs = np.split(self.weights, [math.prod(shape.layers[0])])
         self.tables = inputs.reshape(-1, shape.hidden), outputs.reshape(-1, shape.hidden + 1)
+        self._first_split = shape.classes + shape.roots
+
+    @property
+    def to_class(self) -> np.ndarray:
+        return self.tables[1][: self.shape.classes]
+
+    @property
+    def to_member(self) -> np.ndarray:
+        return self.tables[1][self.shape.classes : self._first_split].reshape(self.shape.layers[2])
 
     @classmethod
-    def untrained(cls, shape: NetworkShape, token_counts: np.ndarray, seed: int) -> WindowNetwork:
-        """A network that ignores the context and predicts each token as often as it was counted."""
-        network, random = cls(shape), np.random.default_rng(seed)
+    def for_training(cls, shape: NetworkShape, weights: np.ndarray) -> WindowNetwork:
+        """A network whose ``tables`` are working copies of the rows that it uses. ``weights`` stay as they are."""
+        network = cls(shape, weights)
+        inputs, outputs = network.tables
+        network.tables = WorkingRows(inputs), WorkingRows(outputs, network._first_split)
+        return network
+
+    @classmethod
+    def untrained(
+        cls, shape: NetworkShape, token_counts: np.ndarray, seed: int, zeros: np.ndarray | None = None
+    ) -> WindowNetwork:
+        """A network that ignores the context and predicts each token as often as it was counted.
+
+        Its weights are put into ``zeros``, if given.
+        """
+        network, random = cls(shape, zeros), np.random.default_rng(seed)
         totals, stop = np.concatenate((np.zeros(shape.splits), token_counts + 0.5)), shape.splits
         children = totals[shape.roots :].reshape(-1, 2)
         while stop:
             start = max(0, (stop - shape.roots + 1) // 2)
             totals[start:stop] = children[start:stop].sum(axis=1)
             stop = start
-        network.to_branch[:, -1] = np.log(children[:, 1] / children[:, 0])
+        network.tables[1][network._first_split :, -1] = np.log(children[:, 1] / children[:, 0])
         counts = totals[: shape.roots].reshape(shape.classes, -1)
         for layer, seen in ((network.to_class, counts.sum(axis=1)), (network.to_member, counts)):
             layer[:] = random.normal(0, shape.hidden**-0.5, layer.shape)
@@ -129,14 +153,20 @@ class WindowNetwork:
         rows = [np.arange(len(slopes) * self.shape.classes)]
         for columns, splits, branches, logits in levels:
             errors = (np.exp(_log_sigmoid(logits)) - branches)[:, None]
-            rows.append(self.shape.classes + self.shape.roots + splits)
+            rows.append(self._first_split + splits)
             slopes.append(errors * hidden.T[columns])
-            hidden_errors[columns] += errors * self.to_branch.take(splits, axis=0)
+            hidden_errors[columns] += errors * self._branches(splits)
 
         input_errors = (hidden_errors * (1 - hidden.T**2))[:, :-1]
-        input_rows = [place * (self.shape.tokens + 1) + tokens[order] for place, tokens in enumerate(contexts)]
+        input_rows = self._input_rows(contexts, order)
         return [_sum_by_row(input_rows, [input_errors] * len(contexts)), _sum_by_row(rows, slopes)]
 
+    def _input_rows(self, contexts: np.ndarray, order: np.ndarray) -> list[np.ndarray]:
+        return [place * (self.shape.tokens + 1) + tokens[order] for place, tokens in enumerate(contexts)]
+
+    def _branches(self, splits: np.ndarray) -> np.ndarray:
+        return self.tables[1].take(self._first_split + splits, axis=0)
+
     def _forward(self, contexts: np.ndarray, targets: np.ndarray) -> _Pass:
         roots = leaves = targets + self.shape.splits
         while (below := roots >= self.shape.roots).any():
@@ -148,7 +178,7 @@ class WindowNetwork:
 
         # The last hidden unit is always 1 and carries the output biases.
         hidden = np.ones((self.shape.hidden + 1, len(targets)), self.weights.dtype, order="F")
-        summed = sum(table.take(tokens[order], axis=0) for table, tokens in zip(self.embeddings, contexts))
+        summed = sum(self.tables[0].take(rows, axis=0) for rows in self._input_rows(contexts, order))
         hidden[:-1] = np.tanh(summed).T
         member_logits = np.hstack([layer @ hidden[:, own] for layer, own in zip(self.to_member, class_columns)])
 
@@ -157,7 +187,7 @@ class WindowNetwork:
             columns = slice(None) if below.all() else np.flatnonzero(below)
             children = nodes[columns] - self.shape.roots
             nodes[columns] = splits = children >> 1
-            logits = np.einsum("ij,ij->i", self.to_branch.take(splits, axis=0), hidden.T[columns])
+            logits = np.einsum("ij,ij->i", self._branches(splits), hidden.T[columns])
             levels.append(_Level(columns, splits, (children & 1).astype(logits.dtype), logits))
         of_class, of_member = _softmax(self.to_class @ hidden), _softmax(member_logits)
         return _Pass(order, nodes, class_columns, hidden, of_class, of_member, levels)

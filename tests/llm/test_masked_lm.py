@@ -1,13 +1,17 @@
 import random
+import tracemalloc
 from dataclasses import replace
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
+from ebbtide.llm import masked_lm
 from ebbtide.llm.masked_lm import MaskedModel, Schedule
 from ebbtide.llm.queries import pseudo_likelihoods
 from ebbtide.llm.texts import Texts
+from ebbtide.llm.weights import SharedWeights
 from ebbtide.llm.window_network import NetworkShape, WindowNetwork
 from tests.llm.support import ODD_TEXTS, by_id, documents, with_clashing_columns
 
@@ -72,6 +76,33 @@ def test_the_vocabulary_grows_with_the_corpus(spark):
         assert len(set(tokens[places])) == size + 1
 
 
+def steps_of_a_task(model, weights, texts, schedule):
+    batches = [pa.record_batch({"text": texts})]
+    return pa.concat_batches(masked_lm._local_steps(batches, SimpleNamespace(value=model), weights, schedule))
+
+
+def test_neither_the_fit_nor_a_task_holds_all_weights_in_memory(spark):
+    texts = [" ".join(f"word{n}" for n in range(first, first + 500)) for first in range(0, 400_000, 500)]
+    docs, schedule = documents(spark, texts), Schedule(rounds=1, mask_share=0.02)
+    tracemalloc.start()
+    try:
+        large = MaskedModel.fit(docs, schedule=schedule, min_count=1)
+        weights = SharedWeights(spark.sparkContext, large.weights)
+        assert len(steps_of_a_task(large, weights, texts[:10], schedule))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert len(large.vocabulary.frequent) == 400_000 and peak < large.weights.nbytes / 2
+    assert np.array_equal(weights.value, large.weights)
+
+
+def test_a_task_at_its_bound_of_rows_still_trains_on_every_token(model, monkeypatch):
+    monkeypatch.setattr(masked_lm, "_TRAINED_ROWS_AT_ONCE", 150)
+    texts, schedule = [*map(triples, range(5))], Schedule(mask_share=1, batch_tokens=8)
+    examples = steps_of_a_task(model, SimpleNamespace(value=model.weights), texts, schedule)["examples"].to_numpy()
+    assert np.count_nonzero(examples) > 5 and examples.sum() == 5 * 180
+
+
 def test_without_training_every_word_is_as_likely_as_its_own_count(spark):
     counts = {f"word{n}": 1 + n % 40 for n in range(400)}
     docs = documents(spark, [f"{word} " * count for word, count in counts.items()])
