@@ -6,7 +6,7 @@ shingles, or its whole sequence of words if that is shorter than one. Shingles a
 1. Signatures put the sets into buckets so that similar sets share one. Most sets are alone in all theirs.
 2. Equal sets are reduced to one, and large buckets are split into cells of bounded size.
 3. An R-tree over each cell's count vectors finds the pairs whose overlap may be large enough.
-4. Those pairs are verified on their shingles.
+4. Those pairs are verified on their shingles. For components that happens within cells, and they are never listed.
 
 A null text or one without words has an empty set and links with nothing. Rows that share a ``doc_id`` are
 one document, and rows without one are left out. Other columns play no part, and no rows give no rows.
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from ebbtide.llm.arrays import Batches, columns, list_array, matrix, mix, whole_groups
 from ebbtide.llm.count_tree import CountTree
 from ebbtide.llm.frames import map_batches, one_row_per_id, stored, stores_only_result, without_ids
-from ebbtide.llm.linking import linked_groups
+from ebbtide.llm.linking import joined, linked_groups
 from ebbtide.llm.shingles import ShingleSets
 from ebbtide.llm.texts import Texts, text_portions
 from ebbtide.operators.joins import salted_join
@@ -37,6 +37,8 @@ THRESHOLD = 0.8
 _FREQUENT_SHINGLES = 1 << 16
 _MARK_BITS = 22
 _FIRST_PARTNERS = 3
+# In a tile of texts, a text counts as one more row for each so many bytes.
+_ROW_BYTES = 1 << 15
 
 
 class JaccardJoin:
@@ -101,7 +103,7 @@ class JaccardJoin:
         """
         early = stored(linked_groups(self._verify(self._first_candidates())))
         labelled = stored(_follow(self._buckets.withColumn("label", F.col("doc_id")), "label", early))
-        links = self._verify(self._all_candidates(labelled))
+        links = self._spanning_links(labelled)
         late = linked_groups(_follow(_follow(links, "a", early), "b", early))
 
         placed = stored(_follow(_follow(self._set_ids, "set_id", early), "set_id", late))
@@ -131,14 +133,36 @@ class JaccardJoin:
         return proposed.withColumn("choice", choice).where(F.col("choice") <= _FIRST_PARTNERS).select("a", "b")
 
     def _all_candidates(self, labelled: DataFrame) -> DataFrame:
-        """All surviving pairs with different labels. A cell is a pair of tiles of one bucket.
+        """All surviving pairs with different labels."""
+        return self._search(self._cells(labelled), _all_partners).distinct()
+
+    def _spanning_links(self, labelled: DataFrame) -> DataFrame:
+        """Enough links to connect whatever labels all links would. No cell gives more of them than it has rows.
+
+        Sets that just miss the threshold meet in dozens of buckets. So the surviving pairs first only tie them into
+        circles. A circle then takes the place of its buckets, unless its tiles would need more copies of its texts.
+        """
+        ties = stored(self._search(self._cells(labelled), _ties).distinct())
+        if ties.isEmpty():
+            return ties
+        weights = self._points.selectExpr("doc_id", f"1 + octet_length(text) DIV {_ROW_BYTES} AS weight")
+        tied = stored(labelled.join(linked_groups(ties).toDF("doc_id", "circle"), "doc_id").join(weights, "doc_id"))
+        is_dense = F.expr(f"pow(count(DISTINCT doc_id), 2) <= {self._tile_rows} * count(*) AS is_dense")
+        regrouped = tied.join(stored(tied.groupBy("circle").agg(is_dense)), "circle").selectExpr(
+            "doc_id", "label", "weight", "xxhash64(circle, IF(is_dense, 0, signature)) AS signature"
+        )
+        cells = self._cells(stored(regrouped.distinct()), "weight")
+        return self._search(cells, _connecting_links, "text", words=self._words)
+
+    def _cells(self, labelled: DataFrame, weight: str = "1") -> DataFrame:
+        """Cells in which all sets of a bucket with different labels meet. A cell is a pair of tiles of one bucket.
 
         A bucket's most common label has tiles of its own, and those need not meet each other.
         """
         rows = self._tile_rows
         plans = (
             labelled.groupBy("signature", "label")
-            .count()
+            .agg(F.expr(f"sum({weight}) AS count"))
             .groupBy("signature")
             .agg(F.max(F.struct("count", "label")).alias("main"), F.sum("count").alias("total"))
             .where("total > main.count")
@@ -150,7 +174,7 @@ class JaccardJoin:
             )
         )
         is_main, draw = "label <=> main_label", "xxhash64(doc_id, signature)"
-        cells = (
+        return (
             labelled.join(stored(plans), "signature")
             .selectExpr(
                 "*",
@@ -164,12 +188,11 @@ class JaccardJoin:
                 "int(sign(tile - other)) AS side",
             )
         )
-        return self._search(cells, _all_partners).distinct()
 
-    def _search(self, cells: DataFrame, step) -> DataFrame:
-        points = cells.join(self._points.select("doc_id", "counts"), "doc_id")
+    def _search(self, cells: DataFrame, step, *further: str, **settings) -> DataFrame:
+        points = cells.join(self._points.select("doc_id", "counts", *further), "doc_id")
         by_cell = points.repartition("cell").sortWithinPartitions("cell")
-        return map_batches(by_cell, step, "a long, b long", threshold=self._threshold)
+        return map_batches(by_cell, step, "a long, b long", threshold=self._threshold, **settings)
 
     def _verify(self, pairs: DataFrame) -> DataFrame:
         texts = self._points.select("doc_id", "text")
@@ -262,13 +285,48 @@ def _first_partners(batches: Batches, threshold: Fraction) -> Batches:
         yield pa.record_batch({"a": ids, "b": ids[partners]}).filter(ids != ids[partners])
 
 
+def _survivors(batch: pa.RecordBatch, threshold: Fraction) -> Iterator[np.ndarray]:
+    """The pairs within whole cells that pass the tree's bound, in lots of two rows of row numbers."""
+    cells, labels, sides = columns(batch, "cell", "label", "side")
+    for left, right in CountTree(matrix(batch["counts"]), cells, labels).pairs(threshold):
+        # Two points of one tile are paired in that tile's own cell, where the side is 0.
+        yield np.stack((left, right))[:, sides[left] * sides[right] <= 0]
+
+
 def _all_partners(batches: Batches, threshold: Fraction) -> Batches:
     for batch in whole_groups(batches, "cell"):
-        ids, cells, labels, sides = columns(batch, "doc_id", "cell", "label", "side")
-        for left, right in CountTree(matrix(batch["counts"]), cells, labels).pairs(threshold):
-            pairs = pa.record_batch({"a": np.minimum(ids[left], ids[right]), "b": np.maximum(ids[left], ids[right])})
-            # Two points of one tile are paired in that tile's own cell, where the side is 0.
-            yield pairs.filter(sides[left] * sides[right] <= 0)
+        ids = batch["doc_id"].to_numpy()
+        for ends in _survivors(batch, threshold):
+            yield pa.record_batch({"a": ids[ends].min(axis=0), "b": ids[ends].max(axis=0)})
+
+
+def _ties(batches: Batches, threshold: Fraction) -> Batches:
+    """For each point, the least one that surviving pairs lead to, if that is another."""
+    for batch in whole_groups(batches, "cell"):
+        ids, nodes = np.unique(batch["doc_id"].to_numpy(), return_inverse=True)
+        roots = np.arange(len(ids))
+        for ends in _survivors(batch, threshold):
+            roots = joined(roots, nodes[ends])
+        yield pa.record_batch({"a": ids, "b": ids[roots]}).filter(ids != ids[roots])
+
+
+def _connecting_links(batches: Batches, words: int, threshold: Fraction) -> Batches:
+    """Verify the surviving pairs whose labels are not connected yet, and give those that connect them."""
+    part, whole = threshold.as_integer_ratio()
+    for batch in whole_groups(batches, "cell"):
+        sets = [members for _, texts in text_portions([batch]) for members in ShingleSets.of(texts, words).each()]
+        ids, labels = columns(batch, "doc_id", "label")
+        _, firsts, nodes = np.unique(labels, return_index=True, return_inverse=True)
+        parts, links = firsts[nodes], []
+        for ends in _survivors(batch, threshold):
+            for left, right in ends[:, parts[ends[0]] != parts[ends[1]]].T.tolist():
+                if parts[left] == parts[right]:
+                    continue
+                common = len(np.intersect1d(sets[left], sets[right], assume_unique=True))
+                if common * whole >= (len(sets[left]) + len(sets[right]) - common) * part:
+                    parts[parts == parts[right]] = parts[left]
+                    links += [left, right]
+        yield pa.record_batch({"a": ids[links[::2]], "b": ids[links[1::2]]})
 
 
 def _similar(batches: Batches, words: int, threshold: Fraction) -> Batches:

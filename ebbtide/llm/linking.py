@@ -41,15 +41,20 @@ def linked_groups(links: DataFrame) -> DataFrame:
     return labels
 
 
+def joined(roots: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Each node's least connected node, given those so far and further edges as two rows of nodes."""
+    ends = roots[ends]
+    while (ends := ends[:, ends[0] != ends[1]]).size:
+        np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
+        while (roots[roots] != roots).any():
+            roots = roots[roots]
+        ends = roots[ends]
+    return roots
+
+
 def _name_parts(batches: Batches) -> Batches:
     for lot in gathered(batches, _EDGES_AT_ONCE):
         nodes, draws = (np.concatenate(columns(lot, *ends)) for ends in (("a", "b"), ("draw_a", "draw_b")))
         _, firsts, ends = np.unique(draws, return_index=True, return_inverse=True)
-        roots, ends = np.arange(len(firsts)), ends.reshape(2, -1)
-        while ends.size:
-            np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
-            while (roots[roots] != roots).any():
-                roots = roots[roots]
-            ends = roots[ends]
-            ends = ends[:, ends[0] != ends[1]]
+        roots = joined(np.arange(len(firsts)), ends.reshape(2, -1))
         yield pa.record_batch({"node": nodes[firsts], "name": nodes[firsts[roots]]})

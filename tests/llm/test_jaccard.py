@@ -115,6 +115,21 @@ def test_a_crowd_of_near_copies_is_connected_by_few_pairs(spark, monkeypatch):
     assert sum(verified) < 5 * 3_000
 
 
+def test_a_crowd_that_just_misses_the_threshold_is_not_listed_as_pairs(spark, monkeypatch):
+    listed, search = [], JaccardJoin._search
+
+    def counting(join, *arguments, **settings):
+        found = search(join, *arguments, **settings)
+        listed.append(found.count())
+        return found
+
+    monkeypatch.setattr(JaccardJoin, "_search", counting)
+    texts = {n: mutated(prose(1, 400), n, 3 + n % 3) for n in range(400)}
+    join = JaccardJoin(documents(spark, texts.values()), 3, 0.9)
+    assert by_id(join.components(), "n_shingles", "component_id") == brute_force(texts, 3, 0.9)
+    assert max(listed) <= join._buckets.count()
+
+
 def test_groups_equal_brute_force_on_the_tables(spark, tiny_dir):
     texts = by_id(spark.read.parquet(f"{tiny_dir}/documents.parquet"), "text")
     assert by_id(similar_document_groups(spark, tiny_dir), "n_shingles", "component_id") == brute_force(texts, 3, 0.9)
