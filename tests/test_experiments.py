@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ebbtide.config import Period, TrainingSettings, TreeSettings
+from ebbtide.models import tuning
 from ebbtide.models.classifier import ChurnModel
 from ebbtide.models.training import HoldOut, fit_balanced
 from ebbtide.operators.cleaning import clean
@@ -48,6 +49,20 @@ def test_the_best_tree_settings_are_saved(spark, rough_dir, out_dir):
     assert (saved.max_depth, saved.learning_rate, saved.min_leaf_rows) == tuple(map(float, best[:3]))
 
 
+def test_compared_fits_get_all_rows_in_few_tasks(spark, monkeypatch):
+    layouts, fit = [], ChurnModel.fit
+
+    def recording(rows, settings):
+        layouts.append((rows.count(), rows.rdd.getNumPartitions()))
+        return fit(rows, settings)
+
+    monkeypatch.setattr(ChurnModel, "fit", recording)
+    players = spark.range(40_000).selectExpr("string(id) AS user_id", "int(id % 2) AS is_churned", "double(id % 2) x")
+    settings = TrainingSettings(features=["x"], boosting=TreeSettings(trees=1))
+    trials = tuning.compare_models(HoldOut.of(players, settings), [settings] * 2, settings)
+    assert layouts == [(30_000, 2)] * 2 and [trial.quality.roc_auc for trial in trials] == [1, 1]
+
+
 def test_oversampling_ratios(spark, rough_dir):
     trials = experiments.tune_oversampling_ratio(spark, rough_dir, settings=QUICK).collect()
     rows = raw_players(spark, rough_dir).count()
