@@ -1,10 +1,11 @@
 import random
+import re
 from collections import Counter
 
 from ebbtide.config import DATA_PERIOD
-from ebbtide.operators import activity
+from ebbtide.operators import activity, joins
 from ebbtide.operators.abusers import daily_abuser_sessions
-from tests.support import assert_rows, day, table
+from tests.support import assert_rows, day, physical_plan, table
 
 MAY_DAY = day("05-01")
 
@@ -59,3 +60,11 @@ def test_abuser_sessions_equal_pairing_all_players(spark, either_join):
     result = daily_abuser_sessions(table(spark, "match_log", *seats), reports, DATA_PERIOD)
     assert len(expected) > 50
     assert_rows(result, [(*key, count) for key, count in expected.items()])
+
+
+def test_seats_meet_their_matches_in_more_tasks_as_the_log_grows(spark):
+    seats = spark.range(1_200_000).selectExpr("id DIV 4 AS match_id", "id % 1000 user_id", "DATE'2019-05-01' AS log_dt")
+    result = daily_abuser_sessions(seats, table(spark, "report_log", (0, 1, 0, None, "05-01")), DATA_PERIOD)
+    tasks = re.findall(r"hashpartitioning\(match_id#\w+, (\d+)\), REPARTITION_BY_NUM", physical_plan(result))
+    assert tasks and all(1_200_000 / int(count) <= joins.TASK_ROWS for count in tasks)
+    assert_rows(result, [(MAY_DAY, "2", 1_200), (MAY_DAY, "3", 1_200)])
