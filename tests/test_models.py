@@ -85,6 +85,11 @@ def test_a_fit_has_several_tasks_of_bounded_size(rows):
     assert fitting_tasks(rows) > 1 and rows / fitting_tasks(rows) <= MAX_TASK_ROWS
 
 
+def test_ten_times_the_rows_ship_no_more_histograms_until_the_tasks_are_full():
+    assert fitting_tasks(1_600_000) == fitting_tasks(160_000)
+    assert fitting_tasks(9_600_000) == 9_600_000 / MAX_TASK_ROWS
+
+
 def test_streamed_scores_equal_batch_scores(spark, rough_dir, run, tmp_path):
     players, landing = raw_players(spark, rough_dir, "test"), str(tmp_path / "landing")
     for condition in ("user_id < '8'", "user_id >= '8'"):
