@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ebbtide.config import DATA_PERIOD, IDLE_DAYS, ExtractSettings, Period, SampleRules, current_day
 from ebbtide.plans.extract import LOAD_ORDER, Extract
-from ebbtide.schemas import ANCHOR, DAY, KEY
+from ebbtide.schemas import ANCHOR, DAY
 from ebbtide.session import run_concurrently, run_folder, small_table
 
 log = logging.getLogger(__name__)
@@ -51,7 +51,7 @@ def extract_for_today(
     def measure(table: str) -> tuple:
         stored = extract.staging.read(table)
         day = next((name for name in (DAY, ANCHOR) if name in stored.columns), "date(NULL)")
-        figures = stored.selectExpr("count(*)", f"count(DISTINCT {KEY})", f"min({day})", f"max({day})").first()
+        figures = *extract.audit(table), *stored.selectExpr(f"min({day})", f"max({day})").first()
         covered = period if day == DAY else window
         if not figures[0]:
             log.warning("%s is empty for %s", table, covered)

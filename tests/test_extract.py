@@ -110,6 +110,18 @@ def test_a_given_period_overrides_the_one_that_follows_from_today(spark, tiny_di
     assert "logins is empty for 2018-01-01:2018-02-01" in caplog.text
 
 
+def test_a_scheduled_run_counts_the_players_of_each_table_once(spark, tiny_dir, monkeypatch):
+    frame, counted = type(spark.range(0)), []
+    select = frame.selectExpr
+
+    def recording(rows, *expressions):
+        counted.extend(text for text in expressions if text == "count(DISTINCT user_id)")
+        return select(rows, *expressions)
+
+    monkeypatch.setattr(frame, "selectExpr", recording)
+    assert extract_for_today(spark, tiny_dir, today=day("11-01")).count() == len(counted) == 9
+
+
 def test_merging_the_same_logins_again_changes_no_account(spark, tiny_dir, out_dir):
     first = merge_account_logins(spark, tiny_dir, out_dir)
     second = merge_account_logins(spark, tiny_dir, out_dir)
