@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from ebbtide.functions.dates import date_literal
 from ebbtide.operators.cohorts import project_accounts
 from ebbtide.operators.components import connected_components
-from ebbtide.operators.joins import HotKeys, find_hot_keys, salted_join
+from ebbtide.operators.joins import HotKeys, find_hot_keys, in_bounded_tasks, salted_join, unique_key_join
 from ebbtide.schemas import KEY
 from ebbtide.session import checkpoint, scratch_table
 
@@ -47,20 +47,22 @@ def regular_partners(
         .where(f"played >= {min_shared}")
         .selectExpr("*", f"greatest({min_shared}, (played + {one_in - 1}) DIV {one_in}) AS needed")
     )
-    eligible = salted_join(seats, players, KEY, hot=hot[KEY])
-    crowds = checkpoint(
-        seats.groupBy("match_id").agg(F.count("*").alias("crowd")).where(f"crowd > {CROWDED_MATCH}")
-    )
+    eligible = unique_key_join(seats, players, KEY, hot[KEY], seats.count())
+    matches = scratch_table(seats.groupBy("match_id").agg(F.count("*").alias("crowd")))
+    crowds = checkpoint(matches.where(f"crowd > {CROWDED_MATCH}"))
+    # The seats of the ordinary matches and the pairs among them.
+    size = matches.where(f"crowd <= {CROWDED_MATCH}").selectExpr("nvl(sum(crowd * (crowd + 1) DIV 2), 0)").first()[0]
     if crowds.isEmpty():
-        return _count_meetings(_meetings(eligible, hot={})).where("shared >= needed").select("a", "b")
+        meetings = _meetings(in_bounded_tasks(eligible, size, "match_id"), hot={})
+        return _count_meetings(meetings, size).where("shared >= needed").select("a", "b")
 
     marked = scratch_table(salted_join(eligible, crowds, "match_id", "left", hot["match_id"]))
     crowded = marked.where("crowd IS NOT NULL")
-    counted = _meetings(marked.where("crowd IS NULL"), hot={})
+    counted = _meetings(in_bounded_tasks(marked.where("crowd IS NULL"), size, "match_id"), hot={})
 
     def links(proposers: DataFrame) -> DataFrame:
         proposed = _meetings(_outside_largest(proposers)).withColumn("shared", F.lit(0))
-        return _confirm(_count_meetings(counted.unionByName(proposed)), crowded)
+        return _confirm(_count_meetings(counted.unionByName(proposed), size), crowded)
 
     if not spanning:
         return links(crowded)
@@ -98,8 +100,9 @@ def _meetings(seats: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     )
 
 
-def _count_meetings(meetings: DataFrame) -> DataFrame:
-    return meetings.groupBy("a", "b", "needed").agg(F.sum("shared").alias("shared"))
+def _count_meetings(meetings: DataFrame, size: int) -> DataFrame:
+    """Most pairs meet once, so counting them before the shuffle would fill a task's memory and save nothing."""
+    return in_bounded_tasks(meetings, size, "a", "b").groupBy("a", "b", "needed").agg(F.sum("shared").alias("shared"))
 
 
 def _with_stand_ins(crowded: DataFrame) -> DataFrame:

@@ -3,10 +3,11 @@ from collections import defaultdict
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from ebbtide.operators import partners
 from ebbtide.operators.components import connected_components
-from tests.support import assert_rows, table
+from tests.support import assert_rows, column, table
 
 
 @pytest.mark.parametrize("crowded_match", [3, 64])
@@ -37,6 +38,13 @@ def test_a_match_of_all_players_is_never_expanded_into_pairs(spark):
     assert_rows(linked.selectExpr("count(*)", "count_if(b = a + 1)"), [(50_000, 50_000)])
 
 
+def test_a_task_counts_a_bounded_number_of_meetings(spark):
+    players = spark.range(50_000).selectExpr("id AS user_id", "explode(sequence(0, 4)) AS n")
+    links = partners.regular_partners(players.selectExpr("user_id DIV 50 * 5 + n AS match_id", "user_id"))
+    pairs = column(links.groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(pairs) == 50_000 * 49 // 2 and 5 * max(pairs) <= 500_000
+
+
 def groups_of(pairs):
     groups = []
     for pair in map(set, pairs):
