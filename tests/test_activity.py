@@ -2,6 +2,8 @@ import random
 import re
 from collections import Counter
 
+import pytest
+
 from ebbtide.config import DATA_PERIOD
 from ebbtide.operators import activity, joins
 from ebbtide.operators.abusers import daily_abuser_sessions
@@ -68,3 +70,31 @@ def test_seats_meet_their_matches_in_more_tasks_as_the_log_grows(spark):
     tasks = re.findall(r"hashpartitioning\(match_id#\w+, (\d+)\), REPARTITION_BY_NUM", physical_plan(result))
     assert tasks and all(1_200_000 / int(count) <= joins.TASK_ROWS for count in tasks)
     assert_rows(result, [(MAY_DAY, "2", 1_200), (MAY_DAY, "3", 1_200)])
+
+
+@pytest.mark.parametrize(
+    "roll_up",
+    [
+        activity.daily_reports,
+        activity.daily_logins,
+        activity.daily_pings,
+        activity.daily_match_stats,
+        activity.daily_shop_spend,
+    ],
+)
+def test_a_long_log_is_dealt_into_bounded_tasks_before_it_is_grouped(spark, monkeypatch, roll_up):
+    events = spark.range(600).selectExpr("id % 400 AS id")
+    log = events.selectExpr(
+        "nullif(id % 7, 0) AS user_id",
+        "'gold' AS currency",
+        *[f"id AS {name}" for name in ("report_id", "session_id", "match_id", "purchase_id")],
+        *[f"date_add(DATE'2019-05-01', int(id % 3)) AS {name}" for name in ("log_dt", "login_ts", "snap_dt")],
+        *[f"nullif(id % 11, 0) AS {name}" for name in ("ping_ms", "kills", "deaths", "duration_s", "amount", "level")],
+        *[f"id % 5 = 0 AS {name}" for name in ("is_disconnect", "is_win", "is_left")],
+    )
+    expected = roll_up(log, DATA_PERIOD).collect()
+    monkeypatch.setattr(joins, "TASK_ROWS", 100)
+    result = roll_up(log, DATA_PERIOD)
+    below_all_grouping = physical_plan(result).rpartition("HashAggregate")[2]
+    assert ", 6), REPARTITION_BY_NUM" in below_all_grouping
+    assert_rows(result, expected)
