@@ -5,7 +5,7 @@ from collections import Counter
 import pytest
 
 from ebbtide.config import DATA_PERIOD
-from ebbtide.operators import activity, joins
+from ebbtide.operators import activity, cohorts, joins
 from ebbtide.operators.abusers import daily_abuser_sessions
 from tests.support import assert_rows, day, physical_plan, table
 
@@ -80,6 +80,7 @@ def test_seats_meet_their_matches_in_more_tasks_as_the_log_grows(spark):
         activity.daily_pings,
         activity.daily_match_stats,
         activity.daily_shop_spend,
+        cohorts.daily_max_level,
     ],
 )
 def test_a_long_log_is_dealt_into_bounded_tasks_before_it_is_grouped(spark, monkeypatch, roll_up):
