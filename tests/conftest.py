@@ -73,3 +73,13 @@ def many_partitions(spark):
     spark.conf.set(setting, "false")
     yield
     spark.conf.unset(setting)
+
+
+@pytest.fixture
+def method_limit(spark):
+    """The name of the limit on generated methods, which is unset for the test, as in a session built elsewhere."""
+    setting = "spark.sql.codegen.hugeMethodLimit"
+    recommended = spark.conf.get(setting)
+    spark.conf.unset(setting)
+    yield setting
+    spark.conf.set(setting, recommended)

@@ -87,3 +87,11 @@ def test_model_input_refuses_a_missing_feature_and_an_unknown_mode(spark, tiny_d
         preparation.load_model_input(spark, raw.drop("kd_1"), out_dir, "train")
     with pytest.raises(ValueError, match="unknown mode"):
         preparation.load_model_input(spark, raw, out_dir, "score")
+
+
+def test_cleaning_gets_compiled_code_in_any_session_but_respects_a_chosen_limit(spark, method_limit):
+    raw, statistics = raw_with(spark, "kd_1", [None]), CleaningStatistics(30.0, "M", {})
+    assert column(clean(raw, statistics), "kd_1") == [0] and spark.conf.get(method_limit) == "8000"
+    spark.conf.set(method_limit, "20000")
+    clean(raw, statistics)
+    assert spark.conf.get(method_limit) == "20000"
