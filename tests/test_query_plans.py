@@ -9,6 +9,7 @@ from ebbtide.config import LOOKBACK_WINDOWS, TRAINING_WINDOW, SampleRules
 from ebbtide.operators import joins, lookback, partners
 from ebbtide.plans.deliveries import read_export_files
 from ebbtide.plans.extract import daily_rows, sample_rows
+from ebbtide.plans.features import dataset_from_sources
 from ebbtide.plans.warehouse import warehouse_query
 from ebbtide.schemas import DAILY_TABLES
 from ebbtide.session import scratch_table
@@ -96,3 +97,9 @@ def test_a_salted_join_spreads_identical_rows(spark, monkeypatch, without_broadc
     joined = joins.salted_join(rows, spark.range(90_000).toDF("key"), "key")
     sizes = column(joined.groupBy(F.spark_partition_id()).count(), "count")
     assert sum(sizes) == 90_000 and max(sizes) < 22_500
+
+
+def test_the_wide_dataset_is_assembled_by_compiled_code_in_any_session(spark, method_limit, out_dir):
+    sources = {name: table(spark, name) for name in DAILY_TABLES}
+    sources |= {"sample": table(spark, "sample", ("1", 0, "09-30")), "profiles": table(spark, "profiles", ("1",))}
+    assert dataset_from_sources(sources, out_dir, "train").count() == 1 and spark.conf.get(method_limit) == "8000"
