@@ -39,7 +39,7 @@ from ebbtide.session import ship_package
 MIN_COUNT = 20
 
 _COUNTED_AT_ONCE = 1 << 21
-_SCORED_AT_ONCE = 1 << 12
+_SCORED_AT_ONCE = 1 << 18
 _TRAINED_ROWS_AT_ONCE = 1 << 20
 _ROWS_PER_SLICE = 1 << 12
 _SLICES_PER_FILE = 4
@@ -196,7 +196,7 @@ class MaskedModel:
         return cls(shape, Vocabulary(frequent, shape.tokens), sharers, weights, rare, int(totals.sum()))
 
     def _train_on(self, texts: DataFrame, schedule: Schedule) -> None:
-        """One round, in place. The tasks' steps are summed slice by slice in two levels.
+        """One round, in place. The tasks' steps are summed slice by slice, in two levels if the tasks are many.
 
         Steps are larger than their texts. So the partitions of a large round go in waves, which take the disk in turn.
         """
@@ -205,12 +205,15 @@ class MaskedModel:
         waves = min(_MAX_WAVES, math.ceil(expected / _EXAMPLES_PER_WAVE))
         schema = "table int, first long, examples long, rows binary, step binary"
         lane = F.expr(f"spark_partition_id() DIV {_TASKS_PER_MERGE}")
+        merges = [["table", "first"]]
+        if texts.rdd.getNumPartitions() > _TASKS_PER_MERGE:
+            merges.insert(0, ["lane", "table", "first"])
         sums, examples = WindowNetwork(self.shape, mapped_zeros(self.shape.size)), 0
         for wave in range(waves):
             own = texts.where(F.spark_partition_id() % waves == wave)
             steps = map_batches(own, _local_steps, schema, model=shared, weights=weights, schedule=schedule)
             steps = steps.withColumn("lane", lane)
-            for keys in (["lane", "table", "first"], ["table", "first"]):
+            for keys in merges:
                 steps = map_batches(steps.repartition(*keys).sortWithinPartitions("first", "table"), _sum_steps, schema)
             for table, first, count, *packed in streamed(steps, _SLICES_PER_FILE):
                 rows, step = _unpacked(*packed)

@@ -15,7 +15,6 @@ from ebbtide.llm.arrays import GOLDEN, mix, offsets_of, ranges
 # Tasks work on this much text at a time, which bounds their arrays. A longer text is a portion of its own.
 PORTION_BYTES = 1 << 20
 
-_ASCII_LOWER = np.frombuffer(bytes(range(256)).lower(), np.uint8)
 LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
@@ -94,8 +93,10 @@ class Texts:
 
     def words(self, word_bytes: np.ndarray) -> Words:
         """The longest runs of ``word_bytes`` in each text, after lower-casing A-Z."""
-        lowered = Texts(_ASCII_LOWER.take(self.data), self.offsets)
-        inside = word_bytes.take(lowered.data)
+        # A lookup in NumPy would first widen every byte to an index of eight.
+        data = self.data.tobytes().lower()
+        lowered = Texts(np.frombuffer(data, np.uint8), self.offsets)
+        inside = np.frombuffer(data.translate(word_bytes.tobytes()), bool)
         continues = np.zeros(len(inside) + 1, bool)
         continues[1:-1] = inside[1:] & inside[:-1]
         continues[self.offsets] = False

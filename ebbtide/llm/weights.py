@@ -68,8 +68,11 @@ class WorkingRows:
     def descend(self, rows: np.ndarray, slope: np.ndarray, learning_rate: float) -> None:
         """One step of Adagrad in distinct rows."""
         slots = self._slots_of(rows)
-        self._squares[slots] = so_far = self._squares.take(slots, axis=0) + slope * slope
-        self._values[slots] = self._values.take(slots, axis=0) - learning_rate * slope / np.sqrt(so_far)
+        so_far, values = self._squares.take(slots, axis=0), self._values.take(slots, axis=0)
+        so_far += slope * slope
+        _put_rows(self._squares, slots, so_far)
+        values -= np.divide(learning_rate * slope, np.sqrt(so_far, out=so_far), out=so_far)
+        _put_rows(self._values, slots, values)
 
     def changes(self, first: int, stop: int) -> tuple[np.ndarray, np.ndarray]:
         """The held rows of a range, counted from its first, and how far they have moved."""
@@ -116,6 +119,12 @@ class _Piece:
         return _receive, (self.name, self.size, self.first, self.values)
 
 
+def _put_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
+    """``table[rows] = values``, but faster, since each row is copied as one item."""
+    whole_row = np.dtype((np.void, table.shape[1] * table.itemsize))
+    table.view(whole_row).put(rows, values.view(whole_row))
+
+
 def _receive(name: str, size: int, first: int, values: np.ndarray) -> np.ndarray:
     """Workers that share the file write the same numbers to the same places, so they need no lock."""
     vector = _received.get(name)

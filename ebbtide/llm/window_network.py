@@ -13,10 +13,14 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 
-from ebbtide.llm.arrays import offsets_of
+from ebbtide.llm.arrays import runs
 from ebbtide.llm.weights import WorkingRows
 
+# The arrays of so many examples stay in the processor's cache.
+_SCORED_AT_ONCE = 1 << 11
+
 
 @dataclass(frozen=True)
 class NetworkShape:
@@ -54,25 +58,31 @@ class NetworkShape:
         return sum(map(math.prod, self.layers))
 
 
-class _Level(NamedTuple):
-    """One decision of each example in ``columns``: its split, the branch to its target, and the log-odds of 1."""
+class _Decisions(NamedTuple):
+    """The way to each target, with one row per level and one column per example.
+
+    ``signs`` is 1 for the second child of a split, -1 for the first, and 0 where a way has one level less.
+    ``logits`` are the log-odds of the second child.
+    """
 
-    columns: np.ndarray | slice
-    splits: np.ndarray
-    branches: np.ndarray
+    rows: np.ndarray
+    weights: np.ndarray
+    signs: np.ndarray
     logits: np.ndarray
 
 
 class _Pass(NamedTuple):
-    """A forward pass with one example per column, sorted by class."""
+    """A forward pass, sorted by class. An example is a row of ``hidden`` and a column of the logits."""
 
     order: np.ndarray
-    roots: np.ndarray
-    class_columns: list[slice]
+    classes: np.ndarray
+    members: np.ndarray
+    class_columns: dict[int, slice]
+    input_rows: np.ndarray
     hidden: np.ndarray
-    of_class: np.ndarray
-    of_member: np.ndarray
-    levels: list[_Level]
+    class_logits: np.ndarray
+    member_logits: np.ndarray
+    decisions: _Decisions
 
 
 class WindowNetwork:
@@ -122,14 +132,17 @@ class WindowNetwork:
         return network
 
     def log_probabilities(self, contexts: np.ndarray, targets: np.ndarray) -> np.ndarray:
-        """``ln P(target | context)``; ``contexts`` has one row per place in the window."""
-        done = self._forward(contexts, targets)
-        (classes, members), examples = np.divmod(done.roots, self.shape.classes), np.arange(len(targets))
-        logs = np.log(done.of_class[classes, examples]) + np.log(done.of_member[members, examples])
-        for columns, _, branches, logits in done.levels:
-            logs[columns] += _log_sigmoid(logits * (2 * branches - 1))
-        result = np.empty(len(targets))
-        result[done.order] = logs
+        """``ln P(target | context)``; ``contexts`` has one row per place in the window.
+
+        Examples are taken in the order of their targets, so that each lot needs few of the output weights.
+        """
+        result, by_target = np.empty(len(targets)), np.argsort(targets)
+        for first in range(0, len(targets), _SCORED_AT_ONCE):
+            lot = by_target[first : first + _SCORED_AT_ONCE]
+            done = self._forward(contexts.take(lot, axis=1), targets.take(lot))
+            _, _, signs, logits = done.decisions
+            logs = _log_softmax(done.class_logits, done.classes) + _log_softmax(done.member_logits, done.members)
+            result[lot.take(done.order)] = logs + (_log_sigmoid(logits * signs) * np.abs(signs)).sum(axis=0)
         return result
 
     def gradient(self, contexts: np.ndarray, targets: np.ndarray) -> np.ndarray:
@@ -141,70 +154,81 @@ class WindowNetwork:
 
     def sparse_gradient(self, contexts: np.ndarray, targets: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
         """For each of ``tables``, the distinct rows that the examples touch and the gradient in them."""
-        order, roots, class_columns, hidden, class_errors, member_errors, levels = self._forward(contexts, targets)
-        (classes, members), examples = np.divmod(roots, self.shape.classes), np.arange(len(targets))
-        class_errors[classes, examples] -= 1
-        member_errors[members, examples] -= 1
-
-        slopes, hidden_errors = [class_errors @ hidden.T], class_errors.T @ self.to_class
-        for layer, own in zip(self.to_member, class_columns):
-            slopes.append(member_errors[:, own] @ hidden[:, own].T)
-            hidden_errors[own] += member_errors[:, own].T @ layer
-        rows = [np.arange(len(slopes) * self.shape.classes)]
-        for columns, splits, branches, logits in levels:
-            errors = (np.exp(_log_sigmoid(logits)) - branches)[:, None]
-            rows.append(self._first_split + splits)
-            slopes.append(errors * hidden.T[columns])
-            hidden_errors[columns] += errors * self._branches(splits)
-
-        input_errors = (hidden_errors * (1 - hidden.T**2))[:, :-1]
-        input_rows = self._input_rows(contexts, order)
-        return [_sum_by_row(input_rows, [input_errors] * len(contexts)), _sum_by_row(rows, slopes)]
-
-    def _input_rows(self, contexts: np.ndarray, order: np.ndarray) -> list[np.ndarray]:
-        return [place * (self.shape.tokens + 1) + tokens[order] for place, tokens in enumerate(contexts)]
-
-    def _branches(self, splits: np.ndarray) -> np.ndarray:
-        return self.tables[1].take(self._first_split + splits, axis=0)
+        done, examples = self._forward(contexts, targets), np.arange(len(targets))
+        hidden, (split_rows, split_weights, signs, logits) = done.hidden, done.decisions
+        class_errors, member_errors = _softmax(done.class_logits), _softmax(done.member_logits)
+        class_errors[done.classes, examples] -= 1
+        member_errors[done.members, examples] -= 1
+        split_errors = (np.abs(signs) * np.tanh(logits / 2) - signs) / 2
+
+        slopes, hidden_errors, to_member = [class_errors @ hidden], class_errors.T @ self.to_class, self.to_member
+        for number, own in done.class_columns.items():
+            slopes.append(member_errors[:, own] @ hidden[own])
+            hidden_errors[own] += member_errors[:, own].T @ to_member[number]
+        layers = np.array([-1, *done.class_columns]) + 1
+        layer_rows = (layers[:, None] * self.shape.classes + np.arange(self.shape.classes)).ravel()
+        split_rows, split_slopes = _sum_by_row(split_rows, hidden, split_errors)
+        hidden_errors += np.einsum("li,lij->ij", split_errors, split_weights)
+
+        hidden_errors *= 1 - hidden**2
+        inputs = _sum_by_row(done.input_rows, hidden_errors[:, :-1], np.ones(done.input_rows.shape, hidden.dtype))
+        return [inputs, (np.concatenate((layer_rows, split_rows)), np.concatenate((*slopes, split_slopes)))]
 
     def _forward(self, contexts: np.ndarray, targets: np.ndarray) -> _Pass:
-        roots = leaves = targets + self.shape.splits
-        while (below := roots >= self.shape.roots).any():
-            roots = np.where(below, (roots - self.shape.roots) >> 1, roots)
-        classes = (roots // self.shape.classes).astype(np.uint16)
-        order = np.argsort(classes, kind="stable")
-        bounds = offsets_of(np.bincount(classes)).tolist()
-        class_columns = list(map(slice, bounds, bounds[1:]))
-
+        # With the number of roots added to every node, a parent is its child halved.
+        shape, leaves = self.shape, targets + self.shape.tokens
+        levels = ((2 * shape.tokens - 1) // shape.roots).bit_length() - 1
+        roots = (leaves >> (levels - (leaves >> levels < shape.roots))) - shape.roots
+        classes = roots // shape.classes
+        order = np.argsort(classes.astype(np.uint16), kind="stable")
+        classes = classes.take(order)
+        members = roots.take(order) - classes * shape.classes
+        firsts, counts = runs(classes)
+        class_columns = dict(zip(classes[firsts].tolist(), map(slice, firsts.tolist(), (firsts + counts).tolist())))
+
+        input_rows = contexts.take(order, axis=1) + np.arange(len(contexts))[:, None] * (shape.tokens + 1)
         # The last hidden unit is always 1 and carries the output biases.
-        hidden = np.ones((self.shape.hidden + 1, len(targets)), self.weights.dtype, order="F")
-        summed = sum(self.tables[0].take(rows, axis=0) for rows in self._input_rows(contexts, order))
-        hidden[:-1] = np.tanh(summed).T
-        member_logits = np.hstack([layer @ hidden[:, own] for layer, own in zip(self.to_member, class_columns)])
-
-        nodes, levels = leaves[order], []
-        while (below := nodes >= self.shape.roots).any():
-            columns = slice(None) if below.all() else np.flatnonzero(below)
-            children = nodes[columns] - self.shape.roots
-            nodes[columns] = splits = children >> 1
-            logits = np.einsum("ij,ij->i", self._branches(splits), hidden.T[columns])
-            levels.append(_Level(columns, splits, (children & 1).astype(logits.dtype), logits))
-        of_class, of_member = _softmax(self.to_class @ hidden), _softmax(member_logits)
-        return _Pass(order, nodes, class_columns, hidden, of_class, of_member, levels)
-
-
-def _sum_by_row(rows: list[np.ndarray], values: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    distinct, slots = np.unique(np.concatenate(rows), return_inverse=True)
-    width = values[0].shape[1]
-    sums = np.zeros((len(distinct), width), values[0].dtype)
-    np.add.at(sums.ravel(), (slots[:, None] * width + np.arange(width)).ravel(), np.concatenate(values).ravel())
-    return distinct, sums
+        hidden = np.ones((len(targets), shape.hidden + 1), self.weights.dtype)
+        hidden[:, :-1] = np.tanh(self.tables[0].take(input_rows, axis=0).sum(axis=0))
+        class_logits, to_member = self.to_class @ hidden.T, self.to_member
+        member_logits = np.empty_like(class_logits)
+        for number, own in class_columns.items():
+            np.matmul(to_member[number], hidden[own].T, out=member_logits[:, own])
+
+        decisions = self._decide(leaves.take(order), levels, hidden)
+        return _Pass(order, classes, members, class_columns, input_rows, hidden, class_logits, member_logits, decisions)
+
+    def _decide(self, leaves: np.ndarray, levels: int, hidden: np.ndarray) -> _Decisions:
+        nodes = leaves >> np.arange(levels + 1)[:, None]
+        splits, signs = nodes[1:] - self.shape.roots, 2 * (nodes[:-1] & 1).astype(hidden.dtype) - 1
+        has_top_level = splits[-1:] >= 0
+        splits[-1:] *= has_top_level
+        signs[-1:] *= has_top_level
+        rows = self._first_split + splits
+        weights = self.tables[1].take(rows, axis=0)
+        return _Decisions(rows, weights, signs, np.einsum("lij,ij->li", weights, hidden))
+
+
+def _sum_by_row(rows: np.ndarray, values: np.ndarray, factors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct rows and their sums, if each ``rows[k, i]`` gets ``factors[k, i] * values[i]``."""
+    slots, distinct = pd.factorize(rows.ravel())
+    sums = np.zeros((values.shape[1], len(distinct)), values.dtype)
+    for total, column in zip(sums, np.ascontiguousarray(values.T)):
+        np.add.at(total, slots, (factors * column).ravel())
+    return distinct, np.ascontiguousarray(sums.T)
 
 
 def _log_sigmoid(logits: np.ndarray) -> np.ndarray:
     return np.minimum(logits, 0) - np.log1p(np.exp(-np.abs(logits)))
 
 
+def _log_softmax(logits: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """The log-probability of the chosen row of each column. The logits are overwritten."""
+    logits -= logits.max(axis=0)
+    own = logits.take(chosen * len(chosen) + np.arange(len(chosen)))
+    return own - np.log(np.exp(logits, out=logits).sum(axis=0))
+
+
 def _softmax(logits: np.ndarray) -> np.ndarray:
     """Normalise each column, in place."""
     logits -= logits.max(axis=0)

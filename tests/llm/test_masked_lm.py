@@ -14,6 +14,7 @@ from ebbtide.llm.texts import Texts
 from ebbtide.llm.weights import SharedWeights
 from ebbtide.llm.window_network import NetworkShape, WindowNetwork
 from tests.llm.support import ODD_TEXTS, by_id, documents, with_clashing_columns
+from tests.support import physical_plan
 
 SHAPE = NetworkShape(radius=2, hidden=8, classes=8)
 
@@ -134,6 +135,35 @@ def test_split_members_keep_the_probabilities_and_the_gradient_right(splits):
     assert network.gradient(contexts, targets) @ direction == pytest.approx((after - before) / 2, rel=1e-5)
 
 
+def test_scoring_works_in_small_arrays_and_keeps_the_order_of_the_examples():
+    shape, draw = NetworkShape(splits=30_000), np.random.default_rng(4)
+    network = WindowNetwork(shape, draw.normal(0, 0.5, shape.size).astype(np.float32))
+    contexts, targets = draw.integers(shape.tokens + 1, size=(4, 50_000)), draw.integers(shape.tokens, size=50_000)
+    tracemalloc.start()
+    try:
+        together = network.log_probabilities(contexts, targets)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    alone = [network.log_probabilities(contexts[:, [at]], targets[[at]])[0] for at in range(0, 50_000, 499)]
+    assert together[::499] == pytest.approx(alone, rel=1e-4) and peak < 10_000_000
+
+
+def test_the_steps_of_few_tasks_are_shuffled_once_and_give_the_same_weights(spark, monkeypatch):
+    shuffles, streamed = [], masked_lm.streamed
+
+    def recording(steps, rows_per_file):
+        shuffles.append(physical_plan(steps).count("REPARTITION_BY_COL"))
+        return streamed(steps, rows_per_file)
+
+    monkeypatch.setattr(masked_lm, "streamed", recording)
+    docs, schedule = documents(spark, map(triples, range(40))), Schedule(rounds=1)
+    at_once = MaskedModel.fit(docs, SHAPE, schedule)
+    monkeypatch.setattr(masked_lm, "_TASKS_PER_MERGE", 1)
+    in_lanes = MaskedModel.fit(docs, SHAPE, schedule)
+    assert shuffles == [1, 2] and at_once.weights == pytest.approx(in_lanes.weights, abs=1e-5)
+
+
 def test_odd_repeated_and_no_rows(spark):
     nothing, odd = documents(spark, []), with_clashing_columns(documents(spark, ODD_TEXTS))
     uniform = MaskedModel.fit(nothing, SHAPE, Schedule(rounds=1))
