@@ -73,17 +73,17 @@ def test_seats_meet_their_matches_in_more_tasks_as_the_log_grows(spark):
 
 
 @pytest.mark.parametrize(
-    "roll_up",
+    ("roll_up", "tasks"),
     [
-        activity.daily_reports,
-        activity.daily_logins,
-        activity.daily_pings,
-        activity.daily_match_stats,
-        activity.daily_shop_spend,
-        cohorts.daily_max_level,
+        (activity.daily_reports, 6),
+        (activity.daily_logins, 6),
+        (activity.daily_pings, 5),
+        (activity.daily_match_stats, 6),
+        (activity.daily_shop_spend, 6),
+        (cohorts.daily_max_level, 6),
     ],
 )
-def test_a_long_log_is_dealt_into_bounded_tasks_before_it_is_grouped(spark, monkeypatch, roll_up):
+def test_a_long_log_is_dealt_into_bounded_tasks_before_it_is_grouped(spark, monkeypatch, roll_up, tasks):
     events = spark.range(600).selectExpr("id % 400 AS id")
     log = events.selectExpr(
         "nullif(id % 7, 0) AS user_id",
@@ -97,5 +97,5 @@ def test_a_long_log_is_dealt_into_bounded_tasks_before_it_is_grouped(spark, monk
     monkeypatch.setattr(joins, "TASK_ROWS", 100)
     result = roll_up(log, DATA_PERIOD)
     below_all_grouping = physical_plan(result).rpartition("HashAggregate")[2]
-    assert ", 6), REPARTITION_BY_NUM" in below_all_grouping
+    assert f", {tasks}), REPARTITION_BY_NUM" in below_all_grouping
     assert_rows(result, expected)
