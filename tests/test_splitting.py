@@ -3,6 +3,8 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from ebbtide.models.classifier import fitting_table
+from ebbtide.operators import ordering
 from ebbtide.operators.ordering import number_rows
 from ebbtide.operators.splitting import assign_folds, split
 from ebbtide.plans.preparation import raw_players, train_validation_split
@@ -55,3 +57,19 @@ def test_a_players_rows_share_a_fold(spark):
     folds = assign_folds(players(spark, 2000).union(players(spark, 2000).withColumn("level", F.lit(0))), 4)
     sizes = dict(folds.select("user_id", "fold").distinct().groupBy("fold").count().collect())
     assert sorted(sizes) == [1, 2, 3, 4] and sum(sizes.values()) == 2000 and min(sizes.values()) > 400
+
+
+def test_wide_rows_are_sorted_as_one_array_and_come_back_unchanged(spark, monkeypatch):
+    widths, checkpoint = [], ordering.checkpoint
+
+    def recording(rows):
+        widths.append(len(rows.columns))
+        return checkpoint(rows)
+
+    monkeypatch.setattr(ordering, "checkpoint", recording)
+    features = [f"nullif(id * {number}D, 6D) AS x{number}" for number in range(30)]
+    rows = spark.range(20).selectExpr("string(id) AS user_id", *features, "'M' AS gender", "int(id % 2) AS is_churned")
+    for stored in (ordering.shuffle_players(rows, 42).drop("position"), fitting_table(rows)):
+        assert stored.dtypes == rows.dtypes
+        assert_rows(stored, rows)
+    assert len(widths) == 2 and max(widths) < 10
