@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from ebbtide.functions.numbers import double_array, double_literal
 from ebbtide.models.classifier import ChurnModel
-from ebbtide.operators.quantiles import exact_quantiles
-from ebbtide.operators.reshaping import by_feature, feature_name
+from ebbtide.operators.quantiles import feature_quantiles
+from ebbtide.operators.reshaping import feature_name
 from ebbtide.schemas import KEY, LABEL
 
 REASONS = 3
@@ -24,7 +24,7 @@ REASONS = 3
 
 def typical_values(cleaned: DataFrame, features: Sequence[str]) -> dict[str, float]:
     """Each feature's median among the retained players."""
-    halves = exact_quantiles(by_feature(cleaned.where(f"{LABEL} = 0"), features), parts=2)
+    halves = feature_quantiles(cleaned.where(f"{LABEL} = 0"), features, parts=2)
     return {name: halves[slot][0].midpoint if slot in halves else 0.0 for slot, name in enumerate(features)}
 
 
@@ -46,7 +46,9 @@ def top_reasons(
     )
     usual = ", ".join(double_literal(typical[name]) for name in model.features)
     swapped = [f"IF(slot = {i}, typical_value, actual[{i}]) AS `{name}`" for i, name in enumerate(model.features)]
-    variants = flagged.selectExpr("*", f"posexplode(array({usual})) AS (slot, typical_value)").selectExpr(
+    # A value that is typical already has no effect. The first slot stays, so that every player keeps a row.
+    each_slot = flagged.selectExpr("*", f"posexplode(array({usual})) AS (slot, typical_value)")
+    variants = each_slot.where("slot = 0 OR actual[slot] != typical_value").selectExpr(
         KEY, "score AS actual_score", "slot", "actual[slot] AS feature_value", "typical_value", *swapped
     )
     effects = model.score(variants).selectExpr(
