@@ -25,15 +25,16 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ebbtide.llm.arrays import Batches, columns, mix, offsets_of, owners, ranges
 from ebbtide.llm.frames import map_batches, stored, streamed
 from ebbtide.llm.texts import WHITESPACE, Texts, portions, text_portions
-from ebbtide.llm.weights import SharedWeights, mapped_zeros
+from ebbtide.llm.weights import SharedWeights, add_to_rows, mapped_zeros
 from ebbtide.llm.window_network import NetworkShape, WindowNetwork
-from ebbtide.session import ship_package
+from ebbtide.session import settle_worker, ship_package
 
 # With 15% of the tokens masked, a rarer word is predicted fewer than three times in an epoch.
 MIN_COUNT = 20
@@ -46,6 +47,8 @@ _SLICES_PER_FILE = 4
 _TASKS_PER_MERGE = 1 << 10
 _EXAMPLES_PER_WAVE = 1 << 20
 _MAX_WAVES = 3
+# A wave of whole files may be this many times as large as an even one.
+_WAVE_IMBALANCE = 1.2
 _STEP_COLUMNS = ["table", "first", "examples", "rows", "step"]
 
 _Lots = Iterator[tuple[np.ndarray, np.ndarray]]
@@ -108,9 +111,11 @@ class MaskedModel:
         The shape gets as many splits as it needs to give an id to every word that occurs ``min_count`` times.
         """
         model = cls._from_counts(docs.select("text"), shape, min_count, schedule.seed)
+        expected = model.corpus_tokens * schedule.mask_share / max(schedule.rounds, 1)
+        waves = _waves(docs, min(_MAX_WAVES, math.ceil(expected / _EXAMPLES_PER_WAVE)))
         for number in range(schedule.epochs * schedule.rounds):
             turn = F.pmod(F.xxhash64("text"), F.lit(schedule.rounds)) == number % schedule.rounds
-            model._train_on(docs.select("text").where(turn), replace(schedule, seed=schedule.seed + number))
+            model._train_on([wave.where(turn) for wave in waves], replace(schedule, seed=schedule.seed + number))
         return model
 
     def score(self, docs: DataFrame) -> DataFrame:
@@ -195,29 +200,26 @@ class MaskedModel:
         weights = WindowNetwork.untrained(shape, totals, seed, mapped_zeros(shape.size)).weights
         return cls(shape, Vocabulary(frequent, shape.tokens), sharers, weights, rare, int(totals.sum()))
 
-    def _train_on(self, texts: DataFrame, schedule: Schedule) -> None:
+    def _train_on(self, waves: list[DataFrame], schedule: Schedule) -> None:
         """One round, in place. The tasks' steps are summed slice by slice, in two levels if the tasks are many.
 
-        Steps are larger than their texts. So the partitions of a large round go in waves, which take the disk in turn.
+        Steps are larger than their texts. So the texts of a large round come in waves, which take the disk in turn.
         """
-        shared, weights = self._share(texts)
-        expected = self.corpus_tokens * schedule.mask_share / schedule.rounds
-        waves = min(_MAX_WAVES, math.ceil(expected / _EXAMPLES_PER_WAVE))
+        shared, weights = self._share(waves[0])
         schema = "table int, first long, examples long, rows binary, step binary"
         lane = F.expr(f"spark_partition_id() DIV {_TASKS_PER_MERGE}")
-        merges = [["table", "first"]]
-        if texts.rdd.getNumPartitions() > _TASKS_PER_MERGE:
-            merges.insert(0, ["lane", "table", "first"])
         sums, examples = WindowNetwork(self.shape, mapped_zeros(self.shape.size)), 0
-        for wave in range(waves):
-            own = texts.where(F.spark_partition_id() % waves == wave)
-            steps = map_batches(own, _local_steps, schema, model=shared, weights=weights, schedule=schedule)
+        for texts in waves:
+            merges = [["table", "first"]]
+            if texts.rdd.getNumPartitions() > _TASKS_PER_MERGE:
+                merges.insert(0, ["lane", "table", "first"])
+            steps = map_batches(texts, _local_steps, schema, model=shared, weights=weights, schedule=schedule)
             steps = steps.withColumn("lane", lane)
             for keys in merges:
                 steps = map_batches(steps.repartition(*keys).sortWithinPartitions("first", "table"), _sum_steps, schema)
             for table, first, count, *packed in streamed(steps, _SLICES_PER_FILE):
                 rows, step = _unpacked(*packed)
-                sums.tables[table][first + rows] += step
+                add_to_rows(sums.tables[table], first + rows, step)
                 examples += count
         shared.destroy()
         weights.destroy()
@@ -225,7 +227,35 @@ class MaskedModel:
             np.add(self.weights, np.divide(sums.weights, examples, out=sums.weights), out=self.weights)
 
 
+def _waves(docs: DataFrame, count: int) -> list[DataFrame]:
+    """All texts in about equal parts. Where these can be whole files, a part is read without the others."""
+    if count <= 1:
+        return [docs.select("text")]
+    wave = _wave_of_file(docs, count)
+    if wave is None:
+        wave = F.spark_partition_id() % count
+    return [docs.select("text").where(wave == number) for number in range(count)]
+
+
+def _wave_of_file(docs: DataFrame, count: int) -> Column | None:
+    """A number below ``count`` for each row's file. None unless the rows come from files that divide evenly."""
+    try:
+        file = docs.metadataColumn("_metadata")
+        listed = sorted(docs.select(file["file_path"], file["file_size"]).dropna().distinct().collect())
+    except AnalysisException:
+        return None
+    sizes = np.array([size for _, size in listed])
+    numbers = ((sizes.cumsum() - sizes / 2) * count / sizes.sum()).astype(int)
+    if not listed or np.bincount(numbers, sizes).max() > _WAVE_IMBALANCE * sizes.sum() / count:
+        return None
+    wave = F.lit(0)
+    for number, first in zip(*np.unique(numbers, return_index=True)):
+        wave = F.when(file["file_path"] >= listed[first][0], int(number)).otherwise(wave)
+    return wave
+
+
 def _count_words(batches: Batches) -> Batches:
+    settle_worker()
     for hashes in _word_lots(batches):
         words, counts = np.unique(hashes, return_counts=True)
         yield pa.record_batch({"word": words.view(np.int64), "n": counts})
@@ -253,6 +283,7 @@ def _rare_tokens(batches: Batches, vocabulary: Broadcast) -> Batches:
 
 def _local_steps(batches: Batches, model: Broadcast, weights: SharedWeights, schedule: Schedule) -> Batches:
     """Train on one partition. Gives the change of the weights, times the number of examples behind it."""
+    settle_worker()
     lots = _masked_examples(batches, model.value, schedule)
     for lot in lots:
         yield from _step(chain([lot], lots), model.value.shape, weights.value, schedule)
@@ -287,6 +318,7 @@ def _step(lots: _Lots, shape: NetworkShape, start: np.ndarray, schedule: Schedul
 
 def _sum_steps(batches: Batches) -> Batches:
     """Add up steps that are sorted by slice, holding one slice at a time."""
+    settle_worker()
     steps = (step for batch in batches for step in zip(*batch.select(_STEP_COLUMNS).columns))
     for (table, first), own in groupby(([cell.as_py() for cell in step] for step in steps), lambda step: step[:2]):
         examples, is_changed, total = 0, np.zeros(_ROWS_PER_SLICE, bool), None
@@ -294,7 +326,7 @@ def _sum_steps(batches: Batches) -> Batches:
             rows, step = _unpacked(*packed)
             if total is None:
                 total = np.zeros((_ROWS_PER_SLICE, step.shape[1]), np.float32)
-            total[rows] += step
+            add_to_rows(total, rows, step)
             is_changed[rows] = True
             examples += count
         yield _packed(table, first, examples, np.flatnonzero(is_changed), total[is_changed])

@@ -15,6 +15,8 @@ import numpy as np
 from pyspark import SparkContext
 
 _PIECE_WEIGHTS = 1 << 22
+# So many rows stay in the processor's cache between being read and being written.
+_UPDATED_AT_ONCE = 1 << 9
 
 _received: WeakValueDictionary[str, np.ndarray] = WeakValueDictionary()
 
@@ -25,6 +27,11 @@ def mapped_zeros(size: int) -> np.ndarray:
         return _mapped(file, size)
 
 
+def add_to_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
+    """``table[rows] += values`` for distinct rows, but faster."""
+    _put_rows(table, rows, table.take(rows, axis=0) + values)
+
+
 class SharedWeights:
     """A vector broadcast in pieces of bounded size. The workers of an executor put them together in one mapped file."""
 
@@ -68,11 +75,13 @@ class WorkingRows:
     def descend(self, rows: np.ndarray, slope: np.ndarray, learning_rate: float) -> None:
         """One step of Adagrad in distinct rows."""
         slots = self._slots_of(rows)
-        so_far, values = self._squares.take(slots, axis=0), self._values.take(slots, axis=0)
-        so_far += slope * slope
-        _put_rows(self._squares, slots, so_far)
-        values -= np.divide(learning_rate * slope, np.sqrt(so_far, out=so_far), out=so_far)
-        _put_rows(self._values, slots, values)
+        for first in range(0, len(slots), _UPDATED_AT_ONCE):
+            own, step = slots[first : first + _UPDATED_AT_ONCE], slope[first : first + _UPDATED_AT_ONCE]
+            so_far, values = self._squares.take(own, axis=0), self._values.take(own, axis=0)
+            so_far += step * step
+            _put_rows(self._squares, own, so_far)
+            values -= np.divide(learning_rate * step, np.sqrt(so_far, out=so_far), out=so_far)
+            _put_rows(self._values, own, values)
 
     def changes(self, first: int, stop: int) -> tuple[np.ndarray, np.ndarray]:
         """The held rows of a range, counted from its first, and how far they have moved."""

@@ -13,13 +13,16 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 
-from ebbtide.llm.arrays import runs
+from ebbtide.llm.arrays import offsets_of, runs
 from ebbtide.llm.weights import WorkingRows
 
 # The arrays of so many examples stay in the processor's cache.
 _SCORED_AT_ONCE = 1 << 11
+# From so many examples a target on, a matrix product per target is cheaper than a copy of its weights per example.
+_SHARED_WAY_EXAMPLES = 32
+# Up to this size, the exponentials of logits and their sums are ordinary 32-bit numbers.
+_PLAIN_LOGIT = 70
 
 
 @dataclass(frozen=True)
@@ -43,6 +46,11 @@ class NetworkShape:
     def tokens(self) -> int:
         return self.roots + self.splits
 
+    @property
+    def levels(self) -> int:
+        """The most decisions between a root and a token."""
+        return ((2 * self.tokens - 1) // self.roots).bit_length() - 1
+
     @property
     def padding(self) -> int:
         """The input token for places beyond either end of a document."""
@@ -136,13 +144,22 @@ class WindowNetwork:
 
         Examples are taken in the order of their targets, so that each lot needs few of the output weights.
         """
-        result, by_target = np.empty(len(targets)), np.argsort(targets)
+        leaves, roots = self._locate(targets)
+        # With the shorter ways extended by a level, the order of the ways is also that of the classes.
+        ways = leaves << (leaves >> self.shape.levels < self.shape.roots)
+        _, order = _sorted_with_places(ways)
+        leaves, roots = leaves.take(order), roots.take(order)
+        classes = roots // self.shape.classes
+        members, input_rows = roots - classes * self.shape.classes, self._input_rows(contexts, order)
+        # No hidden unit exceeds 1, so the weights bound the logits.
+        shift = np.abs(self.tables[1][: self._first_split]).sum(axis=1).max() > _PLAIN_LOGIT
+        result = np.empty(len(targets))
         for first in range(0, len(targets), _SCORED_AT_ONCE):
-            lot = by_target[first : first + _SCORED_AT_ONCE]
-            done = self._forward(contexts.take(lot, axis=1), targets.take(lot))
-            _, _, signs, logits = done.decisions
-            logs = _log_softmax(done.class_logits, done.classes) + _log_softmax(done.member_logits, done.members)
-            result[lot.take(done.order)] = logs + (_log_sigmoid(logits * signs) * np.abs(signs)).sum(axis=0)
+            lot = slice(first, first + _SCORED_AT_ONCE)
+            hidden = self._hidden(input_rows[:, lot])
+            logs = _log_softmax(self.to_class @ hidden.T, classes[lot], shift)
+            logs += _log_softmax(self._member_logits(_slices(classes[lot]), hidden), members[lot], shift)
+            result[order[lot]] = logs + self._log_decisions(leaves[lot], hidden)
         return result
 
     def gradient(self, contexts: np.ndarray, targets: np.ndarray) -> np.ndarray:
@@ -171,62 +188,115 @@ class WindowNetwork:
         hidden_errors += np.einsum("li,lij->ij", split_errors, split_weights)
 
         hidden_errors *= 1 - hidden**2
-        inputs = _sum_by_row(done.input_rows, hidden_errors[:, :-1], np.ones(done.input_rows.shape, hidden.dtype))
+        inputs = _sum_by_row(done.input_rows, np.ascontiguousarray(hidden_errors[:, :-1]))
         return [inputs, (np.concatenate((layer_rows, split_rows)), np.concatenate((*slopes, split_slopes)))]
 
     def _forward(self, contexts: np.ndarray, targets: np.ndarray) -> _Pass:
-        # With the number of roots added to every node, a parent is its child halved.
+        leaves, roots = self._locate(targets)
+        classes, order = _sorted_with_places(roots // self.shape.classes)
+        members = roots.take(order) - classes * self.shape.classes
+        class_columns, input_rows = _slices(classes), self._input_rows(contexts, order)
+        hidden = self._hidden(input_rows)
+        class_logits, member_logits = self.to_class @ hidden.T, self._member_logits(class_columns, hidden)
+        decisions = self._decide(leaves.take(order), hidden)
+        return _Pass(order, classes, members, class_columns, input_rows, hidden, class_logits, member_logits, decisions)
+
+    def _locate(self, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each target's leaf and root. With the number of roots added to a leaf, a parent is its child halved."""
         shape, leaves = self.shape, targets + self.shape.tokens
-        levels = ((2 * shape.tokens - 1) // shape.roots).bit_length() - 1
-        roots = (leaves >> (levels - (leaves >> levels < shape.roots))) - shape.roots
-        classes = roots // shape.classes
-        order = np.argsort(classes.astype(np.uint16), kind="stable")
-        classes = classes.take(order)
-        members = roots.take(order) - classes * shape.classes
-        firsts, counts = runs(classes)
-        class_columns = dict(zip(classes[firsts].tolist(), map(slice, firsts.tolist(), (firsts + counts).tolist())))
-
-        input_rows = contexts.take(order, axis=1) + np.arange(len(contexts))[:, None] * (shape.tokens + 1)
-        # The last hidden unit is always 1 and carries the output biases.
-        hidden = np.ones((len(targets), shape.hidden + 1), self.weights.dtype)
-        hidden[:, :-1] = np.tanh(self.tables[0].take(input_rows, axis=0).sum(axis=0))
-        class_logits, to_member = self.to_class @ hidden.T, self.to_member
-        member_logits = np.empty_like(class_logits)
+        return leaves, (leaves >> (shape.levels - (leaves >> shape.levels < shape.roots))) - shape.roots
+
+    def _input_rows(self, contexts: np.ndarray, order: np.ndarray) -> np.ndarray:
+        return contexts.take(order, axis=1) + np.arange(len(contexts))[:, None] * (self.shape.tokens + 1)
+
+    def _hidden(self, input_rows: np.ndarray) -> np.ndarray:
+        """The last hidden unit is always 1 and carries the output biases."""
+        total = self.tables[0].take(input_rows[0], axis=0)
+        for rows in input_rows[1:]:
+            total += self.tables[0].take(rows, axis=0)
+        hidden = np.empty((len(total), self.shape.hidden + 1), total.dtype)
+        hidden[:, :-1], hidden[:, -1] = np.tanh(total, out=total), 1
+        return hidden
+
+    def _member_logits(self, class_columns: dict[int, slice], hidden: np.ndarray) -> np.ndarray:
+        logits, to_member = np.empty((self.shape.classes, len(hidden)), hidden.dtype), self.to_member
         for number, own in class_columns.items():
-            np.matmul(to_member[number], hidden[own].T, out=member_logits[:, own])
+            np.matmul(to_member[number], hidden[own].T, out=logits[:, own])
+        return logits
 
-        decisions = self._decide(leaves.take(order), levels, hidden)
-        return _Pass(order, classes, members, class_columns, input_rows, hidden, class_logits, member_logits, decisions)
-
-    def _decide(self, leaves: np.ndarray, levels: int, hidden: np.ndarray) -> _Decisions:
-        nodes = leaves >> np.arange(levels + 1)[:, None]
-        splits, signs = nodes[1:] - self.shape.roots, 2 * (nodes[:-1] & 1).astype(hidden.dtype) - 1
+    def _ways(self, leaves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ``rows`` and ``signs`` of the decisions that lead to the leaves."""
+        nodes = leaves >> np.arange(self.shape.levels + 1)[:, None]
+        splits, signs = nodes[1:] - self.shape.roots, 2 * (nodes[:-1] & 1).astype(self.weights.dtype) - 1
         has_top_level = splits[-1:] >= 0
         splits[-1:] *= has_top_level
         signs[-1:] *= has_top_level
-        rows = self._first_split + splits
+        return self._first_split + splits, signs
+
+    def _decide(self, leaves: np.ndarray, hidden: np.ndarray) -> _Decisions:
+        rows, signs = self._ways(leaves)
         weights = self.tables[1].take(rows, axis=0)
         return _Decisions(rows, weights, signs, np.einsum("lij,ij->li", weights, hidden))
 
-
-def _sum_by_row(rows: np.ndarray, values: np.ndarray, factors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct rows and their sums, if each ``rows[k, i]`` gets ``factors[k, i] * values[i]``."""
-    slots, distinct = pd.factorize(rows.ravel())
-    sums = np.zeros((values.shape[1], len(distinct)), values.dtype)
-    for total, column in zip(sums, np.ascontiguousarray(values.T)):
-        np.add.at(total, slots, (factors * column).ravel())
-    return distinct, np.ascontiguousarray(sums.T)
+    def _log_decisions(self, leaves: np.ndarray, hidden: np.ndarray) -> np.ndarray:
+        """The log-probability of the way from its root to each leaf. Equal leaves lie together."""
+        firsts, counts = runs(leaves)
+        if len(leaves) < _SHARED_WAY_EXAMPLES * len(firsts):
+            rows, signs = self._ways(leaves)
+            logits = np.empty_like(signs)
+            for own, level in zip(rows, logits):
+                np.einsum("ij,ij->i", self.tables[1].take(own, axis=0), hidden, out=level)
+        else:
+            rows, signs = self._ways(leaves.take(firsts))
+            signs = signs.repeat(counts, axis=1)
+            logits = np.empty_like(signs)
+            for weights, own in zip(self.tables[1].take(rows.T, axis=0), _slices(leaves).values()):
+                np.matmul(weights, hidden[own].T, out=logits[:, own])
+        return (_log_sigmoid(logits * signs) * np.abs(signs)).sum(axis=0)
+
+
+def _slices(keys: np.ndarray) -> dict[int, slice]:
+    """Where each key lies, if equal ones lie together."""
+    firsts, counts = runs(keys)
+    return dict(zip(keys[firsts].tolist(), map(slice, firsts.tolist(), (firsts + counts).tolist())))
+
+
+def _sorted_with_places(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The keys in stable order and where they were. One sort of both as one number is faster than ``argsort``."""
+    bits = len(keys).bit_length()
+    both = np.sort(keys.astype(np.int64, copy=False) << bits | np.arange(len(keys)))
+    return both >> bits, both & (1 << bits) - 1
+
+
+def _sum_by_row(
+    rows: np.ndarray, values: np.ndarray, factors: np.ndarray | None = None
+) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct rows and their sums, if each ``rows[k, i]`` gets ``values[i]``, times ``factors[k, i]`` if given."""
+
+    def terms(places: np.ndarray) -> np.ndarray:
+        own = values.take(places, axis=0, mode="wrap")
+        return own if factors is None else np.multiply(own, factors.take(places)[:, None], out=own)
+
+    if not rows.size:
+        return rows.ravel(), values[:0]
+    rows, places = _sorted_with_places(rows.ravel())
+    firsts, counts = runs(rows)
+    # Most rows occur once, and have nothing to add up.
+    shared, single = counts > 1, firsts[counts == 1]
+    sums = np.add.reduceat(terms(places[shared.repeat(counts)]), offsets_of(counts[shared])[:-1])
+    return rows.take(np.concatenate((single, firsts[shared]))), np.concatenate((terms(places.take(single)), sums))
 
 
 def _log_sigmoid(logits: np.ndarray) -> np.ndarray:
     return np.minimum(logits, 0) - np.log1p(np.exp(-np.abs(logits)))
 
 
-def _log_softmax(logits: np.ndarray, chosen: np.ndarray) -> np.ndarray:
-    """The log-probability of the chosen row of each column. The logits are overwritten."""
-    logits -= logits.max(axis=0)
+def _log_softmax(logits: np.ndarray, chosen: np.ndarray, shift: bool) -> np.ndarray:
+    """The log-probability of the chosen row of each column. The logits are overwritten; large ones need a ``shift``."""
+    if shift:
+        logits -= logits.max(axis=0)
     own = logits.take(chosen * len(chosen) + np.arange(len(chosen)))
-    return own - np.log(np.exp(logits, out=logits).sum(axis=0))
+    return own - np.log(np.ones(len(logits), logits.dtype) @ np.exp(logits, out=logits))
 
 
 def _softmax(logits: np.ndarray) -> np.ndarray:

@@ -177,3 +177,31 @@ def test_poor_documents_of_the_tables_are_more_perplexing(spark, small_dir):
     scores = pseudo_likelihoods(spark, small_dir).join(labels, "doc_id").toPandas()
     typical = scores.groupby("quality").perplexity.median()
     assert typical[0] > 2 * typical[1] and np.isfinite(scores.log_likelihood).all()
+
+
+@pytest.mark.parametrize("files, scans", [(6, 1), (1, 3)])
+def test_waves_share_out_all_texts_and_read_only_their_own_files(spark, tmp_path, files, scans):
+    texts = sorted(map(triples, range(60)))
+    documents(spark, texts).repartition(files).write.parquet(f"{tmp_path}/some docs")
+    docs = spark.read.parquet(f"{tmp_path}/some docs")
+    waves = masked_lm._waves(docs, 3)
+    assert sorted(row.text for wave in waves for row in wave.collect()) == texts
+    assert sum(wave.rdd.getNumPartitions() for wave in waves) == scans * docs.rdd.getNumPartitions()
+
+
+def test_waves_lose_no_text_of_derived_tables(spark, tmp_path):
+    given = documents(spark, map(triples, range(60)))
+    given.where("doc_id < 30").repartition(3).write.parquet(f"{tmp_path}/docs")
+    read = spark.read.parquet(f"{tmp_path}/docs")
+    for docs, size in ((given, 60), (read.union(given), 90), (given.join(read.select("doc_id"), "doc_id", "left"), 60)):
+        assert sum(wave.count() for wave in masked_lm._waves(docs, 3)) == size
+
+
+@pytest.mark.parametrize("spread", [0.5, 30])
+def test_frequent_targets_and_large_weights_score_like_single_examples(spread):
+    shape, draw = replace(SHAPE, splits=777), np.random.default_rng(5)
+    weights = draw.normal(0, spread, shape.size).astype(np.float32)
+    contexts, targets = draw.integers(shape.tokens, size=(4, 600)), draw.choice([0, 1, 400, shape.tokens - 1], 600)
+    precise = WindowNetwork(shape, weights.astype(float))
+    alone = [precise.log_probabilities(contexts[:, [at]], targets[[at]])[0] for at in range(600)]
+    assert WindowNetwork(shape, weights).log_probabilities(contexts, targets) == pytest.approx(alone, rel=1e-4)
