@@ -7,6 +7,7 @@ import pytest
 from ebbtide.config import TrainingSettings, TreeSettings
 from ebbtide.models import binning, boosting
 from ebbtide.models.classifier import ChurnModel, input_vector, mllib_learner
+from ebbtide.session import ship_package
 from tests.support import column
 
 FEATURES = ("constant", "spread", "mostly_zero", "steps", "noise")
@@ -81,3 +82,25 @@ def test_a_fit_leaves_nothing_cached(spark):
 def test_unusable_rows_are_refused(spark, name, value):
     with pytest.raises(Exception, match="finite features and labels of 0 or 1"):
         fit(players(spark, 30).selectExpr(f"* EXCEPT ({name})", f"{value} AS {name}"), trees=1)
+
+
+def test_cached_margins_build_on_the_previous_ones(spark, monkeypatch):
+    applied, partial = [], boosting.partial
+
+    def recording(step, *arguments):
+        if step is boosting._advance:
+            applied.append(len(arguments[0]))
+        return partial(step, *arguments)
+
+    monkeypatch.setattr(boosting, "partial", recording)
+    monkeypatch.setattr(boosting, "_TREES_PER_CACHE", 2)
+    monkeypatch.setattr(boosting, "_TREES_PER_LINEAGE", 6)
+    assert_like_mllib(players(spark, 3_000), trees=9, max_depth=2)
+    assert applied == [2, 2, 6, 2]
+
+
+def test_a_task_gets_its_rows_in_small_blocks(spark):
+    ship_package(spark)
+    rows = spark.range(0, 100_000, 1, 1).selectExpr("double(id % 2) AS label", "array(double(id)) AS vector")
+    sizes = binning.binned_blocks(rows, [[0.5]]).map(lambda block: len(block.signs)).collect()
+    assert sum(sizes) == 100_000 and max(sizes) <= 30_000
