@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import logging
 from dataclasses import replace
+from functools import partial
+from operator import call
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,14 +18,14 @@ from pyspark.sql import functions as F
 from ebbtide.config import ScoringSettings, TrainingSettings
 from ebbtide.models.calibration import load_calibration
 from ebbtide.models.classifier import ChurnModel
-from ebbtide.models.training import HoldOut, fit_balanced
-from ebbtide.operators.cleaning import fit_cleaning
+from ebbtide.models.training import HoldOut, balanced_rows
+from ebbtide.operators.cleaning import clean, fit_cleaning
 from ebbtide.operators.evaluation import confusion
 from ebbtide.operators.reshaping import require_features
 from ebbtide.operators.splitting import VALIDATION_PART
 from ebbtide.plans.preparation import clean_and_write, raw_players
 from ebbtide.schemas import KEY, LABEL
-from ebbtide.session import run_folder
+from ebbtide.session import run_concurrently, run_folder
 from ebbtide.sources import files
 from ebbtide.sources.csv_files import read_raw_dataset, write_predictions
 from ebbtide.sources.fitted import load_statistics, save_statistics
@@ -46,8 +48,11 @@ class TrainingRun:
         require_features(raw, settings.features)
         files.write_json(self.spark, self._validation_path, None)
         statistics = fit_cleaning(raw)
-        hold_out = HoldOut.of(clean_and_write(raw, self.folder, "train", statistics), settings)
-        model = fit_balanced(hold_out.training, settings)
+        hold_out = HoldOut.of(clean(raw, statistics), settings)
+        # The export takes the cores that the small steps of the oversampling leave idle.
+        export = partial(clean_and_write, raw, self.folder, "train", statistics)
+        _, rows = run_concurrently(self.spark, call, [export, partial(balanced_rows, hold_out.training, settings)])
+        model = ChurnModel.fit(rows, settings)
         model.save(self.spark, self.model_dir)
         save_statistics(self.spark, statistics, self.model_dir)
 

@@ -2,6 +2,7 @@
 
 import math
 import shutil
+import threading
 
 import numpy as np
 import pytest
@@ -171,3 +172,20 @@ def test_reasons_are_the_largest_drops_when_one_feature_is_made_typical(spark, r
     given = reasons[reasons.user_id == player.user_id].sort_values("reason_rank")
     assert list(given.feature) == [MODEL_FEATURES[slot] for slot in drops.nlargest(3).index]
     assert list(given.score_effect) == pytest.approx(list(drops.nlargest(3)))
+
+
+def test_the_cleaned_dataset_is_written_beside_the_oversampling(spark, tiny_dir, out_dir, monkeypatch):
+    both_started = threading.Barrier(2, timeout=30)
+
+    def waiting(step):
+        def run(*arguments):
+            both_started.wait()
+            return step(*arguments)
+
+        return run
+
+    for name in ("clean_and_write", "balanced_rows"):
+        monkeypatch.setattr(modelling, name, waiting(getattr(modelling, name)))
+    one_tree = TrainingSettings(minority_ratio=0, boosting=TreeSettings(trees=1))
+    scores = modelling.train_churn_model(spark, tiny_dir, out_dir, settings=one_tree)
+    assert spark.read.csv(f"{out_dir}/dataset_train.csv", sep=";", header=True).count() == scores.count()
