@@ -8,7 +8,7 @@ from ebbtide.operators import neighbours
 from ebbtide.operators.cleaning import clean
 from ebbtide.operators.oversampling import ClassBalance, oversample
 from ebbtide.plans.preparation import approx_churner_neighbours, raw_players, smote_oversample
-from tests.support import assert_rows, table
+from tests.support import assert_rows, physical_plan, table
 
 
 def as_points(spark, owners, vectors):
@@ -125,3 +125,15 @@ def test_number_of_synthetic_rows(minority, majority, added):
 def test_the_oversampling_job_reaches_the_ratio(spark, rough_dir):
     sizes = dict(smote_oversample(spark, rough_dir).where("window_no = 1").groupBy("is_churned").count().collect())
     assert sizes[1] == 15 * sizes[0] // 100
+
+
+def test_equal_points_are_brought_together_by_their_hash(spark, monkeypatch):
+    plans, checkpoint = [], neighbours.checkpoint
+
+    def recording(rows):
+        plans.append(physical_plan(rows))
+        return checkpoint(rows)
+
+    monkeypatch.setattr(neighbours, "checkpoint", recording)
+    index = neighbours.NeighbourIndex(as_points(spark, range(20), np.ones((20, 3))).repartition(2), 5)
+    assert "xxhash64(vector" in plans[0] and sum(index.region_sizes.values()) == 6
